@@ -32,8 +32,8 @@ def to_cents(amount: Column) -> Column:
     return (amount * 100).cast(WHOLE_NUMBER)
 
 
-def from_cents(cents: Column) -> Column:
-    return (cents.cast(DecimalType(25, 0)) * Decimal("0.01")).cast(TOTAL)
+def from_cents(cents: Column, data_type: DecimalType = TOTAL) -> Column:
+    return (cents * Decimal("0.01")).cast(data_type)
 
 
 def quotient(dividend: Column, divisor: Column) -> Column:
@@ -41,6 +41,13 @@ def quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
+def rounded_quotient(dividend: Column, divisor: Column) -> Column:
+    """The exact quotient of whole numbers, halves rounded away from zero; `divisor` is positive."""
+    rest = dividend % divisor
+    step = F.when(rest * 2 >= divisor, 1).when(rest * 2 <= -divisor, -1).otherwise(0)
+    return ((dividend - rest) / divisor).cast(WHOLE_NUMBER) + step
+
+
 def ratio(dividend: Column, divisor: Column) -> Column:
     """The unrounded quotient as a double; null for a zero divisor."""
     return F.try_divide(dividend.cast("double"), divisor.cast("double"))

@@ -26,6 +26,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows of one key any single task can be given without a second thought."""
+    return _setting(spark, MIN_HOT_ROWS)
+
+
 def is_broadcastable(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -47,7 +52,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     spark = rows.sparkSession
     if _input_bytes(rows) < _setting(spark, MIN_INPUT_BYTES):
         return None
-    min_rows = _setting(spark, MIN_HOT_ROWS)
+    min_rows = rows_per_task(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     key_hash = F.xxhash64(*keys)
     sample = rows.select(key_hash.alias("key_hash")).sample(fraction=fraction, seed=0)

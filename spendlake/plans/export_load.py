@@ -22,7 +22,7 @@ from spendlake.sources.export_format import (
     parse_lines,
     rejection_reason,
 )
-from spendlake.sources.landing import list_exports, read_exports
+from spendlake.sources.landing import list_exports, read_exports, read_listed_exports
 from spendlake.sources.warehouse import Change
 
 # All that a full refresh starts afresh: the star, and the record of how it came about.
@@ -60,20 +60,18 @@ def incremental_load(spark: SparkSession, landing_dir: str, warehouse_dir: str)
     warehouse = Warehouse(spark, warehouse_dir)
     with staging_area(spark):
         ledger = warehouse.tables()["loaded_files"].select("file_name")
-        new_files = materialize(list_exports(spark, landing_dir).join(ledger, "file_name", "anti"))
-        oldest = new_files.agg(F.min("modified_at")).first()[0]
-        if oldest is not None:
+        new_files = list_exports(spark, landing_dir).join(ledger, "file_name", "left_anti")
+        lines = read_listed_exports(new_files, landing_dir)
+        if lines is not None:
             with warehouse.change() as change:
-                recent = read_exports(spark, landing_dir, modified_since=oldest)
-                lines = lookup(recent, new_files, ["file_name"], "left_semi", spread_by=["line_no"])
                 _load_lines(change, lines)
     return warehouse.tables()
 
 
-def _load_lines(change: Change, lines: DataFrame) -> None:
-    # The text is read and parsed once. Raw text is kept only for the lines that are set aside.
+def stage_lines(lines: DataFrame) -> DataFrame:
+    """Parse export lines once for all that follows. Only rejects keep their text, with a reason."""
     parsed = parse_lines(lines).withColumn("reason", rejection_reason())
-    staged = materialize(
+    return materialize(
         parsed.select(
             *ORIGIN,
             *CHARGE,
@@ -85,6 +83,10 @@ def _load_lines(change: Change, lines: DataFrame) -> None:
             F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
         )
     )
+
+
+def _load_lines(change: Change, lines: DataFrame) -> None:
+    staged = stage_lines(lines)
     status = F.when(F.col("file_status") == "ok", "loaded").otherwise(F.col("file_status"))
     batch = Batch(
         files=staged.where(F.col("line_no") == 1).select("file_name", status.alias("status")),

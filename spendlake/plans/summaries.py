@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.money import or_zero, total
-from spendlake.functions.months import invoice_month
 from spendlake.operators.joins import union_all
+from spendlake.operators.periods import monthly_totals
 from spendlake.plans.publish import with_names
 from spendlake.schemas import CHARGE, DIMENSIONS, ORIGIN
 
@@ -41,9 +41,7 @@ def growth_by_invoice(tables: TableSet) -> DataFrame:
 def monthly_statement(tables: TableSet) -> DataFrame:
     """The cost per project name, service name and month."""
     return (
-        tables["cost_facts"]
-        .groupBy("project_id", "service_id", invoice_month())
-        .agg(total("cost").alias("cost"))
+        monthly_totals(tables["cost_facts"], ["project_id", "service_id"])
         .join(tables["services"], "service_id")
         .join(tables["projects"], "project_id")
         .groupBy("project_name", "service_name", "month")
@@ -68,6 +66,15 @@ def file_outcomes(tables: TableSet) -> DataFrame:
     )
 
 
+def landed_files(tables: TableSet) -> DataFrame:
+    """Per export, the charges that the ingest stream has stored from it."""
+    return (
+        tables["landed_charges"]
+        .groupBy("file_name", "invoice_date")
+        .agg(F.count("*").alias("stored_rows"), total("cost").alias("total_cost"))
+    )
+
+
 def row_accounting(staged: TableSet, before: TableSet, after: TableSet) -> DataFrame:
     """Per star table, how many staged rows a merge rejected, skipped as present, or inserted."""
 

@@ -10,18 +10,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlake.functions.money import Threshold, percent_change, total
+from spendlake.functions.money import Threshold, percent_change
 from spendlake.operators.joins import union_all
+from spendlake.operators.periods import invoice_totals
 from spendlake.reports import defaults
 from spendlake.schemas import PROJECT, SERVICE, Dimension
 from spendlake.sources import Source, open_tables
 
 
-def invoice_totals(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The cost per key and invoice date."""
-    return facts.groupBy(*keys, "invoice_date").agg(total("cost").alias("cost"))
-
-
 def with_invoice_change(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add previous_invoice_date, previous_cost and percent_change to invoice totals."""
     history = Window.partitionBy(*keys).orderBy("invoice_date")

@@ -4,10 +4,12 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlake.runtime.concurrency import run_together
 from spendlake.runtime.files import NewFolder
 
 _staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
@@ -53,3 +55,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{_staging_folder.get() or session_folder(spark, 'table')}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize several tables side by side."""
+    return run_together(tables[0].sparkSession, (partial(materialize, rows) for rows in tables))

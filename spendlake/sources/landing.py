@@ -20,6 +20,8 @@ from spendlake.sources.export_format import (
 WHOLE_FILE_BYTES = "spendlake.landing.wholeFileBytes"
 _DEFAULT_WHOLE_FILE_BYTES = 4 * 1024**2
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def _file_name() -> Column:
     # Spark reports the name as part of a URI, in which a plus sign does not stand for a space.
@@ -31,29 +33,52 @@ def _modified_at() -> Column:
     return F.unix_micros("_metadata.file_modification_time")
 
 
+def _listing(files: DataFrame) -> DataFrame:
+    return files.select(_file_name(), _modified_at().alias("modified_at"))
+
+
 def list_exports(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One row per file, none of which is opened: file_name, and modified_at in microseconds."""
-    listing = spark.read.format("binaryFile").load(landing_dir)
-    return listing.select(_file_name(), _modified_at().alias("modified_at"))
+    return _listing(spark.read.format("binaryFile").load(landing_dir))
+
 
+def watch_exports(spark: SparkSession, landing_dir: str, **options: str) -> DataFrame:
+    """The rows of `list_exports` as a stream, in which each file appears once it has landed."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**options)
+    return _listing(reader.load(landing_dir))
 
-def read_exports(
-    spark: SparkSession, landing_dir: str, modified_since: int | None = None
-) -> DataFrame:
+
+def read_exports(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every line of the exports with its number and the properties of its file.
 
     A small file is read whole, so its header and invoice date are found on the spot, with no
-    shuffle. Large files are split between tasks, and their lines are numbered afterwards. Files
-    older than `modified_since`, as `list_exports` gives it, are not opened.
+    shuffle. Large files are split between tasks, and their lines are numbered afterwards.
+    """
+    return _read_files(spark, landing_dir, F.lit(True))
+
+
+def read_listed_exports(listing: DataFrame, landing_dir: str) -> DataFrame | None:
+    """Like `read_exports`, for the files in a listing; None if it is empty.
+
+    Files that landed before or after all of the listed ones are not opened.
     """
+    listing = materialize(listing)
+    oldest, newest = listing.agg(F.min("modified_at"), F.max("modified_at")).first()
+    if oldest is None:
+        return None
+    lines = _read_files(listing.sparkSession, landing_dir, _modified_at().between(oldest, newest))
+    return lookup(lines, listing, ["file_name"], "left_semi", spread_by=["line_no"])
+
+
+def _read_files(spark: SparkSession, landing_dir: str, wanted: Column) -> DataFrame:
     limit = int(spark.conf.get(WHOLE_FILE_BYTES, str(_DEFAULT_WHOLE_FILE_BYTES)))
     is_small = F.col("_metadata.file_size") <= limit
-    wanted = F.lit(True) if modified_since is None else _modified_at() >= modified_since
-    lines = _split_whole_files(spark.read.text(landing_dir, wholetext=True).where(wanted & is_small))
+    small = spark.read.text(landing_dir, wholetext=True).where(wanted & is_small)
     large = spark.read.text(landing_dir, lineSep="\n").where(wanted & ~is_small)
+    lines = _split_whole_files(small)
     if large.isEmpty():
         return lines
-    return lines.unionByName(with_file_properties(number_lines(with_blocks(large))))
+    return lines.unionByName(with_file_properties(_number_lines(large)))
 
 
 def _without_carriage_return(text: Column) -> Column:
@@ -72,7 +97,9 @@ def _split_whole_files(files: DataFrame) -> DataFrame:
         header_position.alias("header_position"),
         date_line.alias("date_line"),
     )
-    properties = file_properties(F.nullif("header_position", F.lit(0)), F.col("date_line"))
+    properties = file_properties(
+        F.nullif("header_position", F.lit(0)), _without_carriage_return(F.col("date_line"))
+    )
     # The outer variant, though no array is empty, spares a filter that would split the text again.
     exploded = described.select("file_name", *properties, "lines").select(
         "*", F.posexplode_outer(lines).alias("position", "text")
@@ -85,22 +112,20 @@ def _split_whole_files(files: DataFrame) -> DataFrame:
     ).drop("lines", "position", "text")
 
 
-def with_blocks(text: DataFrame) -> DataFrame:
-    """From a batch or stream of text lines: file_name, line_text and the block that was read."""
-    return text.select(
-        _file_name(),
-        F.col("_metadata.file_block_start").alias("block"),
-        _without_carriage_return(F.col("value")).alias("line_text"),
-    )
-
-
-def number_lines(blocks: DataFrame) -> DataFrame:
-    """Number the lines of each file from 1. `blocks` must come unshuffled from `with_blocks`.
+def _number_lines(text: DataFrame) -> DataFrame:
+    """Number the lines of each file from 1, though several tasks read the file.
 
     One task reads a block from top to bottom, so its lines get consecutive ids. These are written
     down once, and then shifted by the number of lines in the file's earlier blocks.
     """
-    lines = materialize(blocks.withColumn("line_no", F.monotonically_increasing_id()))
+    lines = materialize(
+        text.select(
+            _file_name(),
+            F.col("_metadata.file_block_start").alias("block"),
+            _without_carriage_return(F.col("value")).alias("line_text"),
+            F.monotonically_increasing_id().alias("line_no"),
+        )
+    )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = materialize(
         lines.groupBy("file_name", "block")
