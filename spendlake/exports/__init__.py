@@ -12,12 +12,14 @@ from spendlake.exports.contents import (
     export_rejected_lines,
     read_typed_rows,
 )
+from spendlake.exports.revisions import export_revision_changes
 
 __all__ = [
     "export_dimension_extract",
     "export_file_manifest",
     "export_line_audit",
     "export_rejected_lines",
+    "export_revision_changes",
     "invoice_reconciliation",
     "missing_invoice_months",
     "read_typed_rows",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.functions.predicates import all_set
+from spendlake.functions.predicates import all_set, computed_once
 from spendlake.integrity.members import entity_columns
 from spendlake.schemas import DIMENSIONS, ORIGIN
 from spendlake.sources import Source, open_tables, write_output
@@ -60,11 +60,11 @@ def export_rejected_lines(
     Tax, fee and closing lines, and lines without a project, are left out on purpose and are no
     rejects. The table is `export_rejected_lines` under `output_dir`.
     """
-    reason = F.when(F.isnull("invoice_date"), "bad_file_date").otherwise(F.col("fault"))
+    lacks_date = is_meant_as_charge() & F.isnull("invoice_date")
+    reason = F.when(lacks_date, "bad_file_date").otherwise(F.col("fault"))
     rejects = (
         parsed_archive(spark, source)
-        .where(is_meant_as_charge())
-        .select(*ORIGIN, reason.alias("reason"), "line_text")
+        .select(*ORIGIN, computed_once(reason).alias("reason"), "line_text")
         .where(F.isnotnull("reason"))
     )
     return write_output(rejects, output_dir, "export_rejected_lines")

@@ -9,27 +9,40 @@ from pyspark.sql import functions as F
 
 from spendlake.schemas import AMOUNT, DATE
 
-# A field is wholly enclosed in quotes, with inner quotes doubled, or free of quotes.
-# Possessive quantifiers keep the matching linear on long and broken lines.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_QUOTING_AND_COMMAS = r'\A"|"("?)|,'
+# Quotes enclose a whole field, in which further quotes are doubled. Possessive quantifiers keep
+# the matching linear on long and broken lines.
+_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"(?![^,])'
+_SOUND_QUOTING = rf'\A[^"]*+(?:{_QUOTED_FIELD}[^"]*+)*+\z'
 
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _PLAIN_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 
+def without_suffix(text: Column, suffix: str) -> Column:
+    return F.when(text.endswith(suffix), F.left(text, F.length(text) - len(suffix))).otherwise(text)
+
+
 def split_fields(line: Column) -> Column:
     """The values of a line, unquoted and without commas; null if its quoting is broken."""
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_LINE), F.transform(raw_fields, _plain_value)
-    )
+    plain = F.when(~line.contains('"'), line).when(line.rlike(_SOUND_QUOTING), _unquoted(line))
+    return F.split(plain, ",")
+
+
+def _unquoted(line: Column) -> Column:
+    """A soundly quoted line, rewritten so that every comma that is left separates two fields.
+
+    Cut at the quotes, every second piece lies inside a field, and an empty piece between two of
+    these stands for a doubled quote.
+    """
 
+    def resolve(piece: Column, index: Column) -> Column:
+        return (
+            F.when(index % 2 == 1, F.replace(piece, F.lit(",")))
+            .when((index > 0) & (piece == ""), '"')
+            .otherwise(piece)
+        )
 
-def _plain_value(field: Column) -> Column:
-    unquoted = F.regexp_replace(field, _QUOTING_AND_COMMAS, "$1")
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    return F.array_join(F.transform(F.split(without_suffix(line, '"'), '"'), resolve), "")
 
 
 def parse_date(text: Column) -> Column:

@@ -18,6 +18,11 @@ def first_that_applies(conditions: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(condition, label) for label, condition in conditions.items()))
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value that later filters test as a column; Spark would repeat it in each of them."""
+    return F.explode(F.array(value))
+
+
 def is_metered() -> Column:
     """True for an ordinary charge for a positive quantity of a SKU, which has a unit price."""
     return F.isnull("credit_type") & F.isnotnull("sku_id") & (F.col("usage_amount") > 0)

@@ -9,6 +9,7 @@ from spendlake.insights.breakdowns import (
     service_month_matrix,
     top_services_per_project,
 )
+from spendlake.insights.commitments import commitment_sizing
 from spendlake.insights.estimates import (
     approx_cost_quantiles,
     approx_service_reach,
@@ -34,6 +35,7 @@ __all__ = [
     "approx_service_reach",
     "calendar_month_change",
     "charge_audit_sample",
+    "commitment_sizing",
     "continuous_usage_spans",
     "cost_change_drivers",
     "cost_spike_alerts",

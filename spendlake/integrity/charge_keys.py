@@ -1,6 +1,4 @@
-"""The rule that keeps a charge from being stored twice: its key is unique unless it holds a null."""
-
-from collections.abc import Sequence
+"""The rule that keeps a charge from being stored twice: a key without nulls is unique."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,24 +11,20 @@ from spendlake.schemas import CHARGE_KEY
 def possible_rivals(facts: DataFrame, charges: DataFrame) -> DataFrame:
     """The stored facts that could share a key with one of `charges`.
 
-    The start of usage is part of the key, so the range of the batch lets the scan skip the row
-    groups of all older history.
+    The start of usage is part of the key, so the earliest one in the batch lets the scan skip the
+    row groups of all older history.
     """
     earliest = charges.agg(F.min("usage_start_date")).scalar()
-    latest = charges.agg(F.max("usage_start_date")).scalar()
-    return facts.where(all_set(CHARGE_KEY) & F.col("usage_start_date").between(earliest, latest))
+    return facts.where(all_set(CHARGE_KEY) & (F.col("usage_start_date") >= earliest))
 
 
-def absent_charges(charges: DataFrame, facts: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The charges that may be added to `facts`.
+def absent_charges(charges: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The numbered charges that may be added to a fact table that holds `rivals`.
 
     One with a null in its key never clashes and needs no shuffle. Any other is kept if its key is
-    not stored and it is the first in `order` to have it.
+    not stored and it has the lowest cost_id of all charges with that key.
     """
-    has_key = all_set(CHARGE_KEY)
-    keyed = charges.where(has_key)
-    stored_keys = possible_rivals(facts, keyed).select(*CHARGE_KEY).distinct()
-    firsts = first_per_key(keyed, CHARGE_KEY, order)
-    return charges.where(~has_key).unionByName(
-        firsts.join(stored_keys, list(CHARGE_KEY), "left_anti")
-    )
+    key, has_key = list(CHARGE_KEY), all_set(CHARGE_KEY)
+    firsts = first_per_key(charges.where(has_key), key, ["cost_id"])
+    new_keys = firsts.join(rivals.select(key).distinct(), key, "left_anti")
+    return charges.where(~has_key).unionByName(new_keys)

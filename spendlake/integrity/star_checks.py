@@ -9,7 +9,17 @@ from spendlake.functions.predicates import all_set
 from spendlake.operators.groups import with_group_aggregates
 from spendlake.operators.joins import lookup, union_all
 from spendlake.runtime.scratch import materialize
-from spendlake.schemas import CHARGE, CHARGE_KEY, DIMENSIONS, IDS, PROJECT, SERVICE, SKU, Dimension
+from spendlake.schemas import (
+    CHARGE,
+    CHARGE_KEY,
+    DIMENSIONS,
+    IDS,
+    PROJECT,
+    SERVICE,
+    SKU,
+    TOTAL,
+    Dimension,
+)
 from spendlake.sources import Source, open_tables, write_output
 
 
@@ -114,3 +124,23 @@ def unattributed_cost(spark: SparkSession, source: Source) -> DataFrame:
         total_where(attributed).alias("attributed_cost"),
         F.sum(F.when(attributed, 0).otherwise(F.col("row_count"))).alias("unattributed_rows"),
     )
+
+
+def excess_credits(spark: SparkSession, source: Source) -> DataFrame:
+    """Months of usage in which a project's credits for a SKU exceed its charges for it.
+
+    A credit pays for usage, so an excess points to a charge that was rejected, has not been billed
+    yet, or lost one of its ids. A null id is a value of its own.
+    """
+    is_credit = F.isnotnull("credit_type")
+    excess = -F.col("credit_cost") - F.greatest("gross_cost", F.lit(0))
+    return (
+        open_tables(spark, source)["cost_facts"]
+        .groupBy(*IDS, F.trunc("usage_start_date", "month").alias("usage_month"))
+        .agg(
+            total_where(~is_credit).alias("gross_cost"),
+            total_where(is_credit).alias("credit_cost"),
+        )
+        .withColumn("excess_credit", excess.cast(TOTAL))
+        .where(F.col("excess_credit") > 0)
+    )

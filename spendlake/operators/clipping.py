@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.money import quotient
 from spendlake.operators.joins import join_null_safe, lookup, union_all
-from spendlake.operators.skew import rows_per_task
+from spendlake.operators.sizes import rows_per_task
 from spendlake.runtime.scratch import materialize
 from spendlake.runtime.workers import send_with_tasks
 
@@ -46,7 +46,7 @@ def clip_outliers(
         for how in ("left_anti", "left_semi")
     )
     return _clip_within_tasks(small, keys, sigmas, max_passes).unionByName(
-        _clip_across_tasks(large, keys, sigmas, max_passes)
+        _clip_across_tasks(materialize(large), keys, sigmas, max_passes)
     )
 
 

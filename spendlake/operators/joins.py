@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.operators.skew import find_hot_keys, is_broadcastable, shuffle_partitions
+from spendlake.operators.sizes import is_broadcastable, shuffle_partitions
+from spendlake.operators.skew import find_hot_keys
 from spendlake.runtime.scratch import materialize
 
 _SALT = "_salt"

@@ -1,4 +1,4 @@
-"""Computations along an order: previous rows, running totals and row numbers.
+"""Computations along an order: previous rows and running totals.
 
 A window puts each series into one task. That suits ordinary series. Hot series, and orders over
 a whole table, are cut into consecutive slices instead: each slice is computed on its own, and a
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.money import total
 from spendlake.operators.joins import join_null_safe, lookup
+from spendlake.operators.sizes import fits_one_task, shuffle_partitions
 from spendlake.operators.skew import find_hot_keys
 from spendlake.runtime.scratch import materialize
 from spendlake.schemas import TOTAL
@@ -25,8 +26,16 @@ _SLICE = "_slice"
 
 
 def _in_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Cut rows into ranges of similar size. The bounds are sampled, so write the result once."""
-    return rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
+    """Cut rows into consecutive slices of similar size.
+
+    Spark samples the bounds anew whenever it plans them, so the slices are written down once.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+
+
+def _one_per_task(sliced: DataFrame) -> DataFrame:
+    """Keep slices apart. A hot series compresses so well that Spark would merge them again."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
 
 
 def with_previous(
@@ -42,7 +51,7 @@ def with_previous(
     if hot is None:
         return rows.withColumn("previous", in_series)
 
-    sliced = materialize(_in_slices(rows.where(hot), [*keys, *order]))
+    sliced = _in_slices(rows.where(hot), [*keys, *order])
     slice_keys = [*keys, _SLICE]
     carried = (
         sliced.groupBy(*slice_keys)
@@ -50,8 +59,9 @@ def with_previous(
         .withColumn("_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy(_SLICE)))
     )
     in_slice = F.lag(values).over(Window.partitionBy(*slice_keys).orderBy(*order))
+    within = _one_per_task(sliced).withColumn("previous", in_slice)
     hot_rows = (
-        join_null_safe(sliced.withColumn("previous", in_slice), F.broadcast(carried), slice_keys)
+        join_null_safe(within, F.broadcast(carried), slice_keys)
         .withColumn("previous", F.coalesce("previous", "_last"))
         .drop(_SLICE, "_last")
     )
@@ -65,7 +75,7 @@ def with_running_sums(
 
     `order` must be unique within a series. Without `keys`, the whole table is one series.
     """
-    if not keys:
+    if not keys and not fits_one_task(rows):
         return _running_sums_in_slices(rows, keys, order, sums)
     hot = find_hot_keys(rows, keys)
     if hot is None:
@@ -85,15 +95,16 @@ def _running_sums(
 def _running_sums_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Order, sums: Mapping[str, Column]
 ) -> DataFrame:
-    sliced = materialize(_in_slices(rows, [*keys, *order]))
+    sliced = _in_slices(rows, [*keys, *order])
     slice_keys = [*keys, _SLICE]
     earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    before_slice = F.struct(*(F.sum(name).over(earlier).alias(name) for name in sums))
     carried = (
         sliced.groupBy(*slice_keys)
         .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-        .select(*slice_keys, F.struct(*(F.sum(n).over(earlier).alias(n) for n in sums)).alias("_in"))
+        .select(*slice_keys, before_slice.alias("_in"))
     )
-    within = _running_sums(sliced, slice_keys, order, sums)
+    within = _running_sums(_one_per_task(sliced), slice_keys, order, sums)
     completed = {
         name: (F.col(name) + F.coalesce(f"_in.{name}", F.lit(0))).cast(within.schema[name].dataType)
         for name in sums
@@ -124,20 +135,3 @@ def with_total_to_date(
     totals = materialize(per_date.select(*keys, date, to_date.alias(name)))
     hot_rows = lookup(rows.where(hot), totals, [*keys, date], spread_by=spread_by, null_safe=True)
     return rows.where(~hot).withColumn(name, to_date).unionByName(hot_rows)
-
-
-def with_row_numbers(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 1, without gaps, in a unique `order`. Takes a single shuffle."""
-    sliced = materialize(
-        _in_slices(rows, order)
-        .sortWithinPartitions(*order)
-        .withColumn(name, F.monotonically_increasing_id())
-    )
-    rows_so_far = F.sum("_rows").over(Window.orderBy(_SLICE))
-    shifts = (
-        sliced.groupBy(_SLICE)
-        .agg(F.count("*").alias("_rows"), F.max(name).alias("_last"))
-        .select(_SLICE, (rows_so_far - F.col("_last")).alias("_shift"))
-    )
-    numbered = sliced.join(F.broadcast(shifts), _SLICE)
-    return numbered.withColumn(name, F.col(name) + F.col("_shift")).drop(_SLICE, "_shift")

@@ -1,47 +1,16 @@
-"""Sizing tables and finding hot keys. What is found here changes plans, never results."""
+"""Finding the keys that hold a large share of the rows. They change plans, never results."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session settings: a key with fewer rows, or an input with fewer bytes, suits any single task.
-MIN_HOT_ROWS = "spendlake.skew.minRows"
-MIN_INPUT_BYTES = "spendlake.skew.minInputBytes"
-_DEFAULTS = {MIN_HOT_ROWS: 100_000, MIN_INPUT_BYTES: 8 * 1024**2}
+from spendlake.operators.sizes import fits_one_task, rows_per_task, shuffle_partitions
 
 # The sample is just dense enough to see this many rows of the smallest hot key.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
-def _setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))
-
-
-def _plan(rows: DataFrame):
-    return rows._jdf.queryExecution().optimizedPlan()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def rows_per_task(spark: SparkSession) -> int:
-    """How many rows of one key any single task can be given without a second thought."""
-    return _setting(spark, MIN_HOT_ROWS)
-
-
-def is_broadcastable(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _plan(table).stats().sizeInBytes() <= limit
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    leaves = _plan(rows).collectLeaves()
-    return sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that picks the rows of hot keys, or None if there are none.
 
@@ -49,14 +18,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     at most twice as many hot keys as partitions. Null counts as a key like any other. The
     condition tests a hash of the key: it never separates the rows of one key and is never null.
     """
-    spark = rows.sparkSession
-    if _input_bytes(rows) < _setting(spark, MIN_INPUT_BYTES):
+    if fits_one_task(rows):
         return None
+    spark = rows.sparkSession
     min_rows = rows_per_task(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     key_hash = F.xxhash64(*keys)
-    sample = rows.select(key_hash.alias("key_hash")).sample(fraction=fraction, seed=0)
-    counts = sample.groupBy("key_hash").count()
+    sample = rows.select(*keys).sample(fraction=fraction, seed=0)
+    counts = sample.groupBy(key_hash.alias("key_hash")).count()
     half_partition = counts.agg(F.sum("count") / (2 * shuffle_partitions(spark))).scalar()
     hot = counts.where(F.col("count") >= F.greatest(half_partition, F.lit(min_rows * fraction)))
     hashes = [row.key_hash for row in hot.collect()]

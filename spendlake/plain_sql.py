@@ -10,6 +10,10 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_statement(name: str) -> bool:
+    return name in _FILES
+
+
 def statement(name: str) -> str:
     """The SQL of the file `<name>.sql`, ready to run."""
     return expand(_FILES[name].read_text(encoding="utf-8"))

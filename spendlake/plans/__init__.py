@@ -1,6 +1,7 @@
-"""Jobs of several steps that write: loads, corrections and publications."""
+"""Jobs of several steps that write: loads, corrections, publications and upkeep."""
 
 from spendlake.plans.export_load import full_refresh, incremental_load
+from spendlake.plans.maintenance import adopt_star, compact_warehouse, unused_folders
 from spendlake.plans.publish import (
     ReportSettings,
     dashboard_panels_refresh,
@@ -10,15 +11,30 @@ from spendlake.plans.publish import (
 )
 from spendlake.plans.restate import restate_invoices
 from spendlake.plans.staged_load import load_staged
+from spendlake.plans.trial_runs import (
+    all_or_nothing_file_load,
+    dimension_insert_if_absent,
+    fact_insert_if_absent,
+    restated_invoice_upsert,
+    staged_batch_merge,
+)
 
 __all__ = [
     "ReportSettings",
+    "adopt_star",
+    "all_or_nothing_file_load",
+    "compact_warehouse",
     "dashboard_panels_refresh",
+    "dimension_insert_if_absent",
+    "fact_insert_if_absent",
     "full_refresh",
     "incremental_load",
     "load_staged",
     "refresh_and_report",
     "report_suite_run",
     "restate_invoices",
+    "restated_invoice_upsert",
+    "staged_batch_merge",
+    "unused_folders",
     "wide_cost_table",
 ]

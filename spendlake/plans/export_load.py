@@ -5,15 +5,14 @@ and lines that cannot be read, go to `rejected_lines`; charges with an unknown i
 `rejected_costs`; and `loaded_files` tells what became of each file.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.operators.joins import lookup
-from spendlake.plans.merge import LAST_COST_ID, Batch, merge_batch
+from spendlake.plans.cost_ids import restart_ids
+from spendlake.plans.merge import Batch, merge_batch
 from spendlake.runtime.concurrency import run_together
 from spendlake.runtime.scratch import materialize, staging_area
+from spendlake.runtime.session import MANY_SMALL_FILES, overriding
 from spendlake.schemas import CHARGE, DIMENSIONS, ORIGIN, STAR_TABLES
 from spendlake.sources import Tables, Warehouse
 from spendlake.sources.export_format import (
@@ -46,7 +45,7 @@ def full_refresh(spark: SparkSession, landing_dir: str, warehouse_dir: str) -> T
     with warehouse.change() as change:
         for table in _REBUILT_TABLES:
             change.clear(table)
-        change.commit.marks[LAST_COST_ID] = 0
+        restart_ids(change)
         _load_lines(change, read_exports(spark, landing_dir))
     return warehouse.tables()
 
@@ -71,18 +70,18 @@ def incremental_load(spark: SparkSession, landing_dir: str, warehouse_dir: str)
 def stage_lines(lines: DataFrame) -> DataFrame:
     """Parse export lines once for all that follows. Only rejects keep their text, with a reason."""
     parsed = parse_lines(lines).withColumn("reason", rejection_reason())
-    return materialize(
-        parsed.select(
-            *ORIGIN,
-            *CHARGE,
-            *(attribute for dimension in DIMENSIONS for attribute in dimension.attributes),
-            "file_status",
-            "line_class",
-            "fault",
-            "reason",
-            F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
-        )
+    staged = parsed.select(
+        *ORIGIN,
+        *CHARGE,
+        *(attribute for dimension in DIMENSIONS for attribute in dimension.attributes),
+        "file_status",
+        "line_class",
+        "fault",
+        "reason",
+        F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
     )
+    with overriding(lines.sparkSession, MANY_SMALL_FILES):
+        return materialize(staged)
 
 
 def _load_lines(change: Change, lines: DataFrame) -> None:
@@ -96,7 +95,7 @@ def _load_lines(change: Change, lines: DataFrame) -> None:
     run_together(
         change.spark,
         [
-            partial(merge_batch, change, batch),
-            partial(change.append, "rejected_lines", staged.where(F.isnotnull("reason"))),
+            lambda: merge_batch(change, batch),
+            lambda: change.append("rejected_lines", staged.where(F.isnotnull("reason"))),
         ],
     )

@@ -8,21 +8,22 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.predicates import first_that_applies
-from spendlake.integrity.charge_keys import absent_charges
+from spendlake.integrity.charge_keys import absent_charges, possible_rivals
 from spendlake.integrity.members import known_ids, new_members, with_unknown_ids
 from spendlake.operators.joins import lookup
-from spendlake.operators.ordered import with_row_numbers
+from spendlake.operators.sizes import is_broadcastable
+from spendlake.plans.cost_ids import BY_NAME, reserve_ids
 from spendlake.runtime.concurrency import run_together
 from spendlake.runtime.scratch import materialize
 from spendlake.schemas import CHARGE, DIMENSIONS, IDS, ORIGIN, REQUIRED_VALUES, Dimension
 from spendlake.sources.warehouse import Change
 
-LAST_COST_ID = "last_cost_id"
-FILE_ORDER = tuple(ORIGIN)
+# The reason given to the sound charges of a file that is refused whole.
+_FILE_REFUSED = "file_refused"
 
 
 @dataclass(frozen=True)
@@ -54,26 +55,13 @@ def insert_dimensions(
     return dict(zip(DIMENSIONS, known, strict=True))
 
 
-def last_cost_id(change: Change) -> int:
-    """The highest id ever handed out. Only an adopted star has to be scanned for it, once."""
-    marks = change.commit.marks
-    if LAST_COST_ID not in marks:
-        marks[LAST_COST_ID] = change.tables()["cost_facts"].agg(F.max("cost_id")).first()[0] or 0
-    return marks[LAST_COST_ID]
-
-
-def append_facts(change: Change, charges: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
-    """Store charges under the next cost ids, counted along `order`, and return the new facts."""
-    last_id = last_cost_id(change)
-    numbered = with_row_numbers(charges, order, "cost_id")
-    facts = change.append("cost_facts", numbered.withColumn("cost_id", F.col("cost_id") + last_id))
-    change.commit.marks[LAST_COST_ID] = last_id + facts.count()
-    return facts
-
-
-def insert_facts(change: Change, charges: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
-    """Store the charges whose key is absent, the first in `order` winning; return the new facts."""
-    return append_facts(change, absent_charges(charges, change.tables()["cost_facts"], order), order)
+def insert_facts(
+    change: Change, charges: DataFrame, file_order: Sequence[str] = BY_NAME
+) -> DataFrame:
+    """Store the charges whose key is absent, the first to load winning; return the new facts."""
+    rivals = possible_rivals(change.tables()["cost_facts"], charges)
+    numbered = reserve_ids(change, charges, file_order).number(charges)
+    return change.append("cost_facts", absent_charges(numbered, rivals))
 
 
 def merge_batch(change: Change, batch: Batch, *, whole_files: bool = False) -> None:
@@ -82,42 +70,56 @@ def merge_batch(change: Change, batch: Batch, *, whole_files: bool = False) -> N
     With `whole_files`, one bad charge keeps all charges of its file out. The file still supplies
     its names.
     """
-    known = insert_dimensions(change, batch.offers)
-    costs = with_unknown_ids(batch.costs, known)
-    checked = materialize(costs.select(*ORIGIN, *CHARGE, _constraint_violation().alias("reason")))
-    bad_line = F.when(F.isnotnull("reason"), F.col("line_no"))
-    outcomes = checked.groupBy("file_name").agg(
-        F.count("*").alias("staged_rows"),
-        F.count(bad_line).alias("bad_rows"),
-        F.min(bad_line).alias("first_bad_line"),
+    known, ids = run_together(
+        change.spark,
+        [lambda: insert_dimensions(change, batch.offers), lambda: reserve_ids(change, batch.costs)],
     )
-    status = F.col("status")
+    checked = _with_reasons(batch.costs, known)
     if whole_files:
         checked = _refuse_whole_files(checked)
-        status = F.when(F.col("bad_rows") > 0, "refused").otherwise(status)
-
-    facts, _ = run_together(
+    sound = ids.number(checked.where(F.isnull("reason")).drop("reason"))
+    rivals = possible_rivals(change.tables()["cost_facts"], batch.costs)
+    facts, rejects = run_together(
         change.spark,
         [
-            partial(insert_facts, change, checked.where(F.isnull("reason")).drop("reason")),
-            partial(change.append, "rejected_costs", checked.where(F.isnotnull("reason"))),
+            lambda: change.append("cost_facts", absent_charges(sound, rivals)),
+            lambda: change.append("rejected_costs", checked.where(F.isnotnull("reason"))),
         ],
     )
-    loaded = facts.groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
-    ledger = batch.files.join(outcomes, "file_name", "left").join(loaded, "file_name", "left")
-    counts = ["staged_rows", "bad_rows", "loaded_rows"]
-    change.append("loaded_files", ledger.fillna(0, counts).withColumn("status", status))
+    entries = _ledger_entries(batch.files.join(ids.files, "file_name", "left"), facts, rejects)
+    if whole_files:
+        status = F.when(F.col("bad_rows") > 0, "refused").otherwise(F.col("status"))
+        entries = entries.withColumn("status", status)
+    change.append("loaded_files", entries)
 
 
-def _constraint_violation() -> Column:
-    return first_that_applies(
+def _with_reasons(costs: DataFrame, known: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Add to each charge the first constraint that it breaks as `reason`; null if there is none."""
+    reason = first_that_applies(
         {f"missing_{column}": F.isnull(column) for column in REQUIRED_VALUES}
         | {f"unknown_{column}": F.col(f"unknown_{column}") for column in IDS}
     )
+    checked = with_unknown_ids(costs, known).select(*ORIGIN, *CHARGE, reason.alias("reason"))
+    # The result is read several times. Broadcast lookups are cheaper to repeat than to store.
+    return checked if all(map(is_broadcastable, known.values())) else materialize(checked)
 
 
 def _refuse_whole_files(checked: DataFrame) -> DataFrame:
     bad_files = checked.where(F.isnotnull("reason")).select("file_name").distinct()
-    refusals = materialize(bad_files.withColumn("refusal", F.lit("file_refused")))
+    refusals = materialize(bad_files.withColumn("refusal", F.lit(_FILE_REFUSED)))
     marked = lookup(checked, refusals, ["file_name"], "left", spread_by=["line_no"])
     return marked.withColumn("reason", F.coalesce("reason", "refusal")).drop("refusal")
+
+
+def _ledger_entries(files: DataFrame, facts: DataFrame, rejects: DataFrame) -> DataFrame:
+    bad = (
+        rejects.where(F.col("reason") != _FILE_REFUSED)
+        .groupBy("file_name")
+        .agg(F.count("*").alias("bad_rows"), F.min("line_no").alias("first_bad_line"))
+    )
+    loaded = facts.groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
+    return (
+        files.join(bad, "file_name", "left")
+        .join(loaded, "file_name", "left")
+        .fillna(0, ["staged_rows", "bad_rows", "loaded_rows"])
+    )

@@ -150,8 +150,8 @@ def wide_cost_table(
     """
     tables = open_tables(spark, source)
     facts = tables["cost_facts"].select("cost_id", *CHARGE, invoice_month())
-    # Rebalancing gathers each month into few files, and splits a large month between tasks.
-    wide = with_names(facts, tables).hint("rebalance", "month")
+    # Facts are stored in load order, so a task meets few months and needs no shuffle to write them.
+    wide = with_names(facts, tables)
     return write_output(
         wide, output_dir, "wide_costs", partition_by="month", keep_other_partitions=True
     )

@@ -1,5 +1,7 @@
 """Applying corrected invoices, which an ordinary load would drop as clashes or store twice."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +9,15 @@ from spendlake.functions.money import or_zero, total
 from spendlake.functions.months import invoice_month, invoiced_between
 from spendlake.functions.predicates import all_set
 from spendlake.operators.joins import lookup
-from spendlake.plans.merge import append_facts, last_cost_id
+from spendlake.plans.cost_ids import reserve_ids
+from spendlake.runtime.concurrency import run_together
 from spendlake.runtime.scratch import materialize
-from spendlake.schemas import CHARGE, ORIGIN, REQUIRED_VALUES
+from spendlake.schemas import REQUIRED_VALUES
 from spendlake.sources import Source, Warehouse, open_tables
 
 # What a correction replaces as a whole: one project's part of one invoice.
 _SLICE = ["project_id", "invoice_date"]
+_VERSION = [*_SLICE, "file_name"]
 
 
 def restate_invoices(spark: SparkSession, source: Source, warehouse_dir: str) -> DataFrame:
@@ -26,43 +30,44 @@ def restate_invoices(spark: SparkSession, source: Source, warehouse_dir: str) ->
     staged = open_tables(spark, source)["staged_costs"]
     usable = staged.where(all_set(["project_id", *REQUIRED_VALUES]))
     with Warehouse(spark, warehouse_dir).change() as change:
-        winners = materialize(_latest_versions(usable))
-        months = [row.month for row in winners.select(invoice_month()).distinct().collect()]
-        stored = change.tables()["cost_facts"]
-        in_months = invoiced_between(min(months), max(months)) if months else F.lit(False)
-        removed = (
-            stored.where(in_months)
-            .groupBy(*_SLICE)
-            .agg(F.count("*").alias("removed_rows"), total("cost").alias("removed_cost"))
+        winners, ids = run_together(
+            spark,
+            [lambda: materialize(_latest_versions(usable)), lambda: reserve_ids(change, usable)],
         )
-
-        # Noted before any fact is removed, so that no id is ever used for a second charge.
-        last_cost_id(change)
-        slices = winners.select(*_SLICE)
-        change.rewrite_months(
-            "cost_facts",
-            months,
-            lambda facts: lookup(facts, slices, _SLICE, "left_anti", spread_by=["cost_id"]),
-        )
-        version = [*_SLICE, "file_name"]
-        added = lookup(usable, winners.select(*version), version, spread_by=["line_no"])
-        append_facts(change, added.select(*ORIGIN, *CHARGE))
-
-        summary = winners.join(removed, _SLICE, "left").withColumns(
-            {
-                "removed_rows": F.coalesce("removed_rows", F.lit(0)),
-                "removed_cost": or_zero("removed_cost"),
-            }
+        months = [row.month for row in winners.select(invoice_month()).distinct().collect()]
+        stored = change.take_out_months("cost_facts", months)
+        kept = lookup(stored, winners.select(_SLICE), _SLICE, "left_anti", spread_by=["cost_id"])
+        added = lookup(usable, winners.select(_VERSION), _VERSION, spread_by=["line_no"])
+        summary, *_ = run_together(
+            spark,
+            [
+                lambda: change.append("restatements", _with_removals(winners, stored, months)),
+                lambda: change.append("cost_facts", kept),
+                lambda: change.append("cost_facts", ids.number(added)),
+            ],
         )
-        return change.append("restatements", summary)
+    return summary
 
 
 def _latest_versions(rows: DataFrame) -> DataFrame:
     """Per slice, the file that landed last (ties go to the last name), with its rows and cost."""
-    versions = rows.groupBy(*_SLICE, "file_name").agg(
+    versions = rows.groupBy(_VERSION).agg(
         F.max("landed_at").alias("landed_at"),
         F.count("*").alias("added_rows"),
         total("cost").alias("added_cost"),
     )
     latest = F.max(F.struct("landed_at", "file_name", "added_rows", "added_cost"))
-    return versions.groupBy(*_SLICE).agg(latest.alias("v")).select(*_SLICE, "v.*").drop("landed_at")
+    return versions.groupBy(_SLICE).agg(latest.alias("latest")).select(*_SLICE, "latest.*")
+
+
+def _with_removals(slices: DataFrame, stored: DataFrame, months: list[date]) -> DataFrame:
+    removed = (
+        stored.where(invoiced_between(min(months), max(months)) if months else F.lit(False))
+        .groupBy(_SLICE)
+        .agg(F.count("*").alias("removed_rows"), total("cost").alias("removed_cost"))
+    )
+    return (
+        slices.join(removed, _SLICE, "left")
+        .fillna(0, ["removed_rows"])
+        .withColumn("removed_cost", or_zero("removed_cost"))
+    )

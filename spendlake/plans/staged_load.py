@@ -1,9 +1,8 @@
 """Loading a staged batch, typed rows that no constraint has checked yet, into the star."""
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.functions.predicates import all_set
@@ -11,13 +10,11 @@ from spendlake.integrity.members import entity_columns
 from spendlake.operators.joins import lookup, union_all
 from spendlake.plans.merge import Batch, merge_batch
 from spendlake.runtime.concurrency import run_together
-from spendlake.runtime.scratch import materialize, staging_area
-from spendlake.schemas import DIMENSIONS
+from spendlake.runtime.scratch import materialize, materialize_all, staging_area
+from spendlake.schemas import DIMENSIONS, STAGED_TABLES
 from spendlake.sources import Source, Tables, Warehouse, open_tables
 from spendlake.sources.warehouse import Change
 
-STAGED_TABLES = ("staged_costs", *(dimension.staged_table for dimension in DIMENSIONS))
-
 
 def load_staged(
     spark: SparkSession,
@@ -40,40 +37,41 @@ def load_staged(
     tables = open_tables(spark, source)
     staged = {name: tables[name] for name in STAGED_TABLES}
     warehouse = Warehouse(spark, warehouse_dir)
+    finished = warehouse.tables()["loaded_files"].select("file_name")
+    named = union_all(rows.select("file_name") for rows in staged.values()).distinct()
     with staging_area(spark):
-        all_files = materialize(
-            union_all(rows.select("file_name") for rows in staged.values()).distinct()
-        )
-        file_count = all_files.count()
-        while True:
-            ledger = warehouse.tables()["loaded_files"].select("file_name")
-            pending = all_files.join(ledger, "file_name", "left_anti")
-            if files_per_commit:
-                pending = pending.orderBy("file_name").limit(files_per_commit)
-            first, last, count = pending.agg(
-                F.min("file_name"), F.max("file_name"), F.count("*")
-            ).first()
-            if count:
-                with warehouse.change() as change:
-                    rows = staged if count == file_count else _rows_of(staged, pending, first, last)
-                    _merge_files(change, pending, rows, whole_files)
-            if count != files_per_commit:
-                return warehouse.tables()
+        pending = materialize(named.join(finished, "file_name", "left_anti"))
+        for in_group in _name_ranges(pending, files_per_commit):
+            rows = {name: table.where(in_group) for name, table in staged.items()}
+            with warehouse.change() as change:
+                rows = _without_files(rows, finished.where(in_group))
+                _merge_files(change, pending.where(in_group), rows, whole_files)
+    return warehouse.tables()
+
 
+def _name_ranges(files: DataFrame, size: int | None) -> Iterator[Column]:
+    """Conditions that pick `size` files after `size` files, or all at once, and reach the scans."""
+    name = F.col("file_name")
+    rest = files
+    while True:
+        group = rest.orderBy(name).limit(size) if size else rest
+        first, last, count = group.agg(F.min(name), F.max(name), F.count("*")).first()
+        if count:
+            yield name.between(first, last)
+        if count != size:
+            return
+        rest = files.where(name > last)
 
-def _rows_of(
-    staged: Mapping[str, DataFrame], files: DataFrame, first: str, last: str
-) -> dict[str, DataFrame]:
-    """The staged rows of some files. The range of their names lets the scans skip the others."""
+
+def _without_files(staged: Mapping[str, DataFrame], files: DataFrame) -> Mapping[str, DataFrame]:
+    if files.isEmpty():
+        return staged
     files = materialize(files)
-    in_range = F.col("file_name").between(first, last)
-    distinguishing = {"staged_costs": "line_no"} | {d.staged_table: d.key for d in DIMENSIONS}
-    return {
-        name: lookup(
-            rows.where(in_range), files, ["file_name"], "left_semi", spread_by=[distinguishing[name]]
-        )
-        for name, rows in staged.items()
-    }
+    kept = (
+        lookup(rows, files, ["file_name"], "left_anti", spread_by=rows.columns)
+        for rows in staged.values()
+    )
+    return dict(zip(staged, materialize_all(*kept), strict=True))
 
 
 def _merge_files(
@@ -90,7 +88,7 @@ def _merge_files(
     run_together(
         change.spark,
         [
-            partial(merge_batch, change, batch, whole_files=whole_files),
-            partial(change.append, "rejected_dimensions", incomplete),
+            lambda: merge_batch(change, batch, whole_files=whole_files),
+            lambda: change.append("rejected_dimensions", incomplete),
         ],
     )

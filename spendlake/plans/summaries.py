@@ -9,7 +9,7 @@ from spendlake.functions.money import or_zero, total
 from spendlake.operators.joins import union_all
 from spendlake.operators.periods import monthly_totals
 from spendlake.plans.publish import with_names
-from spendlake.schemas import CHARGE, DIMENSIONS, ORIGIN
+from spendlake.schemas import CHARGE, DIMENSIONS, ORIGIN, STAGED_TABLES, STAR_TABLES
 
 TableSet = Mapping[str, DataFrame]
 
@@ -66,6 +66,13 @@ def file_outcomes(tables: TableSet) -> DataFrame:
     )
 
 
+def ledger_totals(tables: TableSet) -> DataFrame:
+    """Per status, the files in the ledger and how many of their charges were bad or stored."""
+    counts = (F.sum(name).alias(name) for name in ("staged_rows", "bad_rows", "loaded_rows"))
+    by_status = tables["loaded_files"].groupBy("status")
+    return by_status.agg(F.count("*").alias("files"), *counts).orderBy("status")
+
+
 def landed_files(tables: TableSet) -> DataFrame:
     """Per export, the charges that the ingest stream has stored from it."""
     return (
@@ -77,40 +84,37 @@ def landed_files(tables: TableSet) -> DataFrame:
 
 def row_accounting(staged: TableSet, before: TableSet, after: TableSet) -> DataFrame:
     """Per star table, how many staged rows a merge rejected, skipped as present, or inserted."""
-
-    def counted(tables: TableSet, moment: str) -> list[DataFrame]:
-        rejected_names = tables["rejected_dimensions"]
-        rejected = {d.table: rejected_names.where(F.col("dimension") == d.label) for d in DIMENSIONS}
-        rejected["cost_facts"] = tables["rejected_costs"]
-        return [count(tables[table], table, f"rows_{moment}") for table in rejected] + [
-            count(rows, table, f"rejects_{moment}") for table, rows in rejected.items()
-        ]
-
-    def count(rows: DataFrame, table: str, measure: str) -> DataFrame:
-        return rows.agg(
-            F.lit(table).alias("table_name"), F.lit(measure).alias("measure"), F.count("*").alias("n")
-        )
-
-    staged_tables = {d.table: d.staged_table for d in DIMENSIONS} | {"cost_facts": "staged_costs"}
-    counts = union_all(
-        [
-            *(count(staged[name], table, "staged") for table, name in staged_tables.items()),
-            *counted(before, "before"),
-            *counted(after, "after"),
-        ]
-    )
-    measures = ["staged", "rows_before", "rows_after", "rejects_before", "rejects_after"]
     rejected = F.col("rejects_after") - F.col("rejects_before")
     inserted = F.col("rows_after") - F.col("rows_before")
-    return (
-        counts.groupBy("table_name")
-        .agg(*(F.sum(F.when(F.col("measure") == m, F.col("n"))).alias(m) for m in measures))
-        .select(
-            "table_name",
-            "rows_before",
-            rejected.alias("rejected_rows"),
-            (F.col("staged") - rejected - inserted).alias("skipped_rows"),
-            inserted.alias("inserted_rows"),
-            "rows_after",
-        )
+    rejects_before, rejects_after = _rejects_by_table(before), _rejects_by_table(after)
+    counts = union_all(
+        _row_counts(
+            staged_rows=staged[staged_table],
+            rows_before=before[table],
+            rows_after=after[table],
+            rejects_before=rejects_before[table],
+            rejects_after=rejects_after[table],
+        ).withColumn("table_name", F.lit(table))
+        for table, staged_table in zip(STAR_TABLES, STAGED_TABLES, strict=True)
     )
+    return counts.select(
+        "table_name",
+        "rows_before",
+        rejected.alias("rejected_rows"),
+        (F.col("staged_rows") - rejected - inserted).alias("skipped_rows"),
+        inserted.alias("inserted_rows"),
+        "rows_after",
+    )
+
+
+def _rejects_by_table(tables: TableSet) -> dict[str, DataFrame]:
+    offers = tables["rejected_dimensions"]
+    by_dimension = {d.table: offers.where(F.col("dimension") == d.label) for d in DIMENSIONS}
+    return by_dimension | {"cost_facts": tables["rejected_costs"]}
+
+
+def _row_counts(**tables: DataFrame) -> DataFrame:
+    """One row with the number of rows of each table, under the name that it is given."""
+    part = F.col("part")
+    tagged = union_all(rows.select(F.lit(name).alias("part")) for name, rows in tables.items())
+    return tagged.agg(*(F.count_if(part == name).alias(name) for name in tables))

@@ -5,15 +5,17 @@ Ties go to the lower cost_id, so that a report comes out the same on every run.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlake.functions.money import Threshold, percent_change
+from spendlake.functions.money import Threshold, percent_change, total, total_where
 from spendlake.functions.predicates import all_set
-from spendlake.operators.joins import lookup, top_matching
+from spendlake.operators.joins import join_null_safe, lookup, top_matching
 from spendlake.operators.ordered import with_previous, with_total_to_date
+from spendlake.operators.sizes import fits_one_task
 from spendlake.reports import defaults
-from spendlake.schemas import IDS, SERVICE, SKU, Dimension
+from spendlake.runtime.scratch import materialize
+from spendlake.schemas import IDS, PROJECT, SERVICE, SKU, TOTAL, Dimension
 from spendlake.sources import Source, open_tables
 
 _NAMES = ("service_name", "project_name", "sku_name")
@@ -21,17 +23,11 @@ _RUNNING_COST_SERIES = (*IDS, "credit_type", "cost_type")
 _LINE_ORDER = ("invoice_date", "usage_start_date", "cost_id")
 
 
-def _with_running_cost(facts: DataFrame, *other_columns: str) -> DataFrame:
-    lines = facts.select("cost_id", *_RUNNING_COST_SERIES, "invoice_date", "cost", *other_columns)
-    return with_total_to_date(
-        lines, _RUNNING_COST_SERIES, "invoice_date", "cost", "running_cost", spread_by=["cost_id"]
-    )
-
-
 def _with_line_change(facts: DataFrame, *other_previous_columns: str) -> DataFrame:
     lines = facts.select(*IDS, *_LINE_ORDER, "cost")
     paired = with_previous(lines, IDS, _LINE_ORDER, ["cost", *other_previous_columns])
-    return paired.withColumn("percent_change", percent_change(F.col("cost"), F.col("previous.cost")))
+    change = percent_change(F.col("cost"), F.col("previous.cost"))
+    return paired.withColumn("percent_change", change)
 
 
 def _top_named_lines(
@@ -68,7 +64,10 @@ def running_cost_history(spark: SparkSession, source: Source) -> DataFrame:
 
     A series is one project, service, SKU, credit type and cost type; null is a value of its own.
     """
-    lines = _with_running_cost(open_tables(spark, source)["cost_facts"])
+    facts = open_tables(spark, source)["cost_facts"]
+    lines = with_total_to_date(
+        facts, _RUNNING_COST_SERIES, "invoice_date", "cost", "running_cost", spread_by=["cost_id"]
+    )
     return lines.select("cost_id", "invoice_date", "cost", "running_cost")
 
 
@@ -77,16 +76,58 @@ def running_cost_growth(
     source: Source,
     min_cost: Threshold = defaults.MIN_COST,
     limit: int = defaults.TOP_RUNNING_COSTS,
+    project_id: str | None = None,
+    service_id: str | None = None,
 ) -> DataFrame:
-    """The invoice lines with the highest running cost above `min_cost`, with all their names."""
+    """The invoice lines with the highest running cost above `min_cost`, with all their names.
+
+    `project_id` and `service_id` narrow the report. The lines of one series and date share their
+    running cost, so the leading dates are found among sums, and only then are their lines fetched.
+    """
     tables = open_tables(spark, source)
-    lines = _with_running_cost(tables["cost_facts"].where(all_set(IDS)), "usage_unit")
-    grown = lines.where(F.col("running_cost") > min_cost)
-    top = _top_named_lines(grown, tables, [SERVICE, SKU], [F.desc("running_cost"), "cost_id"], limit)
+    facts = tables["cost_facts"].where(all_set(IDS))
+    for key, wanted in {"project_id": project_id, "service_id": service_id}.items():
+        if wanted is not None:
+            facts = facts.where(F.col(key) == wanted)
+    contenders = facts if fits_one_task(facts) else _of_contending_series(facts, tables, limit)
+
+    series_date = [*_RUNNING_COST_SERIES, "invoice_date"]
+    to_date = Window.partitionBy(*_RUNNING_COST_SERIES).orderBy("invoice_date")
+    dates = (
+        contenders.groupBy(series_date)
+        .agg(total("cost").alias("cost"), F.min("cost_id").alias("cost_id"))
+        .withColumn("running_cost", F.sum("cost").over(to_date).cast(TOTAL))
+        .where(F.col("running_cost") > min_cost)
+    )
+    order = [F.desc("running_cost"), "cost_id"]
+    # At most `limit` rows.
+    leading = _top_named_lines(dates, tables, [SERVICE, SKU], order, limit).drop("cost_id", "cost")
+    top = join_null_safe(facts, F.broadcast(leading), series_date).orderBy(order).limit(limit)
     details = ("invoice_date", "credit_type", "cost_type", "sku_id", "usage_unit", "running_cost")
     return top.select("cost_id", *_NAMES, *details)
 
 
+def _of_contending_series(
+    facts: DataFrame, tables: Mapping[str, DataFrame], limit: int
+) -> DataFrame:
+    """The facts of the few series whose running cost can be among the `limit` highest.
+
+    Every series ends at its total, so the highest totals set a bar. A series whose positive charges
+    together stay below that bar cannot reach it on any date.
+    """
+    series = facts.groupBy(*_RUNNING_COST_SERIES).agg(
+        total("cost").alias("final_cost"), total_where(F.col("cost") > 0).alias("ceiling")
+    )
+    for dimension in (SERVICE, SKU, PROJECT):
+        series = series.join(tables[dimension.table].select(dimension.key), dimension.key)
+    series = materialize(series)
+    bar = series.orderBy(F.desc("final_cost")).limit(limit).agg(F.min("final_cost")).scalar()
+    contending = materialize(series.where(F.col("ceiling") >= bar).select(*_RUNNING_COST_SERIES))
+    return lookup(
+        facts, contending, _RUNNING_COST_SERIES, "left_semi", spread_by=["cost_id"], null_safe=True
+    )
+
+
 def row_change_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every invoice line against the preceding line of the same project, service and SKU.
 

@@ -19,7 +19,10 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
     Steps keep the caller's job group and staging area. A failure is raised only once every step
     has ended, so that nothing is still writing while the caller cleans up.
     """
-    in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        futures = [pool.submit(in_job_group(copy_context().run), step) for step in steps]
+        # Spark writes to a thread's job properties, so each step needs a copy of its own.
+        futures = [
+            pool.submit(inheritable_thread_target(spark)(copy_context().run), step)
+            for step in steps
+        ]
     return [future.result() for future in futures]

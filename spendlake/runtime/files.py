@@ -21,16 +21,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """Names of the entries that match a glob pattern, in ascending order."""
-    storage, location = _locate(spark, pattern)
-    return [entry.getPath().getName() for entry in storage.globStatus(location) or ()]
+def _matching_entries(spark: SparkSession, folder: str, pattern: str):
+    storage, location = _locate(spark, f"{folder}/{pattern}")
+    return storage.globStatus(location) or ()
 
 
-def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
-    """The highest name that matches a glob pattern, without fetching all the others."""
-    storage, location = _locate(spark, pattern)
-    entries = storage.globStatus(location)
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern, in ascending order."""
+    return [entry.getPath().getName() for entry in _matching_entries(spark, folder, pattern)]
+
+
+def last_matching_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last of `matching_names`, without fetching all the others."""
+    entries = _matching_entries(spark, folder, pattern)
     return entries[-1].getPath().getName() if entries else None
 
 

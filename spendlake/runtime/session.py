@@ -1,14 +1,21 @@
-"""The Spark session of the command line, the tests and scripts."""
+"""Spark sessions and their settings. No setting here affects a result; any session will do."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A landing folder holds many files of a few kilobytes. By default Spark would start a task for
+# every 32 of them that it reads, and for every single one that a stream finds.
+MANY_SMALL_FILES = {
+    "spark.sql.files.openCostInBytes": "32k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording a Python call site for every column expression slows planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -17,9 +24,22 @@ DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without `master`, the choice of spark-submit stands.
-
-    The library works in any session; none of these defaults affects a result.
-    """
+    """Start or reuse a session. Without `master`, the choice of spark-submit stands."""
     builder = SparkSession.builder.appName("spendlake").config(map=DEFAULTS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

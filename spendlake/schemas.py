@@ -50,6 +50,7 @@ SKU = Dimension("sku", "skus", "sku_id", "sku_name")
 DIMENSIONS = (PROJECT, SERVICE, SKU)
 
 STAR_TABLES = (*(dimension.table for dimension in DIMENSIONS), "cost_facts")
+STAGED_TABLES = (*(dimension.staged_table for dimension in DIMENSIONS), "staged_costs")
 
 # What an invoice line says about a charge.
 CHARGE = {

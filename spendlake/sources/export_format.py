@@ -9,10 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.csv_fields import parse_amount, parse_date, split_fields
-from spendlake.functions.predicates import all_set, first_that_applies
+from spendlake.functions.predicates import all_set, computed_once, first_that_applies
 from spendlake.operators.joins import lookup
-from spendlake.operators.skew import is_broadcastable
-from spendlake.runtime.scratch import materialize
+from spendlake.operators.sizes import with_known_size
 
 # The texts by which the lines of an export are recognized.
 HEADER_START = "Billing account name"
@@ -91,10 +90,7 @@ def describe_files(lines: DataFrame) -> DataFrame:
 def with_file_properties(lines: DataFrame) -> DataFrame:
     """Add header_line_no, invoice_date and file_status to every line."""
     lines = lines.select("file_name", "line_no", "line_text")
-    files = describe_files(lines).drop("line_count")
-    if not is_broadcastable(files):
-        # Spark estimates the size from the lines. Once written, it is known, and mostly small.
-        files = materialize(files)
+    files = with_known_size(describe_files(lines).drop("line_count"))
     return lookup(lines, files, ["file_name"], spread_by=["line_no"])
 
 
@@ -112,8 +108,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         or bad_amount. Null for sound charges and for lines that are left out on purpose.
     """
     text, values = F.col("line_text"), F.col("_values")
-    # Splitting through a generator keeps Spark from repeating the split in later filters.
-    split = lines.withColumn("_values", F.explode(F.array(F.when(is_data_line(), split_fields(text)))))
+    split = lines.withColumn("_values", computed_once(F.when(is_data_line(), split_fields(text))))
     complete = split.withColumn("_values", F.when(F.size(values) >= len(FIELDS), values))
     raw = {name: f"_raw_{name}" for name in (*_DATES, *_AMOUNTS)}
     fields = complete.withColumns(

@@ -1,12 +1,15 @@
 """Reading the landing folder, in which billing exports arrive as text files.
 
-As everywhere in Spark, empty files and names that begin with `.` or `_` are passed over.
+A file's name is its path within the folder. As everywhere in Spark, empty files and names that
+begin with `.` or `_` are passed over, so a download can be renamed once it is complete.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendlake.functions.csv_fields import without_suffix
 from spendlake.operators.joins import lookup
+from spendlake.runtime.files import absolute
 from spendlake.runtime.scratch import materialize
 from spendlake.sources.export_format import (
     DATE_LINE_LIMIT,
@@ -20,32 +23,23 @@ from spendlake.sources.export_format import (
 WHOLE_FILE_BYTES = "spendlake.landing.wholeFileBytes"
 _DEFAULT_WHOLE_FILE_BYTES = 4 * 1024**2
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def _file_name() -> Column:
-    # Spark reports the name as part of a URI, in which a plus sign does not stand for a space.
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
-
+# The size of a compressed file does not bound that of its text, so it is never read in one piece.
+_COMPRESSED_NAME = r"\.(?:gz|bz2)\z"
 
-def _modified_at() -> Column:
-    return F.unix_micros("_metadata.file_modification_time")
-
-
-def _listing(files: DataFrame) -> DataFrame:
-    return files.select(_file_name(), _modified_at().alias("modified_at"))
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_PATH = "_metadata.file_path"
 
 
 def list_exports(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One row per file, none of which is opened: file_name, and modified_at in microseconds."""
-    return _listing(spark.read.format("binaryFile").load(landing_dir))
+    files = spark.read.format("binaryFile").load(landing_dir)
+    return files.select(_file_name(spark, landing_dir), _modified_at())
 
 
 def watch_exports(spark: SparkSession, landing_dir: str, **options: str) -> DataFrame:
     """The rows of `list_exports` as a stream, in which each file appears once it has landed."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**options)
-    return _listing(reader.load(landing_dir))
+    return reader.load(landing_dir).select(_file_name(spark, landing_dir), _modified_at())
 
 
 def read_exports(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -67,38 +61,47 @@ def read_listed_exports(listing: DataFrame, landing_dir: str) -> DataFrame | Non
     if oldest is None:
         return None
     lines = _read_files(listing.sparkSession, landing_dir, _modified_at().between(oldest, newest))
-    return lookup(lines, listing, ["file_name"], "left_semi", spread_by=["line_no"])
+    names = listing.select("file_name")
+    return lookup(lines, names, ["file_name"], "left_semi", spread_by=["line_no"])
+
+
+def _file_name(spark: SparkSession, landing_dir: str, path: str = _PATH) -> Column:
+    depth = sum(1 for piece in absolute(spark, landing_dir).split("/") if piece)
+    within_folder = F.regexp_replace(path, rf"\A(?:[^/]+/+){{0,{depth}}}", "")
+    # Spark reports the path as a URI, in which a plus sign does not stand for a space.
+    return F.url_decode(F.replace(within_folder, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _modified_at() -> Column:
+    return F.unix_micros("_metadata.file_modification_time").alias("modified_at")
 
 
 def _read_files(spark: SparkSession, landing_dir: str, wanted: Column) -> DataFrame:
     limit = int(spark.conf.get(WHOLE_FILE_BYTES, str(_DEFAULT_WHOLE_FILE_BYTES)))
-    is_small = F.col("_metadata.file_size") <= limit
-    small = spark.read.text(landing_dir, wholetext=True).where(wanted & is_small)
-    large = spark.read.text(landing_dir, lineSep="\n").where(wanted & ~is_small)
-    lines = _split_whole_files(small)
-    if large.isEmpty():
+    is_small = (F.col("_metadata.file_size") <= limit) & ~F.col(_PATH).rlike(_COMPRESSED_NAME)
+    files = spark.read.format("binaryFile").load(landing_dir).where(wanted)
+    lines = _split_whole_files(files.where(is_small), _file_name(spark, landing_dir))
+    if files.where(~is_small).isEmpty():
         return lines
-    return lines.unionByName(with_file_properties(_number_lines(large)))
-
-
-def _without_carriage_return(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    text = spark.read.text(landing_dir, lineSep="\n").where(wanted & ~is_small)
+    numbered = _number_lines(text, _file_name(spark, landing_dir, "path"))
+    return lines.unionByName(with_file_properties(numbered))
 
 
-def _split_whole_files(files: DataFrame) -> DataFrame:
-    lines, content = F.col("lines"), F.col("value")
+def _split_whole_files(files: DataFrame, file_name: Column) -> DataFrame:
+    lines, content = F.col("lines"), F.col("content").cast("string")
     # A final line break ends the last line; it does not start another.
     closed = F.when(content.endswith("\n"), content).otherwise(F.concat(content, F.lit("\n")))
     header_position = F.array_position(F.transform(lines, is_header), True)
     date_line = F.get(F.filter(F.slice(lines, 1, DATE_LINE_LIMIT), names_invoice_date), 0)
-    described = files.select(_file_name(), F.split(closed, "\n").alias("lines")).select(
+    described = files.select(file_name, F.split(closed, "\n").alias("lines")).select(
         "file_name",
         F.slice(lines, 1, F.size(lines) - 1).alias("lines"),
         header_position.alias("header_position"),
         date_line.alias("date_line"),
     )
     properties = file_properties(
-        F.nullif("header_position", F.lit(0)), _without_carriage_return(F.col("date_line"))
+        F.nullif("header_position", F.lit(0)), without_suffix(F.col("date_line"), "\r")
     )
     # The outer variant, though no array is empty, spares a filter that would split the text again.
     exploded = described.select("file_name", *properties, "lines").select(
@@ -107,12 +110,12 @@ def _split_whole_files(files: DataFrame) -> DataFrame:
     return exploded.withColumns(
         {
             "line_no": F.col("position").cast("bigint") + 1,
-            "line_text": _without_carriage_return(F.col("text")),
+            "line_text": without_suffix(F.col("text"), "\r"),
         }
     ).drop("lines", "position", "text")
 
 
-def _number_lines(text: DataFrame) -> DataFrame:
+def _number_lines(text: DataFrame, file_name: Column) -> DataFrame:
     """Number the lines of each file from 1, though several tasks read the file.
 
     One task reads a block from top to bottom, so its lines get consecutive ids. These are written
@@ -120,18 +123,18 @@ def _number_lines(text: DataFrame) -> DataFrame:
     """
     lines = materialize(
         text.select(
-            _file_name(),
+            F.col(_PATH).alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
-            _without_carriage_return(F.col("value")).alias("line_text"),
+            without_suffix(F.make_valid_utf8("value"), "\r").alias("line_text"),
             F.monotonically_increasing_id().alias("line_no"),
         )
     )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
     shifts = materialize(
-        lines.groupBy("file_name", "block")
+        lines.groupBy("path", "block")
         .agg(F.count("*").alias("lines"), F.max("line_no").alias("last_id"))
-        .select("file_name", "block", (lines_so_far - F.col("last_id")).alias("shift"))
+        .select("path", "block", file_name, (lines_so_far - F.col("last_id")).alias("shift"))
     )
-    return lookup(lines, shifts, ["file_name", "block"], spread_by=["line_no"]).select(
+    return lookup(lines, shifts, ["path", "block"], spread_by=["line_no"]).select(
         "file_name", (F.col("line_no") + F.col("shift")).alias("line_no"), "line_text"
     )

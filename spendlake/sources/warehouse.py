@@ -12,7 +12,7 @@ One job at a time may write to a warehouse. Any number may read.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -25,9 +25,10 @@ from spendlake.runtime.scratch import session_folder, staging_area
 from spendlake.schemas import STAR_TABLES, TABLES
 from spendlake.sources.tables import Source, Tables
 
+TABLES_BY_MONTH = ("cost_facts", "landed_charges")
+
 _COMMITS = "_commits"
 _MONTH = "invoice_month"
-_TABLES_BY_MONTH = ("cost_facts", "landed_charges")
 
 
 @dataclass
@@ -47,7 +48,7 @@ class Warehouse:
         self.root = files.absolute(spark, root)
 
     def latest_commit(self) -> Commit:
-        name = files.last_matching_name(self.spark, f"{self.root}/{_COMMITS}/*.json")
+        name = files.last_matching_name(self.spark, f"{self.root}/{_COMMITS}", "*.json")
         if name is None:
             return Commit()
         return Commit(**json.loads(files.read_text(self.spark, f"{self.root}/{_COMMITS}/{name}")))
@@ -86,10 +87,7 @@ class Warehouse:
             raise RuntimeError(f"Another job changed {self.root} meanwhile; run again.") from clash
 
     def adopt(self, source: Tables) -> None:
-        """Start an empty warehouse from an existing star, without copying or touching its files.
-
-        The files must stay where they are until `compact` has rewritten the tables.
-        """
+        """Start an empty warehouse from an existing star, by pointing to its files."""
         with self.change() as change:
             if change.commit.version > 1:
                 raise ValueError(f"{self.root} already holds a warehouse.")
@@ -97,34 +95,9 @@ class Warehouse:
                 locations = source.locations.get(table, ())
                 change.commit.folders[table] = [files.absolute(self.spark, at) for at in locations]
 
-    def compact(self, tables: Collection[str]) -> None:
-        """Rewrite tables that many small loads have built up into few, evenly sized files."""
-        with self.change() as change:
-            for table in tables:
-                by_month = ["invoice_date"] if table in _TABLES_BY_MONTH else []
-                change.replace(table, change.tables()[table].hint("rebalance", *by_month))
-
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier states and of killed jobs, which the current state does not need.
-
-        The library leaves them alone, since a reader may still be at work in them. They can be
-        deleted once no job that started before the last change is running.
-        """
-        in_use = {
-            "/".join(folder.split("/")[:2])
-            for listed in self.latest_commit().folders.values()
-            for folder in listed
-        }
-        written = (
-            f"{table}/{name}"
-            for table in TABLES
-            for name in files.matching_names(self.spark, f"{self.root}/{table}/v*")
-        )
-        return [f"{self.root}/{folder}" for folder in written if folder not in in_use]
-
 
 class Change:
-    """The next state of a warehouse. Different tables may be written from different threads."""
+    """The next state of a warehouse. Several threads may append to it at once."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.spark = warehouse.spark
@@ -135,7 +108,7 @@ class Change:
 
     def tables(self) -> Tables:
         """The tables including what this change has written so far."""
-        return self._warehouse.view(dict(self.commit.folders))
+        return self._warehouse.view(self.commit.folders.copy())
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows in the table's declared types, and return them as they were written."""
@@ -144,14 +117,14 @@ class Change:
         self._written.append(folder)
         typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in TABLES[table]))
         added = [f"{table}/{folder.name}"]
-        if table in _TABLES_BY_MONTH:
+        if table in TABLES_BY_MONTH:
             typed = typed.withColumn(_MONTH, F.trunc("invoice_date", "month"))
             typed.write.mode("append").partitionBy(_MONTH).parquet(folder.path)
-            months = files.matching_names(self.spark, f"{folder.path}/{_MONTH}=*")
+            months = files.matching_names(self.spark, folder.path, f"{_MONTH}=*")
             added = [f"{table}/{folder.name}/{month}" for month in months]
         else:
             typed.write.mode("append").parquet(folder.path)
-        self.commit.folders[table] = self.commit.folders.get(table, []) + added
+        self.commit.folders.setdefault(table, []).extend(added)
         return self._warehouse.view({table: added})[table]
 
     def clear(self, table: str) -> None:
@@ -162,18 +135,19 @@ class Change:
         self.clear(table)
         return self.append(table, rows)
 
-    def rewrite_months(
-        self, table: str, months: Collection[date], rewrite: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Pass the folders that may hold `months` through `rewrite`, and keep the rest as is."""
+    def take_out_months(self, table: str, months: Collection[date]) -> DataFrame:
+        """Take the folders that may hold `months` out of the table, and return all their rows.
+
+        The caller appends those that are to stay. Folders of other months are never rewritten.
+        """
         names = {month.isoformat() for month in months}
-        kept, affected = [], []
+        kept, taken = [], []
         for folder in self.commit.folders.get(table, []):
             _, by_month, month = folder.rpartition(f"/{_MONTH}=")
-            (affected if not by_month or month in names else kept).append(folder)
-        if names and affected:
-            self.commit.folders[table] = kept
-            self.append(table, rewrite(self._warehouse.view({table: affected})[table]))
+            may_hold_them = month in names if by_month else bool(names)
+            (taken if may_hold_them else kept).append(folder)
+        self.commit.folders[table] = kept
+        return self._warehouse.view({table: taken})[table]
 
     def discard(self) -> None:
         """Remove the folders that this change has written."""

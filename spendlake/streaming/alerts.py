@@ -13,9 +13,10 @@ from spendlake.operators.ordered import with_running_sums
 from spendlake.runtime.concurrency import run_together
 from spendlake.runtime.scratch import materialize
 from spendlake.sources.warehouse import Change
-from spendlake.streaming.runner import ARRIVAL_ORDER, Pace, commit_batches, watch_table
+from spendlake.streaming.runner import Pace, commit_batches, watch_table
 
-_ACCOUNT = ["project_id", "month"]
+_ACCOUNT = ("project_id", "month")
+_ARRIVAL_ORDER = ("landed_at", "file_name", "line_no")
 
 
 def raise_spend_alerts(
@@ -33,7 +34,7 @@ def raise_spend_alerts(
     charges = (
         watch_table(spark, inbox_dir, "staged_costs", pace)
         .where(all_set(["project_id", "invoice_date", "cost"]))
-        .select("project_id", invoice_month(), *ARRIVAL_ORDER, "cost")
+        .select("project_id", invoice_month(), *_ARRIVAL_ORDER, "cost")
     )
     update = partial(_update_balances, threshold=threshold)
     return commit_batches("spend_alerts", charges, warehouse_dir, update, pace)
@@ -45,12 +46,12 @@ def _update_balances(change: Change, charges: DataFrame, threshold: Threshold) -
     entries = charges.unionByName(opening, allowMissingColumns=True)
     is_over = F.col("running_cost") > threshold
     accounts = materialize(
-        with_running_sums(entries, _ACCOUNT, ARRIVAL_ORDER, {"running_cost": F.col("cost")})
+        with_running_sums(entries, _ACCOUNT, _ARRIVAL_ORDER, {"running_cost": F.col("cost")})
         .groupBy(*_ACCOUNT)
         .agg(
             total("cost").alias("balance"),
             (F.count_if("alerted") > 0).alias("alerted_before"),
-            F.min(F.when(is_over, F.struct(*ARRIVAL_ORDER, "running_cost"))).alias("first_over"),
+            F.min(F.when(is_over, F.struct(*_ARRIVAL_ORDER, "running_cost"))).alias("first_over"),
         )
     )
     went_over, alerted_before = F.isnotnull("first_over"), F.col("alerted_before")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendlake.functions.predicates import all_set
+from spendlake.plans.cost_ids import BY_ARRIVAL
 from spendlake.plans.export_load import stage_lines
 from spendlake.plans.merge import insert_facts
 from spendlake.runtime.concurrency import run_together
@@ -14,7 +15,7 @@ from spendlake.schemas import REQUIRED_VALUES
 from spendlake.sources.export_format import is_sound_charge
 from spendlake.sources.landing import read_listed_exports, watch_exports
 from spendlake.sources.warehouse import Change
-from spendlake.streaming.runner import ARRIVAL_ORDER, Pace, commit_batches, watch_table
+from spendlake.streaming.runner import Pace, commit_batches, watch_table
 
 
 def ingest_exports(
@@ -49,5 +50,5 @@ def dedupe_charges(
     lack a required value are ignored; ids are not checked.
     """
     charges = watch_table(spark, inbox_dir, "staged_costs", pace).where(all_set(REQUIRED_VALUES))
-    insert = partial(insert_facts, order=ARRIVAL_ORDER)
+    insert = partial(insert_facts, file_order=BY_ARRIVAL)
     return commit_batches("dedupe_charges", charges, warehouse_dir, insert, pace)

@@ -9,10 +9,14 @@ from spendlake.functions.months import invoice_month
 from spendlake.operators.periods import invoice_totals
 from spendlake.reports.invoice_changes import with_invoice_change
 from spendlake.runtime.scratch import materialize
+from spendlake.runtime.session import overriding
 from spendlake.sources import Source, open_tables
 from spendlake.sources.warehouse import Change
 from spendlake.streaming.runner import Pace, commit_batches, watch_table
 
+# Every state partition writes files in every batch, and a few hold all services and months.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 def track_service_months(
     spark: SparkSession, inbox_dir: str, source: Source, warehouse_dir: str, pace: Pace = Pace()
@@ -38,7 +42,8 @@ def track_service_months(
         )
         change.replace("service_months", by_name)
 
-    return commit_batches("service_months", sums, warehouse_dir, store, pace, "complete")
+    with overriding(spark, _SMALL_STATE):
+        return commit_batches("service_months", sums, warehouse_dir, store, pace, "complete")
 
 
 def track_latest_invoices(

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -47,6 +49,12 @@ def assert_matches_sql(
         assert rows_of(actual, *ordered_by) == rows_of(expected, *ordered_by)
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     def describe(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):

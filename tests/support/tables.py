@@ -1,7 +1,7 @@
 """Small billing tables and exports, written row by row. All names and amounts are made up."""
 
 from collections.abc import Iterable, Mapping
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
 
@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from spendlake.plans.staged_load import STAGED_TABLES
-from spendlake.schemas import STAR_TABLES, TABLES
+from spendlake.functions.months import shift_month
+from spendlake.schemas import STAGED_TABLES, STAR_TABLES, TABLES
 from spendlake.sources.export_format import FIELDS
 
 Row = Mapping[str, object]
@@ -38,6 +38,15 @@ def charge(cost: object = 1, invoice_date: object = "2024-01-31", **values: obje
     } | values
 
 
+def monthly_charges(costs: Iterable[object], **values: object) -> list[dict]:
+    """A charge at the end of each month from January 2023 on; None stands for an idle month."""
+    return [
+        charge(cost, shift_month(date(2023, 2, 1), month) - timedelta(days=1), **values)
+        for month, cost in enumerate(costs)
+        if cost is not None
+    ]
+
+
 def staged(file_name: str, line_no: int, cost: object = 1, **values: object) -> dict:
     origin = {"file_name": file_name, "line_no": line_no, "landed_at": "2024-02-01"}
     return charge(cost, **(origin | values))
@@ -64,20 +73,21 @@ def archived(exports: Mapping[str, list[str]]) -> list[Row]:
     ]
 
 
-def write_exports(folder: Path, exports: Mapping[str, list[str]], newline: str = "\n") -> str:
+def write_exports(folder: Path, exports: Mapping[str, list[str]]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, lines in exports.items():
-        (folder / name).write_bytes("".join(line + newline for line in lines).encode())
+        (folder / name).write_bytes("".join(line + "\n" for line in lines).encode())
     return str(folder)
 
 
 def write_table(path: Path, table: str, rows: Iterable[Row | tuple]) -> None:
     """Write rows, given by column name or in column order. Facts without a cost_id are numbered."""
-    fields = to_arrow_schema(TABLES[table])
-    schema = pa.schema(f for f in fields if table not in STAR_TABLES or f.name not in _ORIGIN_COLUMNS)
+    absent = _ORIGIN_COLUMNS if table in STAR_TABLES else ()
+    schema = pa.schema(f for f in to_arrow_schema(TABLES[table]) if f.name not in absent)
     records = []
     for number, row in enumerate(rows, start=1):
-        values = {"cost_id": number} | dict(zip(schema.names, row) if isinstance(row, tuple) else row)
+        given = dict(zip(schema.names, row) if isinstance(row, tuple) else row)
+        values = {"cost_id": number} | given
         records.append({f.name: _typed(values.get(f.name), f.type) for f in schema})
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(records, schema), path)
