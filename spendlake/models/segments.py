@@ -16,9 +16,9 @@ _TOLERANCE = 0.02
 def project_spend_segments(spark: SparkSession, source: Source, segments: int = 6) -> DataFrame:
     """Put each paying project into a segment by its mix: its positive charges' shares by service.
 
-    The search starts from the obvious grouping by dearest service, one segment for each of the most
-    frequent and one for all others, and can only improve on it. distance, from a project's mix to
-    the mean of its segment, tells how untypical the project is there.
+    The search starts from the obvious grouping by dearest service, and can only improve on it:
+    one segment for each of the most frequent, ties to the lower id, and one for all others.
+    distance, from a project's mix to the mean of its segment, tells how untypical it is there.
     """
     if segments < 1:
         raise ValueError("segments must be at least 1.")

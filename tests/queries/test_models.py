@@ -108,7 +108,8 @@ def test_segments_are_tight_stable_and_repeatable(spark, sample_dir):
     nearest = np.linalg.norm(mixes.to_numpy()[:, None] - centers, axis=2).min(axis=1)
     assert np.mean(nearest < own - 1e-9) <= 0.02
     dearest = mixes.idxmax(axis=1)
-    by_dearest = dearest.where(dearest.isin(dearest.value_counts().index[:5]), "other")
+    most_frequent = dearest.value_counts().sort_index().nlargest(5, keep="first").index
+    by_dearest = dearest.where(dearest.isin(most_frequent), "other")
     assert sum(own**2) <= sum(distances_to_own_center(by_dearest) ** 2)
 
     scattered = {"cost_facts": open_folder(spark, sample_dir)["cost_facts"].repartition(5)}
