@@ -80,8 +80,8 @@ def repeated_export_files(spark: SparkSession, source: Source) -> DataFrame:
         "file_name", F.sha2(F.concat_ws(":", position, "line_text"), 256).alias("digest")
     )
     parts = {
-        f"part_{index}": F.conv(F.substring("digest", index * _PART_DIGITS + 1, _PART_DIGITS), 16, 10)
-        for index in range(_DIGEST_PARTS)
+        f"part_{n}": F.conv(F.substring("digest", n * _PART_DIGITS + 1, _PART_DIGITS), 16, 10)
+        for n in range(_DIGEST_PARTS)
     }
     fingerprints = materialize(
         digests.groupBy("file_name").agg(

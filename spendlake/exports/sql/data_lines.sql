@@ -30,7 +30,8 @@ SELECT file_name, line_no, line_text, status, well_formed,
        (list_count([v[12], v[13], v[14], v[16], v[17]])
            - list_count(dates) - list_count(amounts))::INT AS invalid_values,
        list_count([v[12], v[13], v[16], v[17]]) < 4 AS lacks_value,
-       CASE WHEN contains(line_text, 'Charges not specific to a project') THEN 'not_project_specific'
+       CASE WHEN contains(line_text, 'Charges not specific to a project')
+                THEN 'not_project_specific'
             WHEN starts_with(line_text, ',,,') THEN 'closing'
             WHEN contains(line_text, ',Tax,') THEN 'tax'
             WHEN NOT well_formed THEN 'malformed'

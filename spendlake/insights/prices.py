@@ -84,8 +84,8 @@ def robust_unit_price(
     """
     lines = open_tables(spark, source)["cost_facts"].where(is_metered() & (F.col("cost") > 0))
     # The wider cost gives the quotient enough digits for any two amounts to be rounded correctly.
-    price = F.round(F.col("cost").cast("decimal(21,8)") / F.col("usage_amount"), 6)
-    clipped = clip_outliers(lines, _ITEM, price * _PRICE_STEPS, sigmas=sigmas, max_passes=max_passes)
+    price = F.round(F.col("cost").cast("decimal(21,8)") / F.col("usage_amount"), 6) * _PRICE_STEPS
+    clipped = clip_outliers(lines, _ITEM, price, sigmas=sigmas, max_passes=max_passes)
 
     def as_price(steps: Column) -> Column:
         return steps.cast("double") / _PRICE_STEPS

@@ -35,7 +35,7 @@ def similar_projects(
 
 
 def sku_lineage_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Link the SKU ids that have ever shared a name, stored or staged, through chains of any length.
+    """Link the SKU ids that have ever shared a name, stored or staged, through any chain.
 
     Each id is listed with its lineage: the lowest id in it, its number of ids and their whole cost.
     """

@@ -14,6 +14,7 @@ WITH calendar AS (
     WINDOW series AS (PARTITION BY project_id ORDER BY month)
 )
 SELECT *,
-       (SELECT ${percent_change} FROM (SELECT previous_month_cost AS previous_cost)) AS month_percent,
+       (SELECT ${percent_change} FROM (SELECT previous_month_cost AS previous_cost))
+           AS month_percent,
        (SELECT ${percent_change} FROM (SELECT previous_year_cost AS previous_cost)) AS year_percent
 FROM compared

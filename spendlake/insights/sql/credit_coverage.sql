@@ -5,5 +5,7 @@ SELECT project_id, month,
        CASE WHEN gross_cost > 0 THEN -credit_cost / gross_cost END AS coverage,
        first(credit_type ORDER BY cost, credit_type) FILTER (credit_type IS NOT NULL)
            AS main_credit_type
-FROM (SELECT project_id, month, credit_type, sum(cost) AS cost FROM ${facts_with_month} GROUP BY ALL)
+FROM (
+    SELECT project_id, month, credit_type, sum(cost) AS cost FROM ${facts_with_month} GROUP BY ALL
+)
 GROUP BY project_id, month

@@ -7,7 +7,8 @@ WITH rises AS (
         ON this.project_id = earlier.project_id AND this.month = earlier.month + INTERVAL 1 MONTH
     WHERE this.cost > earlier.cost
 )
-SELECT project_id, min(earlier_month) AS start_month, max(month) AS end_month, count(*)::INT AS rises,
+SELECT project_id, min(earlier_month) AS start_month, max(month) AS end_month,
+       count(*)::INT AS rises,
        first(earlier_cost ORDER BY month) AS start_cost, last(cost ORDER BY month) AS end_cost
 FROM rises
 GROUP BY project_id, run

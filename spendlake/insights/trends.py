@@ -35,13 +35,15 @@ def calendar_month_change(spark: SparkSession, source: Source) -> DataFrame:
             "project_id", "month", or_zero(F.when(F.col("idle") == 0, F.col("cost"))).alias("cost")
         )
     )
-    lags = {"month": 1, "year": 12}
     return filled.withColumns(
-        {f"previous_{period}_cost": F.lag("cost", lag).over(history) for period, lag in lags.items()}
+        {
+            "previous_month_cost": F.lag("cost").over(history),
+            "previous_year_cost": F.lag("cost", 12).over(history),
+        }
     ).withColumns(
         {
-            f"{period}_percent": percent_change(F.col("cost"), F.col(f"previous_{period}_cost"))
-            for period in lags
+            "month_percent": percent_change(F.col("cost"), F.col("previous_month_cost")),
+            "year_percent": percent_change(F.col("cost"), F.col("previous_year_cost")),
         }
     )
 

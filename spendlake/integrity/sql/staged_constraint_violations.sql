@@ -1,7 +1,8 @@
 WITH required AS (
     FROM (
         SELECT file_name, line_no,
-               COLUMNS('^(usage_start_date|usage_end_date|unrounded_cost|cost|invoice_date)$') IS NULL
+               COLUMNS('^(usage_start_date|usage_end_date|unrounded_cost|cost|invoice_date)$')
+                   IS NULL
         FROM staged_costs
     ) UNPIVOT (is_missing FOR column_name IN (COLUMNS(* EXCLUDE (file_name, line_no))))
 ), ids AS (

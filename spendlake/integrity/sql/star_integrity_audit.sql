@@ -19,7 +19,8 @@ WITH findings(check_name, cost) AS (
     QUALIFY cost_id > min(cost_id) OVER (PARTITION BY ${charge_key})
 ), checks(check_name) AS (
     SELECT unnest([
-        'null_project', 'null_service', 'null_sku', 'orphan_project', 'orphan_service', 'orphan_sku',
+        'null_project', 'null_service', 'null_sku',
+        'orphan_project', 'orphan_service', 'orphan_sku',
         'unused_project', 'unused_service', 'unused_sku', 'repeated_key', 'reversed_period'
     ])
 )

@@ -81,7 +81,7 @@ def _months(*keys: str, first: int = -_LOOKBACK_MONTHS, last: int = -1) -> Windo
 
 
 def _project_months(sku_months: DataFrame) -> DataFrame:
-    """Per project and billed month with enough history: cost, trend, and the price and mix surprise."""
+    """Per project and billed month with enough history: cost, trend, price and mix surprise."""
     past_price = F.try_divide(*(F.sum(part).over(_months(*IDS)) for part in ("metered", "usage")))
     # One shuffle by project serves all the windows and groups that follow.
     services = (
@@ -99,10 +99,11 @@ def _project_months(sku_months: DataFrame) -> DataFrame:
         _months("project_id", first=0, last=0)
     )
     history = F.collect_list(F.col("cost").cast("double")).over(_months("project_id"))
+    surprises = (F.round(F.sum(name), 2).alias(name) for name in ("price", "mix"))
     return (
         services.withColumn("mix", F.greatest(F.col("charges") - at_past_share, F.lit(0.0)))
         .groupBy(*_PROJECT_MONTH, "time")
-        .agg(total("cost").alias("cost"), *(F.round(F.sum(n), 2).alias(n) for n in ("price", "mix")))
+        .agg(total("cost").alias("cost"), *surprises)
         .withColumn("history", history)
         .where(F.size("history") >= _MIN_HISTORY_MONTHS)
         .withColumns({"trend": _trend(F.col("history")), "history_months": F.size("history")})
@@ -143,7 +144,7 @@ def _scored(months: DataFrame) -> DataFrame:
 
 
 def _likely_causes(sku_months: DataFrame, top: DataFrame) -> DataFrame:
-    """Split each month's change against the mean of its history by SKU and cause; keep the largest."""
+    """The largest part of each month's change against the mean of its history, by cause and SKU."""
     age = month_number("month") - month_number("billed")
     parts = ("cost", "credits", "metered", "usage")
     compared = (

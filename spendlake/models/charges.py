@@ -55,7 +55,9 @@ def expected_charge_model(
     is_clear = F.col("evidence") >= _MIN_EVIDENCE
     for level, keys in _LIST_LEVELS.items():
         prices = list_prices.where(F.col("level") == level)
-        priced = _with_price(priced, prices.where(is_clear) if level == "unit" else prices, keys, level)
+        if level == "unit":
+            prices = prices.where(is_clear)
+        priced = _with_price(priced, prices, keys, level)
     priced = _with_price(priced, own_prices.where(is_clear), _OWN_LEVEL, "own")
 
     overall = list_prices.where(F.col("level") == "all").select("price").scalar()

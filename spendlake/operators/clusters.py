@@ -31,9 +31,9 @@ class _Centers:
         from_origin = [sum(c * c for c in center) for center in zip(*self.coordinates.values())]
 
         def correct(distances: Column, entry: Column) -> Column:
-            value = entry["value"]
+            value, on_axis = entry["value"], by_axis[entry["axis"]]
             return F.zip_with(
-                distances, by_axis[entry["axis"]], lambda so_far, c: so_far + value * (value - 2 * c)
+                distances, on_axis, lambda so_far, center: so_far + value * (value - 2 * center)
             )
 
         start = F.from_json(F.lit(json.dumps(from_origin)), "array<double>")
@@ -92,6 +92,7 @@ def _measure(rows: DataFrame, cluster: Column, earlier: Column) -> tuple[_Center
     clusters = sorted(sizes)
     coordinates = defaultdict(lambda: [0.0] * len(clusters))
     for cell in sorted(cells):
-        coordinates[cell.axis][clusters.index(cell.cluster)] = float(cell.total / sizes[cell.cluster])
+        mean = float(cell.total / sizes[cell.cluster])
+        coordinates[cell.axis][clusters.index(cell.cluster)] = mean
     moved = sum(cell.moved for cell in cells) / max(sizes.total(), 1)
     return _Centers(clusters, dict(coordinates)), moved

@@ -12,7 +12,7 @@ from spendlake.runtime.scratch import materialize
 
 
 def frequent_itemsets(baskets: DataFrame, min_weight: int) -> DataFrame:
-    """Every non-empty `itemset` whose baskets together have at least `min_weight`, and its `weight`.
+    """Each non-empty `itemset` and the `weight` of its baskets, if that reaches `min_weight`.
 
     `baskets` has the columns `items`, an ascending array without repeats, and `weight`.
     """

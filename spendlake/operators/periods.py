@@ -5,6 +5,7 @@ window or array over the series.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,11 @@ from spendlake.functions.money import total
 from spendlake.functions.months import invoice_month
 
 
+def invoice_months(rows: DataFrame) -> list[date]:
+    """The months in which the rows were invoiced."""
+    return [row.month for row in rows.select(invoice_month()).distinct().collect()]
+
+
 def invoice_totals(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The cost per key and invoice date."""
     return facts.groupBy(*keys, "invoice_date").agg(total("cost").alias("cost"))

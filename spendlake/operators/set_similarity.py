@@ -29,7 +29,7 @@ _TILE_ROWS = 1000
 
 
 def similar_sets(memberships: DataFrame, min_similarity: Fraction, min_size: int) -> DataFrame:
-    """All pairs of owners whose sets of items have a Jaccard similarity of `min_similarity` or more.
+    """All pairs of owners whose sets of items reach a Jaccard similarity of `min_similarity`.
 
     `memberships` has the non-null columns owner and item, and may repeat rows. The items must come
     from a catalog, since a set is held as an array. Smaller sets than `min_size` are left out.
@@ -134,7 +134,8 @@ def _class_count(size: Column) -> Column:
 
 def _part_of(count: Column, fraction: Fraction) -> Column:
     """`fraction` of `count`, rounded up exactly."""
-    return quotient(count * fraction.numerator + fraction.denominator - 1, F.lit(fraction.denominator))
+    numerator, denominator = fraction.as_integer_ratio()
+    return quotient(count * numerator + denominator - 1, F.lit(denominator))
 
 
 def _in_tiles(rows: DataFrame, row_id: str, group_size: Column) -> DataFrame:

@@ -24,7 +24,7 @@ def compact_warehouse(spark: SparkSession, warehouse_dir: str) -> Tables:
     with warehouse.change() as change:
         before = change.tables()
         for table in before.locations:
-            gathered_by = ["invoice_date"] if table in TABLES_BY_MONTH else []
+            gathered_by = [TABLES_BY_MONTH[table]] if table in TABLES_BY_MONTH else []
             change.replace(table, before[table].hint("rebalance", *gathered_by))
     return warehouse.tables()
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.functions.money import or_zero, total
-from spendlake.functions.months import invoice_month, invoiced_between
+from spendlake.functions.months import invoiced_between
 from spendlake.functions.predicates import all_set
 from spendlake.operators.joins import lookup
+from spendlake.operators.periods import invoice_months
 from spendlake.plans.cost_ids import reserve_ids
 from spendlake.runtime.concurrency import run_together
 from spendlake.runtime.scratch import materialize
@@ -34,7 +35,7 @@ def restate_invoices(spark: SparkSession, source: Source, warehouse_dir: str) ->
             spark,
             [lambda: materialize(_latest_versions(usable)), lambda: reserve_ids(change, usable)],
         )
-        months = [row.month for row in winners.select(invoice_month()).distinct().collect()]
+        months = invoice_months(winners)
         stored = change.take_out_months("cost_facts", months)
         kept = lookup(stored, winners.select(_SLICE), _SLICE, "left_anti", spread_by=["cost_id"])
         added = lookup(usable, winners.select(_VERSION), _VERSION, spread_by=["line_no"])

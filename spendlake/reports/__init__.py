@@ -1,5 +1,6 @@
 """The standard cost reports and dashboard panels."""
 
+from spendlake.reports.ad_hoc import ad_hoc_query
 from spendlake.reports.invoice_changes import (
     panel_history,
     panel_project_percent_change,
@@ -29,6 +30,7 @@ from spendlake.reports.totals import (
 )
 
 __all__ = [
+    "ad_hoc_query",
     "cost_by_project",
     "cost_by_service",
     "cost_by_service_project",

@@ -100,7 +100,8 @@ def panel_project_percent_change(
     limit: int = defaults.TOP_ROWS,
 ) -> DataFrame:
     """Dashboard panel: the fastest-growing projects, going by invoices above `min_cost` only."""
-    top = _top_rises(open_tables(spark, source), PROJECT, invoice_date, min_percent, limit, min_cost)
+    tables = open_tables(spark, source)
+    top = _top_rises(tables, PROJECT, invoice_date, min_percent, limit, min_cost)
     return top.select("project_name", "percent_change")
 
 
@@ -113,7 +114,8 @@ def panel_service_percent_change(
     limit: int = defaults.TOP_ROWS,
 ) -> DataFrame:
     """Dashboard panel: the fastest-growing services, going by invoices above `min_cost` only."""
-    top = _top_rises(open_tables(spark, source), SERVICE, invoice_date, min_percent, limit, min_cost)
+    tables = open_tables(spark, source)
+    top = _top_rises(tables, SERVICE, invoice_date, min_percent, limit, min_cost)
     return top.select("service_name", "percent_change")
 
 

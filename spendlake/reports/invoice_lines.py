@@ -19,32 +19,10 @@ from spendlake.schemas import IDS, PROJECT, SERVICE, SKU, TOTAL, Dimension
 from spendlake.sources import Source, open_tables
 
 _NAMES = ("service_name", "project_name", "sku_name")
-_RUNNING_COST_SERIES = (*IDS, "credit_type", "cost_type")
+_SERIES = (*IDS, "credit_type", "cost_type")
 _LINE_ORDER = ("invoice_date", "usage_start_date", "cost_id")
 
 
-def _with_line_change(facts: DataFrame, *other_previous_columns: str) -> DataFrame:
-    lines = facts.select(*IDS, *_LINE_ORDER, "cost")
-    paired = with_previous(lines, IDS, _LINE_ORDER, ["cost", *other_previous_columns])
-    change = percent_change(F.col("cost"), F.col("previous.cost"))
-    return paired.withColumn("percent_change", change)
-
-
-def _top_named_lines(
-    lines: DataFrame,
-    tables: Mapping[str, DataFrame],
-    catalogs: Sequence[Dimension],
-    order: Sequence[Column | str],
-    limit: int,
-) -> DataFrame:
-    """The leading lines that are found in `catalogs` and in the projects, with their names."""
-    for dimension in catalogs:
-        names = tables[dimension.table].select(dimension.key, dimension.name)
-        lines = lookup(lines, names, [dimension.key], spread_by=["cost_id"])
-    projects = tables["projects"].select("project_id", "project_name")
-    return top_matching(lines, projects, "project_id", order, limit, spread_by=["cost_id"])
-
-
 def top_cost_rows(spark: SparkSession, source: Source, limit: int = defaults.TOP_ROWS) -> DataFrame:
     """The dearest invoice lines that have usage, with the names of their project and service."""
     tables = open_tables(spark, source)
@@ -64,10 +42,7 @@ def running_cost_history(spark: SparkSession, source: Source) -> DataFrame:
 
     A series is one project, service, SKU, credit type and cost type; null is a value of its own.
     """
-    facts = open_tables(spark, source)["cost_facts"]
-    lines = with_total_to_date(
-        facts, _RUNNING_COST_SERIES, "invoice_date", "cost", "running_cost", spread_by=["cost_id"]
-    )
+    lines = _with_running_cost(open_tables(spark, source)["cost_facts"])
     return lines.select("cost_id", "invoice_date", "cost", "running_cost")
 
 
@@ -81,53 +56,24 @@ def running_cost_growth(
 ) -> DataFrame:
     """The invoice lines with the highest running cost above `min_cost`, with all their names.
 
-    `project_id` and `service_id` narrow the report. The lines of one series and date share their
-    running cost, so the leading dates are found among sums, and only then are their lines fetched.
+    `project_id` and `service_id` narrow the report.
     """
     tables = open_tables(spark, source)
     facts = tables["cost_facts"].where(all_set(IDS))
     for key, wanted in {"project_id": project_id, "service_id": service_id}.items():
         if wanted is not None:
             facts = facts.where(F.col(key) == wanted)
-    contenders = facts if fits_one_task(facts) else _of_contending_series(facts, tables, limit)
-
-    series_date = [*_RUNNING_COST_SERIES, "invoice_date"]
-    to_date = Window.partitionBy(*_RUNNING_COST_SERIES).orderBy("invoice_date")
-    dates = (
-        contenders.groupBy(series_date)
-        .agg(total("cost").alias("cost"), F.min("cost_id").alias("cost_id"))
-        .withColumn("running_cost", F.sum("cost").over(to_date).cast(TOTAL))
-        .where(F.col("running_cost") > min_cost)
-    )
+    if fits_one_task(facts):
+        lines = _with_running_cost(facts)
+    else:
+        lines = _with_leading_running_costs(facts, _contending_series(facts, tables, limit), limit)
+    grown = lines.where(F.col("running_cost") > min_cost)
     order = [F.desc("running_cost"), "cost_id"]
-    # At most `limit` rows.
-    leading = _top_named_lines(dates, tables, [SERVICE, SKU], order, limit).drop("cost_id", "cost")
-    top = join_null_safe(facts, F.broadcast(leading), series_date).orderBy(order).limit(limit)
     details = ("invoice_date", "credit_type", "cost_type", "sku_id", "usage_unit", "running_cost")
+    top = _top_named_lines(grown, tables, [SERVICE, SKU], order, limit)
     return top.select("cost_id", *_NAMES, *details)
 
 
-def _of_contending_series(
-    facts: DataFrame, tables: Mapping[str, DataFrame], limit: int
-) -> DataFrame:
-    """The facts of the few series whose running cost can be among the `limit` highest.
-
-    Every series ends at its total, so the highest totals set a bar. A series whose positive charges
-    together stay below that bar cannot reach it on any date.
-    """
-    series = facts.groupBy(*_RUNNING_COST_SERIES).agg(
-        total("cost").alias("final_cost"), total_where(F.col("cost") > 0).alias("ceiling")
-    )
-    for dimension in (SERVICE, SKU, PROJECT):
-        series = series.join(tables[dimension.table].select(dimension.key), dimension.key)
-    series = materialize(series)
-    bar = series.orderBy(F.desc("final_cost")).limit(limit).agg(F.min("final_cost")).scalar()
-    contending = materialize(series.where(F.col("ceiling") >= bar).select(*_RUNNING_COST_SERIES))
-    return lookup(
-        facts, contending, _RUNNING_COST_SERIES, "left_semi", spread_by=["cost_id"], null_safe=True
-    )
-
-
 def row_change_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every invoice line against the preceding line of the same project, service and SKU.
 
@@ -156,3 +102,67 @@ def row_percent_change(
     previous = F.col("previous.cost").alias("previous_month_running_costs")
     top = _top_named_lines(risen, tables, [SERVICE, SKU], order, limit)
     return top.select("cost_id", *_NAMES, "invoice_date", "cost", previous, "percent_change")
+
+
+def _with_running_cost(facts: DataFrame) -> DataFrame:
+    return with_total_to_date(
+        facts, _SERIES, "invoice_date", "cost", "running_cost", spread_by=["cost_id"]
+    )
+
+
+def _contending_series(facts: DataFrame, tables: Mapping[str, DataFrame], limit: int) -> DataFrame:
+    """The few series with known ids whose running cost can be among the `limit` highest.
+
+    Every series ends at its total, so the highest totals set a bar. A series whose positive charges
+    together stay below that bar cannot reach it on any date.
+    """
+    series = facts.groupBy(*_SERIES).agg(
+        total("cost").alias("final_cost"), total_where(F.col("cost") > 0).alias("ceiling")
+    )
+    for dimension in (SERVICE, SKU, PROJECT):
+        series = series.join(tables[dimension.table].select(dimension.key), dimension.key)
+    series = materialize(series)
+    bar = series.orderBy(F.desc("final_cost")).limit(limit).agg(F.min("final_cost")).scalar()
+    return materialize(series.where(F.col("ceiling") >= bar).select(*_SERIES))
+
+
+def _with_leading_running_costs(facts: DataFrame, series: DataFrame, limit: int) -> DataFrame:
+    """The facts that share one of the `limit` highest running costs within `series`.
+
+    The lines of one series and date have the same running cost, so these are found among sums.
+    """
+    series_date = [*_SERIES, "invoice_date"]
+    to_date = Window.partitionBy(*_SERIES).orderBy("invoice_date")
+    leading = (
+        lookup(facts, series, _SERIES, "left_semi", spread_by=["cost_id"], null_safe=True)
+        .groupBy(series_date)
+        .agg(total("cost").alias("cost"), F.min("cost_id").alias("first_id"))
+        .withColumn("running_cost", F.sum("cost").over(to_date).cast(TOTAL))
+        .orderBy(F.desc("running_cost"), "first_id")
+        .limit(limit)
+        .select(*series_date, "running_cost")
+    )
+    # At most `limit` rows.
+    return join_null_safe(facts, F.broadcast(leading), series_date)
+
+
+def _with_line_change(facts: DataFrame, *other_previous_columns: str) -> DataFrame:
+    lines = facts.select(*IDS, *_LINE_ORDER, "cost")
+    paired = with_previous(lines, IDS, _LINE_ORDER, ["cost", *other_previous_columns])
+    change = percent_change(F.col("cost"), F.col("previous.cost"))
+    return paired.withColumn("percent_change", change)
+
+
+def _top_named_lines(
+    lines: DataFrame,
+    tables: Mapping[str, DataFrame],
+    catalogs: Sequence[Dimension],
+    order: Sequence[Column | str],
+    limit: int,
+) -> DataFrame:
+    """The leading lines that are found in `catalogs` and in the projects, with their names."""
+    for dimension in catalogs:
+        names = tables[dimension.table].select(dimension.key, dimension.name)
+        lines = lookup(lines, names, [dimension.key], spread_by=["cost_id"])
+    projects = tables["projects"].select("project_id", "project_name")
+    return top_matching(lines, projects, "project_id", order, limit, spread_by=["cost_id"])

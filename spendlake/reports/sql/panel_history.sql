@@ -1,5 +1,6 @@
 WITH named AS (
-    SELECT 'service' AS panel, service_id AS entity_id, service_name AS entity_name, invoice_date, cost
+    SELECT 'service' AS panel, service_id AS entity_id, service_name AS entity_name,
+           invoice_date, cost
     FROM cost_facts JOIN services USING (service_id)
     UNION ALL
     SELECT 'project', project_id, project_name, invoice_date, cost

@@ -25,7 +25,12 @@ from spendlake.runtime.scratch import session_folder, staging_area
 from spendlake.schemas import STAR_TABLES, TABLES
 from spendlake.sources.tables import Source, Tables
 
-TABLES_BY_MONTH = ("cost_facts", "landed_charges")
+# The tables that are stored in one folder per month, and the date that decides the month.
+TABLES_BY_MONTH = {
+    "cost_facts": "invoice_date",
+    "landed_charges": "invoice_date",
+    "spend_balances": "month",
+}
 
 _COMMITS = "_commits"
 _MONTH = "invoice_month"
@@ -118,7 +123,7 @@ class Change:
         typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in TABLES[table]))
         added = [f"{table}/{folder.name}"]
         if table in TABLES_BY_MONTH:
-            typed = typed.withColumn(_MONTH, F.trunc("invoice_date", "month"))
+            typed = typed.withColumn(_MONTH, F.trunc(TABLES_BY_MONTH[table], "month"))
             typed.write.mode("append").partitionBy(_MONTH).parquet(folder.path)
             months = files.matching_names(self.spark, folder.path, f"{_MONTH}=*")
             added = [f"{table}/{folder.name}/{month}" for month in months]

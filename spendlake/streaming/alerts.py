@@ -10,6 +10,7 @@ from spendlake.functions.money import Threshold, total
 from spendlake.functions.months import invoice_month
 from spendlake.functions.predicates import all_set
 from spendlake.operators.ordered import with_running_sums
+from spendlake.operators.periods import invoice_months
 from spendlake.runtime.concurrency import run_together
 from spendlake.runtime.scratch import materialize
 from spendlake.sources.warehouse import Change
@@ -26,24 +27,27 @@ def raise_spend_alerts(
     threshold: Threshold = 1000,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
-    """Append to `spend_alerts` the staged charge that first takes a project's month over `threshold`.
+    """Add to `spend_alerts` the staged charge that first takes a project's month over `threshold`.
 
     Charges count as they arrive, and within a batch by landed_at, file and line. Credits lower the
-    sum, but an alert is never withdrawn or repeated. The sums are kept in `spend_balances`.
+    sum, but an alert is never withdrawn or repeated. The sums are kept in `spend_balances`, of
+    which a batch reads and rewrites only its own months.
     """
     charges = (
         watch_table(spark, inbox_dir, "staged_costs", pace)
         .where(all_set(["project_id", "invoice_date", "cost"]))
-        .select("project_id", invoice_month(), *_ARRIVAL_ORDER, "cost")
+        .select("project_id", "invoice_date", *_ARRIVAL_ORDER, "cost")
     )
     update = partial(_update_balances, threshold=threshold)
     return commit_batches("spend_alerts", charges, warehouse_dir, update, pace)
 
 
 def _update_balances(change: Change, charges: DataFrame, threshold: Threshold) -> None:
+    stored = change.take_out_months("spend_balances", invoice_months(charges))
     # A stored balance has no arrival time, so it sorts before the new charges and opens their sum.
-    opening = change.tables()["spend_balances"].withColumnRenamed("balance", "cost")
-    entries = charges.unionByName(opening, allowMissingColumns=True)
+    entries = charges.select("*", invoice_month()).unionByName(
+        stored.withColumnRenamed("balance", "cost"), allowMissingColumns=True
+    )
     is_over = F.col("running_cost") > threshold
     accounts = materialize(
         with_running_sums(entries, _ACCOUNT, _ARRIVAL_ORDER, {"running_cost": F.col("cost")})
@@ -60,7 +64,7 @@ def _update_balances(change: Change, charges: DataFrame, threshold: Threshold) -
     run_together(
         change.spark,
         [
-            partial(change.append, "spend_alerts", alerts),
-            partial(change.replace, "spend_balances", balances),
+            lambda: change.append("spend_alerts", alerts),
+            lambda: change.append("spend_balances", balances),
         ],
     )

@@ -2,7 +2,8 @@
 
 Spark's checkpoint, kept under `<warehouse>/_streams/<name>`, remembers which files each batch had
 and repeats the last batch after a stop. A batch's writes are committed together with its number, so
-a repeat of a finished batch is recognized and passed over.
+a repeat of a finished batch is recognized and passed over. Batch numbers mean nothing without their
+checkpoint, so a stream that has lost it refuses to go on.
 """
 
 from collections.abc import Callable
@@ -54,10 +55,13 @@ def commit_batches(
 ) -> StreamingQuery:
     """Start a stream that passes each batch of `rows` to `apply_batch`, in a change of its own."""
     warehouse = Warehouse(rows.sparkSession, warehouse_dir)
-    mark = f"{name}_last_batch"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > warehouse.latest_commit().marks.get(mark, -1):
+        checkpoint_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        mark, marks = f"{name}/{checkpoint_id}", warehouse.latest_commit().marks
+        if mark not in marks and any(other.startswith(f"{name}/") for other in marks):
+            raise RuntimeError(f"The stream {name} has lost its checkpoint in {warehouse.root}.")
+        if batch_id > marks.get(mark, -1):
             with warehouse.change() as change:
                 apply_batch(change, batch)
                 change.commit.marks[mark] = batch_id

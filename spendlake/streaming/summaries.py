@@ -64,6 +64,7 @@ def _update_latest_invoices(change: Change, costs: DataFrame) -> None:
     both = F.array(F.struct(*values), F.struct(*(F.col(f"previous_{v}").alias(v) for v in values)))
     stored = change.tables()["latest_invoices"].select("project_id", F.inline(both)).dropna()
     totals = invoice_totals(costs.unionByName(stored), ["project_id"])
-    next_date = F.lead("invoice_date").over(Window.partitionBy("project_id").orderBy("invoice_date"))
+    history = Window.partitionBy("project_id").orderBy("invoice_date")
+    next_date = F.lead("invoice_date").over(history)
     compared = with_invoice_change(totals, ["project_id"]).withColumn("next_date", next_date)
     change.replace("latest_invoices", compared.where(F.isnull("next_date")))

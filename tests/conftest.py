@@ -5,21 +5,11 @@ from itertools import count
 import pytest
 from pyspark.sql import SparkSession
 
-from spendlake.operators.sizes import TASK_BYTES, TASK_ROWS
 from spendlake.runtime.session import build_session, overriding
-from spendlake.sources.landing import WHOLE_FILE_BYTES
 from tests.support.awkward import write_awkward_tables
+from tests.support.settings import LARGE_TABLE_PLANS
 from tests.support.tables import write_tables
 
-# Under these, a few rows take the plans meant for huge tables: nothing is broadcast unasked, a key
-# of 20 rows can be hot, and all but the shortest exports are read line by line.
-LARGE_TABLE_PLANS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    TASK_BYTES: "0",
-    TASK_ROWS: "20",
-    WHOLE_FILE_BYTES: "1000",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from spendlake import plans
 from spendlake.runtime.session import overriding
 from tests.support.compare import rows_of, sorted_rows
-from tests.support.tables import charge, monthly_charges
+from tests.support.tables import monthly_charges
 
 
 def test_a_rerun_of_the_suite_replaces_the_reports_and_keeps_their_order(spark, data_set, tmp_path):

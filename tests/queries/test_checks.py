@@ -86,7 +86,7 @@ def test_the_cleaned_table_keeps_the_first_of_each_set_of_twins(
     source = data_set(cost_facts=[charge(5), charge(6), charge(5), charge(5), *moved_null])
     surplus = integrity.double_loaded_charges(spark, source, str(tmp_path))
     assert sorted_rows(surplus, "cost_id", "kept_cost_id", "copies") == [(3, 1, 3), (4, 1, 3)]
-    cleaned = spark.read.parquet(f"{tmp_path}/cleaned_cost_facts")
+    cleaned = spark.read.parquet(f"{tmp_path}/deduplicated_facts/part=kept")
     assert sorted_rows(cleaned, "cost_id") == [(1,), (2,), (5,), (6,)]
 
 

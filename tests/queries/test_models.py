@@ -61,7 +61,7 @@ def test_expected_charges_beat_the_mean_price_of_the_sku(spark, sample_dir):
         (models.expected_charge_model, ("cost_id", "expected_cost")),
     ],
 )
-def test_predictions_depend_on_neither_later_costs_nor_partitions(spark, sample_dir, model, columns):
+def test_later_costs_and_partitioning_change_no_prediction(spark, sample_dir, model, columns):
     altered = model(spark, with_other_future(spark, sample_dir))
     assert sorted_rows(altered, *columns) == sorted_rows(model(spark, sample_dir), *columns)
 

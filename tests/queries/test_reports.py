@@ -27,7 +27,7 @@ def test_nameless_skus_form_one_group_that_comes_last(spark, data_set):
         cost_facts=[charge(1), *(charge(2, sku_id=sku, usage_amount=None) for sku in "xy")],
     )
     report = reports.monthly_usage_cost_by_sku(spark, source)
-    assert rows_of(report, "sku_name", "total_usage", "total_cost") == [("K", 1, 1), (None, None, 4)]
+    assert rows_of(report.drop("month")) == [("K", 1, 1), (None, None, 4)]
 
 
 def test_lines_of_one_date_share_their_running_cost(spark, data_set, both_plans):
@@ -82,6 +82,16 @@ def test_lines_follow_each_other_by_invoice_then_usage_then_id(spark, data_set):
     ]
 
 
+def test_ad_hoc_sql_knows_the_star_by_long_and_short_names(spark, data_set):
+    sql = """
+        SELECT p.project_name, s.service_name, sum(c.cost) AS spent
+        FROM cost c JOIN project p USING (project_id) JOIN services s USING (service_id)
+        GROUP BY ALL
+    """
+    source = data_set(cost_facts=[charge(1), charge(2)])
+    assert rows_of(reports.ad_hoc_query(spark, source, sql)) == [("P", "S", 3)]
+
+
 def test_a_project_report_reads_only_its_rows_and_columns(spark, sample_dir):
     plan = physical_plan(reports.monthly_cost_for_project(spark, sample_dir, "chosen"))
     assert "EqualTo(project_id,chosen)" in plan

@@ -3,6 +3,7 @@
 import os
 from datetime import date
 from itertools import count
+from shutil import copytree, ignore_patterns
 
 import pytest
 
@@ -109,13 +110,24 @@ def test_a_late_invoice_becomes_the_previous_one(deliver, run):
 def test_an_alert_is_raised_once_though_the_sum_falls_back_and_rises_again(
     spark, warehouse_dir, deliver, run
 ):
-    deliver("staged_costs", staged("a", 1, 60), staged("a", 2, 40))
+    february = {"invoice_date": "2024-02-29"}
+    deliver("staged_costs", staged("a", 1, 60), staged("a", 2, 40), staged("a", 3, 3, **february))
     deliver("staged_costs", staged("b", 1, -10), staged("b", 2, 11), staged("b", 3, -90))
-    deliver("staged_costs", staged("c", 1, 500), staged("c", 2, 99, invoice_date="2024-02-29"))
+    deliver("staged_costs", staged("c", 1, 500), staged("c", 2, 99, **february))
     tables = run(streaming.raise_spend_alerts, threshold=100, pace=streaming.Pace(max_bytes=1))
     assert Warehouse(spark, warehouse_dir).latest_commit().version == 3
-    alerts = rows_of(tables["spend_alerts"], "file_name", "line_no", "running_cost")
-    assert alerts == [("b", 2, 101)]
+    alerts = sorted_rows(tables["spend_alerts"], "file_name", "line_no", "running_cost")
+    assert alerts == [("b", 2, 101), ("c", 2, 102)]
+
+
+def test_a_stream_without_its_checkpoint_neither_skips_nor_doubles_rows(
+    spark, inbox, tmp_path, warehouse_dir, deliver, run
+):
+    deliver("cost_facts", charge())
+    run(streaming.track_latest_invoices)
+    copy = copytree(warehouse_dir, tmp_path / "copy", ignore=ignore_patterns("_streams"))
+    with pytest.raises(Exception, match="lost its checkpoint"):
+        streaming.track_latest_invoices(spark, str(inbox), str(copy)).awaitTermination()
 
 
 def test_a_stream_with_an_interval_keeps_watching(spark, inbox, warehouse_dir):

@@ -30,8 +30,8 @@ _DAMAGED_FIELDS = {
     "sku_name": ["", '"ends in,"'],
     "sku_id": ["", "k-new"],
     "cost_type": ["", "Tax", "Total"],
-    "usage_start_date": ["", "2023-02-29", "2024-1-5", " 2024-01-05", '"2024-01-0,5"', "0001-01-01"],
-    "usage_end_date": ["", "31/01/2024", "2024-01-31T00:00", "0000-01-01"],
+    "usage_start_date": ["", "2023-02-29", "2024-1-5", '"2024-01-0,5"', "0001-01-01"],
+    "usage_end_date": ["", "31/01/2024", "2024-01-31T00:00", " 2024-01-05", "0000-01-01"],
     "usage_amount": ["", "n/a", '"1,234.565"', "1e3", ".5", "5.", "+1", "٣"],
     "unrounded_cost": ["", "-0.004", "0" * 45 + "7.5", "0." + "4" * 50, "9" * 50],
     "cost": ["", "-1.005", LARGEST + "4", LARGEST + "5", "1.00 ", "2.00,extra", '2.00,ex"tra'],
@@ -42,8 +42,10 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     random = Random(seed)
     facts = [_charge(random) for _ in range(2400)]
     facts += [facts[0]] * 200 + random.sample(facts, 100)
-    facts += [charge(month * 11, shift_month(date(2023, 1, 1), month), project_id="p-up")
-              for month in (1, 2, 3, 4, 5, 7, 8, 9, 10, 12)]
+    facts += [
+        charge(month * 11, shift_month(date(2023, 1, 1), month), project_id="p-up")
+        for month in (1, 2, 3, 4, 5, 7, 8, 9, 10, 12)
+    ]
     cost_ids = random.sample(range(-3000, 30_000), len(facts))
     files = [f"{letter}.csv" for letter in "ABCabcdefghijklé～\U0001f4b8"]
 
@@ -51,10 +53,16 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         columns = [[*ids, "new-1", "new-2", "new-3", None], *([*a, None] for a in attributes)]
         return [(random.choice(files), *map(random.choice, columns)) for _ in range(120)]
 
-    chain = [("a.csv", f"chain-{(n + step) * 7 % 41}", f"link {n}") for n in range(40) for step in (0, 1)]
+    chain = [
+        ("a.csv", f"chain-{(link + end) * 7 % 41}", f"link {link}")
+        for link in range(40)
+        for end in (0, 1)
+    ]
     return write_tables(
         folder,
-        projects=[(key, random.choice(NAMES), random.choice(HIERARCHIES)) for key in [*PROJECTS, "idle"]],
+        projects=[
+            (key, random.choice(NAMES), random.choice(HIERARCHIES)) for key in [*PROJECTS, "idle"]
+        ],
         services=[(key, random.choice(NAMES)) for key in [*SERVICES, "idle"]],
         skus=[(key, random.choice([*NAMES, None, None])) for key in [*SKUS, "idle"]],
         cost_facts=[fact | {"cost_id": cost_id} for fact, cost_id in zip(facts, cost_ids)],

@@ -23,7 +23,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows of a result as tuples, of all columns or the given ones."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     return list(zip(*(table[name].to_pylist() for name in columns or table.column_names)))
 
 
@@ -37,10 +37,10 @@ def sorted_rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 
 def assert_matches_sql(
-    result: DataFrame, sql: str, data_dir: str, ordered_by: Sequence[str] = ()
+    result: DataFrame | pa.Table, sql: str, data_dir: str, ordered_by: Sequence[str] = ()
 ) -> None:
     """Same columns, types and rows; and the `ordered_by` columns come in the same sequence."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual, expected = _as_arrow(result), run_sql(sql, data_dir)
     assert _layout(actual) == _layout(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(sorted_rows(actual), sorted_rows(expected)):
@@ -55,6 +55,10 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     def describe(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):
