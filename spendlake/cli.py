@@ -11,6 +11,7 @@ from dataclasses import is_dataclass
 from datetime import date
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,19 +27,34 @@ COMMANDS: dict[str, Callable] = {
     if inspect.isfunction(getattr(package, name))
 }
 
+_LOCATIONS = {
+    "source": "a warehouse, or a folder with one <table>.parquet per table",
+    "data_dir": "a folder with the Parquet tables of the star and of the staged batch",
+    "landing_dir": "the folder in which billing exports arrive",
+    "inbox_dir": "the folder in which Parquet files arrive",
+    "warehouse_dir": "the warehouse, which the first load creates",
+    "output_dir": "the folder to write to; without it, nothing is kept",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
+    parser = build_parser()
+    options = parser.parse_args(argv)
     job = COMMANDS[options.command]
     spark = build_session()
-    with overriding(spark, MANY_SMALL_FILES if job is streaming.ingest_exports else {}):
-        _deliver(job(spark, **_arguments(job, options)), options)
+    spark.sparkContext.setLogLevel(options.log_level)
+    try:
+        with overriding(spark, MANY_SMALL_FILES if job is streaming.ingest_exports else {}):
+            _deliver(job(spark, **_arguments(job, options)), options)
+    except (AnalysisException, ValueError) as mistake:
+        parser.exit(1, f"spendlake: {mistake}\n")
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(
         prog="spendlake", description=__doc__, formatter_class=RawDescriptionHelpFormatter
     )
+    parser.add_argument("--log-level", choices=["ERROR", "WARN", "INFO"], default="ERROR")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
@@ -62,15 +78,17 @@ def _add_parameters(command: ArgumentParser, job: Callable) -> None:
     """Required parameters go by position, and others by flag. Settings objects are spread out."""
     for parameter in _parameters(job):
         flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
+        meaning = _LOCATIONS.get(parameter.name)
         if default is parameter.empty:
-            command.add_argument(parameter.name)
+            command.add_argument(parameter.name, help=meaning)
         elif is_dataclass(default):
             _add_parameters(command, type(default))
         elif default is False:
             command.add_argument(flag, action="store_true")
         else:
+            text = meaning if default is None else f"default: {default}"
             read = _reader(parameter.annotation)
-            command.add_argument(flag, type=read, default=default, help=f"default: {default}")
+            command.add_argument(flag, type=read, default=default, help=text)
 
 
 def _reader(annotation: type) -> Callable[[str], object]:

@@ -29,7 +29,4 @@ def shift_month(day: date, months: int) -> date:
 
 def invoiced_between(first_month: date, last_month: date) -> Column:
     """Whether the invoice date lies in a range of months, in a form that reaches the file scan."""
-    invoice_date = F.col("invoice_date")
-    return (invoice_date >= shift_month(first_month, 0)) & (
-        invoice_date < shift_month(last_month, 1)
-    )
+    return F.col("invoice_date").between(first_month.replace(day=1), F.last_day(F.lit(last_month)))

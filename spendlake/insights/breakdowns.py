@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendlake.functions.money import or_zero, ratio, total, total_where
 from spendlake.functions.months import invoice_month, invoiced_between
 from spendlake.operators.ordered import with_running_sums
-from spendlake.operators.periods import monthly_totals
+from spendlake.operators.periods import invoice_totals
 from spendlake.runtime.scratch import materialize
 from spendlake.schemas import TOTAL
 from spendlake.sources import Source, open_tables
@@ -23,8 +23,8 @@ def cost_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     # The cube repeats its input eight times, so it is given sums rather than facts.
     finest = (
         open_tables(spark, source)["cost_facts"]
-        .groupBy("project_id", "service_id", invoice_month())
-        .agg(F.count("*").alias("row_count"), total("cost").alias("cost"))
+        .groupBy("project_id", "service_id", "invoice_date")
+        .agg(F.count("*").alias("row_count"), total("cost").alias("cost"), invoice_month())
     )
     keys = ["project_id", "service_id", "month"]
     return (
@@ -75,11 +75,11 @@ def service_month_matrix(spark: SparkSession, source: Source, year: int = 2023)
     tables = open_tables(spark, source)
     facts = tables["cost_facts"].where(invoiced_between(date(year, 1, 1), date(year, 12, 1)))
     months = (
-        total(F.when(F.month("month") == month, F.col("cost"))).alias(f"m{month:02d}")
+        total(F.when(F.month("invoice_date") == month, F.col("cost"))).alias(f"m{month:02d}")
         for month in range(1, 13)
     )
     return (
-        monthly_totals(facts, ["service_id"])
+        invoice_totals(facts, ["service_id"])
         .join(tables["services"], "service_id")
         .groupBy("service_name")
         .agg(*months, total("cost").alias("year_cost"))
@@ -92,13 +92,13 @@ def credit_coverage(spark: SparkSession, source: Source) -> DataFrame:
     coverage is the part of a positive gross cost that credits pay, and main_credit_type the type
     that saved most.
     """
-    by_type = monthly_totals(
+    by_type = invoice_totals(
         open_tables(spark, source)["cost_facts"], ["project_id", "credit_type"]
     )
     is_credit = F.isnotnull("credit_type")
     gross, credits = F.col("gross_cost"), F.col("credit_cost")
     return (
-        by_type.groupBy("project_id", "month")
+        by_type.groupBy("project_id", invoice_month())
         .agg(
             total_where(~is_credit).alias("gross_cost"),
             total_where(is_credit).alias("credit_cost"),

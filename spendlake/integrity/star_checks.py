@@ -108,17 +108,17 @@ def unattributed_cost(spark: SparkSession, source: Source) -> DataFrame:
         flag = F.lit(True).alias(f"has_{dimension.label}")
         return tables[dimension.table].select(dimension.key, flag)
 
-    facts = tables["cost_facts"].select("cost_id", *IDS, "cost", invoice_month())
+    facts = tables["cost_facts"].select("cost_id", *IDS, "cost", "invoice_date")
     for dimension in (SERVICE, SKU):
         facts = lookup(facts, found_in(dimension), [dimension.key], "left", spread_by=["cost_id"])
     # The projects may be too many to broadcast, so they meet sums instead of facts.
     groups = (
-        facts.groupBy("project_id", "month", "has_service", "has_sku")
+        facts.groupBy("project_id", "invoice_date", "has_service", "has_sku")
         .agg(F.count("*").alias("row_count"), total("cost").alias("cost"))
         .join(found_in(PROJECT), "project_id", "left")
     )
     attributed = all_set(f"has_{d.label}" for d in DIMENSIONS)
-    return groups.groupBy("month").agg(
+    return groups.groupBy(invoice_month()).agg(
         total("cost").alias("total_cost"),
         *(total_where(F.isnull(f"has_{d.label}")).alias(f"no_{d.label}_cost") for d in DIMENSIONS),
         total_where(attributed).alias("attributed_cost"),

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.money import or_zero, total
+from spendlake.functions.months import invoice_month
 from spendlake.operators.joins import union_all
-from spendlake.operators.periods import monthly_totals
+from spendlake.operators.periods import invoice_totals
 from spendlake.plans.publish import with_names
 from spendlake.schemas import CHARGE, DIMENSIONS, ORIGIN, STAGED_TABLES, STAR_TABLES
 
@@ -41,10 +42,10 @@ def growth_by_invoice(tables: TableSet) -> DataFrame:
 def monthly_statement(tables: TableSet) -> DataFrame:
     """The cost per project name, service name and month."""
     return (
-        monthly_totals(tables["cost_facts"], ["project_id", "service_id"])
+        invoice_totals(tables["cost_facts"], ["project_id", "service_id"])
         .join(tables["services"], "service_id")
         .join(tables["projects"], "project_id")
-        .groupBy("project_name", "service_name", "month")
+        .groupBy("project_name", "service_name", invoice_month())
         .agg(total("cost").alias("total_cost"))
     )
 

@@ -26,15 +26,15 @@ def _totals_by_name(
     *,
     monthly: bool = False,
 ) -> DataFrame:
-    """Sum by id before looking up names, so that no join ever sees the fact table or its skew."""
+    """Sum by id and date first, so that names and months are found per sum and not per fact."""
     by_id = (
         tables["cost_facts"]
-        .groupBy(*(d.key for d in dimensions), *([invoice_month()] if monthly else []))
+        .groupBy(*(d.key for d in dimensions), *(["invoice_date"] if monthly else []))
         .agg(*(total(column).alias(name) for name, column in sums.items()))
     )
     for dimension in dimensions:
         by_id = by_id.join(tables[dimension.table], dimension.key)
-    by_name = by_id.groupBy(*(d.name for d in dimensions), *(["month"] if monthly else []))
+    by_name = by_id.groupBy(*(d.name for d in dimensions), *([invoice_month()] if monthly else []))
     return by_name.agg(*(total(name).alias(name) for name in sums))
 
 
@@ -79,8 +79,8 @@ def cost_by_project(
 
 def monthly_cost(spark: SparkSession, source: Source) -> DataFrame:
     """The whole bill of each invoice month, facts without a project, service or SKU included."""
-    facts = open_tables(spark, source)["cost_facts"]
-    return facts.groupBy(invoice_month()).agg(total("cost").alias("monthly_cost")).orderBy("month")
+    totals = _totals_by_name(open_tables(spark, source), [], {"monthly_cost": "cost"}, monthly=True)
+    return totals.orderBy("month")
 
 
 def monthly_cost_by_project(spark: SparkSession, source: Source) -> DataFrame:

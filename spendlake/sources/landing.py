@@ -1,7 +1,8 @@
 """Reading the landing folder, in which billing exports arrive as text files.
 
 A file's name is its path within the folder. As everywhere in Spark, empty files and names that
-begin with `.` or `_` are passed over, so a download can be renamed once it is complete.
+begin with `.` or `_` are passed over, so a download can be renamed once it is complete. An export
+that must keep such a name, or one with a colon, can land as `encoded=<its URL-encoded name>`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,6 +27,8 @@ _DEFAULT_WHOLE_FILE_BYTES = 4 * 1024**2
 # The size of a compressed file does not bound that of its text, so it is never read in one piece.
 _COMPRESSED_NAME = r"\.(?:gz|bz2)\z"
 
+ENCODED_NAME = "encoded="
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _PATH = "_metadata.file_path"
 
@@ -69,7 +72,9 @@ def _file_name(spark: SparkSession, landing_dir: str, path: str = _PATH) -> Colu
     depth = sum(1 for piece in absolute(spark, landing_dir).split("/") if piece)
     within_folder = F.regexp_replace(path, rf"\A(?:[^/]+/+){{0,{depth}}}", "")
     # Spark reports the path as a URI, in which a plus sign does not stand for a space.
-    return F.url_decode(F.replace(within_folder, F.lit("+"), F.lit("%2B"))).alias("file_name")
+    name = F.url_decode(F.replace(within_folder, F.lit("+"), F.lit("%2B")))
+    encoded = F.when(name.startswith(ENCODED_NAME), F.substr(name, F.lit(len(ENCODED_NAME) + 1)))
+    return F.coalesce(F.try_url_decode(encoded), name).alias("file_name")
 
 
 def _modified_at() -> Column:

@@ -26,8 +26,10 @@ class Tables(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         """Read a table. One that has no locations is empty."""
         locations = self.locations.get(name)
-        rows = self.spark.read.schema(TABLES[name]).parquet(*locations or ())
-        return rows if locations else rows.limit(0)
+        if not locations:
+            # The limit tells Spark that there are no rows, so it drops joins with the table.
+            return self.spark.createDataFrame([], TABLES[name]).limit(0)
+        return self.spark.read.schema(TABLES[name]).parquet(*locations)
 
     def __iter__(self) -> Iterator[str]:
         return iter(TABLES)

@@ -14,7 +14,7 @@ from spendlake.sources import Source, open_tables
 from spendlake.sources.warehouse import Change
 from spendlake.streaming.runner import Pace, commit_batches, watch_table
 
-# Every state partition writes files in every batch, and a few hold all services and months.
+# Every state partition writes files in every batch, and a few hold all services and dates.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
@@ -23,12 +23,12 @@ def track_service_months(
 ) -> StreamingQuery:
     """Keep `service_months`, the rows and cost per service name and month, up to date.
 
-    Names come from the services in `source`. The state has one row per service and month, so it
-    needs no watermark to stay small.
+    Names come from the services in `source`. The state has one row per service and invoice date, so
+    it needs no watermark to stay small.
     """
     sums = (
         watch_table(spark, inbox_dir, "cost_facts", pace)
-        .groupBy("service_id", invoice_month())
+        .groupBy("service_id", "invoice_date")
         .agg(F.count("*").alias("row_count"), total("cost").alias("cost"))
     )
 
@@ -37,7 +37,7 @@ def track_service_months(
         by_name = (
             materialize(by_id)
             .join(open_tables(spark, source)["services"], "service_id")
-            .groupBy("service_name", "month")
+            .groupBy("service_name", invoice_month())
             .agg(F.sum("row_count").alias("row_count"), total("cost").alias("service_cost"))
         )
         change.replace("service_months", by_name)

@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 
 from spendlake import plans
@@ -43,6 +45,16 @@ def test_the_latest_file_replaces_its_slice_as_often_as_it_is_applied(
     assert december_folders() == [december]
 
 
+def test_placeholder_dates_at_both_ends_of_the_calendar_are_slices_like_any(spark, data_set):
+    days = [date.min, date.max]
+    source = data_set(
+        cost_facts=[charge(1, day) for day in days],
+        staged_costs=[staged(str(day), 1, 2, invoice_date=day) for day in days],
+    )
+    summary = plans.restated_invoice_upsert(spark, source)
+    assert sorted_rows(summary, "invoice_date", "removed_cost") == [(day, 1) for day in days]
+
+
 def test_a_stop_leaves_no_slice_half_replaced(spark, correction, warehouse_dir):
     with stopped_after_writing("cost_facts"):
         plans.restate_invoices(spark, correction, warehouse_dir)

@@ -62,6 +62,12 @@ def test_namesakes_in_subfolders_stay_apart(spark, tmp_path):
     assert names == [("region=east/a.csv",), ("region=west/a.csv",)]
 
 
+def test_a_name_that_spark_cannot_read_may_land_encoded(spark, tmp_path):
+    landing = write_exports(tmp_path, {"encoded=_10%3A30.csv": export(), "encoded=100%": export()})
+    names = sorted_rows(list_exports(spark, landing), "file_name")
+    assert names == [("_10:30.csv",), ("encoded=100%",)]
+
+
 def test_small_files_are_parsed_without_a_shuffle(spark, tmp_path):
     landing = write_exports(tmp_path, {"a.csv": export(export_line())})
     assert "Exchange" not in physical_plan(read_typed_rows(spark, landing))

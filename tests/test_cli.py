@@ -53,6 +53,12 @@ def test_flags_are_read_as_the_type_of_their_parameter(command, flag, text, valu
     assert "'much' is not a valid" in capsys.readouterr().err
 
 
+def test_a_wrong_path_ends_with_a_short_message(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["monthly-cost", f"{tmp_path}/nowhere"])
+    assert "spendlake: [PATH_NOT_FOUND]" in capsys.readouterr().err
+
+
 def test_every_command_explains_itself(capsys):
     parser = cli.build_parser()
     for command in cli.COMMANDS:
