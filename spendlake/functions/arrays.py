@@ -1,5 +1,7 @@
 """Statistics of short arrays, such as the last few months of a series."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,4 +9,5 @@ from pyspark.sql import functions as F
 def median_of_sorted(values: Column) -> Column:
     """The middle of an ascending array, or the mean of the middle two; null if it is empty."""
     count = F.size(values)
-    return (F.get(values, F.shiftright(count - 1, 1)) + F.get(values, F.shiftright(count, 1))) / 2
+    lower, upper = F.get(values, F.shiftright(count - 1, 1)), F.get(values, F.shiftright(count, 1))
+    return (lower + upper) * Decimal("0.5")

@@ -58,8 +58,8 @@ def percent_change(cost: Column, previous: Column) -> Column:
 
     Without a previous cost the change is 0, a previous cost of zero divides by 1, and a negative
     one keeps its sign. Spark's decimal division keeps too few digits to round large totals
-    correctly, so the change is counted in whole half-percent steps, which are then halved upward.
+    correctly, so the change is widened by half a percent and then cut to a whole number.
     """
     base = F.when(previous == 0, 1).otherwise(previous)
-    half_steps = quotient((cost - previous) * 200, base)
-    return F.coalesce(half_steps - quotient(half_steps, F.lit(2)), F.lit(0))
+    half_percent = F.when(cost < previous, -F.abs(base)).otherwise(F.abs(base))
+    return F.coalesce(quotient((cost - previous) * 200 + half_percent, base * 2), F.lit(0))

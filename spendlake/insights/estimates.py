@@ -10,12 +10,16 @@ from spendlake.functions.months import invoice_month
 from spendlake.functions.predicates import all_set
 from spendlake.operators.ordered import with_running_sums
 from spendlake.runtime.scratch import materialize
+from spendlake.runtime.session import overriding
 from spendlake.schemas import TOTAL
 from spendlake.sources import Source, open_tables
 
 # 2**14 registers give a standard error of 0.8 percent, and small counts come out exact.
 _SKETCH_BITS = 14
 
+# A task may hold the sketches of so many groups, at most 64 MB, before it has to sort its facts.
+_MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
+
 # A quantile's rank is off by at most one in this many rows.
 _QUANTILE_ACCURACY = 1000
 _PERCENTILES = (50, 90, 99)
@@ -45,6 +49,8 @@ def approx_service_reach(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("service_id", invoice_month())
         .agg(F.count("*").alias("row_count"), *(sketch(c).alias(n) for n, c in counted.items()))
     )
+    with overriding(spark, _MANY_SKETCHES):
+        monthly = materialize(monthly)
     levels = [["service_id", "month"], ["service_id"]]
     return monthly.groupingSets(levels, "service_id", "month").agg(
         F.sum("row_count").alias("row_count"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendlake.functions.arrays import median_of_sorted
 from spendlake.functions.money import Threshold, or_zero, percent_change, total
 from spendlake.functions.months import month_number, months_from, shift_month
-from spendlake.functions.predicates import all_set, first_that_applies
+from spendlake.functions.predicates import all_set, computed_once, first_that_applies
 from spendlake.operators.periods import monthly_totals
 from spendlake.reports import defaults
 from spendlake.sources import Source, open_tables
@@ -126,12 +126,12 @@ def cost_spike_alerts(
         Window.partitionBy(*keys).orderBy(month_number("month")).rangeBetween(-lookback_months, -1)
     )
     cost, baseline = F.col("cost"), F.col("baseline")
+    median = median_of_sorted(F.sort_array("history")).cast("decimal(26,3)")
     return (
         monthly_totals(facts, keys)
-        .withColumn("history", F.sort_array(F.collect_list("cost").over(recent)))
-        .withColumn("baseline", median_of_sorted(F.col("history")).cast("decimal(26,3)"))
-        .withColumn("history_months", F.size("history"))
-        .where(F.col("history_months") >= min_history_months)
+        .withColumn("history", F.collect_list("cost").over(recent))
+        .where((F.size("history") >= min_history_months) & (cost > min_excess))
+        .withColumn("baseline", computed_once(median))
         .where((cost > baseline * factor) & (cost > baseline + min_excess) & (baseline > 0))
-        .drop("history")
+        .select(*keys, "month", cost, baseline, F.size("history").alias("history_months"))
     )

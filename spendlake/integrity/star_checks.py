@@ -8,6 +8,7 @@ from spendlake.functions.months import invoice_month
 from spendlake.functions.predicates import all_set
 from spendlake.operators.groups import with_group_aggregates
 from spendlake.operators.joins import lookup, union_all
+from spendlake.runtime.scratch import materialize
 from spendlake.schemas import (
     CHARGE,
     CHARGE_KEY,
@@ -80,24 +81,25 @@ def double_loaded_charges(
 ) -> DataFrame:
     """List the facts that repeat an earlier one in all but cost_id, and write a table without them.
 
-    A null in the unique key lets the lines of an invoice that is loaded twice through. One pass
-    writes two tables to `<output_dir>/deduplicated_facts`: the cleaned facts as `part=kept`, and
-    the listed ones as `part=surplus`. The source stays as it is.
+    A null in the unique key lets the lines of an invoice that is loaded twice through. Hashes are
+    counted first, so only the few facts with a repeated hash are compared in full. The cleaned
+    table is `cleaned_cost_facts` under `output_dir`; the source stays as it is.
     """
-    # With the invoice date first, the written files stay sorted by it.
-    same_charge = ["invoice_date", *(column for column in CHARGE if column != "invoice_date")]
+    facts = open_tables(spark, source)["cost_facts"]
+    hashed = facts.select("cost_id", *CHARGE, F.xxhash64(*CHARGE).alias("hash"))
+    repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    suspects = materialize(lookup(hashed, repeated, ["hash"], "left_semi", spread_by=["cost_id"]))
     twins = with_group_aggregates(
-        open_tables(spark, source)["cost_facts"],
-        same_charge,
-        {"kept_cost_id": F.min("cost_id"), "copies": F.count("*")},
+        suspects, ["hash", *CHARGE], {"kept_cost_id": F.min("cost_id"), "copies": F.count("*")}
     )
-    part = F.when(F.col("cost_id") == F.col("kept_cost_id"), "kept").otherwise("surplus")
-    written = write_output(
-        twins.withColumn("part", part), output_dir, "deduplicated_facts", partition_by="part"
-    )
-    return written.where(F.col("part") == "surplus").select(
-        "cost_id", "kept_cost_id", "copies", "project_id", "invoice_date", "cost"
+    surplus = materialize(
+        twins.where(F.col("cost_id") != F.col("kept_cost_id")).select(
+            "cost_id", "kept_cost_id", "copies", "project_id", "invoice_date", "cost"
+        )
     )
+    cleaned = facts.join(surplus.select("cost_id"), "cost_id", "left_anti")
+    write_output(cleaned, output_dir, "cleaned_cost_facts")
+    return surplus
 
 
 def unattributed_cost(spark: SparkSession, source: Source) -> DataFrame:

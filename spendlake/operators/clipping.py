@@ -4,7 +4,8 @@ The values are whole numbers and all sums are exact, so a value right at the lim
 fate on every run. What is kept of a group is always one range of values.
 """
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Iterable, Sequence
 from decimal import Decimal
 from math import isqrt
 
@@ -56,6 +57,23 @@ def _limits(count: int, total: int, squares: int, sigmas: int) -> tuple[int, int
     return -((reach - total) // count), (total + reach) // count
 
 
+def _clip(counted_values: Iterable[tuple[int, int]], sigmas: int, max_passes: int) -> tuple:
+    """The outcome for one group, from its distinct values and how often each occurs."""
+    kept = deque(sorted(counted_values))
+    count, total, squares = (sum(value**power * n for value, n in kept) for power in range(3))
+    passes = 0
+    while passes < max_passes:
+        low, high = _limits(count, total, squares, sigmas)
+        count_before = count
+        while kept[0][0] < low or kept[-1][0] > high:
+            value, n = kept.popleft() if kept[0][0] < low else kept.pop()
+            count, total, squares = count - n, total - value * n, squares - value**2 * n
+        if count == count_before:
+            break
+        passes += 1
+    return count, passes, *map(Decimal, (total, kept[0][0], kept[-1][0]))
+
+
 def _clip_within_tasks(
     counts: DataFrame, keys: Sequence[str], sigmas: int, max_passes: int
 ) -> DataFrame:
@@ -63,14 +81,7 @@ def _clip_within_tasks(
 
     @F.udf(_OUTCOME, useArrow=True)
     def clip(values: list[str], weights: list[int]) -> tuple:
-        kept = sorted(zip(map(int, values), map(int, weights)))
-        for passes in range(max_passes + 1):
-            count, total = sum(n for _, n in kept), sum(v * n for v, n in kept)
-            low, high = _limits(count, total, sum(v * v * n for v, n in kept), sigmas)
-            lowest, highest = kept[0][0], kept[-1][0]
-            if passes == max_passes or low <= lowest <= highest <= high:
-                return count, passes, *map(Decimal, (total, lowest, highest))
-            kept = [(v, n) for v, n in kept if low <= v <= high]
+        return _clip(zip(map(int, values), map(int, weights)), sigmas, max_passes)
 
     groups = counts.groupBy(*keys).agg(
         F.sum("rows").alias("rows"),

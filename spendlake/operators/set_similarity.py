@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.money import quotient
+from spendlake.functions.predicates import computed_once
 from spendlake.operators.groups import with_group_aggregates
 from spendlake.operators.joins import lookup
 from spendlake.runtime.scratch import materialize
@@ -49,11 +50,12 @@ def similar_sets(memberships: DataFrame, min_similarity: Fraction, min_size: int
     candidates = _candidates(distinct, min_similarity, min_size).union(twins)
 
     shared = F.col("shared_items")
+    in_both = F.size(F.array_intersect("items_a", "items_b")).cast("bigint")
     either = F.size("items_a") + F.size("items_b") - shared
     pairs = (
         candidates.join(_suffixed(distinct, "a"), "set_a")
         .join(_suffixed(distinct, "b"), "set_b")
-        .withColumn("shared_items", F.size(F.array_intersect("items_a", "items_b")).cast("bigint"))
+        .withColumn("shared_items", computed_once(in_both))
         .where(shared >= _part_of(either, min_similarity))
         .withColumn("similarity", shared / either)
     )

@@ -1,7 +1,5 @@
 """Applying corrected invoices, which an ordinary load would drop as clashes or store twice."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +23,9 @@ def restate_invoices(spark: SparkSession, source: Source, warehouse_dir: str) ->
     """Replace each project's charges of an invoice date with those of the latest staged file.
 
     Staged rows without a project or a required value are ignored; no other check applies. All
-    slices change in one commit, and only the months that hold them are rewritten. Returns what was
-    removed and added per slice, which is also kept in the table `restatements`.
+    slices change in one commit, and only the months that hold them are rewritten; an adopted star
+    that is not stored by month is rewritten whole, once. Returns what was removed and added per
+    slice, which is also kept in the table `restatements`.
     """
     staged = open_tables(spark, source)["staged_costs"]
     usable = staged.where(all_set(["project_id", *REQUIRED_VALUES]))
@@ -37,12 +36,15 @@ def restate_invoices(spark: SparkSession, source: Source, warehouse_dir: str) ->
         )
         months = invoice_months(winners)
         stored = change.take_out_months("cost_facts", months)
-        kept = lookup(stored, winners.select(_SLICE), _SLICE, "left_anti", spread_by=["cost_id"])
+        in_range = invoiced_between(min(months), max(months)) if months else F.lit(False)
+        at_stake, slices = stored.where(in_range), winners.select(_SLICE)
+        spared = lookup(at_stake, slices, _SLICE, "left_anti", spread_by=["cost_id"])
+        kept = stored.where(~in_range).unionByName(spared)
         added = lookup(usable, winners.select(_VERSION), _VERSION, spread_by=["line_no"])
         summary, *_ = run_together(
             spark,
             [
-                lambda: change.append("restatements", _with_removals(winners, stored, months)),
+                lambda: change.append("restatements", _with_removals(winners, at_stake)),
                 lambda: change.append("cost_facts", kept),
                 lambda: change.append("cost_facts", ids.number(added)),
             ],
@@ -61,11 +63,9 @@ def _latest_versions(rows: DataFrame) -> DataFrame:
     return versions.groupBy(_SLICE).agg(latest.alias("latest")).select(*_SLICE, "latest.*")
 
 
-def _with_removals(slices: DataFrame, stored: DataFrame, months: list[date]) -> DataFrame:
-    removed = (
-        stored.where(invoiced_between(min(months), max(months)) if months else F.lit(False))
-        .groupBy(_SLICE)
-        .agg(F.count("*").alias("removed_rows"), total("cost").alias("removed_cost"))
+def _with_removals(slices: DataFrame, stored: DataFrame) -> DataFrame:
+    removed = stored.groupBy(_SLICE).agg(
+        F.count("*").alias("removed_rows"), total("cost").alias("removed_cost")
     )
     return (
         slices.join(removed, _SLICE, "left")
