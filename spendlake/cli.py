@@ -29,11 +29,12 @@ COMMANDS: dict[str, Callable] = {
 
 _LOCATIONS = {
     "source": "a warehouse, or a folder with one <table>.parquet per table",
-    "data_dir": "a folder with the Parquet tables of the star and of the staged batch",
+    "batch_dir": "the folder of the archived and staged tables",
+    "star_dir": "a warehouse, or a folder with the four tables of the star",
     "landing_dir": "the folder in which billing exports arrive",
     "inbox_dir": "the folder in which Parquet files arrive",
     "warehouse_dir": "the warehouse, which the first load creates",
-    "output_dir": "the folder to write to; without it, nothing is kept",
+    "output_dir": "the folder in which to keep the written tables",
 }
 
 

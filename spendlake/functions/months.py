@@ -29,4 +29,6 @@ def shift_month(day: date, months: int) -> date:
 
 def invoiced_between(first_month: date, last_month: date) -> Column:
     """Whether the invoice date lies in a range of months, in a form that reaches the file scan."""
-    return F.col("invoice_date").between(first_month.replace(day=1), F.last_day(F.lit(last_month)))
+    # Passed as text, since PySpark cannot convert a date before the year 1000.
+    first, last = (F.lit(day.isoformat()).cast("date") for day in (first_month, last_month))
+    return F.col("invoice_date").between(F.trunc(first, "month"), F.last_day(last))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendlake.functions.money import or_zero, ratio, total, total_where
 from spendlake.functions.months import invoice_month, invoiced_between
 from spendlake.operators.ordered import with_running_sums
-from spendlake.operators.periods import invoice_totals
+from spendlake.operators.periods import invoice_totals, monthly_totals
 from spendlake.runtime.scratch import materialize
 from spendlake.schemas import TOTAL
 from spendlake.sources import Source, open_tables
@@ -92,13 +92,13 @@ def credit_coverage(spark: SparkSession, source: Source) -> DataFrame:
     coverage is the part of a positive gross cost that credits pay, and main_credit_type the type
     that saved most.
     """
-    by_type = invoice_totals(
+    by_type = monthly_totals(
         open_tables(spark, source)["cost_facts"], ["project_id", "credit_type"]
     )
     is_credit = F.isnotnull("credit_type")
     gross, credits = F.col("gross_cost"), F.col("credit_cost")
     return (
-        by_type.groupBy("project_id", invoice_month())
+        by_type.groupBy("project_id", "month")
         .agg(
             total_where(~is_credit).alias("gross_cost"),
             total_where(is_credit).alias("credit_cost"),

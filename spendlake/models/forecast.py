@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendlake.functions.arrays import median_of_sorted
@@ -35,8 +35,10 @@ def project_cost_trend(spark: SparkSession, source: Source, min_months: int = 3)
     facts = open_tables(spark, source)["cost_facts"].where(F.isnotnull("project_id"))
     x, y, count = month_number("month").cast("bigint"), F.col("cost"), F.count("*")
     # Exact sums leave a flat series with a slope of exactly 0. Each spread is scaled by count**2.
+    # Squared costs need floating point, which keeps the cents once the lowest cost is taken off.
     sums = (
         monthly_totals(facts, ["project_id"])
+        .withColumn("above_lowest", y - F.min(y).over(Window.partitionBy("project_id")))
         .groupBy("project_id")
         .agg(
             count.cast("int").alias("month_count"),
@@ -45,7 +47,7 @@ def project_cost_trend(spark: SparkSession, source: Source, min_months: int = 3)
             (((F.max(x) + 1) * count - F.sum(x)) / count).alias("months_ahead"),
             (count * F.sum(x * y) - F.sum(x) * F.sum(y)).cast("double").alias("spread_xy"),
             (count * F.sum(x * x) - F.sum(x) * F.sum(x)).cast("double").alias("spread_x"),
-            F.when(F.min(y) < F.max(y), count * count * F.var_pop(y)).alias("spread_y"),
+            (count * count * F.var_pop("above_lowest")).alias("spread_y"),
         )
     )
     slope = F.try_divide("spread_xy", "spread_x")
@@ -93,7 +95,7 @@ def _views_from_each_month(facts: DataFrame, horizon: int) -> DataFrame:
     """Per project and billed month: the levels known by then, and the costs of the next months."""
     billed = Window.partitionBy("project_id").orderBy("time")
 
-    def median(months: Window) -> Column:
+    def median(months: WindowSpec) -> Column:
         return median_of_sorted(F.sort_array(F.collect_list("last").over(months)))
 
     outcomes = (F.max("cost").over(billed.rangeBetween(n, n)) for n in range(1, horizon + 1))

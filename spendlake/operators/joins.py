@@ -12,8 +12,9 @@ from spendlake.runtime.scratch import materialize
 
 _SALT = "_salt"
 
-# How many rows per wanted row `top_matching` tries before it joins everything.
-_SHORTLIST_FACTOR = 100
+# How many rows per wanted row `top_matching` tries before it joins everything. Every task sends
+# that many to a single one, so the factor is small.
+_SHORTLIST_FACTOR = 4
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -11,6 +11,7 @@ from spendlake.plans.publish import (
 )
 from spendlake.plans.restate import restate_invoices
 from spendlake.plans.staged_load import load_staged
+from spendlake.plans.staging import archive_exports, stage_exports
 from spendlake.plans.trial_runs import (
     all_or_nothing_file_load,
     dimension_insert_if_absent,
@@ -23,6 +24,7 @@ __all__ = [
     "ReportSettings",
     "adopt_star",
     "all_or_nothing_file_load",
+    "archive_exports",
     "compact_warehouse",
     "dashboard_panels_refresh",
     "dimension_insert_if_absent",
@@ -34,6 +36,7 @@ __all__ = [
     "report_suite_run",
     "restate_invoices",
     "restated_invoice_upsert",
+    "stage_exports",
     "staged_batch_merge",
     "unused_folders",
     "wide_cost_table",

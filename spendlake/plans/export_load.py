@@ -10,17 +10,12 @@ from pyspark.sql import functions as F
 
 from spendlake.plans.cost_ids import restart_ids
 from spendlake.plans.merge import Batch, merge_batch
+from spendlake.plans.staging import parse_once
 from spendlake.runtime.concurrency import run_together
-from spendlake.runtime.scratch import materialize, staging_area
-from spendlake.runtime.session import MANY_SMALL_FILES, overriding
+from spendlake.runtime.scratch import staging_area
 from spendlake.schemas import CHARGE, DIMENSIONS, ORIGIN, STAR_TABLES
 from spendlake.sources import Tables, Warehouse
-from spendlake.sources.export_format import (
-    is_sound_charge,
-    may_name_entities,
-    parse_lines,
-    rejection_reason,
-)
+from spendlake.sources.export_format import is_sound_charge, may_name_entities
 from spendlake.sources.landing import list_exports, read_exports, read_listed_exports
 from spendlake.sources.warehouse import Change
 
@@ -67,35 +62,18 @@ def incremental_load(spark: SparkSession, landing_dir: str, warehouse_dir: str)
     return warehouse.tables()
 
 
-def stage_lines(lines: DataFrame) -> DataFrame:
-    """Parse export lines once for all that follows. Only rejects keep their text, with a reason."""
-    parsed = parse_lines(lines).withColumn("reason", rejection_reason())
-    staged = parsed.select(
-        *ORIGIN,
-        *CHARGE,
-        *(attribute for dimension in DIMENSIONS for attribute in dimension.attributes),
-        "file_status",
-        "line_class",
-        "fault",
-        "reason",
-        F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
-    )
-    with overriding(lines.sparkSession, MANY_SMALL_FILES):
-        return materialize(staged)
-
-
 def _load_lines(change: Change, lines: DataFrame) -> None:
-    staged = stage_lines(lines)
+    parsed = parse_once(lines)
     status = F.when(F.col("file_status") == "ok", "loaded").otherwise(F.col("file_status"))
     batch = Batch(
-        files=staged.where(F.col("line_no") == 1).select("file_name", status.alias("status")),
-        offers=dict.fromkeys(DIMENSIONS, staged.where(may_name_entities())),
-        costs=staged.where(is_sound_charge()).select(*ORIGIN, *CHARGE),
+        files=parsed.where(F.col("line_no") == 1).select("file_name", status.alias("status")),
+        offers=dict.fromkeys(DIMENSIONS, parsed.where(may_name_entities())),
+        costs=parsed.where(is_sound_charge()).select(*ORIGIN, *CHARGE),
     )
     run_together(
         change.spark,
         [
             lambda: merge_batch(change, batch),
-            lambda: change.append("rejected_lines", staged.where(F.isnotnull("reason"))),
+            lambda: change.append("rejected_lines", parsed.where(F.isnotnull("reason"))),
         ],
     )

@@ -38,7 +38,7 @@ def unused_folders(spark: SparkSession, warehouse_dir: str) -> list[str]:
     warehouse = Warehouse(spark, warehouse_dir)
     in_use = {
         "/".join(folder.split("/")[:2])
-        for listed in warehouse.latest_commit().folders.values()
+        for listed in warehouse.commit.folders.values()
         for folder in listed
     }
     written = (

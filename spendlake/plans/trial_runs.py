@@ -1,6 +1,7 @@
 """Loads tried out on a working copy of the star, to see their outcome before it is for real.
 
-`data_dir` holds both the star and the staged batch, and is left as it is.
+`batch_dir` holds the staged batch, and also the star unless `star_dir` names a warehouse or another
+folder. Both are left as they are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,42 +17,51 @@ from spendlake.schemas import CHARGE, DIMENSIONS, ORIGIN, REQUIRED_VALUES
 from spendlake.sources import open_folder, working_copy
 
 
-def staged_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the staged batch into all four tables, and account for every staged row."""
-    source = open_folder(spark, data_dir)
-    warehouse = working_copy(source)
-    before = warehouse.tables()
-    return row_accounting(source, before, load_staged(spark, source, warehouse.root))
+def staged_batch_merge(
+    spark: SparkSession, batch_dir: str, star_dir: str | None = None
+) -> DataFrame:
+    """Try merging the staged batch into all four tables, and account for every staged row."""
+    batch, star = open_folder(spark, batch_dir), working_copy(spark, star_dir or batch_dir)
+    return row_accounting(batch, star.tables(), load_staged(spark, batch, star.root))
 
 
-def all_or_nothing_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the staged batch, refusing whole any file with a bad charge; one row per file."""
-    source = open_folder(spark, data_dir)
-    return file_outcomes(load_staged(spark, source, working_copy(source).root, whole_files=True))
+def all_or_nothing_file_load(
+    spark: SparkSession, batch_dir: str, star_dir: str | None = None
+) -> DataFrame:
+    """Try merging the staged batch, refusing whole any file with a bad charge; one row per file."""
+    star = working_copy(spark, star_dir or batch_dir)
+    return file_outcomes(load_staged(spark, batch_dir, star.root, whole_files=True))
 
 
-def dimension_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert the staged projects, services and SKUs that the star lacks, and list all three tables.
+def dimension_insert_if_absent(
+    spark: SparkSession, batch_dir: str, star_dir: str | None = None
+) -> DataFrame:
+    """Try inserting the staged projects, services and SKUs that the star lacks, and list them all.
 
     source_file tells which file an id took its name from.
     """
-    source = open_folder(spark, data_dir)
-    warehouse = working_copy(source)
-    with warehouse.change() as change:
-        insert_dimensions(change, {d: source[d.staged_table] for d in DIMENSIONS})
-    merged = warehouse.tables()
+    batch, star = open_folder(spark, batch_dir), working_copy(spark, star_dir or batch_dir)
+    with star.change() as change:
+        insert_dimensions(change, {d: batch[d.staged_table] for d in DIMENSIONS})
+    merged = star.tables()
     return union_all(merged[d.table].select(*entity_columns(d), "source_file") for d in DIMENSIONS)
 
 
-def fact_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the complete staged charges whose key is absent, whatever their ids, and list them."""
-    source = open_folder(spark, data_dir)
-    charges = source["staged_costs"].where(all_set(REQUIRED_VALUES)).select(*ORIGIN, *CHARGE)
-    with working_copy(source).change() as change:
-        return insert_facts(change, charges).select(*ORIGIN, "cost_id", *CHARGE)
+def fact_insert_if_absent(
+    spark: SparkSession, batch_dir: str, star_dir: str | None = None
+) -> DataFrame:
+    """Try appending the complete staged charges whose key is absent, and list them.
+
+    Their ids are not checked against the dimensions.
+    """
+    charges = open_folder(spark, batch_dir)["staged_costs"].where(all_set(REQUIRED_VALUES))
+    with working_copy(spark, star_dir or batch_dir).change() as change:
+        facts = insert_facts(change, charges.select(*ORIGIN, *CHARGE))
+    return facts.select(*ORIGIN, "cost_id", *CHARGE)
 
 
-def restated_invoice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the staged batch as corrected invoices, and list what each slice loses and gains."""
-    source = open_folder(spark, data_dir)
-    return restate_invoices(spark, source, working_copy(source).root)
+def restated_invoice_upsert(
+    spark: SparkSession, batch_dir: str, star_dir: str | None = None
+) -> DataFrame:
+    """Try the staged batch as corrected invoices, and list what each slice loses and gains."""
+    return restate_invoices(spark, batch_dir, working_copy(spark, star_dir or batch_dir).root)

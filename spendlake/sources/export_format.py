@@ -89,7 +89,6 @@ def describe_files(lines: DataFrame) -> DataFrame:
 
 def with_file_properties(lines: DataFrame) -> DataFrame:
     """Add header_line_no, invoice_date and file_status to every line."""
-    lines = lines.select("file_name", "line_no", "line_text")
     files = with_known_size(describe_files(lines).drop("line_count"))
     return lookup(lines, files, ["file_name"], spread_by=["line_no"])
 

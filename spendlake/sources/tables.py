@@ -1,6 +1,7 @@
 """Billing tables by name, read with their declared schemas."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +30,12 @@ class Tables(Mapping[str, DataFrame]):
         if not locations:
             # The limit tells Spark that there are no rows, so it drops joins with the table.
             return self.spark.createDataFrame([], TABLES[name]).limit(0)
-        return self.spark.read.schema(TABLES[name]).parquet(*locations)
+        # A table from a plain folder may be partitioned in any way, so it needs a scan of its own.
+        plain = [at for at in locations if at.endswith(".parquet")]
+        loaded = [at for at in locations if at not in plain]
+        reader = self.spark.read.schema(TABLES[name])
+        scans = [reader.parquet(*paths) for paths in (plain, loaded) if paths]
+        return reduce(DataFrame.unionByName, scans)
 
     def __iter__(self) -> Iterator[str]:
         return iter(TABLES)

@@ -8,12 +8,13 @@ that lists the folders of every table; until that file appears, readers see the
     <root>/projects/v7-<random>/
     <root>/cost_facts/v7-<random>/invoice_month=2024-01-01/
 
-One job at a time may write to a warehouse. Any number may read.
+Any number of jobs may read. If two write at the same time, the one that finishes later fails.
 """
 
 import json
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -46,21 +47,20 @@ class Commit:
 
 
 class Warehouse:
-    """Tables under one root folder that change all at once or not at all."""
+    """Tables under one root folder that change all at once or not at all.
+
+    An instance sees the state in which it found the folder, and its own changes. So what a job has
+    read, such as the ledger, is exactly what its next change builds on.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = files.absolute(spark, root)
-
-    def latest_commit(self) -> Commit:
-        name = files.last_matching_name(self.spark, f"{self.root}/{_COMMITS}", "*.json")
-        if name is None:
-            return Commit()
-        return Commit(**json.loads(files.read_text(self.spark, f"{self.root}/{_COMMITS}/{name}")))
+        self.commit = _latest_commit(spark, f"{self.root}/{_COMMITS}")
 
     def tables(self) -> Tables:
-        """The tables as they stand now. Later changes do not affect the returned view."""
-        return self.view(self.latest_commit().folders)
+        """The tables as they stand. Later changes do not affect the returned view."""
+        return self.view(self.commit.folders)
 
     def view(self, folders: dict[str, list[str]]) -> Tables:
         """Tables made of the given folders: relative ones lie under the root, others elsewhere."""
@@ -90,15 +90,19 @@ class Warehouse:
         except FileExistsError as clash:
             change.discard()
             raise RuntimeError(f"Another job changed {self.root} meanwhile; run again.") from clash
+        self.commit = change.commit
 
     def adopt(self, source: Tables) -> None:
-        """Start an empty warehouse from an existing star, by pointing to its files."""
+        """Start an empty warehouse by pointing to an existing star, and to its ledger if any."""
+        if self.commit.version:
+            raise ValueError(f"{self.root} already holds a warehouse.")
         with self.change() as change:
-            if change.commit.version > 1:
-                raise ValueError(f"{self.root} already holds a warehouse.")
-            for table in STAR_TABLES:
-                locations = source.locations.get(table, ())
-                change.commit.folders[table] = [files.absolute(self.spark, at) for at in locations]
+            for table in (*STAR_TABLES, "loaded_files"):
+                paths = [files.absolute(self.spark, at) for at in source.locations.get(table, ())]
+                if all(files.exists(self.spark, path) for path in paths):
+                    change.commit.folders[table] = paths
+                elif table in STAR_TABLES:
+                    raise ValueError(f"The table {table} is missing from {', '.join(paths)}.")
 
 
 class Change:
@@ -106,7 +110,7 @@ class Change:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.spark = warehouse.spark
-        self.commit = warehouse.latest_commit()
+        self.commit = deepcopy(warehouse.commit)
         self.commit.version += 1
         self._warehouse = warehouse
         self._written: list[files.NewFolder] = []
@@ -172,8 +176,13 @@ def open_tables(spark: SparkSession, source: Source) -> Mapping[str, DataFrame]:
     return source if isinstance(source, Mapping) else open_folder(spark, source)
 
 
-def working_copy(star: Tables) -> Warehouse:
-    """A warehouse for trial runs that starts out as `star` and is gone with the application."""
-    warehouse = Warehouse(star.spark, session_folder(star.spark, "working-copy"))
-    warehouse.adopt(star)
+def working_copy(spark: SparkSession, star_dir: str) -> Warehouse:
+    """A warehouse for trial runs that starts out as the star and is gone with the application."""
+    warehouse = Warehouse(spark, session_folder(spark, "working-copy"))
+    warehouse.adopt(open_folder(spark, star_dir))
     return warehouse
+
+
+def _latest_commit(spark: SparkSession, folder: str) -> Commit:
+    name = files.last_matching_name(spark, folder, "*.json")
+    return Commit(**json.loads(files.read_text(spark, f"{folder}/{name}"))) if name else Commit()

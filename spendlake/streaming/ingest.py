@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendlake.functions.predicates import all_set
 from spendlake.plans.cost_ids import BY_ARRIVAL
-from spendlake.plans.export_load import stage_lines
 from spendlake.plans.merge import insert_facts
+from spendlake.plans.staging import parse_once
 from spendlake.runtime.concurrency import run_together
 from spendlake.schemas import REQUIRED_VALUES
 from spendlake.sources.export_format import is_sound_charge
@@ -31,10 +31,14 @@ def ingest_exports(
     def store(change: Change, new_files: DataFrame) -> None:
         lines = read_listed_exports(new_files, landing_dir)
         if lines is not None:
-            staged = stage_lines(lines)
-            parts = {"landed_charges": is_sound_charge(), "landed_rejects": F.isnotnull("reason")}
-            writes = (partial(change.append, name, staged.where(c)) for name, c in parts.items())
-            run_together(spark, writes)
+            parsed = parse_once(lines)
+            run_together(
+                spark,
+                [
+                    lambda: change.append("landed_charges", parsed.where(is_sound_charge())),
+                    lambda: change.append("landed_rejects", parsed.where(F.isnotnull("reason"))),
+                ],
+            )
 
     files = watch_exports(spark, landing_dir, **pace.source_options)
     return commit_batches("ingest_exports", files, warehouse_dir, store, pace)

@@ -54,11 +54,12 @@ def commit_batches(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream that passes each batch of `rows` to `apply_batch`, in a change of its own."""
-    warehouse = Warehouse(rows.sparkSession, warehouse_dir)
+    spark = rows.sparkSession
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        checkpoint_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        mark, marks = f"{name}/{checkpoint_id}", warehouse.latest_commit().marks
+        warehouse = Warehouse(spark, warehouse_dir)
+        checkpoint_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        mark, marks = f"{name}/{checkpoint_id}", warehouse.commit.marks
         if mark not in marks and any(other.startswith(f"{name}/") for other in marks):
             raise RuntimeError(f"The stream {name} has lost its checkpoint in {warehouse.root}.")
         if batch_id > marks.get(mark, -1):
@@ -72,7 +73,7 @@ def commit_batches(
     return (
         rows.writeStream.foreachBatch(commit)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", f"{warehouse_dir}/_streams/{name}")
         .trigger(**pace.trigger)
         .start()
     )

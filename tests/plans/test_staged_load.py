@@ -17,7 +17,7 @@ def content(tables):
 
 
 def star_of(spark, data_dir):
-    return working_copy(open_folder(spark, data_dir)).root
+    return working_copy(spark, data_dir).root
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +64,13 @@ def test_a_finished_file_between_new_ones_is_not_loaded_again(spark, data_set):
     assert facts == [(1, "b"), (2, "a"), (3, "c")]
 
 
+def test_a_trial_on_a_warehouse_knows_which_files_are_finished(spark, data_set):
+    batch = data_set(staged_costs=[staged("a", 1)])
+    star = star_of(spark, batch)
+    plans.load_staged(spark, batch, star)
+    assert ("cost_facts", 1, 0, 1, 0, 1) in rows_of(plans.staged_batch_merge(spark, batch, star))
+
+
 def test_a_refused_file_supplies_names_and_blocks_no_key(spark, data_set):
     credit = {"credit_type": "Promo", "sku_id": "new"}
     source = data_set(

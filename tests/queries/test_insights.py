@@ -31,6 +31,13 @@ def test_leftover_cents_of_a_shared_pool_go_to_the_lowest_ids(spark, data_set):
     assert {p: cost * 100 for p, cost in shares} == {"a": -2, "b": -2, "c": -1, "refunded": 0}
 
 
+def test_the_main_credit_type_is_judged_over_all_invoices_of_the_month(spark, data_set):
+    twice = [charge(-3, day, credit_type="Twice") for day in ("2024-01-15", "2024-01-31")]
+    source = data_set(cost_facts=[charge(20), charge(-4, credit_type="Once"), *twice])
+    coverage = insights.credit_coverage(spark, source)
+    assert rows_of(coverage, "coverage", "main_credit_type") == [(0.5, "Twice")]
+
+
 def test_the_last_day_of_a_period_takes_what_does_not_divide(spark, data_set):
     source = data_set(cost_facts=[used(3, 1, cost=-1), used(5, 5, cost=2)])
     days = rows_of(insights.daily_amortized_cost(spark, source), "usage_day", "daily_cost")

@@ -22,6 +22,16 @@ def with_other_future(spark, data_dir):
     return {"cost_facts": facts.withColumns(costs)}
 
 
+def test_a_trend_of_one_cent_shows_on_top_of_a_huge_cost(spark, data_set):
+    rising = monthly_charges(["9999999999999.01", None, "9999999999999.03", "9999999999999.04"])
+    flat = monthly_charges(["0.10"] * 3, project_id="flat")
+    trends = models.project_cost_trend(spark, data_set(cost_facts=rising + flat))
+    assert sorted_rows(trends, "project_id", "monthly_slope", "r_squared") == [
+        ("flat", 0, None),
+        ("p", pytest.approx(0.01), pytest.approx(1)),
+    ]
+
+
 def test_the_forecast_beats_the_mean_of_the_past_year(spark, sample_dir):
     sql = """
         SELECT project_id, sum(cost)::DOUBLE / 12 AS mean FROM cost_facts

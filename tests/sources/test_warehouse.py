@@ -6,7 +6,7 @@ from spendlake import plans, reports
 from spendlake.sources import Warehouse, open_folder
 from spendlake.sources.warehouse import Change
 from tests.support.compare import rows_of, sorted_rows
-from tests.support.tables import charge
+from tests.support.tables import charge, staged
 
 
 @pytest.fixture
@@ -19,6 +19,10 @@ def add_service(change, service_id):
     change.append("services", change.spark.sql(row, {"id": service_id}))
 
 
+def reopened(warehouse):
+    return Warehouse(warehouse.spark, warehouse.root).tables()
+
+
 def service_ids(tables):
     return [service_id for (service_id,) in sorted_rows(tables["services"], "service_id")]
 
@@ -28,8 +32,8 @@ def test_readers_see_a_change_only_once_it_is_complete(warehouse):
     with warehouse.change() as change:
         add_service(change, "a")
         assert service_ids(change.tables()) == ["a"]
-        assert service_ids(warehouse.tables()) == []
-    assert service_ids(warehouse.tables()) == ["a"]
+        assert service_ids(reopened(warehouse)) == []
+    assert service_ids(reopened(warehouse)) == ["a"]
     assert service_ids(earlier) == []
 
 
@@ -37,19 +41,40 @@ def test_a_failed_change_leaves_nothing_behind(warehouse, tmp_path):
     with pytest.raises(InterruptedError), warehouse.change() as change:
         add_service(change, "a")
         raise InterruptedError
-    assert service_ids(warehouse.tables()) == []
+    assert service_ids(warehouse.tables()) == service_ids(reopened(warehouse)) == []
     assert not list(tmp_path.rglob("*.parquet"))
 
 
 def test_of_two_writers_the_slower_one_fails(spark, warehouse):
     with pytest.raises(RuntimeError, match="Another job"), warehouse.change() as slow:
         add_service(slow, "slow")
-        with warehouse.change() as fast:
+        with Warehouse(spark, warehouse.root).change() as fast:
             add_service(fast, "fast")
-    assert service_ids(warehouse.tables()) == ["fast"]
+    assert service_ids(reopened(warehouse)) == ["fast"]
     assert plans.unused_folders(spark, warehouse.root) == []
 
 
+def test_a_job_cannot_build_on_a_state_that_changed_after_it_was_read(spark, warehouse):
+    with Warehouse(spark, warehouse.root).change() as other:
+        add_service(other, "a")
+    with pytest.raises(RuntimeError, match="Another job"), warehouse.change() as outdated:
+        add_service(outdated, "a")
+
+
+def test_a_partitioned_fact_table_can_be_adopted_and_added_to(spark, warehouse, data_set):
+    star = data_set(staged_costs=[staged("a", 1, 5)])
+    facts = open_folder(spark, data_set(cost_facts=[charge(20)]))["cost_facts"]
+    facts.write.parquet(f"{star}/cost_facts.parquet", "overwrite", partitionBy="invoice_date")
+    plans.adopt_star(spark, star, warehouse.root)
+    tables = plans.load_staged(spark, star, warehouse.root)
+    assert rows_of(reports.monthly_cost(spark, tables), "monthly_cost") == [(25,)]
+
+
+def test_a_folder_without_a_star_cannot_be_adopted(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="projects is missing"):
+        plans.adopt_star(spark, str(tmp_path / "nowhere"), warehouse.root)
+
+
 def test_what_a_killed_job_wrote_is_never_read_and_is_reported_as_unused(spark, warehouse):
     add_service(Change(warehouse), "killed")
     with warehouse.change() as change:

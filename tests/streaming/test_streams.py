@@ -115,7 +115,7 @@ def test_an_alert_is_raised_once_though_the_sum_falls_back_and_rises_again(
     deliver("staged_costs", staged("b", 1, -10), staged("b", 2, 11), staged("b", 3, -90))
     deliver("staged_costs", staged("c", 1, 500), staged("c", 2, 99, **february))
     tables = run(streaming.raise_spend_alerts, threshold=100, pace=streaming.Pace(max_bytes=1))
-    assert Warehouse(spark, warehouse_dir).latest_commit().version == 3
+    assert Warehouse(spark, warehouse_dir).commit.version == 3
     alerts = sorted_rows(tables["spend_alerts"], "file_name", "line_no", "running_cost")
     assert alerts == [("b", 2, 101), ("c", 2, 102)]
 
