@@ -5,6 +5,7 @@
 """
 
 import inspect
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
@@ -42,8 +43,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(argv)
     job = COMMANDS[options.command]
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("spendlake").setLevel(logging.INFO)
     spark = build_session()
-    spark.sparkContext.setLogLevel(options.log_level)
+    spark.sparkContext.setLogLevel(options.spark_log_level)
     try:
         with overriding(spark, MANY_SMALL_FILES if job is streaming.ingest_exports else {}):
             _deliver(job(spark, **_arguments(job, options)), options)
@@ -55,7 +58,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(
         prog="spendlake", description=__doc__, formatter_class=RawDescriptionHelpFormatter
     )
-    parser.add_argument("--log-level", choices=["ERROR", "WARN", "INFO"], default="ERROR")
+    parser.add_argument("--spark-log-level", choices=["ERROR", "WARN", "INFO"], default="ERROR")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)

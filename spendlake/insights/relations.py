@@ -69,6 +69,7 @@ def service_bundles(
 
     support is the share of all paying projects that have a positive charge for each service.
     """
+    # The catalog of services bounds the length of a basket.
     baskets = materialize(
         open_tables(spark, source)["cost_facts"]
         .where((F.col("cost") > 0) & all_set(["project_id", "service_id"]))

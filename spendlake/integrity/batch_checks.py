@@ -1,6 +1,6 @@
 """What a merge of the staged batch would reject, drop or forget, found without changing a table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.functions.predicates import all_set
@@ -26,7 +26,7 @@ def staged_constraint_violations(spark: SparkSession, source: Source) -> DataFra
         added = new_members(tables[dimension.staged_table], stored, dimension)
         known[dimension] = known_ids(stored, added, dimension)
 
-    def violation(column, kind, bad_value):
+    def violation(column: str, kind: str, bad_value: Column) -> Column:
         return F.struct(
             F.lit(column).alias("column_name"),
             F.lit(kind).alias("violation"),

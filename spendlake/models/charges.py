@@ -93,7 +93,8 @@ def _list_prices(past: DataFrame) -> DataFrame:
 def _recent_prices(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The median price of each key's last billed months, and as evidence the cost behind it.
 
-    The median passes over a month that holds an overcharge. Of two months, the cheaper counts.
+    `monthly` has one row per key and month. The median passes over a month that holds an
+    overcharge. Of two months, the cheaper counts.
     """
     price = ratio(F.col("cost"), F.col("usage_amount")).alias("price")
     paid = F.struct(price, F.col("cost").alias("evidence")).alias("paid")

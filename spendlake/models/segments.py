@@ -29,6 +29,7 @@ def project_spend_segments(spark: SparkSession, source: Source, segments: int =
             ratio(service["cost"], F.col("total_cost")).alias("value"),
         ),
     )
+    # The catalog of services bounds the length of a mix.
     projects = materialize(
         open_tables(spark, source)["cost_facts"]
         .where((F.col("cost") > 0) & all_set(["project_id", "service_id"]))

@@ -4,6 +4,8 @@ The baskets stay where they are: each pass extends the frequent combinations wit
 one item, and only the counts are shuffled. An item that is in all baskets burdens no single task.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,23 +18,27 @@ def frequent_itemsets(baskets: DataFrame, min_weight: int) -> DataFrame:
 
     `baskets` has the columns `items`, an ascending array without repeats, and `weight`.
     """
-    rest = F.col("rest")
-    partial = baskets.select(
-        "items", F.slice("items", 1, 0).alias("itemset"), F.col("items").alias("rest"), "weight"
-    )
+    candidates = baskets.withColumns({"itemset": F.slice("items", 1, 0), "rest": F.col("items")})
     found = []
-    while True:
-        partial = partial.select("*", F.posexplode(rest).alias("position", "item")).select(
-            "items",
-            F.concat("itemset", F.array("item")).alias("itemset"),
-            F.slice(rest, F.col("position") + 2, F.size(rest)).alias("rest"),
-            "weight",
-        )
-        weights = partial.groupBy("itemset").agg(F.sum("weight").alias("weight"))
+    for size in count(1):
+        candidates = _with_one_more_item(candidates)
+        weights = candidates.groupBy("itemset").agg(F.sum("weight").alias("weight"))
         frequent = materialize(weights.where(F.col("weight") >= min_weight))
         found.append(frequent)
-        if frequent.isEmpty():
-            return union_all(found)
-        partial = lookup(
-            partial, frequent.select("itemset"), ["itemset"], "left_semi", spread_by=["items"]
+        # A frequent itemset of the next size would have size + 1 frequent subsets of this one.
+        if frequent.offset(size).isEmpty():
+            break
+        candidates = lookup(
+            candidates, frequent.select("itemset"), ["itemset"], "left_semi", spread_by=["items"]
         )
+    return union_all(found)
+
+
+def _with_one_more_item(candidates: DataFrame) -> DataFrame:
+    """Extend each itemset by each item of `rest`: those that follow its last one in the basket."""
+    return candidates.select("*", F.posexplode("rest").alias("position", "item")).select(
+        "items",
+        "weight",
+        F.concat("itemset", F.array("item")).alias("itemset"),
+        F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"),
+    )

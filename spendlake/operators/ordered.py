@@ -73,7 +73,8 @@ def with_running_sums(
 ) -> DataFrame:
     """Add the sums of non-null expressions over each series up to and including the row.
 
-    `order` must be unique within a series. Without `keys`, the whole table is one series.
+    `order` must be unique within a series. Without `keys`, the whole table is one series, which is
+    cut into slices unless it is known to be small.
     """
     if not keys and not fits_one_task(rows):
         return _running_sums_in_slices(rows, keys, order, sums)

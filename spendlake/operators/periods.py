@@ -14,7 +14,7 @@ from spendlake.functions.months import invoice_month
 
 
 def invoice_months(rows: DataFrame) -> list[date]:
-    """The months in which the rows were invoiced."""
+    """The months in which the rows were invoiced: a short list, however many rows there are."""
     return [row.month for row in rows.select(invoice_month()).distinct().collect()]
 
 

@@ -12,6 +12,7 @@ Any number of jobs may read. If two write at the same time, the one that finishe
 """
 
 import json
+import logging
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
@@ -36,6 +37,8 @@ TABLES_BY_MONTH = {
 _COMMITS = "_commits"
 _MONTH = "invoice_month"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass
 class Commit:
@@ -91,6 +94,7 @@ class Warehouse:
             change.discard()
             raise RuntimeError(f"Another job changed {self.root} meanwhile; run again.") from clash
         self.commit = change.commit
+        _log.info("Published version %d of %s", self.commit.version, self.root)
 
     def adopt(self, source: Tables) -> None:
         """Start an empty warehouse by pointing to an existing star, and to its ledger if any."""
@@ -134,6 +138,7 @@ class Change:
         else:
             typed.write.mode("append").parquet(folder.path)
         self.commit.folders.setdefault(table, []).extend(added)
+        _log.info("Wrote %s", folder.path)
         return self._warehouse.view({table: added})[table]
 
     def clear(self, table: str) -> None:
