@@ -18,6 +18,9 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load generates more classes than Spark keeps by default, and the next batch needs them too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

@@ -20,6 +20,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
+        # On a few rows, Spark's bookkeeping would take longer than the work.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     }
     with build_session("local[*,2]", settings) as session:
         yield session
