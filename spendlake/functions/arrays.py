@@ -1,11 +1,17 @@
-"""Statistics of short arrays, such as the last few months of a series."""
+"""Helpers for arrays within a row, such as the last few months of a series."""
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once. In a lambda, Spark would repeat it per element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def median_of_sorted(values: Column) -> Column:
     """The middle of an ascending array, or the mean of the middle two; null if it is empty."""
     count = F.size(values)

@@ -1,16 +1,21 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlake.runtime.concurrency import run_together
 from spendlake.runtime.files import NewFolder
+from spendlake.runtime.session import overriding
+
+# By default, shuffle files stay on disk until Spark happens to collect its garbage.
+_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
 
@@ -23,8 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spendlake-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 def session_folder(spark: SparkSession, purpose: str) -> str:
@@ -46,17 +50,36 @@ def staging_area(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that lasts as long as the enclosing `staging_area`, or the application."""
+    return f"{_staging_folder.get() or session_folder(spark, 'table')}/{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` once and return them as a Parquet table of known size and no lineage.
 
-    The table lasts as long as the enclosing `staging_area`, or else as long as the application.
+    The table is written to `path`, which must be unused, or else to a `scratch_path`.
     """
     spark = rows.sparkSession
-    path = f"{_staging_folder.get() or session_folder(spark, 'table')}/{uuid4().hex}"
+    path = path or scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[None]:
+    """A `staging_area` in which every step also frees its shuffle files as soon as it ends."""
+    with staging_area(spark), overriding(spark, _DROP_FINISHED_SHUFFLES):
+        yield
+
+
+def result_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `steps` returns, and remove all that it wrote on the way there."""
+    path = scratch_path(spark)
+    with passing_steps(spark):
+        return materialize(steps(), path)
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize several tables side by side."""
     return run_together(tables[0].sparkSession, (partial(materialize, rows) for rows in tables))
