@@ -10,6 +10,9 @@ import numpy as np
 # For each byte, the positions of its set bits in ascending order.
 _SET_BITS = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, axis=1, kind="stable")
 
+# The word of every 16th set bit is noted. The others mostly lie in that word or the next.
+_HINT_SHIFT = 4
+
 
 def join_parts(parts: Sequence[Sequence[int] | np.ndarray]) -> np.ndarray:
     """Put arrays of words behind one another, after their number and lengths."""
@@ -56,10 +59,18 @@ class _BitIndex:
     def __init__(self, words: np.ndarray) -> None:
         self._words = words
         counts = np.bitwise_count(words.view(np.uint64)).astype(np.int64)
-        self._before = np.cumsum(counts) - counts
+        self._through = np.cumsum(counts)
+        self._before = self._through - counts
+        self._hints = self._word_of(np.arange(0, self._through[-1], 1 << _HINT_SHIFT))
+
+    def _word_of(self, ranks: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._through, ranks, side="right")
 
     def select(self, ranks: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self._before, ranks, side="right") - 1
+        at = self._hints[ranks >> _HINT_SHIFT]
+        at += ranks >= self._through[at]
+        further = np.flatnonzero(ranks >= self._through[at])
+        at[further] = self._word_of(ranks[further])
         word, rank, position = self._words[at], ranks - self._before[at], at << 6
         for half in (32, 16, 8):
             in_lower_half = np.bitwise_count(word & (1 << half) - 1)

@@ -41,6 +41,7 @@ SMOOTHING = 8.0
 
 _HEAPS_EXPONENT = 0.8
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_PARCEL = {"shard": pa.int32(), "grams": pa.binary()}
 
 
 @dataclass(frozen=True)
@@ -170,7 +171,7 @@ def _by_shard(model: LanguageModel, ids: np.ndarray, *more: np.ndarray) -> pa.Re
         pack([column[start:stop] for column in columns])
         for start, stop in pairwise([*starts, len(shards)])
     ]
-    return pa.record_batch({"shard": shards[starts], "grams": pa.array(parcels, pa.binary())})
+    return pa.record_batch([shards[starts], parcels], pa.schema(_PARCEL))
 
 
 def _write_tries(encoded: DataFrame, model: LanguageModel, shard_tokens: int) -> DataFrame:
@@ -198,13 +199,14 @@ def _write_tries(encoded: DataFrame, model: LanguageModel, shard_tokens: int) ->
         yield pa.record_batch({"shard": [key[0]], "bytes": [trie.nbytes]})
 
     parcels = encoded.select("held_out", "n_tokens", "tokens").mapInArrow(
-        training_grams, "shard long, grams binary"
+        training_grams, "shard int, grams binary"
     )
-    every_shard = encoded.sparkSession.range(model.shards).toDF("shard")
+    every_shard = encoded.sparkSession.range(model.shards).selectExpr("int(id) AS shard")
     return (
         parcels.unionByName(every_shard, allowMissingColumns=True)
+        .repartitionById(model.shards, "shard")
         .groupBy("shard")
-        .applyInArrow(build, "shard long, bytes long")
+        .applyInArrow(build, "shard int, bytes long")
     )
 
 
@@ -304,7 +306,7 @@ def _score(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     # A trie is only read here, so Spark may split a much-asked shard between tasks.
     answers = (
         encoded.select("block", "n_tokens", "tokens")
-        .mapInArrow(ask, "shard long, grams binary, of long")
+        .mapInArrow(ask, "shard int, grams binary, of long")
         .hint("rebalance", "shard")
         .sortWithinPartitions("shard")
         .mapInArrow(answer, "of long, sums binary")

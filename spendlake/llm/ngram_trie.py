@@ -45,10 +45,11 @@ class Level:
         is_new = run_starts([parents, ids])
         parents, ids = parents[is_new], ids[is_new]
         sought = np.flatnonzero(parents != ABSENT)
-        bases = self.words[self.pointers[parents[sought]]]
-        positions, exact = self.words.successor(bases + ids[sought] + 1)
-        sought, positions = sought[exact], positions[exact]
-        is_own_child = positions <= self.pointers[parents[sought] + 1]
+        is_new_parent = run_starts([parents[sought]])
+        contexts, context_of = parents[sought[is_new_parent]], np.cumsum(is_new_parent) - 1
+        bases, ends = self.words[self.pointers[contexts]], self.pointers[contexts + 1]
+        positions, exact = self.words.successor(bases[context_of] + ids[sought] + 1)
+        is_own_child = exact & (positions <= ends[context_of])
         nodes = np.full(len(parents), ABSENT)
         nodes[sought[is_own_child]] = positions[is_own_child] - 1
         return nodes[np.cumsum(is_new) - 1]
