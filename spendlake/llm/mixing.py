@@ -158,12 +158,7 @@ def _plan(
 
 def _uses(planned: DataFrame) -> DataFrame:
     """Each use of a document, with its `epoch` and its `block`, numbered on through the epochs."""
-    ordered = with_running_sums(
-        planned.where(F.col("size") > 0),
-        ["source_no"],
-        ["lot", "row_no"],
-        {"rank": F.lit(1), "words_so_far": F.col("size")},
-    )
+    ordered = _in_random_order(planned.where(F.col("size") > 0))
     in_block = Window.partitionBy("source_no", "block")
     words_before = F.min(F.col("words_so_far") - F.col("size")).over(in_block)
     blocked = materialize(
@@ -189,6 +184,27 @@ def _uses(planned: DataFrame) -> DataFrame:
     )
 
 
+def _in_random_order(planned: DataFrame) -> DataFrame:
+    """Add each document's `rank` by lot within its source, and the `words_so_far` up to it.
+
+    Lots are uniform, so equal ranges of them hold about a block each. Only the totals of these
+    ranges are summed along a source, which may hold any share of the documents.
+    """
+    keys = ["source_no", "lots"]
+    ranged = planned.withColumn("lots", F.floor((F.col("lot") / 2.0**64 + 0.5) * F.col("blocks")))
+    steps = {"rank": F.lit(1), "words_so_far": F.col("size")}
+    totals = ranged.groupBy(keys).agg(*(F.sum(step).alias(f"own_{n}") for n, step in steps.items()))
+    own = {name: F.col(f"own_{name}") for name in steps}
+    earlier = with_running_sums(materialize(totals), ["source_no"], ["lots"], own).select(
+        *keys, *((F.col(name) - own[name]).alias(f"earlier_{name}") for name in steps)
+    )
+    return (
+        with_running_sums(ranged, keys, ["lot", "row_no"], steps)
+        .join(earlier, keys)
+        .withColumns({name: F.col(name) + F.col(f"earlier_{name}") for name in steps})
+    )
+
+
 def _trim(block: pa.Table) -> pa.Table:
     block = block.sort_by("rank")
     chosen = nearest_subset(block["size"].to_pylist(), block["wanted"][0].as_py())
