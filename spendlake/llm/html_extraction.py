@@ -22,8 +22,8 @@ GROUP_BYTES = 4 * 1024**2
 
 _HOST = r"^(?:[^:/?#]*:)?//(?:[^/?#]*@)?([^:/?#]*)"
 
-# What even an empty page weighs, which bounds the number of pages in a group.
-_PAGE_BYTES = 256
+# More pages than these teach a wrapper nothing new, however small they are.
+_GROUP_PAGES = 200
 
 
 def extract_main_text(pages: DataFrame, *, group_bytes: int = GROUP_BYTES) -> DataFrame:
@@ -95,7 +95,9 @@ def _by_host(pages: DataFrame, group_bytes: int) -> GroupedData:
         or_empty("html").alias("html"),
         F.lower(F.regexp_extract(or_empty("url"), _HOST, 1)).alias("host"),
     )
-    parts = F.ceil(F.sum(F.octet_length("html") + _PAGE_BYTES) / group_bytes)
+    parts = F.ceil(
+        F.greatest(F.sum(F.octet_length("html")) / group_bytes, F.count("*") / _GROUP_PAGES)
+    )
     large = materialize(hosted.groupBy("host").agg(parts.alias("parts")).where("parts > 1"))
     part = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("parts", F.lit(1)))
     return (
