@@ -10,7 +10,7 @@ all candidates. Both rounds cut their work into tiles of bounded size.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache, partial
 
 import numpy as np
@@ -26,6 +26,7 @@ from spendlake.llm.text import digest, or_empty
 from spendlake.operators.components import connected_components
 from spendlake.operators.groups import with_group_aggregates
 from spendlake.operators.joins import lookup
+from spendlake.operators.sieve import sifted
 from spendlake.runtime.scratch import materialize, result_of
 
 # Each side of a tile holds texts of about so many shingles. A text weighs at least a 256th of that.
@@ -36,7 +37,9 @@ _TILE = ("contest", "probe_part", "target_part")
 _HIGHEST_SIDE, _LOWEST_SIDE = 2**63 - 1, -1
 
 
-def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+def find_near_duplicates(
+    docs: DataFrame, minhash: MinHash = MinHash(), *, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Group the rows whose whole `text` is linked, directly or through others. Adds:
 
     - `n_shingles`: the size of the text's shingle set;
@@ -45,10 +48,10 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
     A null or blank text has no shingles and is linked with nothing. A null id is the smallest only
     in a group without any other. Repeated rows each get the same result, and rows that share only
-    an id are separate documents. An empty table gives an empty result. Other columns pass through,
-    unless a result has their name.
+    an id are separate documents. An empty table gives an empty result. `columns` (default: all)
+    pass through, unless a result has their name.
     """
-    return restored(_grouped(docs, minhash), ["n_shingles", "component_id", "kept"])
+    return restored(_grouped(docs, minhash, columns), ["n_shingles", "component_id", "kept"])
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -57,9 +60,9 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return kept.dropDuplicates(["group", "doc_id"]).select("row.*")
 
 
-def _grouped(docs: DataFrame, minhash: MinHash) -> DataFrame:
+def _grouped(docs: DataFrame, minhash: MinHash, columns: Sequence[str] | None = None) -> DataFrame:
     groups = result_of(docs.sparkSession, partial(_groups_of_texts, docs, minhash))
-    rows = docs.select(carried(), "doc_id", digest("text").alias("digest"))
+    rows = docs.select(carried(columns), "doc_id", digest("text").alias("digest"))
     component_id = F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("doc_id"))
     return (
         lookup(rows, groups, ["digest"], spread_by=["doc_id"])
@@ -76,28 +79,29 @@ def _groups_of_texts(docs: DataFrame, minhash: MinHash) -> DataFrame:
     nodes = materialize(_sketch(texts, minhash))
     members = materialize(_shared_buckets(nodes, minhash))
     suspects = materialize(nodes.join(members, "node", "left_semi").select("node", "digest"))
+    likely = sifted(texts, suspects, F.xxhash64("digest"))
     suspect_texts = materialize(
-        lookup(texts, suspects, ["digest"], spread_by=["doc_id"])
+        lookup(likely, suspects, ["digest"], spread_by=["doc_id"])
         .select("node", "text")
         .dropDuplicates(["node"])
     )
 
     def links_among(seats: DataFrame) -> DataFrame:
         screened = _per_tile(
-            _tiled(materialize(seats)).join(nodes.select("node", "signature"), "node"),
+            _tiled(seats).join(nodes.select("node", "signature"), "node"),
             partial(_screen, minhash),
             "node long, side long, partners array<long>",
         )
         links = _per_tile(
             screened.join(suspect_texts, "node"), partial(_verify, minhash), "node long, root long"
         )
-        return materialize(links.drop(*_TILE))
+        return links.drop(*_TILE)
 
     roots = connected_components(links_among(_against_leaders(members)))
-    further = links_among(_against_other_groups(_with_group(members, roots)))
+    further = materialize(links_among(_against_other_groups(_with_group(members, roots))))
     if not further.isEmpty():
         roots = connected_components(roots.unionByName(further))
-    grouped = materialize(_with_group(nodes.drop("signature"), roots))
+    grouped = _with_group(nodes.drop("signature"), roots)
     return with_group_aggregates(grouped, ["group"], {"lowest": F.min("doc_id")}).select(
         "digest", "n_shingles", "group", "lowest"
     )
@@ -164,7 +168,6 @@ def _against_leaders(members: DataFrame) -> DataFrame:
 
 def _against_other_groups(members: DataFrame) -> DataFrame:
     """One contest per bucket with several groups: the nodes outside the largest, against all."""
-    members = materialize(members)
     unsettled = (
         members.groupBy("bucket", "band", "group")
         .count()

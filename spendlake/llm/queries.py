@@ -102,8 +102,7 @@ def archived_pages(
 def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's group, among those that share at least 80% of their word pairs."""
     docs = read_table(spark, corpus_dir, "documents")
-    grouped = find_near_duplicates(docs, MinHash(shingle_words=2))
-    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+    return find_near_duplicates(docs, MinHash(shingle_words=2), columns=["doc_id"])
 
 
 def standard_mix(docs: DataFrame, columns: list[str] | None = None) -> Mix:
