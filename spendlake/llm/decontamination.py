@@ -19,6 +19,7 @@ from spendlake.functions.arrays import let
 from spendlake.llm.rows import carried, restored
 from spendlake.llm.text import bare_words, digest, gram_hashes
 from spendlake.operators.joins import lookup, union_all
+from spendlake.operators.sieve import sifted
 from spendlake.runtime.scratch import materialize, result_of
 
 # A fingerprint is one number: a hash above the place of its k-gram, so ties go to the leftmost.
@@ -26,9 +27,6 @@ from spendlake.runtime.scratch import materialize, result_of
 _PLACE_BITS = 30
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
 
-# The sieve is a bitmap of the benchmark's hashes, in at most so many rows of 64 bits.
-_SIEVE_ROWS = 1 << 21
-
 
 @dataclass(frozen=True)
 class Winnowing:
@@ -70,7 +68,12 @@ class Winnowing:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, *, window_words: int = 13, min_hit_percent: int = 5
+    docs: DataFrame,
+    benchmark: DataFrame,
+    *,
+    window_words: int = 13,
+    min_hit_percent: int = 5,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Find the windows of benchmark items (`item_id`, `text`) in the whole `text` of every row.
 
@@ -84,7 +87,7 @@ def find_contamination(
 
     Null texts have no words, on either side. An item counts once however often it is listed, and
     one with a null id causes hits but is not named. Repeated rows each get their result. Either
-    table may be empty. Other columns pass through, unless a result has their name.
+    table may be empty. `columns` (default: all) pass through, unless a result has their name.
     """
 
     def steps() -> DataFrame:
@@ -97,7 +100,7 @@ def find_contamination(
 
     found = result_of(docs.sparkSession, steps)
     counted = docs.select(
-        carried(),
+        carried(columns),
         "doc_id",
         digest("text").alias("digest"),
         F.size(bare_words("text")).cast("long").alias("n_words"),
@@ -150,7 +153,7 @@ def _match(texts: DataFrame, items: DataFrame, winnowing: Winnowing, longest: in
         .distinct()
     )
     first_near = F.greatest(F.col("place") - (winnowing.span - winnowing.gram_words), F.lit(0))
-    likely = _sifted(winnowing.fingerprints(texts).where("is_new"), windows).select(
+    likely = sifted(winnowing.fingerprints(texts).where("is_new"), windows, F.col("hash")).select(
         "digest",
         "hash",
         "place",
@@ -173,18 +176,6 @@ def _phrase(words: str, start: Column) -> Column:
     return F.array_join(F.slice(words, start + 1, F.col("length")), " ")
 
 
-def _sifted(fingerprints: DataFrame, windows: DataFrame) -> DataFrame:
-    """The fingerprints whose hash a window has, and a few more. The sieve has a bounded size."""
-    slot = (F.shiftright("hash", 6) % _SIEVE_ROWS).alias("slot")
-    bit = F.expr("shiftleft(1L, int(hash % 64))")
-    sieve = windows.groupBy(slot).agg(F.bit_or(bit).alias("bits"))
-    return (
-        fingerprints.select("*", slot)
-        .join(F.broadcast(sieve), "slot")
-        .where(F.col("bits").bitwiseAND(bit) != 0)
-    )
-
-
 def _covered_words(spans: Column) -> Column:
     def words_of(span: Column) -> Column:
         return F.sequence(span["start"], span["start"] + span["length"] - 1)

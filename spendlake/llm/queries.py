@@ -57,7 +57,7 @@ def language_model_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How much of each document is benchmark text, with a digest of the items that it quotes."""
     docs, benchmark = (read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
-    return find_contamination(docs, benchmark).select(
+    return find_contamination(docs, benchmark, columns=["doc_id"]).select(
         "doc_id",
         "n_words",
         "n_hit",
