@@ -1,11 +1,11 @@
 """Sigma clipping: setting aside, pass after pass, the values that lie far from their group's mean.
 
 The values are whole numbers and all sums are exact, so a value right at the limit has the same
-fate on every run. What is kept of a group is always one range of values.
+fate on every run. What is kept of a group is always one range of values. Each pass is one
+aggregation over the groups that still change, and Python sees only one row of sums per group.
 """
 
-from collections import deque
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
 from math import isqrt
 
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.money import quotient
 from spendlake.operators.joins import join_null_safe, lookup, union_all
-from spendlake.operators.sizes import rows_per_task
 from spendlake.runtime.scratch import materialize
 from spendlake.runtime.workers import send_with_tasks
 
@@ -23,7 +22,6 @@ send_with_tasks(__name__)
 # Values are below 10**22. Their squares would overflow a decimal, so they are summed in two halves.
 _HALF = 10**11
 _VALUE = "decimal(22,0)"
-_OUTCOME = f"kept bigint, passes int, kept_sum decimal(38,0), lowest {_VALUE}, highest {_VALUE}"
 
 
 def clip_outliers(
@@ -37,64 +35,6 @@ def clip_outliers(
     counts = materialize(
         rows.groupBy(*keys, value.cast(_VALUE).alias("value")).agg(F.count("*").alias("rows"))
     )
-    sizes = counts.groupBy(*keys).count()
-    large_keys = sizes.where(F.col("count") > rows_per_task(rows.sparkSession)).select(*keys)
-    if large_keys.isEmpty():
-        return _clip_within_tasks(counts, keys, sigmas, max_passes)
-    large_keys = materialize(large_keys)
-    small, large = (
-        lookup(counts, large_keys, keys, how, spread_by=["value"], null_safe=True)
-        for how in ("left_anti", "left_semi")
-    )
-    return _clip_within_tasks(small, keys, sigmas, max_passes).unionByName(
-        _clip_across_tasks(materialize(large), keys, sigmas, max_passes)
-    )
-
-
-def _limits(count: int, total: int, squares: int, sigmas: int) -> tuple[int, int]:
-    """The lowest and the highest whole number within `sigmas` deviations of the mean."""
-    reach = isqrt(sigmas**2 * (count * squares - total**2))
-    return -((reach - total) // count), (total + reach) // count
-
-
-def _clip(counted_values: Iterable[tuple[int, int]], sigmas: int, max_passes: int) -> tuple:
-    """The outcome for one group, from its distinct values and how often each occurs."""
-    kept = deque(sorted(counted_values))
-    count, total, squares = (sum(value**power * n for value, n in kept) for power in range(3))
-    passes = 0
-    while passes < max_passes:
-        low, high = _limits(count, total, squares, sigmas)
-        count_before = count
-        while kept[0][0] < low or kept[-1][0] > high:
-            value, n = kept.popleft() if kept[0][0] < low else kept.pop()
-            count, total, squares = count - n, total - value * n, squares - value**2 * n
-        if count == count_before:
-            break
-        passes += 1
-    return count, passes, *map(Decimal, (total, kept[0][0], kept[-1][0]))
-
-
-def _clip_within_tasks(
-    counts: DataFrame, keys: Sequence[str], sigmas: int, max_passes: int
-) -> DataFrame:
-    """For groups whose distinct values are known to fit a task: all passes in one go."""
-
-    @F.udf(_OUTCOME, useArrow=True)
-    def clip(values: list[str], weights: list[int]) -> tuple:
-        return _clip(zip(map(int, values), map(int, weights)), sigmas, max_passes)
-
-    groups = counts.groupBy(*keys).agg(
-        F.sum("rows").alias("rows"),
-        F.collect_list(F.struct(F.col("value").cast("string").alias("value"), "rows")).alias("all"),
-    )
-    clipped = groups.select(*keys, "rows", clip("all.value", "all.rows").alias("outcome"))
-    return clipped.select(*keys, "rows", "outcome.*")
-
-
-def _clip_across_tasks(
-    counts: DataFrame, keys: Sequence[str], sigmas: int, max_passes: int
-) -> DataFrame:
-    """For groups of any size: one aggregation per pass, over the groups that still change."""
 
     @F.udf("low decimal(38,0), high decimal(38,0)", useArrow=True)
     def limits(count: int, total: Decimal, *parts: Decimal) -> tuple:
@@ -129,3 +69,9 @@ def _clip_across_tasks(
         )
     sizes = counts.groupBy(*keys).agg(F.sum(weight).alias("rows"))
     return join_null_safe(sizes, union_all(settled).drop("limits", *parts), keys)
+
+
+def _limits(count: int, total: int, squares: int, sigmas: int) -> tuple[int, int]:
+    """The lowest and the highest whole number within `sigmas` deviations of the mean."""
+    reach = isqrt(sigmas**2 * (count * squares - total**2))
+    return -((reach - total) // count), (total + reach) // count

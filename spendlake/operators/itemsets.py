@@ -1,11 +1,10 @@
-"""Combinations of items that many baskets contain, found size by size (Apriori).
+"""Combinations of items that many baskets contain, found size by size.
 
-The baskets stay where they are: each pass extends the frequent combinations within every basket by
-one item, and only the counts are shuffled. An item that is in all baskets burdens no single task.
+Each frequent combination keeps the rest of every basket that holds it, less the items that it is
+rarely seen with. Equal rests merge, so the table shrinks from pass to pass. Each pass reads only
+what the one before it wrote, and an item that is in all baskets burdens no single task.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,27 +17,30 @@ def frequent_itemsets(baskets: DataFrame, min_weight: int) -> DataFrame:
 
     `baskets` has the columns `items`, an ascending array without repeats, and `weight`.
     """
-    candidates = baskets.withColumns({"itemset": F.slice("items", 1, 0), "rest": F.col("items")})
+    weight = F.sum("weight").alias("weight")
+    rests = baskets.select(F.slice("items", 1, 0).alias("prefix"), "items", "weight")
+    longer = F.concat("prefix", F.array("item"))
     found = []
-    for size in count(1):
-        candidates = _with_one_more_item(candidates)
-        weights = candidates.groupBy("itemset").agg(F.sum("weight").alias("weight"))
-        frequent = materialize(weights.where(F.col("weight") >= min_weight))
-        found.append(frequent)
-        # A frequent itemset of the next size would have size + 1 frequent subsets of this one.
-        if frequent.offset(size).isEmpty():
-            break
-        candidates = lookup(
-            candidates, frequent.select("itemset"), ["itemset"], "left_semi", spread_by=["items"]
+    while True:
+        extensions = materialize(
+            rests.withColumn("item", F.explode("items"))
+            .groupBy("prefix", "item")
+            .agg(weight)
+            .where(F.col("weight") >= min_weight)
+            .groupBy("prefix")
+            .agg(F.collect_list(F.struct("item", "weight")).alias("frequent"))
+        )
+        found.append(extensions.select("prefix", F.inline("frequent")))
+        # A longer itemset would need two frequent extensions of the same prefix.
+        promising = extensions.where(F.size("frequent") > 1)
+        if promising.isEmpty():
+            return union_all(found).select(longer.alias("itemset"), "weight")
+        following = F.slice("items", F.col("place") + 2, F.size("items"))
+        rests = materialize(
+            lookup(rests, promising, ["prefix"], spread_by=["items"])
+            .withColumn("items", F.array_intersect("items", "frequent.item"))
+            .select("*", F.posexplode("items").alias("place", "item"))
+            .where(F.col("place") + 1 < F.size("items"))
+            .groupBy(longer.alias("prefix"), following.alias("items"))
+            .agg(weight)
         )
-    return union_all(found)
-
-
-def _with_one_more_item(candidates: DataFrame) -> DataFrame:
-    """Extend each itemset by each item of `rest`: those that follow its last one in the basket."""
-    return candidates.select("*", F.posexplode("rest").alias("position", "item")).select(
-        "items",
-        "weight",
-        F.concat("itemset", F.array("item")).alias("itemset"),
-        F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"),
-    )
