@@ -6,16 +6,17 @@ level: its cost is off the project's trend, adjusted for the season that all pro
 price: its usage cost more or less than at the prices the project used to pay.
 mix:   its charges moved between services.
 
-Each surprise is divided by what is usual for the project, so a steady project stands out sooner
-than an erratic one. Facts are summed per SKU and month first; the catalog and the calendar then
-bound every window.
+Each surprise is divided by what has been usual for the project, so a steady project stands out
+sooner than an erratic one. Every month is judged, from a project's first to the last of the table:
+a first month against those of the other projects, and an idle one as a cost of nothing. Facts are
+summed per SKU and month first; the catalog and the calendar then bound every window.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendlake.functions.arrays import median_of_sorted
-from spendlake.functions.money import total, total_where
+from spendlake.functions.money import or_zero, total, total_where
 from spendlake.functions.months import invoice_month, month_number
 from spendlake.functions.predicates import is_metered
 from spendlake.runtime.scratch import materialize
@@ -23,7 +24,9 @@ from spendlake.schemas import DIMENSIONS, IDS
 from spendlake.sources import Source, open_tables
 
 _LOOKBACK_MONTHS = 6
-_MIN_HISTORY_MONTHS = 3
+
+# A shorter history is trusted less, in proportion.
+_FIRM_HISTORY_MONTHS = 3
 
 # No single project may pull the season further than this from 1.
 _MAX_SEASONAL_SWING = 0.5
@@ -32,7 +35,6 @@ _MAX_SEASONAL_SWING = 0.5
 _USUAL_AMOUNT = 10.0
 _USUAL_SHARE = 0.05
 
-_SURPRISES = ("level", "price", "mix")
 _PROJECT_MONTH = ["project_id", "month"]
 
 
@@ -41,17 +43,17 @@ def cost_anomaly_ranking(spark: SparkSession, source: Source, limit: int = 100)
 
     score is the surprise in multiples of the project's usual one. likely_cause is what explains
     most of the change against the months before: usage, price, credits, fees, new_spend or
-    stopped_spend. cause_cost is that amount, and the service and SKU are its largest part. A month
-    needs three billed months among the six before it to be judged.
+    stopped_spend. cause_cost is that amount, and the service and SKU are its largest part. The
+    months before are the last six that were billed, however long ago.
     """
     tables = open_tables(spark, source)
     facts = tables["cost_facts"].where(F.isnotnull("project_id"))
     order = [F.desc("score"), *_PROJECT_MONTH]
     months = materialize(_project_months(_sku_months(facts)))
-    top = materialize(_scored(months).orderBy(*order).limit(limit))
+    top = materialize(_scored(_with_idle_months(months)).orderBy(*order).limit(limit))
     # From here on there are at most `limit` projects and rows.
     their_facts = facts.join(F.broadcast(top), "project_id", "left_semi")
-    ranking = top.join(_likely_causes(_sku_months(their_facts), top), _PROJECT_MONTH)
+    ranking = top.join(_likely_causes(_sku_months(their_facts), top), _PROJECT_MONTH, "left")
     for dimension in DIMENSIONS:
         names = tables[dimension.table].select(dimension.key, dimension.name)
         if dimension.key in top.columns:
@@ -81,7 +83,7 @@ def _months(*keys: str, first: int = -_LOOKBACK_MONTHS, last: int = -1) -> Windo
 
 
 def _project_months(sku_months: DataFrame) -> DataFrame:
-    """Per project and billed month with enough history: cost, trend, price and mix surprise."""
+    """Per project and billed month: its cost, and its price and mix surprise."""
     past_price = F.try_divide(*(F.sum(part).over(_months(*IDS)) for part in ("metered", "usage")))
     # One shuffle by project serves all the windows and groups that follow.
     services = (
@@ -98,48 +100,94 @@ def _project_months(sku_months: DataFrame) -> DataFrame:
     at_past_share = F.coalesce(past_share, F.lit(0.0)) * charges.over(
         _months("project_id", first=0, last=0)
     )
-    history = F.collect_list(F.col("cost").cast("double")).over(_months("project_id"))
     surprises = (F.round(F.sum(name), 2).alias(name) for name in ("price", "mix"))
     return (
         services.withColumn("mix", F.greatest(F.col("charges") - at_past_share, F.lit(0.0)))
         .groupBy(*_PROJECT_MONTH, "time")
         .agg(total("cost").alias("cost"), *surprises)
-        .withColumn("history", history)
-        .where(F.size("history") >= _MIN_HISTORY_MONTHS)
-        .withColumns({"trend": _trend(F.col("history")), "history_months": F.size("history")})
-        .drop("history", "time")
     )
 
 
-def _trend(history: Column) -> Column:
+def _with_idle_months(billed: DataFrame) -> DataFrame:
+    """Every month from a project's first on, with the `history` of its billed months before."""
+    project = Window.partitionBy("project_id").orderBy("time")
+    entries = F.collect_list(F.struct("month", F.col("cost").cast("double").alias("cost")))
+    end = F.coalesce(F.lead("time").over(project), billed.agg(F.max("time") + 1).scalar())
+    is_billed = F.col("idle") == 0
+    return (
+        billed.select(
+            "*",
+            entries.over(project.rowsBetween(-_LOOKBACK_MONTHS, -1)).alias("before"),
+            entries.over(project.rowsBetween(1 - _LOOKBACK_MONTHS, 0)).alias("through"),
+            (end - F.col("time") - 1).alias("gap"),
+        )
+        .withColumn("idle", F.explode(F.sequence(F.lit(0), "gap")))
+        .select(
+            "project_id",
+            "idle",
+            F.add_months("month", F.col("idle")).alias("month"),
+            F.when(is_billed, F.col("before")).otherwise(F.col("through")).alias("history"),
+            or_zero(F.when(is_billed, F.col("cost"))).alias("cost"),
+            *(F.when(is_billed, F.col(name)).alias(name) for name in ("price", "mix")),
+        )
+    )
+
+
+def _trend(costs: Column) -> Column:
     """The median of the last three months, moved on by half of its step from the first three."""
+    last_three = F.greatest(F.size(costs) - (_FIRM_HISTORY_MONTHS - 1), F.lit(1))
     early, late = (
-        median_of_sorted(F.sort_array(F.slice(history, start, _MIN_HISTORY_MONTHS)))
-        for start in (1, -_MIN_HISTORY_MONTHS)
+        median_of_sorted(F.sort_array(F.slice(costs, start, _FIRM_HISTORY_MONTHS)))
+        for start in (1, last_three)
     )
     return late + (late - early) / 2
 
 
 def _scored(months: DataFrame) -> DataFrame:
-    months = months.withColumn("month_of_year", F.month("month"))
+    months = months.withColumns(
+        {
+            "month_of_year": F.month("month"),
+            "history_months": F.size("history"),
+            "since": F.least("month", F.array_min("history.month")),
+            # A project that was idle last month too is expected to stay so.
+            "trend": F.when(F.col("idle") > 1, 0.0).otherwise(_trend(F.col("history.cost"))),
+        }
+    )
     swing = F.col("cost") / F.col("trend") - 1
     bounded = F.least(F.greatest(swing, F.lit(-_MAX_SEASONAL_SWING)), F.lit(_MAX_SEASONAL_SWING))
     # Twelve rows. In whole percent there are few distinct swings, so the exact median is cheap.
     seasons = (
-        months.where(F.col("trend") > _USUAL_AMOUNT)
+        months.where((F.col("idle") == 0) & (F.col("trend") > _USUAL_AMOUNT))
         .groupBy("month_of_year")
         .agg((1 + F.median(F.round(bounded, 2))).alias("season"))
     )
-    expected = F.col("expected_cost")
-    least_usual = _USUAL_AMOUNT + _USUAL_SHARE * F.abs(expected)
-    project = Window.partitionBy("project_id")
-    multiples = (F.col(n) / (F.median(F.abs(n)).over(project) + least_usual) for n in _SURPRISES)
+
+    # What is billed in the table's first month may have started at any time, and is no surprise.
+    is_first, cost = F.col("history_months") == 0, F.col("cost").cast("double")
+    is_start = is_first & (F.col("month") > months.agg(F.min("month")).scalar())
+    magnitude = F.pow(F.lit(10), F.round(F.log10(F.abs(cost) + 1), 2)) - 1
+    starts = months.where(is_first).agg(F.percentile(magnitude, [0.5, 0.9])).scalar()
+    seasonal = F.col("trend") * F.coalesce("season", F.lit(1.0))
+    expected = F.when(is_start, starts[0]).when(is_first, cost).otherwise(seasonal)
+    surprises = {"level": cost - F.col("expected_cost")} | {
+        name: F.coalesce(F.when(~is_first, F.col(name)), F.lit(0.0)) for name in ("price", "mix")
+    }
+
+    # The smaller cost sets the scale, so a fall to a tenth weighs like a tenfold rise.
+    scale = _USUAL_AMOUNT + _USUAL_SHARE * F.least(F.abs(cost), F.abs("expected_cost"))
+    doubt = F.greatest(F.try_divide(F.lit(_FIRM_HISTORY_MONTHS), "history_months"), F.lit(1))
+    earlier = Window.partitionBy("project_id").orderBy("month").rowsBetween(-12, -1)
+
+    def multiple(name: str) -> Column:
+        usual = median_of_sorted(F.sort_array(F.collect_list(F.abs(name)).over(earlier)))
+        return F.col(name) / (F.coalesce(usual, F.col("large_start")) + scale * doubt)
+
     return (
         months.join(F.broadcast(seasons), "month_of_year", "left")
-        .withColumn("expected_cost", F.col("trend") * F.coalesce("season", F.lit(1.0)))
-        .withColumn("level", F.col("cost") - expected)
-        .withColumn("score", F.sqrt(sum(multiple**2 for multiple in multiples)))
-        .select(*_PROJECT_MONTH, "cost", "expected_cost", "score", "history_months")
+        .withColumns({"expected_cost": expected, "large_start": starts[1]})
+        .withColumns(surprises)
+        .withColumn("score", F.sqrt(sum(multiple(name) ** 2 for name in surprises)))
+        .select(*_PROJECT_MONTH, "cost", "expected_cost", "score", "history_months", "since")
     )
 
 
@@ -149,8 +197,8 @@ def _likely_causes(sku_months: DataFrame, top: DataFrame) -> DataFrame:
     parts = ("cost", "credits", "metered", "usage")
     compared = (
         sku_months.withColumnRenamed("month", "billed")
-        .join(F.broadcast(top.select(*_PROJECT_MONTH, "history_months")), "project_id")
-        .where(age.between(0, _LOOKBACK_MONTHS))
+        .join(F.broadcast(top.select(*_PROJECT_MONTH, "history_months", "since")), "project_id")
+        .where(F.col("billed").between(F.col("since"), F.col("month")))
         .groupBy(*IDS, "month", "history_months")
         .agg(
             *(F.sum(F.when(age == 0, F.col(n).cast("double"))).alias(f"now_{n}") for n in parts),
@@ -158,7 +206,7 @@ def _likely_causes(sku_months: DataFrame, top: DataFrame) -> DataFrame:
         )
     )
     now = {part: F.col(f"now_{part}") for part in parts}
-    usual = {part: F.col(f"past_{part}") / F.col("history_months") for part in parts}
+    usual = {part: F.try_divide(f"past_{part}", "history_months") for part in parts}
     change = {part: now[part] - usual[part] for part in parts}
     price = now["metered"] - now["usage"] * F.try_divide(usual["metered"], usual["usage"])
     effects = {

@@ -23,9 +23,6 @@ _LIST_LEVELS = {
 _OWN_LEVEL = ("project_id", "sku_id", "usage_unit")
 _MEASURES = ("usage_amount", "cost")
 
-_RECENT_MONTHS = 3
-_OWN_PRICE_MONTHS = 6
-
 # Below this cost, rounding to cents blurs a price too much for it to overrule that of the SKU.
 _MIN_EVIDENCE = 1
 
@@ -34,21 +31,28 @@ _MAX_OWN_DEVIATION = 0.25
 
 
 def expected_charge_model(
-    spark: SparkSession, source: Source, first_month: date = defaults.MONTH
+    spark: SparkSession,
+    source: Source,
+    first_month: date = defaults.MONTH,
+    price_months: int = 3,
+    own_price_months: int = 6,
 ) -> DataFrame:
     """Price the metered charges from `first_month` on with what earlier invoices teach.
 
     The expected price is what the project has lately paid for the SKU, kept near the SKU's list
     price so that a standing overcharge still shows. A new SKU is priced like its service. A large
     excess_cost marks a line to query with the provider.
+
+    A price is the median of the last `price_months` billed months. A project's own price lapses
+    after `own_price_months` calendar months.
     """
     lines = open_tables(spark, source)["cost_facts"].where(is_metered() & (F.col("cost") > 0))
     day, start = F.col("invoice_date"), shift_month(first_month, 0)
     past = lines.where(day < start).withColumn("month", invoice_month())
-    lately = past.where(day >= shift_month(start, -_OWN_PRICE_MONTHS))
+    lately = past.where(day >= shift_month(start, -own_price_months)).groupBy(*_OWN_LEVEL, "month")
     list_prices, own_prices = materialize_all(
-        _list_prices(past),
-        _recent_prices(lately.groupBy(*_OWN_LEVEL, "month").agg(*_sums()), _OWN_LEVEL),
+        _list_prices(past, price_months),
+        _recent_prices(lately.agg(*_sums()), _OWN_LEVEL, price_months),
     )
 
     priced = lines.where(day >= start).select("cost_id", *_OWN_LEVEL, "service_id", *_MEASURES)
@@ -75,7 +79,7 @@ def _sums() -> list[Column]:
     return [total(measure).alias(measure) for measure in _MEASURES]
 
 
-def _list_prices(past: DataFrame) -> DataFrame:
+def _list_prices(past: DataFrame, months: int) -> DataFrame:
     """The prices of all list levels, and the overall price as level `all`, in one table."""
     keys = ["service_id", "sku_id", "usage_unit"]
     level = (
@@ -87,10 +91,10 @@ def _list_prices(past: DataFrame) -> DataFrame:
     sets = [[*level_keys, "month"] for level_keys in (*_LIST_LEVELS.values(), ())]
     finest = past.groupBy(*keys, "month").agg(*_sums())
     monthly = finest.groupingSets(sets, *keys, "month").agg(level.alias("level"), *_sums())
-    return _recent_prices(monthly, ["level", *keys])
+    return _recent_prices(monthly, ["level", *keys], months)
 
 
-def _recent_prices(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _recent_prices(monthly: DataFrame, keys: Sequence[str], months: int) -> DataFrame:
     """The median price of each key's last billed months, and as evidence the cost behind it.
 
     `monthly` has one row per key and month. The median passes over a month that holds an
@@ -99,7 +103,7 @@ def _recent_prices(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:
     price = ratio(F.col("cost"), F.col("usage_amount")).alias("price")
     paid = F.struct(price, F.col("cost").alias("evidence")).alias("paid")
     latest_first = F.sort_array(F.collect_list(F.struct("month", paid)), asc=False)["paid"]
-    recent = F.sort_array(F.slice(latest_first, 1, _RECENT_MONTHS))
+    recent = F.sort_array(F.slice(latest_first, 1, months))
     return (
         monthly.groupBy(*keys)
         .agg(recent.alias("recent"))
