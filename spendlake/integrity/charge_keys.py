@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.predicates import all_set
 from spendlake.operators.groups import first_per_key
+from spendlake.operators.sieve import sifted
+from spendlake.operators.sizes import fits_one_task
 from spendlake.schemas import CHARGE_KEY
 
 
@@ -12,10 +14,13 @@ def possible_rivals(facts: DataFrame, charges: DataFrame) -> DataFrame:
     """The stored facts that could share a key with one of `charges`.
 
     The start of usage is part of the key, so the earliest one in the batch lets the scan skip the
-    row groups of all older history.
+    row groups of all older history. A sieve of the batch's keys then removes nearly all the rest
+    before any shuffle, so that one old charge does not bring in every key since.
     """
-    earliest = charges.agg(F.min("usage_start_date")).scalar()
-    return facts.where(all_set(CHARGE_KEY) & (F.col("usage_start_date") >= earliest))
+    keyed = charges.where(all_set(CHARGE_KEY))
+    earliest = keyed.agg(F.min("usage_start_date")).scalar()
+    recent = facts.where(all_set(CHARGE_KEY) & (F.col("usage_start_date") >= earliest))
+    return recent if fits_one_task(facts) else sifted(recent, keyed, F.xxhash64(*CHARGE_KEY))
 
 
 def absent_charges(charges: DataFrame, rivals: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendlake.functions.predicates import all_set
 from spendlake.operators.groups import first_per_key
 from spendlake.operators.joins import lookup
-from spendlake.schemas import PROJECT, SERVICE, SKU, TEXT, Dimension
+from spendlake.schemas import DIMENSIONS, IDS, PROJECT, SERVICE, SKU, TEXT, Dimension
 
 
 def entity_columns(dimension: Dimension) -> list[Column]:
@@ -56,3 +56,13 @@ def with_unknown_ids(costs: DataFrame, known: Mapping[Dimension, DataFrame]) ->
             .drop("known_since")
         )
     return costs
+
+
+def id_usage(facts: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+    """`aggregates` of the facts by `dimension` and `entity_id`, null included, in one scan."""
+    label = F.coalesce(*(F.when(F.grouping(d.key) == 0, d.label) for d in DIMENSIONS))
+    return (
+        facts.groupingSets([[key] for key in IDS], *IDS)
+        .agg(label.alias("dimension"), *(value.alias(name) for name, value in aggregates.items()))
+        .select("dimension", F.coalesce(*IDS).alias("entity_id"), *aggregates)
+    )

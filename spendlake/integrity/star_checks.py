@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spendlake.functions.money import total, total_where
 from spendlake.functions.months import invoice_month
 from spendlake.functions.predicates import all_set
+from spendlake.integrity.members import id_usage
 from spendlake.operators.groups import with_group_aggregates
 from spendlake.operators.joins import lookup, union_all
 from spendlake.runtime.scratch import materialize
@@ -36,9 +37,9 @@ def _tally(groups: DataFrame, checks: dict[str, Column]) -> DataFrame:
     return groups.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
-def _dimension_findings(facts: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+def _dimension_findings(usage: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
     key, label = dimension.key, dimension.label
-    used = facts.groupBy(key).agg(F.count("*").alias("facts"), total("cost").alias("cost"))
+    used = usage.where(F.col("dimension") == label).withColumnRenamed("entity_id", key)
     matched = used.join(members.select(key, F.lit(True).alias("member")), key, "full")
     return _tally(
         matched.withColumn("row_count", F.coalesce("facts", F.lit(1))),
@@ -67,11 +68,21 @@ def star_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     is_reversed = F.col("usage_end_date") < F.col("usage_start_date")
+    sums = {
+        "facts": F.count("*"),
+        "cost": total("cost"),
+        "reversed": F.struct(
+            F.count_if(is_reversed).alias("row_count"), total_where(is_reversed).alias("cost")
+        ),
+    }
+    usage = materialize(id_usage(facts, sums))
+    # The groups of any one dimension hold every fact once.
+    reversed_facts = usage.where(F.col("dimension") == SERVICE.label).select("reversed.*")
     return union_all(
         [
-            *(_dimension_findings(facts, tables[d.table], d) for d in DIMENSIONS),
+            *(_dimension_findings(usage, tables[d.table], d) for d in DIMENSIONS),
             _tally(repeats, {"repeated_key": F.col("row_count") > 0}),
-            _tally(facts.withColumn("row_count", F.lit(1)), {"reversed_period": is_reversed}),
+            _tally(reversed_facts, {"reversed_period": F.col("row_count") > 0}),
         ]
     )
 

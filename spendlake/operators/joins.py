@@ -1,11 +1,12 @@
 """Joins of many rows to a table that has one row per key."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlake.operators.sieve import sifted
 from spendlake.operators.sizes import is_broadcastable, shuffle_partitions
 from spendlake.operators.skew import find_hot_keys
 from spendlake.runtime.scratch import materialize
@@ -61,21 +62,30 @@ def lookup(
 
 def top_matching(
     rows: DataFrame,
-    table: DataFrame,
-    key: str,
+    tables: Mapping[str, DataFrame],
     order: Sequence[Column | str],
     limit: int,
     *,
     spread_by: Sequence[str],
 ) -> DataFrame:
-    """The first `limit` rows in `order` that have a match in `table`, joined to it.
+    """The first `limit` rows in `order` that have a match in all `tables`, given by their keys.
 
-    Nearly all rows have a match, so a large table is first joined only to the leading rows, which
-    needs no shuffle of `rows`. If too few of these match, the full join decides.
+    Large tables are joined only to the leading rows that pass a sieve of their keys, so `rows` are
+    computed once and not shuffled. Should too few of these match, the full joins decide.
     """
-    if not is_broadcastable(table):
-        shortlist = rows.orderBy(*order).limit(limit * _SHORTLIST_FACTOR)
-        top = materialize(shortlist.join(table, key).orderBy(*order).limit(limit))
-        if top.count() == limit:
-            return top.orderBy(*order).limit(limit)
-    return lookup(rows, table, [key], spread_by=spread_by).orderBy(*order).limit(limit)
+
+    def first_matches(candidates: DataFrame) -> DataFrame:
+        for key, table in tables.items():
+            candidates = lookup(candidates, table, [key], spread_by=spread_by)
+        return candidates.orderBy(*order).limit(limit)
+
+    if all(map(is_broadcastable, tables.values())):
+        return first_matches(rows)
+    for key, table in tables.items():
+        rows = sifted(rows, table, F.xxhash64(key))
+    places = limit * _SHORTLIST_FACTOR
+    shortlist = materialize(rows.orderBy(*order).limit(places))
+    top = materialize(first_matches(shortlist))
+    if top.count() == limit or shortlist.count() < places:
+        return top.orderBy(*order).limit(limit)
+    return first_matches(materialize(rows))

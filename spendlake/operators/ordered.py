@@ -68,6 +68,38 @@ def with_previous(
     return rows.where(~hot).withColumn("previous", in_series).unionByName(hot_rows)
 
 
+def with_previous_by_runs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    runs: Sequence[Column],
+) -> DataFrame:
+    """`with_previous` in one shuffle, where a hot series falls into short runs by itself.
+
+    `runs` is a coarser form of `order`, such as a date and a block of ids, and neither is null.
+    Every run of a hot series is opened by a stand-in for the last row of the run before it.
+    """
+    hot = find_hot_keys(rows, keys)
+    values = F.struct(*columns)
+    if hot is None:
+        in_series = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumn("previous", F.lag(values).over(in_series))
+
+    run = {f"_run{at}": F.when(hot, part) for at, part in enumerate(runs)}
+    marked = rows.withColumns(run)
+    lasts = marked.where(hot).groupBy(*keys, *run)
+    lasts = materialize(lasts.agg(F.max_by(values, F.struct(*order)).alias("_end")))
+    stand_ins = with_previous(lasts, keys, list(run), ["_end"]).select(*keys, *run, "previous.*")
+    in_run = Window.partitionBy(*keys, *run).orderBy(*order)
+    return (
+        marked.unionByName(stand_ins.where(F.isnotnull("_end")), allowMissingColumns=True)
+        .withColumn("previous", F.lag(F.coalesce("_end", values)).over(in_run))
+        .where(F.isnull("_end"))
+        .drop("_end", *run)
+    )
+
+
 def with_running_sums(
     rows: DataFrame, keys: Sequence[str], order: Order, sums: Mapping[str, Column]
 ) -> DataFrame:

@@ -25,8 +25,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     key_hash = F.xxhash64(*keys)
     sample = rows.select(*keys).sample(fraction=fraction, seed=0)
-    counts = sample.groupBy(key_hash.alias("key_hash")).count()
-    half_partition = counts.agg(F.sum("count") / (2 * shuffle_partitions(spark))).scalar()
-    hot = counts.where(F.col("count") >= F.greatest(half_partition, F.lit(min_rows * fraction)))
-    hashes = [row.key_hash for row in hot.collect()]
+    most = 2 * shuffle_partitions(spark)
+    # The row without a hash is the total, so one scan gives it with the leading keys.
+    counts = sample.select(key_hash.alias("key_hash")).rollup("key_hash").count()
+    leading = dict(counts.orderBy(F.desc("count"), "key_hash").limit(most + 1).collect())
+    least = max(leading.pop(None, 0) / most, min_rows * fraction)
+    hashes = [key for key, count in leading.items() if count >= least]
     return key_hash.isin(hashes) if hashes else None

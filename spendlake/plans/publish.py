@@ -13,8 +13,10 @@ from spendlake import reports
 from spendlake.functions.money import Threshold, total
 from spendlake.functions.months import invoice_month
 from spendlake.operators.joins import lookup, union_all
+from spendlake.operators.sizes import fits_one_task
 from spendlake.plans.export_load import full_refresh
 from spendlake.reports import defaults
+from spendlake.reports.invoice_lines import SERIES_SUMS, series_sums
 from spendlake.runtime.concurrency import run_together
 from spendlake.runtime.scratch import materialize, session_folder, staging_area
 from spendlake.schemas import CHARGE, DIMENSIONS, IDS, PROJECT, SERVICE, SKU
@@ -35,8 +37,8 @@ class ReportSettings:
 class _Report:
     """A report of the suite: its function, the column that sums it up, and what it is given.
 
-    A report that needs no more than the cost per invoice date and `summed_by` reads that instead
-    of the facts.
+    A report that needs no more than the cost per invoice date and `summed_by`, an id or the whole
+    series, reads that instead of the facts.
     """
 
     build: Callable[..., DataFrame]
@@ -51,9 +53,9 @@ _STANDARD_REPORTS = (
     _Report(reports.running_cost_growth, "running_cost", ("min_cost",)),
     _Report(reports.row_percent_change, "percent_change", ("min_percent",)),
     _Report(reports.top_cost_rows, "cost"),
-    _Report(reports.credit_savings, "saved_cost"),
-    _Report(reports.cost_by_service_project, "total_cost", ("min_cost",)),
-    _Report(reports.monthly_cost_for_project, "total_cost", ("project_id",)),
+    _Report(reports.credit_savings, "saved_cost", (), SERIES_SUMS),
+    _Report(reports.cost_by_service_project, "total_cost", ("min_cost",), SERIES_SUMS),
+    _Report(reports.monthly_cost_for_project, "total_cost", ("project_id",), SERIES_SUMS),
     _Report(reports.cost_by_project, "total_cost", ("min_cost",), "project_id"),
     _Report(reports.monthly_cost_by_project, "total_cost", (), "project_id"),
     _Report(reports.project_percent_change, "percent_change", _CHANGE_SETTINGS, "project_id"),
@@ -82,16 +84,16 @@ def report_suite_run(
     facts = tables["cost_facts"]
     star = {"cost_facts": facts} | {d.table: tables[d.table] for d in DIMENSIONS}
 
-    def sum_by(key: str) -> DataFrame:
+    def sum_by(rows: DataFrame, key: str) -> DataFrame:
         columns = ["cost", "usage_amount"] if key == SKU.key else ["cost"]
         sums = (total(column).alias(column) for column in columns)
-        return materialize(facts.groupBy(key, "invoice_date").agg(*sums))
+        return materialize(rows.groupBy(key, "invoice_date").agg(*sums))
 
     def write(report: _Report, sums: Mapping[str, DataFrame]) -> DataFrame:
         name = report.build.__name__
         rows = report.build(
             spark,
-            ChainMap({"cost_facts": sums.get(report.summed_by, facts)}, star),
+            ChainMap({"cost_facts": sums.get(report.summed_by, facts)}, sums, star),
             **{setting: getattr(settings, setting) for setting in report.settings},
         )
         measure = F.col(report.measure).cast("decimal(28,2)")
@@ -102,7 +104,9 @@ def report_suite_run(
         )
 
     with staging_area(spark):
-        sums = dict(zip(IDS, run_together(spark, (partial(sum_by, key) for key in IDS))))
+        finest = facts if fits_one_task(facts) else materialize(series_sums(facts))
+        by_id = run_together(spark, (partial(sum_by, finest, key) for key in IDS))
+        sums = dict(zip(IDS, by_id, strict=True)) | {SERIES_SUMS: finest}
         return union_all(run_together(spark, (partial(write, r, sums) for r in _STANDARD_REPORTS)))
 
 

@@ -3,25 +3,37 @@
 Ties go to the lower cost_id, so that a report comes out the same on every run.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions.money import Threshold, percent_change, total, total_where
 from spendlake.functions.predicates import all_set
 from spendlake.operators.joins import join_null_safe, lookup, top_matching
-from spendlake.operators.ordered import with_previous, with_total_to_date
+from spendlake.operators.ordered import with_previous_by_runs, with_total_to_date
 from spendlake.operators.sizes import fits_one_task
 from spendlake.reports import defaults
 from spendlake.runtime.scratch import materialize
-from spendlake.schemas import IDS, PROJECT, SERVICE, SKU, TOTAL, Dimension
+from spendlake.schemas import DIMENSIONS, IDS, PROJECT, SERVICE, SKU, TOTAL, Dimension
 from spendlake.sources import Source, open_tables
 
 _NAMES = ("service_name", "project_name", "sku_name")
 _SERIES = (*IDS, "credit_type", "cost_type")
 _LINE_ORDER = ("invoice_date", "usage_start_date", "cost_id")
 
+# Cost ids are unique, so at most a million lines share all but so many of their bits.
+_RUN_BITS = 20
+
+# A source may hold `series_sums` under this name, which then spare a scan of the facts.
+SERIES_SUMS = "series_sums"
+
+
+def series_sums(facts: DataFrame) -> DataFrame:
+    """The cost, usage and first id per series and invoice date: all that most reports need."""
+    sums = (total(column).alias(column) for column in ("cost", "usage_amount"))
+    return facts.groupBy(*_SERIES, "invoice_date").agg(*sums, F.min("cost_id").alias("cost_id"))
+
 
 def top_cost_rows(spark: SparkSession, source: Source, limit: int = defaults.TOP_ROWS) -> DataFrame:
     """The dearest invoice lines that have usage, with the names of their project and service."""
@@ -33,7 +45,9 @@ def top_cost_rows(spark: SparkSession, source: Source, limit: int = defaults.TOP
         .select("cost_id", "project_id", "service_id", *shown)
     )
     order = [F.desc("cost"), "service_name", "cost_id"]
-    top = _top_named_lines(lines, tables, [SERVICE], order, limit)
+    services = tables["services"].select(*SERVICE.columns)
+    lines = lookup(lines, services, ["service_id"], spread_by=["cost_id"])
+    top = top_matching(lines, _names(tables, PROJECT), order, limit, spread_by=["cost_id"])
     return top.select(*shown, "project_name", "service_name")
 
 
@@ -59,18 +73,22 @@ def running_cost_growth(
     `project_id` and `service_id` narrow the report.
     """
     tables = open_tables(spark, source)
-    facts = tables["cost_facts"].where(all_set(IDS))
+    chosen = all_set(IDS)
     for key, wanted in {"project_id": project_id, "service_id": service_id}.items():
         if wanted is not None:
-            facts = facts.where(F.col(key) == wanted)
+            chosen &= F.col(key) == wanted
+    facts = tables["cost_facts"].where(chosen)
     if fits_one_task(facts):
         lines = _with_running_cost(facts)
     else:
-        lines = _with_leading_running_costs(facts, _contending_series(facts, tables, limit), limit)
+        sums = tables.get(SERIES_SUMS, facts).where(chosen)
+        leading = _leading_running_costs(sums, _contending_series(sums, tables, limit), limit)
+        # At most `limit` rows.
+        lines = join_null_safe(facts, F.broadcast(leading), [*_SERIES, "invoice_date"])
     grown = lines.where(F.col("running_cost") > min_cost)
     order = [F.desc("running_cost"), "cost_id"]
     details = ("invoice_date", "credit_type", "cost_type", "sku_id", "usage_unit", "running_cost")
-    top = _top_named_lines(grown, tables, [SERVICE, SKU], order, limit)
+    top = top_matching(grown, _names(tables, *DIMENSIONS), order, limit, spread_by=["cost_id"])
     return top.select("cost_id", *_NAMES, *details)
 
 
@@ -100,7 +118,7 @@ def row_percent_change(
     risen = lines.where(F.col("percent_change") > min_percent)
     order = [F.desc("percent_change"), "cost_id"]
     previous = F.col("previous.cost").alias("previous_month_running_costs")
-    top = _top_named_lines(risen, tables, [SERVICE, SKU], order, limit)
+    top = top_matching(risen, _names(tables, *DIMENSIONS), order, limit, spread_by=["cost_id"])
     return top.select("cost_id", *_NAMES, "invoice_date", "cost", previous, "percent_change")
 
 
@@ -126,14 +144,14 @@ def _contending_series(facts: DataFrame, tables: Mapping[str, DataFrame], limit:
     return materialize(series.where(F.col("ceiling") >= bar).select(*_SERIES))
 
 
-def _with_leading_running_costs(facts: DataFrame, series: DataFrame, limit: int) -> DataFrame:
-    """The facts that share one of the `limit` highest running costs within `series`.
+def _leading_running_costs(facts: DataFrame, series: DataFrame, limit: int) -> DataFrame:
+    """The series and dates with the `limit` highest running costs within `series`.
 
     The lines of one series and date have the same running cost, so these are found among sums.
     """
     series_date = [*_SERIES, "invoice_date"]
     to_date = Window.partitionBy(*_SERIES).orderBy("invoice_date")
-    leading = (
+    return (
         lookup(facts, series, _SERIES, "left_semi", spread_by=["cost_id"], null_safe=True)
         .groupBy(series_date)
         .agg(total("cost").alias("cost"), F.min("cost_id").alias("first_id"))
@@ -142,27 +160,15 @@ def _with_leading_running_costs(facts: DataFrame, series: DataFrame, limit: int)
         .limit(limit)
         .select(*series_date, "running_cost")
     )
-    # At most `limit` rows.
-    return join_null_safe(facts, F.broadcast(leading), series_date)
 
 
 def _with_line_change(facts: DataFrame, *other_previous_columns: str) -> DataFrame:
     lines = facts.select(*IDS, *_LINE_ORDER, "cost")
-    paired = with_previous(lines, IDS, _LINE_ORDER, ["cost", *other_previous_columns])
+    runs = [F.col("invoice_date"), F.col("usage_start_date"), F.shiftright("cost_id", _RUN_BITS)]
+    paired = with_previous_by_runs(lines, IDS, _LINE_ORDER, ["cost", *other_previous_columns], runs)
     change = percent_change(F.col("cost"), F.col("previous.cost"))
     return paired.withColumn("percent_change", change)
 
 
-def _top_named_lines(
-    lines: DataFrame,
-    tables: Mapping[str, DataFrame],
-    catalogs: Sequence[Dimension],
-    order: Sequence[Column | str],
-    limit: int,
-) -> DataFrame:
-    """The leading lines that are found in `catalogs` and in the projects, with their names."""
-    for dimension in catalogs:
-        names = tables[dimension.table].select(dimension.key, dimension.name)
-        lines = lookup(lines, names, [dimension.key], spread_by=["cost_id"])
-    projects = tables["projects"].select("project_id", "project_name")
-    return top_matching(lines, projects, "project_id", order, limit, spread_by=["cost_id"])
+def _names(tables: Mapping[str, DataFrame], *dimensions: Dimension) -> dict[str, DataFrame]:
+    return {d.key: tables[d.table].select(d.key, d.name) for d in dimensions}

@@ -80,7 +80,7 @@ def test_a_filtering_lookup_equals_the_plain_join(rows, names, how):
 
 def test_the_top_matches_are_found_though_no_leading_row_has_one(rows, names):
     order = [F.asc_nulls_first("key"), "id"]
-    top = top_matching(rows, names, "key", order, 2, spread_by=["id"])
+    top = top_matching(rows, {"key": names}, order, 2, spread_by=["id"])
     assert rows_of(top, "id", "name") == [(0, "Hot"), (3, "Hot")]
 
 
