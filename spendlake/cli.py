@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendlake import exports, insights, integrity, models, plans, reports, streaming
 from spendlake.plans.summaries import ledger_totals
-from spendlake.runtime.session import MANY_SMALL_FILES, build_session, overriding
+from spendlake.runtime.session import build_session
 from spendlake.sources import Tables
 
 COMMANDS: dict[str, Callable] = {
@@ -35,6 +35,8 @@ _LOCATIONS = {
     "landing_dir": "the folder in which billing exports arrive",
     "inbox_dir": "the folder in which Parquet files arrive",
     "warehouse_dir": "the warehouse, which the first load creates",
+    "archive_dir": "the warehouse that holds the old invoices",
+    "file_names": "names of loaded files, separated by commas",
     "output_dir": "the folder in which to keep the written tables",
 }
 
@@ -48,8 +50,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     spark.sparkContext.setLogLevel(options.spark_log_level)
     try:
-        with overriding(spark, MANY_SMALL_FILES if job is streaming.ingest_exports else {}):
-            _deliver(job(spark, **_arguments(job, options)), options)
+        _deliver(job(spark, **_arguments(job, options)), options)
     except (AnalysisException, ValueError) as mistake:
         parser.exit(1, f"spendlake: {mistake}\n")
 

@@ -12,14 +12,18 @@ from spendlake.exports.contents import (
     export_rejected_lines,
     read_typed_rows,
 )
+from spendlake.exports.labels import export_label_costs
 from spendlake.exports.revisions import export_revision_changes
+from spendlake.exports.stored_charges import export_star_reconciliation
 
 __all__ = [
     "export_dimension_extract",
     "export_file_manifest",
+    "export_label_costs",
     "export_line_audit",
     "export_rejected_lines",
     "export_revision_changes",
+    "export_star_reconciliation",
     "invoice_reconciliation",
     "missing_invoice_months",
     "read_typed_rows",

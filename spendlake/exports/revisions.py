@@ -5,69 +5,93 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.money import or_zero
 from spendlake.functions.predicates import computed_once
+from spendlake.operators.groups import with_group_aggregates
 from spendlake.operators.joins import lookup
 from spendlake.operators.ordered import with_previous
 from spendlake.runtime.scratch import materialize
-from spendlake.schemas import CHARGE
+from spendlake.schemas import CHARGE, DIMENSIONS
 from spendlake.sources import Source, open_tables
-from spendlake.sources.export_format import is_sound_charge, parse_lines, with_file_properties
+from spendlake.sources.export_format import (
+    is_meant_as_charge,
+    is_sound_charge,
+    may_name_entities,
+    parse_lines,
+    with_file_properties,
+)
 
 _INVOICE = ["account_id", "invoice_date"]
+_ARRIVAL = ["landed_at", "file_name"]
+_NAMES = [attribute for dimension in DIMENSIONS for attribute in dimension.attributes]
 
 
 def export_revision_changes(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare each further export of an account's invoice with the one before it, in name order.
+    """Compare each further export of an account's invoice with the one that landed before it.
 
-    added_charges and removed_charges count the charges that only the later or only the earlier
-    file has, wherever they stand and however they are quoted. A plain copy has none and can be
-    discarded. Any other is a correction, which an ordinary load would add instead of applying.
+    added_charges and removed_charges count the valid charges that only the later or only the
+    earlier file has, wherever they stand and however they are quoted. differing_lines counts all
+    such lines that matter to a load, also those that differ only in a name or cannot be read.
+    Without any, the verdict is `copy` and the file can be discarded. A `correction` would be added
+    by an ordinary load instead of applied. kept_file landed last, so a restatement prefers it.
     """
     lines = with_file_properties(open_tables(spark, source)["export_lines"])
     revisions = _revisions(lines)
-    files = F.explode(F.array("file_name", "previous_file")).alias("file_name")
-    compared_files = revisions.select(files).distinct()
-    charges = (
-        parse_lines(lookup(lines, compared_files, ["file_name"], spread_by=["line_no"]))
-        .withColumn("is_sound", computed_once(is_sound_charge()))
-        .where("is_sound")
-    )
 
     def side(file: str, sign: int) -> Column:
         revision = F.col("file_name").alias("revision")
         return F.struct(revision, F.col(file).alias("file_name"), F.lit(sign).alias("sign"))
 
-    # A charge counts for its own file's comparison, and against that of the next file.
+    # A line counts for its own file's comparison, and against that of the next file.
     both_sides = F.inline(F.array(side("file_name", 1), side("previous_file", -1)))
-    sides = revisions.select("account_id", both_sides)
+    sides = revisions.select(F.col("account_id").alias("account"), both_sides)
+    compared = (
+        parse_lines(lookup(lines, sides, ["file_name"], "left_semi", spread_by=["line_no"]))
+        .withColumn("matters", computed_once(is_meant_as_charge() | may_name_entities()))
+        .where("matters")
+    )
+    # A line that names no account may belong to any of its file.
+    sides = sides.withColumn("account_id", F.explode(F.array("account", F.lit(None))))
+    unreadable_text = F.when(F.isnotnull("fault"), F.col("line_text"))
     surplus = F.col("surplus")
     changes = (
-        lookup(charges, sides, ["account_id", "file_name"], spread_by=["line_no"])
-        .groupBy("account_id", "revision", *CHARGE)
+        lookup(compared, sides, ["account_id", "file_name"], spread_by=["line_no"], null_safe=True)
+        .withColumn("is_sound", is_sound_charge())
+        .groupBy("account", "revision", *CHARGE, *_NAMES, "is_sound", unreadable_text)
         .agg(F.sum("sign").alias("surplus"))
-        .groupBy("account_id", F.col("revision").alias("file_name"))
+        .where(surplus != 0)
+        .groupBy("account", "revision", *CHARGE)
+        .agg(
+            F.sum(F.when(F.col("is_sound"), surplus)).alias("surplus"),
+            F.sum(F.abs(surplus)).alias("lines"),
+        )
+        .groupBy(F.col("account").alias("account_id"), F.col("revision").alias("file_name"))
         .agg(
             F.sum(F.when(surplus > 0, surplus)).alias("added_charges"),
             F.sum(F.when(surplus < 0, -surplus)).alias("removed_charges"),
             F.sum(surplus * F.col("cost")).alias("cost_change"),
+            F.sum("lines").alias("differing_lines"),
         )
     )
+    verdict = F.when(F.col("differing_lines") == 0, "copy").otherwise("correction")
     return (
         revisions.join(changes, ["account_id", "file_name"], "left")
-        .fillna(0, ["added_charges", "removed_charges"])
-        .withColumn("cost_change", or_zero("cost_change"))
+        .fillna(0, ["added_charges", "removed_charges", "differing_lines"])
+        .withColumns({"cost_change": or_zero("cost_change"), "verdict": verdict})
     )
 
 
 def _revisions(lines: DataFrame) -> DataFrame:
-    """The loadable files that cover an invoice again, each with the file that did so last."""
+    """The loadable files that cover an invoice again, each with the one before it and the last."""
     covered = materialize(
         parse_lines(lines)
         .where((F.col("file_status") == "ok") & F.isnotnull("account_id"))
-        .select(*_INVOICE, "file_name")
-        .distinct()
+        .groupBy(*_INVOICE, "file_name")
+        .agg(F.max("landed_at").alias("landed_at"))
     )
+    last = {"kept_file": F.max_by("file_name", F.struct(*_ARRIVAL))}
+    versions = with_group_aggregates(covered, _INVOICE, last)
+    previous_file = F.col("previous.file_name").alias("previous_file")
     return materialize(
-        with_previous(covered, _INVOICE, ["file_name"], ["file_name"])
+        with_previous(versions, _INVOICE, _ARRIVAL, ["file_name"])
         .where(F.isnotnull("previous"))
-        .select(*_INVOICE, "file_name", F.col("previous.file_name").alias("previous_file"))
+        .select(*_INVOICE, "file_name", previous_file, "kept_file")
     )

@@ -28,6 +28,17 @@ def split_fields(line: Column) -> Column:
     return F.split(plain, ",")
 
 
+def fields_with_commas(line: Column) -> Column:
+    """The values of a line, unquoted but otherwise as written; null if its quoting is broken."""
+
+    def unquote(field: Column) -> Column:
+        inner = F.substring(field, 2, F.length(field) - 2)
+        return F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f'({_QUOTED_FIELD}|[^",]*+),'))
+    return F.when(line.rlike(_SOUND_QUOTING), F.transform(fields, unquote))
+
+
 def _unquoted(line: Column) -> Column:
     """A soundly quoted line, rewritten so that every comma that is left separates two fields.
 

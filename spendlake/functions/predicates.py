@@ -7,12 +7,19 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spendlake.schemas import REQUIRED_VALUES
+
 
 def all_set(columns: Iterable[str]) -> Column:
     """True if none of the columns is null."""
     return reduce(and_, map(F.isnotnull, columns))
 
 
+def is_complete() -> Column:
+    """True for a staged charge that was read without fault and has all required values."""
+    return all_set(REQUIRED_VALUES) & F.isnull("fault")
+
+
 def first_that_applies(conditions: Mapping[str, Column]) -> Column:
     """The label of the first condition that holds; null if none does."""
     return F.coalesce(*(F.when(condition, label) for label, condition in conditions.items()))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions.money import or_zero, ratio, total, total_where
-from spendlake.functions.months import invoice_month, invoiced_between
+from spendlake.functions.months import invoice_month
 from spendlake.operators.ordered import with_running_sums
 from spendlake.operators.periods import invoice_totals, monthly_totals
 from spendlake.runtime.scratch import materialize
 from spendlake.schemas import TOTAL
-from spendlake.sources import Source, open_tables
+from spendlake.sources import Source, facts_between, open_tables
 
 
 def cost_subtotals(spark: SparkSession, source: Source) -> DataFrame:
@@ -73,7 +73,7 @@ def hierarchy_cost_rollup(spark: SparkSession, source: Source) -> DataFrame:
 def service_month_matrix(spark: SparkSession, source: Source, year: int = 2023) -> DataFrame:
     """A year as a sheet: one row per service name, and columns m01 to m12 that are null if idle."""
     tables = open_tables(spark, source)
-    facts = tables["cost_facts"].where(invoiced_between(date(year, 1, 1), date(year, 12, 1)))
+    facts = facts_between(tables, date(year, 1, 1), date(year, 12, 1))
     months = (
         total(F.when(F.month("invoice_date") == month, F.col("cost"))).alias(f"m{month:02d}")
         for month in range(1, 13)

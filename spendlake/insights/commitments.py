@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions.money import ratio, total
-from spendlake.functions.months import invoiced_between, shift_month
+from spendlake.functions.months import shift_month
 from spendlake.functions.predicates import all_set
 from spendlake.operators.periods import monthly_totals
 from spendlake.reports import defaults
 from spendlake.schemas import TOTAL
-from spendlake.sources import Source, open_tables
+from spendlake.sources import Source, facts_between, open_tables
 
 
 def commitment_sizing(
@@ -33,9 +33,9 @@ def commitment_sizing(
     paid_percent = term_months * (100 - discount_percent)
     # One cent more of commitment pays off if it is used in at least so many months.
     months_needed = paid_percent // 100 + 1
-    in_term = invoiced_between(shift_month(month, -term_months), shift_month(month, -1))
-    charges = open_tables(spark, source)["cost_facts"].where(
-        in_term & F.isnull("credit_type") & all_set(keys)
+    term = shift_month(month, -term_months), shift_month(month, -1)
+    charges = facts_between(open_tables(spark, source), *term).where(
+        F.isnull("credit_type") & all_set(keys)
     )
     dearest_first = (
         Window.partitionBy(*keys)

@@ -14,11 +14,11 @@ from spendlake.functions.money import (
     total,
     total_where,
 )
-from spendlake.functions.months import invoice_month, invoiced_between, shift_month
+from spendlake.functions.months import invoice_month, shift_month
 from spendlake.functions.predicates import is_metered
 from spendlake.operators.clipping import clip_outliers
 from spendlake.reports import defaults
-from spendlake.sources import Source, open_tables
+from spendlake.sources import Source, facts_between, open_tables
 
 _ITEM = ("sku_id", "usage_unit")
 _EFFECT = DecimalType(38, 2)
@@ -51,8 +51,8 @@ def cost_change_drivers(
     """
     is_new = F.col("invoice_date") >= shift_month(month, 0)
     sums = (
-        open_tables(spark, source)["cost_facts"]
-        .where(is_metered() & invoiced_between(shift_month(month, -1), month))
+        facts_between(open_tables(spark, source), shift_month(month, -1), month)
+        .where(is_metered())
         .groupBy(*_ITEM)
         .agg(
             total_where(~is_new, "usage_amount").alias("old_usage"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.functions.predicates import all_set
+from spendlake.functions.predicates import all_set, is_complete
 from spendlake.integrity.charge_keys import possible_rivals
 from spendlake.integrity.members import known_ids, new_members, with_unknown_ids
 from spendlake.operators.groups import first_per_key, with_group_aggregates
@@ -54,7 +54,7 @@ def fact_key_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     key, origin, values = list(CHARGE_KEY), list(ORIGIN), ["cost", "invoice_date"]
-    staged = tables["staged_costs"].where(all_set([*key, *REQUIRED_VALUES]))
+    staged = tables["staged_costs"].where(all_set(key) & is_complete())
     staged = staged.select(*key, *origin, *values)
     stored = (
         possible_rivals(tables["cost_facts"], staged)

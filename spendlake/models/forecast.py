@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.arrays import median_of_sorted
 from spendlake.functions.money import or_zero
-from spendlake.functions.months import invoiced_between, month_number, shift_month
+from spendlake.functions.months import month_number, shift_month
 from spendlake.operators.periods import monthly_totals
 from spendlake.reports import defaults
 from spendlake.runtime.scratch import materialize
-from spendlake.sources import Source, open_tables
+from spendlake.sources import Source, facts_between, open_tables
 
 # The forecast starts from the median of the last three billed months, which ignores a spike. These
 # are the values tried for each of its corrections.
@@ -23,7 +23,6 @@ _CANDIDATES = {
     # Growth that all projects have in common.
     "growth": (-0.03, 0.0, 0.03, 0.08),
 }
-_BACKTEST_MONTHS = 9
 _YEAR = 12
 
 
@@ -66,19 +65,14 @@ def project_cost_forecast(
 ) -> DataFrame:
     """Forecast `horizon` months for each project billed in the month before `first_month`.
 
-    Only earlier invoices are learned from: for each distance ahead, the forecast takes the
-    corrections that would have had the least absolute error over all projects in recent months.
+    It learns from all earlier invoices and no others: for each distance ahead, the forecast takes
+    the corrections that would have had the least absolute error over all projects and months.
     actual_cost is what was billed in the end, 0 if nothing.
     """
-    facts = open_tables(spark, source)["cost_facts"].where(F.isnotnull("project_id"))
-    first_origin = shift_month(first_month, -_BACKTEST_MONTHS - horizon)
-    needed = invoiced_between(shift_month(first_origin, -_YEAR), shift_month(first_month, horizon))
+    facts = facts_between(open_tables(spark, source), None, shift_month(first_month, horizon - 1))
     origin = F.col("month")
-    views = materialize(
-        _views_from_each_month(facts.where(needed), horizon).where(
-            (origin >= first_origin) & (origin < shift_month(first_month, 0))
-        )
-    )
+    views = _views_from_each_month(facts.where(F.isnotnull("project_id")), horizon)
+    views = materialize(views.where(origin < shift_month(first_month, 0)))
     cases = views.select("*", F.posexplode("outcomes").alias("ahead", "actual_cost"))
     target = F.add_months(origin, F.col("ahead") + 1)
     # One row per month ahead.

@@ -1,18 +1,19 @@
 """Loading the landing folder of billing exports into the star.
 
-Nothing that is wrong with the data stops a load. Files without a header or a valid invoice date,
-and lines that cannot be read, go to `rejected_lines`; charges with an unknown id go to
-`rejected_costs`; and `loaded_files` tells what became of each file.
+Nothing that is wrong with the data stops a load. Files that are empty, cannot be unpacked or lack a
+header or a valid invoice date, and lines that cannot be read, go to `rejected_lines`; charges with
+an unknown id go to `rejected_costs`; and `loaded_files` tells what became of each file.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.plans.cost_ids import restart_ids
+from spendlake.plans.file_groups import FILES_PER_COMMIT, name_ranges
 from spendlake.plans.merge import Batch, merge_batch
 from spendlake.plans.staging import parse_once
 from spendlake.runtime.concurrency import run_together
-from spendlake.runtime.scratch import staging_area
+from spendlake.runtime.scratch import materialize, staging_area
 from spendlake.schemas import CHARGE, DIMENSIONS, ORIGIN, STAR_TABLES
 from spendlake.sources import Tables, Warehouse
 from spendlake.sources.export_format import is_sound_charge, may_name_entities
@@ -27,6 +28,7 @@ _REBUILT_TABLES = (
     "rejected_costs",
     "rejected_dimensions",
     "restatements",
+    "withdrawn_files",
 )
 
 
@@ -45,20 +47,24 @@ def full_refresh(spark: SparkSession, landing_dir: str, warehouse_dir: str) -> T
     return warehouse.tables()
 
 
-def incremental_load(spark: SparkSession, landing_dir: str, warehouse_dir: str) -> Tables:
+def incremental_load(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str,
+    files_per_commit: int = FILES_PER_COMMIT,
+) -> Tables:
     """Add the exports that the ledger does not list yet, and return the tables as written.
 
-    A file is known by its name, whatever became of it: a corrected export needs a new one. Files
-    that landed before the oldest new file are not opened.
+    A file is known by its name, whatever became of it: a corrected export needs a new one. Known
+    files are not opened. New ones are committed in groups, so a stop loses only the last group.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     with staging_area(spark):
         ledger = warehouse.tables()["loaded_files"].select("file_name")
-        new_files = list_exports(spark, landing_dir).join(ledger, "file_name", "left_anti")
-        lines = read_listed_exports(new_files, landing_dir)
-        if lines is not None:
+        new = materialize(list_exports(spark, landing_dir).join(ledger, "file_name", "left_anti"))
+        for in_group in name_ranges(new, files_per_commit):
             with warehouse.change() as change:
-                _load_lines(change, lines)
+                _load_lines(change, read_listed_exports(new.where(in_group), landing_dir))
     return warehouse.tables()
 
 
@@ -66,7 +72,7 @@ def _load_lines(change: Change, lines: DataFrame) -> None:
     parsed = parse_once(lines)
     status = F.when(F.col("file_status") == "ok", "loaded").otherwise(F.col("file_status"))
     batch = Batch(
-        files=parsed.where(F.col("line_no") == 1).select("file_name", status.alias("status")),
+        files=parsed.where(F.col("line_no") <= 1).select("file_name", status.alias("status")),
         offers=dict.fromkeys(DIMENSIONS, parsed.where(may_name_entities())),
         costs=parsed.where(is_sound_charge()).select(*ORIGIN, *CHARGE),
     )

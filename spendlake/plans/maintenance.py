@@ -1,11 +1,22 @@
 """Setting up a warehouse and keeping it tidy."""
 
-from pyspark.sql import SparkSession
+import re
+from collections import defaultdict
+from collections.abc import Iterable
+from functools import partial
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlake.runtime import files
+from spendlake.runtime.concurrency import run_together
 from spendlake.schemas import TABLES
 from spendlake.sources import Tables, Warehouse, open_folder
-from spendlake.sources.warehouse import TABLES_BY_MONTH
+from spendlake.sources.tables import part_of
+from spendlake.sources.warehouse import Change, storage_part
+
+ROWS_PER_FILE = 2_000_000
 
 
 def adopt_star(spark: SparkSession, star_dir: str, warehouse_dir: str) -> Tables:
@@ -18,32 +29,97 @@ def adopt_star(spark: SparkSession, star_dir: str, warehouse_dir: str) -> Tables
     return warehouse.tables()
 
 
-def compact_warehouse(spark: SparkSession, warehouse_dir: str) -> Tables:
-    """Rewrite the tables that many small loads have built up into few, evenly sized files."""
+def compact_warehouse(
+    spark: SparkSession, warehouse_dir: str, rows_per_file: int = ROWS_PER_FILE
+) -> Tables:
+    """Merge the small files that many loads leave, in one commit that changes no row.
+
+    Only the months and tables that have more files than they need are rewritten, together with
+    adopted tables and with months that share a folder with replaced ones.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    with warehouse.change() as change:
-        before = change.tables()
-        for table in before.locations:
-            gathered_by = [TABLES_BY_MONTH[table]] if table in TABLES_BY_MONTH else []
-            change.replace(table, before[table].hint("rebalance", *gathered_by))
+    tables = [table for table, folders in warehouse.commit.folders.items() if folders]
+    found = run_together(spark, (partial(_untidy, warehouse, t, rows_per_file) for t in tables))
+    untidy = {table: parts for table, parts in zip(tables, found, strict=True) if parts}
+    if untidy:
+        with warehouse.change() as change:
+            run_together(spark, (partial(_rewrite, change, *work) for work in untidy.items()))
     return warehouse.tables()
 
 
+def maintain_warehouse(
+    spark: SparkSession, warehouse_dir: str, rows_per_file: int = ROWS_PER_FILE
+) -> list[str]:
+    """Compact the warehouse, and remove the replaced and abandoned folders that this run wrote.
+
+    Call it after a program's loads, once their readers have finished. Folders go only after the
+    commit that frees them, so a stop leaves the star whole. The library never deletes what an
+    earlier run made: such folders are returned, as by `unused_folders`.
+    """
+    compact_warehouse(spark, warehouse_dir, rows_per_file)
+    warehouse = Warehouse(spark, warehouse_dir)
+    unfinished = f"/v{warehouse.commit.version + 1}-"
+    if any(unfinished in folder for folder in unused_folders(spark, warehouse_dir)):
+        # Once its version is taken, a change that was begun can never be published.
+        with warehouse.change():
+            pass
+    warehouse.remove_own_leftovers()
+    return unused_folders(spark, warehouse_dir)
+
+
 def unused_folders(spark: SparkSession, warehouse_dir: str) -> list[str]:
     """The folders of earlier states and of killed jobs, which the current state does not need.
 
-    The library leaves them alone, since a reader may still be at work in them. They can be deleted
-    while no job writes to the warehouse, once the readers of earlier states have finished.
+    They can be deleted while no job writes to the warehouse, once the readers of earlier states
+    have finished.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    in_use = {
-        "/".join(folder.split("/")[:2])
-        for listed in warehouse.commit.folders.values()
-        for folder in listed
-    }
+    in_use = warehouse.folders_in_use()
     written = (
         f"{table}/{name}"
         for table in TABLES
         for name in files.matching_names(spark, f"{warehouse.root}/{table}", "v*")
+        if re.fullmatch(r"v\d+-[0-9a-f]{32}", name)
     )
     return [f"{warehouse.root}/{folder}" for folder in written if folder not in in_use]
+
+
+def _with_part(rows: DataFrame, table: str) -> DataFrame:
+    """Add a row's month or bucket as text. A table without these is one part, called `all`."""
+    part = storage_part(table)
+    return rows.withColumn("part", F.lit("all") if part is None else part.cast("string"))
+
+
+def _untidy(warehouse: Warehouse, table: str, rows_per_file: int) -> dict[str, int]:
+    """The parts of a table that should be rewritten, and how many files each needs."""
+    stored = _with_part(warehouse.tables()[table], table).withColumn("file", F.input_file_name())
+    per_file = stored.groupBy("part", "file").count()
+    parts = per_file.groupBy("part").agg(F.ceil(F.sum("count") / rows_per_file), F.count("*"))
+    counts = parts.collect()
+    needed = {part: files_needed for part, files_needed, _ in counts}
+    if any(":/" in folder for folder in warehouse.commit.folders[table]):
+        return needed
+
+    untidy = {part for part, files_needed, present in counts if present > files_needed}
+    by_write = defaultdict(set)
+    for folder in filter(part_of, warehouse.commit.folders[table]):
+        by_write[f"{warehouse.root}/{folder.rpartition('/')[0]}"].add(part_of(folder))
+    for folder, held in by_write.items():
+        if len(held) < len(files.matching_names(warehouse.spark, folder, "*=*")):
+            untidy |= held
+    # The folder of a write is freed only as a whole, so its parts are rewritten together.
+    while beside := [held for held in by_write.values() if held & untidy and held - untidy]:
+        untidy = untidy.union(*beside)
+    return {part: needed[part] for part in sorted(untidy)}
+
+
+def _rewrite(change: Change, table: str, files_by_part: dict[str, int]) -> None:
+    """Write each part anew as exactly so many files, each from a task of its own."""
+    *firsts, total = accumulate(files_by_part.values(), initial=0)
+
+    def of_part(values: Iterable[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(files_by_part)), F.lit(list(values)))[F.col("part")]
+
+    own = F.pmod(F.hash(*TABLES[table].names), of_part(files_by_part.values()))
+    rows = _with_part(change.take_out(table, files_by_part), table)
+    change.append_as_partitioned(table, rows.repartitionById(total, of_part(firsts) + own))

@@ -32,7 +32,7 @@ class Batch:
 
     files: file_name, and the status to record: `loaded`, or why the file could not be read.
     offers: per dimension, the rows in which a file names an id.
-    costs: the charges, each with its file_name and line_no.
+    costs: the charges, each with its file_name and line_no, and perhaps the fault of its line.
     """
 
     files: DataFrame
@@ -99,6 +99,8 @@ def _with_reasons(costs: DataFrame, known: Mapping[Dimension, DataFrame]) -> Dat
         {f"missing_{column}": F.isnull(column) for column in REQUIRED_VALUES}
         | {f"unknown_{column}": F.col(f"unknown_{column}") for column in IDS}
     )
+    if "fault" in costs.columns:
+        reason = F.coalesce("fault", reason)
     checked = with_unknown_ids(costs, known).select(*ORIGIN, *CHARGE, reason.alias("reason"))
     # The result is read several times. Broadcast lookups are cheaper to repeat than to store.
     return checked if all(map(is_broadcastable, known.values())) else materialize(checked)

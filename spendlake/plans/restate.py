@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.money import or_zero, total
 from spendlake.functions.months import invoiced_between
-from spendlake.functions.predicates import all_set
+from spendlake.functions.predicates import is_complete
 from spendlake.operators.joins import lookup
 from spendlake.operators.periods import invoice_months
 from spendlake.plans.cost_ids import reserve_ids
 from spendlake.runtime.concurrency import run_together
 from spendlake.runtime.scratch import materialize
-from spendlake.schemas import REQUIRED_VALUES
 from spendlake.sources import Source, Warehouse, open_tables
 
 # What a correction replaces as a whole: one project's part of one invoice.
@@ -28,14 +27,14 @@ def restate_invoices(spark: SparkSession, source: Source, warehouse_dir: str) ->
     slice, which is also kept in the table `restatements`.
     """
     staged = open_tables(spark, source)["staged_costs"]
-    usable = staged.where(all_set(["project_id", *REQUIRED_VALUES]))
+    usable = staged.where(F.isnotnull("project_id") & is_complete())
     with Warehouse(spark, warehouse_dir).change() as change:
         winners, ids = run_together(
             spark,
             [lambda: materialize(_latest_versions(usable)), lambda: reserve_ids(change, usable)],
         )
         months = invoice_months(winners)
-        stored = change.take_out_months("cost_facts", months)
+        stored = change.take_out("cost_facts", months)
         in_range = invoiced_between(min(months), max(months)) if months else F.lit(False)
         at_stake, slices = stored.where(in_range), winners.select(_SLICE)
         spared = lookup(at_stake, slices, _SLICE, "left_anti", spread_by=["cost_id"])

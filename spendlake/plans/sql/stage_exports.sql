@@ -14,3 +14,7 @@ FROM naming WHERE service_id IS NOT NULL
 UNION ALL
 SELECT 'staged_skus', count(DISTINCT [file_name, sku_id, sku_name])
 FROM naming WHERE sku_id IS NOT NULL
+UNION ALL
+SELECT 'staged_rejects',
+       (SELECT coalesce(sum(line_count), 0)::BIGINT FROM ${export_file_manifest} WHERE status <> 'ok')
+           + (SELECT count(*) FROM ${export_rejected_lines} WHERE reason <> 'bad_file_date')

@@ -1,13 +1,14 @@
 """Loading a staged batch, typed rows that no constraint has checked yet, into the star."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.functions.predicates import all_set
 from spendlake.integrity.members import entity_columns
 from spendlake.operators.joins import lookup, union_all
+from spendlake.plans.file_groups import FILES_PER_COMMIT, name_ranges
 from spendlake.plans.merge import Batch, merge_batch
 from spendlake.runtime.concurrency import run_together
 from spendlake.runtime.scratch import materialize, materialize_all, staging_area
@@ -21,19 +22,17 @@ def load_staged(
     source: Source,
     warehouse_dir: str,
     *,
-    files_per_commit: int | None = None,
+    files_per_commit: int = FILES_PER_COMMIT,
     whole_files: bool = False,
 ) -> Tables:
     """Merge the staged files that the ledger does not list yet, and return the tables as written.
 
-    Files are committed in name order, `files_per_commit` at a time or else all together, each
-    group with its ledger entries. So after a stop, the same call picks up at the first unfinished
-    file and ends where an uninterrupted load would have, cost ids included.
+    Files are committed in name order, `files_per_commit` at a time, each group with its ledger
+    entries. So after a stop, the same call picks up at the first unfinished file and ends where an
+    uninterrupted load would have, cost ids included.
 
     With `whole_files`, a file with a bad charge is refused whole, as a database would refuse it.
     """
-    if files_per_commit is not None and files_per_commit < 1:
-        raise ValueError("files_per_commit must be at least 1.")
     tables = open_tables(spark, source)
     staged = {name: tables[name] for name in STAGED_TABLES}
     warehouse = Warehouse(spark, warehouse_dir)
@@ -41,7 +40,7 @@ def load_staged(
     named = union_all(rows.select("file_name") for rows in staged.values()).distinct()
     with staging_area(spark):
         pending = materialize(named.join(finished, "file_name", "left_anti"))
-        for in_group in _name_ranges(pending, files_per_commit):
+        for in_group in name_ranges(pending, files_per_commit):
             rows = {name: table.where(in_group) for name, table in staged.items()}
             with warehouse.change() as change:
                 rows = _without_files(rows, finished.where(in_group))
@@ -49,20 +48,6 @@ def load_staged(
     return warehouse.tables()
 
 
-def _name_ranges(files: DataFrame, size: int | None) -> Iterator[Column]:
-    """Conditions that pick `size` files after `size` files, or all at once, and reach the scans."""
-    name = F.col("file_name")
-    rest = files
-    while True:
-        group = rest.orderBy(name).limit(size) if size else rest
-        first, last, count = group.agg(F.min(name), F.max(name), F.count("*")).first()
-        if count:
-            yield name.between(first, last)
-        if count != size:
-            return
-        rest = files.where(name > last)
-
-
 def _without_files(staged: Mapping[str, DataFrame], files: DataFrame) -> Mapping[str, DataFrame]:
     if files.isEmpty():
         return staged

@@ -5,10 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.operators.joins import lookup, union_all
+from spendlake.operators.joins import union_all
 from spendlake.runtime.concurrency import run_together
 from spendlake.runtime.scratch import materialize, staging_area
-from spendlake.runtime.session import MANY_SMALL_FILES, overriding
 from spendlake.schemas import CHARGE, DIMENSIONS, ORIGIN
 from spendlake.sources import Source, open_tables, write_output
 from spendlake.sources.export_format import (
@@ -18,43 +17,46 @@ from spendlake.sources.export_format import (
     rejection_reason,
     with_file_properties,
 )
-from spendlake.sources.landing import list_exports, read_exports
+from spendlake.sources.landing import read_exports
 
 
 def archive_exports(spark: SparkSession, landing_dir: str, batch_dir: str) -> DataFrame:
     """Write every line of the exports to the table export_lines, which the export checks read.
 
-    Returns the number of rows written. landed_at is the time at which a file was last modified.
+    Files that give no lines go to unread_files with a reason. Returns the number of rows of both.
+    landed_at is the time at which a file was last modified.
     """
     landed_at = F.timestamp_micros("modified_at").alias("landed_at")
-    with staging_area(spark), overriding(spark, MANY_SMALL_FILES):
-        files = materialize(list_exports(spark, landing_dir))
+    reason, is_line = F.col("file_status").alias("reason"), F.col("line_no") > 0
+    with staging_area(spark):
         lines = read_exports(spark, landing_dir)
-        dated = lookup(lines, files, ["file_name"], spread_by=["line_no"])
-        return _write(dated.select(*ORIGIN, "line_text", landed_at), batch_dir, "export_lines")
+        tables = {
+            "export_lines": lines.where(is_line).select(*ORIGIN, "line_text", landed_at),
+            "unread_files": lines.where(~is_line).select("file_name", reason),
+        }
+        return _write_all(spark, tables, batch_dir)
 
 
 def stage_exports(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Cut the loadable files of export_lines into the four staged tables, and count their rows.
+    """Cut export_lines into the four staged tables and staged_rejects, and count their rows.
 
-    A charge that cannot be read is staged without a cost, so that a merge sets it aside or refuses
-    its file.
+    The lines of files without a header or a valid invoice date, and charges that cannot be read,
+    go to staged_rejects with their reason and text. Such a charge is also staged, with the values
+    that could be read and its `fault`, so that a merge sets it aside or refuses its file.
     """
     lines = with_file_properties(open_tables(spark, source)["export_lines"])
     with staging_area(spark):
-        parsed = parse_once(lines.where(F.col("file_status") == "ok"), "landed_at")
+        parsed = parse_once(lines, "landed_at")
         naming = parsed.where(may_name_entities())
         tables = {
             d.staged_table: naming.select("file_name", *d.columns).dropna(subset=d.key).distinct()
             for d in DIMENSIONS
         }
-        tables["staged_costs"] = (
-            parsed.where(is_meant_as_charge())
-            .withColumn("cost", F.when(F.isnull("fault"), F.col("cost")))
-            .select(*ORIGIN, *CHARGE, "landed_at")
-        )
-        writes = (partial(_write, rows, output_dir, table) for table, rows in tables.items())
-        return union_all(run_together(spark, writes))
+        charges = parsed.where((F.col("file_status") == "ok") & is_meant_as_charge())
+        tables["staged_costs"] = charges.select(*ORIGIN, *CHARGE, "landed_at", "fault")
+        rejects = parsed.where(F.isnotnull("reason"))
+        tables["staged_rejects"] = rejects.select(*ORIGIN, "reason", "line_text")
+        return _write_all(spark, tables, output_dir)
 
 
 def parse_once(lines: DataFrame, *other_columns: str) -> DataFrame:
@@ -71,10 +73,12 @@ def parse_once(lines: DataFrame, *other_columns: str) -> DataFrame:
         "reason",
         F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
     )
-    with overriding(lines.sparkSession, MANY_SMALL_FILES):
-        return materialize(needed)
+    return materialize(needed)
+
 
+def _write_all(spark: SparkSession, tables: dict[str, DataFrame], folder: str | None) -> DataFrame:
+    def write(table: str) -> DataFrame:
+        written = write_output(tables[table], folder, f"{table}.parquet")
+        return written.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
 
-def _write(rows: DataFrame, folder: str | None, table: str) -> DataFrame:
-    written = write_output(rows, folder, f"{table}.parquet")
-    return written.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
+    return union_all(run_together(spark, (partial(write, table) for table in tables)))

@@ -4,16 +4,21 @@
 folder. Both are left as they are.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlake.functions.predicates import all_set
+from spendlake.functions.predicates import is_complete
 from spendlake.integrity.members import entity_columns
 from spendlake.operators.joins import union_all
 from spendlake.plans.merge import insert_dimensions, insert_facts
+from spendlake.plans.old_invoices import archive_invoices
 from spendlake.plans.restate import restate_invoices
 from spendlake.plans.staged_load import load_staged
 from spendlake.plans.summaries import file_outcomes, row_accounting
-from spendlake.schemas import CHARGE, DIMENSIONS, ORIGIN, REQUIRED_VALUES
+from spendlake.reports import defaults
+from spendlake.runtime.scratch import session_folder
+from spendlake.schemas import CHARGE, DIMENSIONS, ORIGIN
 from spendlake.sources import open_folder, working_copy
 
 
@@ -54,7 +59,7 @@ def fact_insert_if_absent(
 
     Their ids are not checked against the dimensions.
     """
-    charges = open_folder(spark, batch_dir)["staged_costs"].where(all_set(REQUIRED_VALUES))
+    charges = open_folder(spark, batch_dir)["staged_costs"].where(is_complete())
     with working_copy(spark, star_dir or batch_dir).change() as change:
         facts = insert_facts(change, charges.select(*ORIGIN, *CHARGE))
     return facts.select(*ORIGIN, "cost_id", *CHARGE)
@@ -65,3 +70,11 @@ def restated_invoice_upsert(
 ) -> DataFrame:
     """Try the staged batch as corrected invoices, and list what each slice loses and gains."""
     return restate_invoices(spark, batch_dir, working_copy(spark, star_dir or batch_dir).root)
+
+
+def old_invoice_archive(
+    spark: SparkSession, star_dir: str, before: date = defaults.ARCHIVE_BEFORE
+) -> DataFrame:
+    """Try moving the old invoices to an archive, and list where each id and its cost end up."""
+    star = working_copy(spark, star_dir)
+    return archive_invoices(spark, star.root, session_folder(spark, "archive"), before)

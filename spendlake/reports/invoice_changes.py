@@ -15,7 +15,7 @@ from spendlake.operators.joins import union_all
 from spendlake.operators.periods import invoice_totals
 from spendlake.reports import defaults
 from spendlake.schemas import PROJECT, SERVICE, Dimension
-from spendlake.sources import Source, open_tables
+from spendlake.sources import Source, facts_between, open_tables
 
 
 def with_invoice_change(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,7 +53,7 @@ def _top_rises(
     min_cost: Threshold | None = None,
 ) -> DataFrame:
     # A comparison only looks back, so later invoices need not be read. Earlier ones must be.
-    history = tables["cost_facts"].where(F.col("invoice_date") <= invoice_date)
+    history = facts_between(tables, None, invoice_date).where(F.col("invoice_date") <= invoice_date)
     return (
         _rises(history, tables[dimension.table], dimension, min_percent, min_cost)
         .where(F.col("invoice_date") == invoice_date)

@@ -1,5 +1,6 @@
 """Small file operations on whatever storage Spark can reach: local disk, HDFS or object stores."""
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -46,19 +47,33 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a new file appear whole or not at all. Raises FileExistsError if the name is taken."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     storage, location = _locate(spark, path)
-    folder, _, _ = path.rpartition("/")
-    _, draft = _locate(spark, f"{folder}/draft-{uuid4().hex}")
-    stream = storage.create(draft, False)
+    stream = storage.create(location, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if storage.exists(location) or not storage.rename(draft, location):
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a new file appear whole or not at all. Raises FileExistsError if the name is taken.
+
+    Of two racing calls exactly one succeeds on a mounted disk and on HDFS. An object store renames
+    by copying, so there both may.
+    """
+    storage, location = _locate(spark, path)
+    draft_path = f"{path.rpartition('/')[0]}/draft-{uuid4().hex}"
+    _, draft = _locate(spark, draft_path)
+    write_text(spark, draft_path, text)
+    try:
+        if storage.getUri().getScheme() == "file":
+            # A rename would replace the rival's file here; a link refuses to.
+            os.link(*(storage.makeQualified(at).toUri().getPath() for at in (draft, location)))
+        elif storage.exists(location) or not storage.rename(draft, location):
+            raise FileExistsError(path)
+    finally:
         storage.delete(draft, False)
-        raise FileExistsError(path)
 
 
 class NewFolder:

@@ -5,13 +5,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# A landing folder holds many files of a few kilobytes. By default Spark would start a task for
-# every 32 of them that it reads, and for every single one that a stream finds.
-MANY_SMALL_FILES = {
-    "spark.sql.files.openCostInBytes": "32k",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-}
-
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -93,9 +93,12 @@ TABLES: dict[str, StructType] = {
     # The star.
     **{d.table: _layout(**_text(d), source_file=TEXT) for d in DIMENSIONS},
     "cost_facts": _layout(cost_id=BIGINT, **CHARGE, **ORIGIN),
-    # Inputs: archived export files, and typed rows waiting to be merged.
+    # Inputs: archived export files, and typed rows waiting to be merged. A staged charge has a
+    # fault if its line could not be read in full.
     "export_lines": _layout(**ORIGIN, line_text=TEXT, landed_at=TimestampType()),
-    "staged_costs": _layout(**ORIGIN, **CHARGE, landed_at=TimestampType()),
+    "staged_costs": _layout(**ORIGIN, **CHARGE, landed_at=TimestampType(), fault=TEXT),
+    "staged_rejects": _layout(**ORIGIN, reason=TEXT, line_text=TEXT),
+    "unread_files": _layout(file_name=TEXT, reason=TEXT),
     **{d.staged_table: _layout(file_name=TEXT, **_text(d)) for d in DIMENSIONS},
     # What the loads did with each file, and what they set aside.
     "loaded_files": _layout(
@@ -125,7 +128,9 @@ TABLES: dict[str, StructType] = {
         added_rows=BIGINT,
         added_cost=TOTAL,
     ),
+    "withdrawn_files": _layout(file_name=TEXT),
     # Kept current by the streams.
+    "landed_files": _layout(file_name=TEXT, status=TEXT, line_count=BIGINT),
     "landed_charges": _layout(**ORIGIN, **CHARGE),
     "landed_rejects": _layout(**ORIGIN, reason=TEXT, line_text=TEXT),
     "service_months": _layout(service_name=TEXT, month=DATE, row_count=BIGINT, service_cost=TOTAL),

@@ -1,145 +1,160 @@
 """Reading the landing folder, in which billing exports arrive as text files.
 
-A file's name is its path within the folder. As everywhere in Spark, empty files and names that
-begin with `.` or `_` are passed over, so a download can be renamed once it is complete. An export
-that must keep such a name, or one with a colon, can land as `encoded=<its URL-encoded name>`.
+Every file counts, whatever its name, depth and size. Its name is its path within the folder; one
+that no file system allows can land as `encoded=<its URL-encoded name>`. Text is UTF-8, and is
+unpacked first if the name ends in .gz, .deflate, .bz2 or .zst.
+
+The executors list the folder once, and then read files by their paths. Each file is cut into
+pieces. A first pass counts their lines and finds the header and invoice date, so that the second
+can give every line its number and its file's properties without a shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import re
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from spendlake.functions.csv_fields import without_suffix
-from spendlake.operators.joins import lookup
-from spendlake.runtime.files import absolute
+from spendlake.operators.sizes import shuffle_partitions
+from spendlake.runtime import files
 from spendlake.runtime.scratch import materialize
-from spendlake.sources.export_format import (
-    DATE_LINE_LIMIT,
-    file_properties,
-    is_header,
-    names_invoice_date,
-    with_file_properties,
-)
+from spendlake.runtime.workers import send_with_tasks
+from spendlake.sources.export_files import CODECS, ExportFolder
+from spendlake.sources.export_format import DATE_LINE_LIMIT, file_properties
 
-# Session setting: files up to this size are read in one piece, larger ones by several tasks.
-WHOLE_FILE_BYTES = "spendlake.landing.wholeFileBytes"
-_DEFAULT_WHOLE_FILE_BYTES = 4 * 1024**2
+send_with_tasks(__name__)
 
-# The size of a compressed file does not bound that of its text, so it is never read in one piece.
-_COMPRESSED_NAME = r"\.(?:gz|bz2)\z"
+# Session setting: a larger file is shared between tasks, unless it is compressed.
+PIECE_BYTES = "spendlake.landing.pieceBytes"
+_DEFAULT_PIECE_BYTES = 32 * 1024**2
 
-ENCODED_NAME = "encoded="
+_BATCH_BYTES = 4 * 1024**2
+_ROW_BYTES = 256
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_PATH = "_metadata.file_path"
+_ENTRY = "path string, file_name string, size long, modified_at long, is_folder boolean"
+_SURVEY = (
+    "lines long, checksum long, header_at long, date_at long, date_line string, problem string"
+)
 
 
 def list_exports(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """One row per file, none of which is opened: file_name, and modified_at in microseconds."""
-    files = spark.read.format("binaryFile").load(landing_dir)
-    return files.select(_file_name(spark, landing_dir), _modified_at())
+    """One row per file, unopened: path, file_name, size, and modified_at in microseconds."""
+    return _listings(spark.range(1, numPartitions=1), landing_dir)
 
 
-def watch_exports(spark: SparkSession, landing_dir: str, **options: str) -> DataFrame:
-    """The rows of `list_exports` as a stream, in which each file appears once it has landed."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**options)
-    return reader.load(landing_dir).select(_file_name(spark, landing_dir), _modified_at())
+def watch_exports(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """A stream whose every batch holds the rows of `list_exports` at that moment."""
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return _listings(ticks.load().select("value"), landing_dir)
 
 
 def read_exports(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every line of the exports with its number and the properties of its file.
-
-    A small file is read whole, so its header and invoice date are found on the spot, with no
-    shuffle. Large files are split between tasks, and their lines are numbered afterwards.
-    """
-    return _read_files(spark, landing_dir, F.lit(True))
+    """`read_listed_exports` for all files of the folder."""
+    return read_listed_exports(list_exports(spark, landing_dir), landing_dir)
 
 
-def read_listed_exports(listing: DataFrame, landing_dir: str) -> DataFrame | None:
-    """Like `read_exports`, for the files in a listing; None if it is empty.
+def read_listed_exports(listing: DataFrame, landing_dir: str) -> DataFrame:
+    """Every line of the listed files with its number and the properties of its file.
 
-    Files that landed before or after all of the listed ones are not opened.
+    A file that gives no lines has one row instead, with line_no 0, no text, and the file_status
+    `empty`, `unreadable` (it cannot be unpacked) or `temporary` (by its ending, such as .part). A
+    listed file that is gone, or that changes while it is read, fails the job.
     """
-    listing = materialize(listing)
-    oldest, newest = listing.agg(F.min("modified_at"), F.max("modified_at")).first()
-    if oldest is None:
-        return None
-    lines = _read_files(listing.sparkSession, landing_dir, _modified_at().between(oldest, newest))
-    names = listing.select("file_name")
-    return lookup(lines, names, ["file_name"], "left_semi", spread_by=["line_no"])
-
-
-def _file_name(spark: SparkSession, landing_dir: str, path: str = _PATH) -> Column:
-    depth = sum(1 for piece in absolute(spark, landing_dir).split("/") if piece)
-    within_folder = F.regexp_replace(path, rf"\A(?:[^/]+/+){{0,{depth}}}", "")
-    # Spark reports the path as a URI, in which a plus sign does not stand for a space.
-    name = F.url_decode(F.replace(within_folder, F.lit("+"), F.lit("%2B")))
-    encoded = F.when(name.startswith(ENCODED_NAME), F.substr(name, F.lit(len(ENCODED_NAME) + 1)))
-    return F.coalesce(F.try_url_decode(encoded), name).alias("file_name")
-
-
-def _modified_at() -> Column:
-    return F.unix_micros("_metadata.file_modification_time").alias("modified_at")
-
-
-def _read_files(spark: SparkSession, landing_dir: str, wanted: Column) -> DataFrame:
-    limit = int(spark.conf.get(WHOLE_FILE_BYTES, str(_DEFAULT_WHOLE_FILE_BYTES)))
-    is_small = (F.col("_metadata.file_size") <= limit) & ~F.col(_PATH).rlike(_COMPRESSED_NAME)
-    files = spark.read.format("binaryFile").load(landing_dir).where(wanted)
-    lines = _split_whole_files(files.where(is_small), _file_name(spark, landing_dir))
-    if files.where(~is_small).isEmpty():
-        return lines
-    text = spark.read.text(landing_dir, lineSep="\n").where(wanted & ~is_small)
-    numbered = _number_lines(text, _file_name(spark, landing_dir, "path"))
-    return lines.unionByName(with_file_properties(numbered))
-
-
-def _split_whole_files(files: DataFrame, file_name: Column) -> DataFrame:
-    lines, content = F.col("lines"), F.col("content").cast("string")
-    # A final line break ends the last line; it does not start another.
-    closed = F.when(content.endswith("\n"), content).otherwise(F.concat(content, F.lit("\n")))
-    header_position = F.array_position(F.transform(lines, is_header), True)
-    date_line = F.get(F.filter(F.slice(lines, 1, DATE_LINE_LIMIT), names_invoice_date), 0)
-    described = files.select(file_name, F.split(closed, "\n").alias("lines")).select(
-        "file_name",
-        F.slice(lines, 1, F.size(lines) - 1).alias("lines"),
-        header_position.alias("header_position"),
-        date_line.alias("date_line"),
-    )
-    properties = file_properties(
-        F.nullif("header_position", F.lit(0)), without_suffix(F.col("date_line"), "\r")
-    )
-    # The outer variant, though no array is empty, spares a filter that would split the text again.
-    exploded = described.select("file_name", *properties, "lines").select(
-        "*", F.posexplode_outer(lines).alias("position", "text")
+    pieces = materialize(_described_pieces(listing, landing_dir))
+
+    def read(folder: ExportFolder, piece: dict) -> Iterable[dict]:
+        return folder.numbered_chunks(piece) if piece["lines"] else [{}]
+
+    kept = ["file_name", "modified_at", "header_line_no", "invoice_date", "file_status"]
+    columns = f"{pieces.select(kept).schema.toDDL()}, lines_before long, text binary"
+    lines = F.split(F.make_valid_utf8(F.col("text").cast("string")), "\n")
+    return (
+        _for_each(_spread(pieces, "path", "start"), landing_dir, read, columns)
+        .select(*kept, "lines_before", F.posexplode_outer(lines).alias("place", "line"))
+        .select(
+            *kept,
+            F.coalesce(F.col("lines_before") + F.col("place") + 1, F.lit(0)).alias("line_no"),
+            without_suffix(F.col("line"), "\r").alias("line_text"),
+        )
     )
-    return exploded.withColumns(
-        {
-            "line_no": F.col("position").cast("bigint") + 1,
-            "line_text": without_suffix(F.col("text"), "\r"),
-        }
-    ).drop("lines", "position", "text")
-
 
-def _number_lines(text: DataFrame, file_name: Column) -> DataFrame:
-    """Number the lines of each file from 1, though several tasks read the file.
 
-    One task reads a block from top to bottom, so its lines get consecutive ids. These are written
-    down once, and then shifted by the number of lines in the file's earlier blocks.
-    """
-    lines = materialize(
-        text.select(
-            F.col(_PATH).alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            without_suffix(F.make_valid_utf8("value"), "\r").alias("line_text"),
-            F.monotonically_increasing_id().alias("line_no"),
-        )
+def _listings(requests: DataFrame, landing_dir: str) -> DataFrame:
+    """List the folder once per row of `requests`: its top, then its subfolders in parallel."""
+    if not files.exists(requests.sparkSession, landing_dir):
+        raise ValueError(f"There is no folder {landing_dir}.")
+
+    def descend(folder: ExportFolder, entry: dict) -> Iterable[dict]:
+        return folder.entries(entry["path"], recursive=True) if entry["is_folder"] else [{}]
+
+    top = _for_each(requests, landing_dir, lambda folder, _: folder.entries(), _ENTRY)
+    entries = _for_each(_spread(top, "path"), landing_dir, descend, _ENTRY)
+    return entries.where(~F.col("is_folder")).drop("is_folder")
+
+
+def _described_pieces(listing: DataFrame, landing_dir: str) -> DataFrame:
+    """The pieces of the files, each with the `lines_before` it and the properties of its file."""
+    step = int(listing.sparkSession.conf.get(PIECE_BYTES, str(_DEFAULT_PIECE_BYTES)))
+    is_packed = F.col("path").rlike(rf"({'|'.join(map(re.escape, CODECS))})\z")
+    last_start = F.when(is_packed, 0).otherwise(F.greatest(F.col("size") - 1, F.lit(0)))
+    end = F.col("start") + step
+    pieces = listing.withColumn(
+        "start", F.explode(F.sequence(F.lit(0), last_start, F.lit(step).cast("long")))
+    ).withColumn("end", F.when(end <= last_start, end))
+    surveyed = _for_each(
+        _spread(pieces, "path", "start"),
+        landing_dir,
+        lambda folder, piece: [folder.survey(piece)],
+        f"{pieces.schema.toDDL()}, {_SURVEY}",
     )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
-    shifts = materialize(
-        lines.groupBy("path", "block")
-        .agg(F.count("*").alias("lines"), F.max("line_no").alias("last_id"))
-        .select("path", "block", file_name, (lines_so_far - F.col("last_id")).alias("shift"))
+
+    file, before = Window.partitionBy("path"), F.col("lines_before")
+    date_at = before + F.col("date_at")
+    header_line_no, invoice_date, status = file_properties(
+        F.min(before + F.col("header_at")).over(file),
+        F.min_by("date_line", F.when(date_at <= DATE_LINE_LIMIT, date_at)).over(file),
     )
-    return lookup(lines, shifts, ["path", "block"], spread_by=["line_no"]).select(
-        "file_name", (F.col("line_no") + F.col("shift")).alias("line_no"), "line_text"
+    empty = F.when(F.sum("lines").over(file) == 0, "empty")
+    lines_so_far = F.sum("lines").over(file.orderBy("start"))
+    return (
+        surveyed.withColumn("lines_before", lines_so_far - F.col("lines"))
+        .select("*", header_line_no, invoice_date, status)
+        .withColumn("file_status", F.coalesce("problem", empty, "file_status"))
+        .where((F.col("lines") > 0) | (F.col("start") == 0))
     )
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """These rows are small and their work is not, so Spark must not merge their partitions."""
+    spark = rows.sparkSession
+    tasks = min(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
+
+
+def _for_each(
+    rows: DataFrame,
+    landing_dir: str,
+    work: Callable[[ExportFolder, dict], Iterable[dict]],
+    columns: str,
+) -> DataFrame:
+    """One row per result of `work`, with the values of its input row where it gives no others."""
+    uri = files.absolute(rows.sparkSession, landing_dir)
+    schema = StructType.fromDDL(columns).toNullable()
+    layout = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder, results, size = ExportFolder(uri), [], 0
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            for result in work(folder, row):
+                results.append(row | result)
+                size += _ROW_BYTES + len(result.get("text", b""))
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(results, layout)
+                    results, size = [], 0
+        yield pa.RecordBatch.from_pylist(results, layout)
+
+    return rows.mapInArrow(run, schema)

@@ -1,16 +1,21 @@
 """Billing tables by name, read with their declared schemas."""
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlake.functions.months import invoiced_between
 from spendlake.schemas import TABLES
 
 # What every query reads from: the path of a warehouse or of a plain folder of Parquet tables, or
 # DataFrames by table name.
 Source = str | Mapping[str, DataFrame]
 
+MONTH_FOLDER = "invoice_month"
+
 
 class Tables(Mapping[str, DataFrame]):
     """A fixed view of the billing tables: for each name, the Parquet locations that hold it."""
@@ -42,3 +47,22 @@ class Tables(Mapping[str, DataFrame]):
 
     def __len__(self) -> int:
         return len(TABLES)
+
+
+def part_of(location: str) -> str | None:
+    """The month or bucket that a folder of a warehouse holds; None if it may hold any."""
+    named = re.search(rf"/(?:{MONTH_FOLDER}|bucket)=([^/]+)$", location)
+    return named[1] if named else None
+
+
+def facts_between(
+    tables: Mapping[str, DataFrame], first_month: date | None, last_month: date
+) -> DataFrame:
+    """The facts of a range of months. The folders of other months are not even listed."""
+    first_month = (first_month or date.min).replace(day=1)
+    if isinstance(tables, Tables):
+        first, last = first_month.isoformat(), last_month.isoformat()
+        stored = tables.locations.get("cost_facts", ())
+        needed = [at for at in stored if first <= (part_of(at) or first) <= last]
+        tables = Tables(tables.spark, {"cost_facts": needed})
+    return tables["cost_facts"].where(invoiced_between(first_month, last_month))

@@ -8,24 +8,26 @@ that lists the folders of every table; until that file appears, readers see the
     <root>/projects/v7-<random>/
     <root>/cost_facts/v7-<random>/invoice_month=2024-01-01/
 
-Any number of jobs may read. If two write at the same time, the one that finishes later fails.
+Any number of jobs may read. If two write at the same time, the one that finishes later fails. An
+object store cannot guarantee that, so there only one job at a time may write.
 """
 
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.runtime import files
 from spendlake.runtime.scratch import session_folder, staging_area
 from spendlake.schemas import STAR_TABLES, TABLES
-from spendlake.sources.tables import Source, Tables
+from spendlake.sources.tables import MONTH_FOLDER, Source, Tables, part_of
 
 # The tables that are stored in one folder per month, and the date that decides the month.
 TABLES_BY_MONTH = {
@@ -34,8 +36,14 @@ TABLES_BY_MONTH = {
     "spend_balances": "month",
 }
 
+# The tables that are stored in one folder per hash bucket, and the key that is hashed.
+_TABLES_BY_BUCKET = {"latest_invoices": "project_id"}
+_BUCKETS = 32
+
 _COMMITS = "_commits"
-_MONTH = "invoice_month"
+
+# By root, the table folders that this run of the program has made. It removes no others.
+_made_in_this_run: dict[str, dict[str, tuple[int, files.NewFolder]]] = defaultdict(dict)
 
 _log = logging.getLogger(__name__)
 
@@ -96,6 +104,22 @@ class Warehouse:
         self.commit = change.commit
         _log.info("Published version %d of %s", self.commit.version, self.root)
 
+    def remove_own_leftovers(self) -> None:
+        """Remove the folders that this run has written and that no state can need any more.
+
+        A change with a later version may still be under way, so its folders stay.
+        """
+        made, in_use = _made_in_this_run[self.root], self.folders_in_use()
+        for name, (version, folder) in list(made.items()):
+            if name not in in_use and version <= self.commit.version:
+                folder.remove()
+                del made[name]
+
+    def folders_in_use(self) -> set[str]:
+        """The written folders, as `<table>/<name>`, of which the current state needs any part."""
+        listed = (folder for folders in self.commit.folders.values() for folder in folders)
+        return {"/".join(folder.split("/")[:2]) for folder in listed}
+
     def adopt(self, source: Tables) -> None:
         """Start an empty warehouse by pointing to an existing star, and to its ledger if any."""
         if self.commit.version:
@@ -124,17 +148,29 @@ class Change:
         return self._warehouse.view(self.commit.folders.copy())
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows in the table's declared types, and return them as they were written."""
-        parent = f"{self._warehouse.root}/{table}"
-        folder = files.NewFolder(self.spark, parent, f"v{self.commit.version}")
+        """Add rows in the table's declared types, and return them as they were written.
+
+        The rows of a month or bucket are gathered first, or every task would write a file to each.
+        """
+        part = storage_part(table)
+        if part is not None:
+            rows = rows.withColumn("_part", part).hint("rebalance", "_part")
+        return self.append_as_partitioned(table, rows)
+
+    def append_as_partitioned(self, table: str, rows: DataFrame) -> DataFrame:
+        """Like `append`, with one file per partition of `rows` and month or bucket."""
+        root, version = self._warehouse.root, self.commit.version
+        folder = files.NewFolder(self.spark, f"{root}/{table}", f"v{version}")
+        added = [f"{table}/{folder.name}"]
         self._written.append(folder)
+        _made_in_this_run[root][added[0]] = version, folder
         typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in TABLES[table]))
-        added = [f"{table}/{folder.name}"]
-        if table in TABLES_BY_MONTH:
-            typed = typed.withColumn(_MONTH, F.trunc(TABLES_BY_MONTH[table], "month"))
-            typed.write.mode("append").partitionBy(_MONTH).parquet(folder.path)
-            months = files.matching_names(self.spark, folder.path, f"{_MONTH}=*")
-            added = [f"{table}/{folder.name}/{month}" for month in months]
+        part = storage_part(table)
+        if part is not None:
+            name = MONTH_FOLDER if table in TABLES_BY_MONTH else "bucket"
+            typed.withColumn(name, part).write.mode("append").partitionBy(name).parquet(folder.path)
+            parts = files.matching_names(self.spark, folder.path, f"{name}=*")
+            added = [f"{table}/{folder.name}/{part}" for part in parts]
         else:
             typed.write.mode("append").parquet(folder.path)
         self.commit.folders.setdefault(table, []).extend(added)
@@ -149,16 +185,15 @@ class Change:
         self.clear(table)
         return self.append(table, rows)
 
-    def take_out_months(self, table: str, months: Collection[date]) -> DataFrame:
-        """Take the folders that may hold `months` out of the table, and return all their rows.
+    def take_out(self, table: str, parts: Collection[date | int | str]) -> DataFrame:
+        """Take the folders that may hold some months or buckets out, and return all their rows.
 
-        The caller appends those that are to stay. Folders of other months are never rewritten.
+        The caller appends those that are to stay. Other folders are never rewritten.
         """
-        names = {month.isoformat() for month in months}
+        names = set(map(str, parts))
         kept, taken = [], []
         for folder in self.commit.folders.get(table, []):
-            _, by_month, month = folder.rpartition(f"/{_MONTH}=")
-            may_hold_them = month in names if by_month else bool(names)
+            may_hold_them = part_of(folder) in names if part_of(folder) else bool(names)
             (taken if may_hold_them else kept).append(folder)
         self.commit.folders[table] = kept
         return self._warehouse.view({table: taken})[table]
@@ -169,6 +204,15 @@ class Change:
             folder.remove()
 
 
+def storage_part(table: str) -> Column | None:
+    """The month or bucket in whose folder a row is stored; None if the table has neither."""
+    if table in TABLES_BY_MONTH:
+        return F.trunc(TABLES_BY_MONTH[table], "month")
+    if table in _TABLES_BY_BUCKET:
+        return F.pmod(F.xxhash64(_TABLES_BY_BUCKET[table]), F.lit(_BUCKETS))
+    return None
+
+
 def open_folder(spark: SparkSession, folder: str) -> Tables:
     """The tables in a warehouse or in a plain folder of Parquet tables."""
     if files.exists(spark, f"{folder}/{_COMMITS}"):

@@ -43,7 +43,7 @@ def raise_spend_alerts(
 
 
 def _update_balances(change: Change, charges: DataFrame, threshold: Threshold) -> None:
-    stored = change.take_out_months("spend_balances", invoice_months(charges))
+    stored = change.take_out("spend_balances", invoice_months(charges))
     # A stored balance has no arrival time, so it sorts before the new charges and opens their sum.
     entries = charges.select("*", invoice_month()).unionByName(
         stored.withColumnRenamed("balance", "cost"), allowMissingColumns=True

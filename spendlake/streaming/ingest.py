@@ -3,19 +3,15 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendlake.functions.predicates import all_set
+from spendlake.functions.predicates import is_complete
 from spendlake.plans.cost_ids import BY_ARRIVAL
+from spendlake.plans.landing_ledger import land_new_files
 from spendlake.plans.merge import insert_facts
-from spendlake.plans.staging import parse_once
-from spendlake.runtime.concurrency import run_together
-from spendlake.schemas import REQUIRED_VALUES
-from spendlake.sources.export_format import is_sound_charge
-from spendlake.sources.landing import read_listed_exports, watch_exports
-from spendlake.sources.warehouse import Change
-from spendlake.streaming.runner import Pace, commit_batches, watch_table
+from spendlake.sources import Warehouse
+from spendlake.sources.landing import watch_exports
+from spendlake.streaming.runner import Pace, commit_batches, start_stream, watch_table
 
 
 def ingest_exports(
@@ -23,25 +19,16 @@ def ingest_exports(
 ) -> StreamingQuery:
     """Append the valid charges of each export that lands to the table `landed_charges`.
 
-    Ids and repeats are not checked. Files without a header or a valid invoice date, and lines that
-    cannot be read, go to `landed_rejects` with a reason. The stream itself carries only file names;
-    the text is read as in a batch load, so a file of any size is split between tasks.
+    This is `land_exports` as a stream. A batch lists the folder once and reads, by path, the files
+    that the ledger `landed_files` lacks. So a file is stored exactly once, however late it comes
+    and whatever its timestamp says.
     """
 
-    def store(change: Change, new_files: DataFrame) -> None:
-        lines = read_listed_exports(new_files, landing_dir)
-        if lines is not None:
-            parsed = parse_once(lines)
-            run_together(
-                spark,
-                [
-                    lambda: change.append("landed_charges", parsed.where(is_sound_charge())),
-                    lambda: change.append("landed_rejects", parsed.where(F.isnotnull("reason"))),
-                ],
-            )
+    def store(listing: DataFrame, batch_id: int) -> None:
+        land_new_files(Warehouse(spark, warehouse_dir), listing, landing_dir, pace.max_bytes)
 
-    files = watch_exports(spark, landing_dir, **pace.source_options)
-    return commit_batches("ingest_exports", files, warehouse_dir, store, pace)
+    listings = watch_exports(spark, landing_dir)
+    return start_stream("ingest_exports", listings, warehouse_dir, store, pace)
 
 
 def dedupe_charges(
@@ -53,6 +40,6 @@ def dedupe_charges(
     watermark is needed. Within a batch, the first by landed_at, file and line wins. Charges that
     lack a required value are ignored; ids are not checked.
     """
-    charges = watch_table(spark, inbox_dir, "staged_costs", pace).where(all_set(REQUIRED_VALUES))
+    charges = watch_table(spark, inbox_dir, "staged_costs", pace).where(is_complete())
     insert = partial(insert_facts, file_order=BY_ARRIVAL)
     return commit_batches("dedupe_charges", charges, warehouse_dir, insert, pace)

@@ -70,8 +70,20 @@ def commit_batches(
             # Spark saves the state of an aggregation only while its batch is read.
             batch.write.format("noop").mode("append").save()
 
+    return start_stream(name, rows, warehouse_dir, commit, pace, output_mode)
+
+
+def start_stream(
+    name: str,
+    rows: DataFrame,
+    warehouse_dir: str,
+    handle_batch: Callable[[DataFrame, int], None],
+    pace: Pace,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start a stream whose batches may be repeated, with its checkpoint in the warehouse."""
     return (
-        rows.writeStream.foreachBatch(commit)
+        rows.writeStream.foreachBatch(handle_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse_dir}/_streams/{name}")
         .trigger(**pace.trigger)

@@ -11,12 +11,14 @@ from spendlake.reports.invoice_changes import with_invoice_change
 from spendlake.runtime.scratch import materialize
 from spendlake.runtime.session import overriding
 from spendlake.sources import Source, open_tables
-from spendlake.sources.warehouse import Change
+from spendlake.sources.warehouse import Change, storage_part
 from spendlake.streaming.runner import Pace, commit_batches, watch_table
 
 # Every state partition writes files in every batch, and a few hold all services and dates.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
+_LATEST = "latest_invoices"
+
 
 def track_service_months(
     spark: SparkSession, inbox_dir: str, source: Source, warehouse_dir: str, pace: Pace = Pace()
@@ -52,19 +54,20 @@ def track_latest_invoices(
     """Keep `latest_invoices`, each project's latest invoice against the one before, up to date.
 
     A date that has dropped out of a project's latest two can never return to them, so the stored
-    row is all the state there is.
+    row is all the state there is. A batch rewrites only the buckets that hold its projects.
     """
     facts = watch_table(spark, inbox_dir, "cost_facts", pace).where(F.isnotnull("project_id"))
     costs = facts.select("project_id", "invoice_date", "cost")
-    return commit_batches("latest_invoices", costs, warehouse_dir, _update_latest_invoices, pace)
+    return commit_batches(_LATEST, costs, warehouse_dir, _update_latest_invoices, pace)
 
 
 def _update_latest_invoices(change: Change, costs: DataFrame) -> None:
     values = ("invoice_date", "cost")
     both = F.array(F.struct(*values), F.struct(*(F.col(f"previous_{v}").alias(v) for v in values)))
-    stored = change.tables()["latest_invoices"].select("project_id", F.inline(both)).dropna()
+    touched = [part for (part,) in costs.select(storage_part(_LATEST)).distinct().collect()]
+    stored = change.take_out(_LATEST, touched).select("project_id", F.inline(both)).dropna()
     totals = invoice_totals(costs.unionByName(stored), ["project_id"])
     history = Window.partitionBy("project_id").orderBy("invoice_date")
     next_date = F.lead("invoice_date").over(history)
     compared = with_invoice_change(totals, ["project_id"]).withColumn("next_date", next_date)
-    change.replace("latest_invoices", compared.where(F.isnull("next_date")))
+    change.append(_LATEST, compared.where(F.isnull("next_date")))

@@ -37,3 +37,26 @@ def test_the_export_that_landed_last_can_be_tried_and_then_applied_as_a_correcti
     assert rows_of(reports.cost_by_project(spark, warehouse_dir)) == [(20, "P")]
     assert rows_of(plans.restate_invoices(spark, batch, warehouse_dir)) == rows_of(trial)
     assert rows_of(reports.cost_by_project(spark, warehouse_dir)) == [(40, "P")]
+
+
+def test_staging_gives_every_dropped_file_and_bad_line_its_true_reason(
+    spark, tmp_path, warehouse_dir
+):
+    # Deliberately corrupted exports, made up for this test.
+    bad = [export_line("7", usage_end_date="soon"), export_line("8", usage_amount="lots")]
+    files = {"a.csv": export(*bad, export_line("9")), "b.csv": ["Not an export"], "c.csv": []}
+    batch = str(tmp_path / "batch")
+    plans.archive_exports(spark, write_exports(tmp_path / "landing", files), batch)
+    plans.stage_exports(spark, batch, batch)
+    staged = open_folder(spark, batch)
+    assert rows_of(staged["unread_files"]) == [("c.csv", "empty")]
+    assert sorted_rows(staged["staged_rejects"]) == [
+        ("a.csv", 4, "bad_date", bad[0]),
+        ("a.csv", 5, "bad_amount", bad[1]),
+        ("b.csv", 1, "no_header", "Not an export"),
+    ]
+
+    tables = plans.load_staged(spark, batch, warehouse_dir)
+    rejects = sorted_rows(tables["rejected_costs"], "cost", "reason")
+    assert rejects == [(7, "bad_date"), (8, "bad_amount")]
+    assert rows_of(plans.restate_invoices(spark, batch, warehouse_dir), "added_cost") == [(9,)]

@@ -38,7 +38,9 @@ def test_copies_need_the_same_order_but_revisions_compare_only_charges(spark, da
     }
     source = data_set(export_lines=archived(files))
     assert rows_of(exports.repeated_export_files(spark, source)) == [("b", "a", 3)]
-    changes = exports.export_revision_changes(spark, source).drop("account_id", "invoice_date")
+    changes = exports.export_revision_changes(spark, source).select(
+        "file_name", "previous_file", "added_charges", "removed_charges", "cost_change"
+    )
     assert sorted_rows(changes) == [("b", "a", 0, 0, 0), ("c", "b", 0, 0, 0), ("d", "c", 1, 1, 4)]
     missing = exports.missing_invoice_months(spark, source)
     assert sorted_rows(missing, "month") == [(date(2024, 2, 1),), (date(2024, 3, 1),)]

@@ -150,3 +150,33 @@ def test_planted_anomalies_lead_the_ranking_with_their_causes(spark, data_set):
     assert sorted_rows(ranking, "project_id", "likely_cause", "month") == [
         (cause, cause, date(2023, 10, 1)) for cause in ("credits", "new_spend", "price", "usage")
     ]
+
+
+def test_new_young_dormant_and_stopped_projects_lead_the_ranking(spark, data_set):
+    costs = {f"steady-{n}": [None] * (n % 4) + [100 + n, 104, 97] * 4 for n in range(40)} | {
+        "new": [None] * 9 + [1_000_000] * 3,
+        "young": [None] * 10 + [100, 1_000_000],
+        "dormant": [100] * 3 + [None] * 8 + [1_000_000],
+        "stopped": [100_000] * 8,
+        "returning": [100] * 3 + [None] * 8 + [100],
+    }
+    facts = [
+        fact | {"usage_amount": fact["cost"]}
+        for project, monthly in costs.items()
+        for fact in monthly_charges(monthly[:12], project_id=project)
+    ]
+    ranking = models.cost_anomaly_ranking(spark, data_set(cost_facts=facts), limit=1000)
+    ranked = rows_of(ranking, "project_id", "month", "likely_cause")
+    assert sorted(ranked[:4]) == [
+        ("dormant", date(2023, 12, 1), "usage"),
+        ("new", date(2023, 10, 1), "new_spend"),
+        ("stopped", date(2023, 9, 1), "stopped_spend"),
+        ("young", date(2023, 12, 1), "usage"),
+    ]
+    assert len(ranked) == len(facts) + 8 + 4 + 8
+
+
+def test_the_forecast_learns_from_invoices_of_any_age(spark, data_set):
+    facts = [charge(5000, "2015-01-31"), charge(5000, "2015-02-28"), charge(100, "2023-12-31")]
+    forecast = models.project_cost_forecast(spark, data_set(cost_facts=facts), horizon=1)
+    assert rows_of(forecast, "forecast_cost") == [(5000,)]

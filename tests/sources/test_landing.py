@@ -1,23 +1,25 @@
+import bz2
 import gzip
 import os
+import zlib
+from itertools import product
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from spendlake import plans
 from spendlake.exports import read_typed_rows
 from spendlake.plain_sql import statement
+from spendlake.runtime.scratch import materialize
 from spendlake.runtime.session import overriding
-from spendlake.sources.landing import (
-    WHOLE_FILE_BYTES,
-    list_exports,
-    read_exports,
-    read_listed_exports,
-)
+from spendlake.sources import export_files, open_folder
+from spendlake.sources.landing import PIECE_BYTES, list_exports, read_exports, read_listed_exports
 from tests.support.awkward import awkward_exports
 from tests.support.compare import assert_matches_sql, physical_plan, rows_of, sorted_rows
 from tests.support.tables import export, export_line, write_exports
 
-IN_BLOCKS = {WHOLE_FILE_BYTES: "0", "spark.sql.files.maxPartitionBytes": "4096"}
+IN_BLOCKS = {PIECE_BYTES: "37"}
 
 
 @pytest.fixture(params=[{}, IN_BLOCKS], ids=["whole", "in blocks"])
@@ -35,11 +37,14 @@ def test_line_endings_and_compression_do_not_change_the_lines(spark, tmp_path, e
     lines = export(export_line(sku_name="inner\rreturn"), "", export_line("2"))
     text = "\n".join(lines).encode()
     files = {
+        "_underscore.csv": text,
         "open-ended.csv": text,
+        "packed.csv.bz2": bz2.compress(text),
+        "packed.csv.deflate": zlib.compress(text),
         "packed.csv.gz": gzip.compress(text + b"\n"),
         "windows.csv": text.replace(b"\n", b"\r\n") + b"\r\n",
     }
-    for name, content in (files | {"_still-downloading.csv": text}).items():
+    for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     found = read_exports(spark, str(tmp_path))
     assert sorted_rows(found, "file_name", "line_no", "line_text", "file_status") == [
@@ -62,15 +67,17 @@ def test_namesakes_in_subfolders_stay_apart(spark, tmp_path):
     assert names == [("region=east/a.csv",), ("region=west/a.csv",)]
 
 
-def test_a_name_that_spark_cannot_read_may_land_encoded(spark, tmp_path):
+def test_a_name_that_no_file_can_have_may_land_encoded(spark, tmp_path):
     landing = write_exports(tmp_path, {"encoded=_10%3A30.csv": export(), "encoded=100%": export()})
     names = sorted_rows(list_exports(spark, landing), "file_name")
     assert names == [("_10:30.csv",), ("encoded=100%",)]
 
 
-def test_small_files_are_parsed_without_a_shuffle(spark, tmp_path):
+def test_files_of_any_size_are_parsed_without_shuffling_a_line(spark, tmp_path, either_way):
     landing = write_exports(tmp_path, {"a.csv": export(export_line())})
-    assert "Exchange" not in physical_plan(read_typed_rows(spark, landing))
+    plan = physical_plan(read_typed_rows(spark, landing))
+    after_reading, reader, _ = plan.partition("MapInArrow")
+    assert reader and "Exchange" not in after_reading
 
 
 def test_only_listed_files_are_read_even_if_others_landed_between_them(spark, tmp_path):
@@ -80,4 +87,66 @@ def test_only_listed_files_are_read_even_if_others_landed_between_them(spark, tm
     listing = list_exports(spark, landing)
     lines = read_listed_exports(listing.where(F.col("file_name").isin("b", "d")), landing)
     assert sorted_rows(lines, "file_name") == [("b",), ("d",)]
-    assert read_listed_exports(listing.limit(0), landing) is None
+    assert read_listed_exports(listing.limit(0), landing).isEmpty()
+
+
+def test_pieces_hold_every_line_once_wherever_they_are_cut(tmp_path, monkeypatch):
+    folder = export_files.ExportFolder(f"file:{tmp_path}")
+    for text, step, chunk in product([b"\nab\n\n\nlong line\nc\n", b"a\nbc"], *[range(1, 9)] * 2):
+        monkeypatch.setattr(export_files, "_CHUNK_BYTES", chunk)
+        (tmp_path / "a").write_bytes(text)
+        chunks = []
+        for start in range(0, len(text), step):
+            end = start + step if start + step < len(text) else None
+            piece = {"path": "a", "start": start, "end": end, "lines_before": 0}
+            chunks += folder.numbered_chunks(piece | folder.survey(piece))
+        assert b"\n".join(chunk["text"] for chunk in chunks) == text.removesuffix(b"\n")
+
+
+def test_every_file_of_an_untidy_folder_is_loaded_or_recorded(spark, tmp_path, either_way):
+    lines = export(export_line("5"))
+    text, mark = "\n".join(lines).encode(), "\N{BYTE ORDER MARK}".encode()
+    # Made up for the test; the two archives at the end are deliberately broken.
+    files = {
+        "a.csv": (text, "loaded"),
+        "2024/05/b.csv": (text, "loaded"),
+        "region=east/c.csv": (text, "loaded"),
+        "_d [1] 10:30%.csv": (text, "loaded"),
+        ".e.csv": (mark + text, "loaded"),
+        "f.csv.deflate": (zlib.compress(text), "loaded"),
+        "marked-header.csv": (mark + "\n".join(lines[2:] + lines[:2]).encode(), "no_header"),
+        "g.csv.part": (text, "temporary"),
+        "empty.csv": (b"", "empty"),
+        "empty.csv.gz": (b"", "empty"),
+        "plain.csv.gz": (text, "unreadable"),
+        "cut.csv.gz": (gzip.compress(text)[:-9], "unreadable"),
+    }
+    landing = tmp_path / "landing"
+    for name, (content, _) in files.items():
+        (landing / name).parent.mkdir(parents=True, exist_ok=True)
+        (landing / name).write_bytes(content)
+    expected = sorted((name, fate, int(fate == "loaded")) for name, (_, fate) in files.items())
+
+    star = plans.full_refresh(spark, str(landing), str(tmp_path / "star"))
+    assert sorted_rows(star["loaded_files"], "file_name", "status", "loaded_rows") == expected
+    for _ in range(2):
+        ledger = plans.land_exports(spark, str(landing), str(tmp_path / "landed"))
+        assert sorted_rows(ledger, "path", "status", "stored_rows") == expected
+    skipped = {(name, status) for name, status, loaded in expected if not loaded}
+    landed = open_folder(spark, str(tmp_path / "landed"))
+    for rejects in (star["rejected_lines"], landed["landed_rejects"]):
+        assert set(rows_of(rejects, "file_name", "reason")) == skipped
+
+
+def test_a_touched_file_is_read_but_a_missing_or_changed_one_fails_the_job(spark, tmp_path):
+    landing = write_exports(tmp_path, {"a": ["line"]})
+    listing = materialize(list_exports(spark, landing))
+    os.utime(tmp_path / "a", (2_000_000_000, 2_000_000_000))
+    lines = read_listed_exports(listing, landing)
+    assert rows_of(lines, "line_text") == [("line",)]
+
+    write_exports(tmp_path, {"a": ["else"]})
+    with pytest.raises(PythonException, match="changed while it was read"):
+        lines.collect()
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        read_listed_exports(listing.withColumn("path", F.lit("gone")), landing)

@@ -1,8 +1,11 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
 from spendlake import plans, reports
+from spendlake.runtime import files
 from spendlake.sources import Warehouse, open_folder
 from spendlake.sources.warehouse import Change
 from tests.support.compare import rows_of, sorted_rows
@@ -97,3 +100,29 @@ def test_compaction_frees_an_adopted_star_and_changes_no_row(spark, warehouse, d
     assert folders == ["invoice_month=2024-01-01", "invoice_month=2024-02-01"]
     assert rows_of(reports.cost_by_project(spark, warehouse.root)) == [(50, "P")]
     assert {path: path.read_bytes() for path in Path(star).iterdir()} == contents
+
+
+def test_of_racing_commits_exactly_one_succeeds(spark, tmp_path):
+    together = Barrier(6, timeout=30)
+
+    def publish(path, text):
+        together.wait()
+        files.publish_text(spark, str(path), text)
+        return text
+
+    with ThreadPoolExecutor(6) as pool:
+        for path in (tmp_path / f"{race}.json" for race in range(20)):
+            tries = [pool.submit(publish, path, text) for text in "abcdef"]
+            assert [one.result() for one in tries if not one.exception()] == [path.read_text()]
+
+
+def test_a_report_for_january_opens_no_later_month(spark, warehouse, data_set):
+    days = {"2023-12-31": 10, "2024-01-31": 30, "2024-05-31": 99}
+    charges = [staged("a", cost, cost, invoice_date=day) for day, cost in days.items()]
+    named = {"staged_projects": [("a", "p", "P", "o")], "staged_services": [("a", "s", "S")]}
+    batch = data_set(staged_costs=charges, staged_skus=[("a", "k", "K")], **named)
+    plans.load_staged(spark, batch, warehouse.root)
+    report = reports.project_percent_change(spark, warehouse.root)
+    assert rows_of(report, "percent_change") == [(200,)]
+    months = sorted(Path(file).parent.name[-10:] for file in report.inputFiles() if "=" in file)
+    assert months == ["2023-12-01", "2024-01-01"]

@@ -8,9 +8,11 @@ from shutil import copytree, ignore_patterns
 import pytest
 
 from spendlake import plans, streaming
+from spendlake.integrity.charge_keys import possible_rivals
+from spendlake.plans import landing_ledger
 from spendlake.runtime import files
-from spendlake.sources import Warehouse
-from tests.support.compare import rows_of, sorted_rows
+from spendlake.sources import Warehouse, open_folder
+from tests.support.compare import physical_plan, rows_of, sorted_rows
 from tests.support.stops import stopped_after_writing
 from tests.support.tables import charge, export, export_line, staged, write_exports, write_table
 
@@ -143,3 +145,41 @@ def test_a_stream_with_an_interval_keeps_watching(spark, inbox, warehouse_dir):
     finally:
         query.stop()
     assert rows_of(Warehouse(spark, warehouse_dir).tables()["latest_invoices"], "cost") == [(3,)]
+
+
+def test_exports_anywhere_in_the_folder_are_stored_once_though_touched_after_listing(
+    spark, inbox, warehouse_dir, run, monkeypatch
+):
+    read = landing_ledger.read_listed_exports
+
+    def touch_then_read(*arguments):
+        os.utime(inbox / "_a.csv", (2_000_000_000, 2_000_000_000))
+        return read(*arguments)
+
+    monkeypatch.setattr(landing_ledger, "read_listed_exports", touch_then_read)
+    write_exports(inbox, {"_a.csv": export(export_line("1")), "void.csv": []})
+    write_exports(inbox / "region=east", {"b.csv": export(export_line("2"))})
+    for _ in range(2):
+        tables = run(streaming.ingest_exports, pace=streaming.Pace(max_bytes=1))
+    assert Warehouse(spark, warehouse_dir).commit.version == 3
+    stored = sorted_rows(tables["landed_charges"], "file_name")
+    assert stored == [("_a.csv",), ("region=east/b.csv",)]
+    assert rows_of(tables["landed_rejects"], "file_name", "reason") == [("void.csv", "empty")]
+
+
+def test_one_old_charge_is_compared_only_with_its_own_stored_key(spark, data_set, large_plans):
+    facts = [charge(credit_type=f"Promo {number}") for number in range(2000)]
+    batch = [staged("a", 1, **facts[7])]
+    tables = open_folder(spark, data_set(cost_facts=facts, staged_costs=batch))
+    rivals = possible_rivals(tables["cost_facts"], tables["staged_costs"])
+    assert "SortMergeJoin" not in physical_plan(rivals)
+    assert rows_of(rivals, "credit_type") == [("Promo 7",)]
+
+
+def test_a_batch_of_one_project_rewrites_one_bucket(deliver, run):
+    deliver("cost_facts", *(charge(project_id=f"p{number}") for number in range(200)))
+    before = set(run(streaming.track_latest_invoices).locations["latest_invoices"])
+    deliver("cost_facts", charge(project_id="p7"))
+    tables = run(streaming.track_latest_invoices)
+    assert len(before) > 20 and len(before - set(tables.locations["latest_invoices"])) == 1
+    assert sorted_rows(tables["latest_invoices"], "cost") == [(1,)] * 199 + [(2,)]

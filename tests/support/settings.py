@@ -1,13 +1,13 @@
 """Session settings that several tests share."""
 
 from spendlake.operators.sizes import TASK_BYTES, TASK_ROWS
-from spendlake.sources.landing import WHOLE_FILE_BYTES
+from spendlake.sources.landing import PIECE_BYTES
 
 # Under these, a few rows take the plans meant for huge tables: nothing is broadcast unasked, a key
-# of 20 rows can be hot, and all but the shortest exports are read line by line.
+# of 20 rows can be hot, and all but the shortest exports are read in several pieces.
 LARGE_TABLE_PLANS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     TASK_BYTES: "0",
     TASK_ROWS: "20",
-    WHOLE_FILE_BYTES: "1000",
+    PIECE_BYTES: "1000",
 }

@@ -13,7 +13,7 @@ from spendlake.sources.warehouse import Change
 @contextmanager
 def stopped_after_writing(table: str, times: int = 1) -> Iterator[None]:
     """The job in the block fails as soon as it has written to `table` so many times."""
-    append, writes = Change.append, count(1)
+    append, writes = Change.append_as_partitioned, count(1)
 
     def append_then_stop(change, name, rows):
         written = append(change, name, rows)
@@ -22,7 +22,7 @@ def stopped_after_writing(table: str, times: int = 1) -> Iterator[None]:
         return written
 
     with (
-        patch.object(Change, "append", append_then_stop),
+        patch.object(Change, "append_as_partitioned", append_then_stop),
         pytest.raises(Exception, match="stopped by the test"),
     ):
         yield

@@ -82,7 +82,7 @@ def write_exports(folder: Path, exports: Mapping[str, list[str]]) -> str:
 
 def write_table(path: Path, table: str, rows: Iterable[Row | tuple]) -> None:
     """Write rows, given by column name or in column order. Facts without a cost_id are numbered."""
-    absent = _ORIGIN_COLUMNS if table in STAR_TABLES else ()
+    absent = _ORIGIN_COLUMNS if table in STAR_TABLES else {"fault"}
     schema = pa.schema(f for f in to_arrow_schema(TABLES[table]) if f.name not in absent)
     records = []
     for number, row in enumerate(rows, start=1):
