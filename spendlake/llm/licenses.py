@@ -155,7 +155,7 @@ def _with_suppression(found: Column) -> Column:
     def mark(reach: Column) -> Column:
         def marked(own: Column, at: Column) -> Column:
             first, last = F.greatest(at - reach, F.lit(0)), F.least(at + reach, F.size(found) - 1)
-            overruled = F.exists(F.sequence(first, last), lambda other: _overrules(found[other], own))
+            overruled = F.exists(F.sequence(first, last), lambda near: _overrules(found[near], own))
             return own.withField("suppressed", overruled)
 
         return F.transform(found, marked)

@@ -1,6 +1,5 @@
 """Files in shared storage, written and read by Python tasks."""
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -8,19 +7,14 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow import fs
 
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Resolve a path in the full form that Spark gives it."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub("^file:/+", "/", uri)
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+from spendlake.runtime.task_storage import locate
 
 
 class Draft:
     """A file under a temporary name, which no reader looks for and no other attempt shares."""
 
     def __init__(self, folder: str) -> None:
-        self._storage, self._folder = _locate(folder)
+        self._storage, self._folder = locate(folder)
         self._storage.create_dir(self._folder)
         self._path = f"{self._folder}/_{uuid4().hex}.tmp"
         self._stream = self._storage.open_output_stream(self._path, buffer_size=1 << 20)
@@ -45,14 +39,14 @@ class Draft:
 @contextmanager
 def reading(uri: str) -> Iterator[pa.NativeFile]:
     """The bytes of a file as they are stored."""
-    storage, path = _locate(uri)
+    storage, path = locate(uri)
     with storage.open_input_stream(path, compression=None, buffer_size=1 << 20) as stream:
         yield stream
 
 
 def mapped(uri: str) -> pa.Buffer:
     """A file mapped into memory. From an object store, which cannot be mapped, it is fetched."""
-    storage, path = _locate(uri)
+    storage, path = locate(uri)
     is_mounted = isinstance(storage, fs.LocalFileSystem)
     with pa.memory_map(path) if is_mounted else storage.open_input_file(path) as source:
         return source.read_buffer()
