@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from spendlake import llm
 from spendlake.llm.queries import read_table, standard_mix
 from spendlake.llm.rows import carried
-from spendlake.runtime.scratch import result_of
+from spendlake.llm.text import digest
+from spendlake.operators.joins import lookup
+from spendlake.runtime.scratch import materialize, result_of
 
 # Below this probability, no language clearly leads.
 MIN_LANGUAGE_SCORE = 0.4
@@ -25,7 +27,11 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that are null, too short, too repetitive or probably junk."""
-    return llm.judge_quality(_texts(docs), columns=["row"]).where("kept").select("row.*")
+    keyed = _texts(docs).withColumn("digest", digest("text"))
+    judged = llm.judge_quality(keyed, columns=["digest"])
+    rejected = materialize(judged.where(~F.col("kept")).select("digest").distinct())
+    kept = lookup(keyed, rejected, ["digest"], "left_anti", spread_by=["doc_id"])
+    return kept.select("row.*")
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
