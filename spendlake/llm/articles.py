@@ -32,6 +32,9 @@ _FURNITURE_FACTOR, _CONTENT_FACTOR, _CONTENT_CHARS = 0.001, 3, 20
 # Text that recurs on other pages still counts a little, since those may be copies.
 _RECURRING_FACTOR = 0.1
 
+# A box beside the best one is a further part of the article if it has this share of its prose.
+_PART_SHARE = 0.5
+
 # A box in an article is left out if this share of its text is links, or recurs on other pages.
 _CLUTTER_SHARE = 0.7
 
@@ -60,8 +63,9 @@ class ArticleReader:
         self._template_texts: set[Text] = set()
         self._tally(wrapper)
 
+        self._scores = dict(self._scored_boxes(wrapper, 1.0))
         self._bodies: dict[int, list[Element]] = {}
-        for _, box in sorted(self._scored_boxes(wrapper, 1.0), key=lambda pair: -pair[0]):
+        for box in sorted(self._scores, key=self._scores.get, reverse=True):
             by_page = defaultdict(list)
             for element in box.tokens:
                 by_page[element.page].append(element)
@@ -70,7 +74,8 @@ class ArticleReader:
 
     def read(self, page: Page) -> str:
         """The blocks of the page's article, one per line."""
-        bodies = self._bodies[page.root.page]
+        best = self._bodies[page.root.page]
+        bodies = best + self._further_parts(best[0])
         holders = {element for body in bodies for element in _lineage(body)}
         start, end = self._extent(bodies)
         own = self._tallies[self._field_of[bodies[0]]]
@@ -84,13 +89,18 @@ class ArticleReader:
                         yield child
                 elif child in holders or not self._is_clutter(child, pages_differ):
                     yield from wanted(child)
-                elif child.tag == "header":
+                elif child.hints != "hidden":
                     for title in filter(_is_title, child.children):
                         yield from wanted(title)
 
         kept = set(wanted(page.root))
         return "\n".join(text.text for text in page.texts[start:end] if text in kept)
 
+    def _further_parts(self, body: Element) -> list[Element]:
+        least = _PART_SHARE * self._scores[self._field_of[body]]
+        beside = body.parent.children if body.parent else []
+        return [box for box in beside if self._scores.get(self._field_of.get(box), 0) > least]
+
     def _tally(self, field: Field) -> _Tally:
         if field.is_text:
             return self._tally_texts(field.tokens)
@@ -121,7 +131,7 @@ class ArticleReader:
 
     def _scored_boxes(
         self, field: Field, factor: float, outer: Field | None = None
-    ) -> Iterator[tuple[float, Field]]:
+    ) -> Iterator[tuple[Field, float]]:
         """Each box with its mean prose, scaled by the marks on it and around it."""
         prose = self._tallies[field].prose / len(field.tokens)
         if self._is_furniture(field.tokens[0]):
@@ -130,9 +140,9 @@ class ArticleReader:
             factor, prose = factor * _CONTENT_FACTOR, prose + _CONTENT_CHARS
         if outer is None:
             # The whole page outranks its furniture, so one without an article gives no text.
-            yield prose + 0.5, field
+            yield field, prose + 0.5
         elif _is_box(field, outer):
-            yield factor * prose, field
+            yield field, factor * prose
         for inner in field.inner():
             if not inner.is_text:
                 yield from self._scored_boxes(inner, factor, field)
@@ -166,7 +176,9 @@ class ArticleReader:
             if outer.tag == "article":
                 return min(start, outer.start), max(end, outer.end)
         for outer in lineage[:2]:
-            if titles := list(filter(_is_title, outer.children)):
+            heads = (child for child in outer.children if _is_article_head(child))
+            near = (token for element in (outer, *heads) for token in element.children)
+            if titles := list(filter(_is_title, near)):
                 return min(start, titles[-1].start), end
         return start, end
 
@@ -181,6 +193,10 @@ def _is_title(token: Element | Text) -> bool:
     return isinstance(token, Element) and token.tag == "h1"
 
 
+def _is_article_head(token: Element | Text) -> bool:
+    return isinstance(token, Element) and _is_marked(token, frozenset({"hgroup"}), _CONTENT_WORDS)
+
+
 def _is_marked(element: Element, tags: frozenset[str], words: frozenset[str]) -> bool:
     if element.tag in tags:
         return True

@@ -113,6 +113,7 @@ class Page:
                 if attributes is not None:
                     self._start_element(tag, attributes)
                 elif self._open_tags[tag]:
+                    in_link = False
                     while self._end_element() != tag:
                         pass
         self._end_text()

@@ -87,6 +87,14 @@ def test_a_single_page_is_read_by_its_markup():
     assert extract("<nav>Home</nav><footer>Imprint</footer>") == [""]
 
 
+def test_an_article_in_two_boxes_after_an_unclosed_link():
+    source = (
+        "<div class=k1><a href=/>Home</div><div class=entry-header><h1>Title</h1>Share</div>"
+        f"<div class=k2><p>{prose(1, 30)}</div><div class=k3><p>{prose(2, 35)}</div><div>2024</div>"
+    )
+    assert extract(source) == [f"Title\n{prose(1, 30)}\n{prose(2, 35)}"]
+
+
 def test_near_copies_keep_their_shared_paragraphs():
     source, article = site_page(MARKED, 3)
     copies = [source.replace("Title 3", f"Title {at}") for at in range(6)]
