@@ -102,9 +102,8 @@ def _groups_of_texts(docs: DataFrame, minhash: MinHash) -> DataFrame:
     if not further.isEmpty():
         roots = connected_components(roots.unionByName(further))
     grouped = _with_group(nodes.drop("signature"), roots)
-    return with_group_aggregates(grouped, ["group"], {"lowest": F.min("doc_id")}).select(
-        "digest", "n_shingles", "group", "lowest"
-    )
+    lowest = materialize(grouped.groupBy("group").agg(F.min("doc_id").alias("lowest")))
+    return lookup(grouped, lowest, ["group"], spread_by=["node"]).drop("node", "doc_id")
 
 
 def _with_group(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -190,10 +189,10 @@ def _against_other_groups(members: DataFrame) -> DataFrame:
 def _tiled(seats: DataFrame) -> DataFrame:
     """Cut the probes and the targets of each contest into parts, and let every two parts meet."""
     is_probe = F.col("is_probe")
-    weights = {
-        "probe_weight": F.sum(F.when(is_probe, F.col("weight"))),
-        "target_weight": F.sum(F.when(~is_probe, F.col("weight"))),
-    }
+    weights = seats.groupBy("contest").agg(
+        F.sum(F.when(is_probe, F.col("weight"))).alias("probe_weight"),
+        F.sum(F.when(~is_probe, F.col("weight"))).alias("target_weight"),
+    )
 
     def parts(weight: str, is_own_role: Column) -> Column:
         count = F.ceil(F.col(weight) / _TILE_SHINGLES)
@@ -201,7 +200,7 @@ def _tiled(seats: DataFrame) -> DataFrame:
         return F.explode(F.when(is_own_role, own).otherwise(F.sequence(F.lit(0), count - 1)))
 
     return (
-        with_group_aggregates(seats, ["contest"], weights)
+        lookup(seats, materialize(weights), ["contest"], spread_by=["node"])
         .withColumn("probe_part", parts("probe_weight", is_probe))
         .withColumn("target_part", parts("target_weight", ~is_probe))
         .select(*_TILE, "node", "is_probe", "side", "band")
