@@ -49,10 +49,12 @@ class _Report:
 
 _CHANGE_SETTINGS = ("invoice_date", "min_percent")
 
-_STANDARD_REPORTS = (
-    _Report(reports.running_cost_growth, "running_cost", ("min_cost",)),
+_LINE_REPORTS = (
     _Report(reports.row_percent_change, "percent_change", ("min_percent",)),
     _Report(reports.top_cost_rows, "cost"),
+)
+_SUMMED_REPORTS = (
+    _Report(reports.running_cost_growth, "running_cost", ("min_cost",)),
     _Report(reports.credit_savings, "saved_cost", (), SERIES_SUMS),
     _Report(reports.cost_by_service_project, "total_cost", ("min_cost",), SERIES_SUMS),
     _Report(reports.monthly_cost_for_project, "total_cost", ("project_id",), SERIES_SUMS),
@@ -103,11 +105,15 @@ def report_suite_run(
             F.coalesce(F.sum(measure), F.lit(0)).cast("decimal(38,2)").alias("measure_total"),
         )
 
-    with staging_area(spark):
+    def write_from_sums() -> DataFrame:
         finest = facts if fits_one_task(facts) else materialize(series_sums(facts))
         by_id = run_together(spark, (partial(sum_by, finest, key) for key in IDS))
         sums = dict(zip(IDS, by_id, strict=True)) | {SERIES_SUMS: finest}
-        return union_all(run_together(spark, (partial(write, r, sums) for r in _STANDARD_REPORTS)))
+        return union_all(run_together(spark, (partial(write, r, sums) for r in _SUMMED_REPORTS)))
+
+    with staging_area(spark):
+        from_lines = (partial(write, report, {}) for report in _LINE_REPORTS)
+        return union_all(run_together(spark, [write_from_sums, *from_lines]))
 
 
 def refresh_and_report(
