@@ -1,5 +1,6 @@
 """Small file operations on whatever storage Spark can reach: local disk, HDFS or object stores."""
 
+import errno
 import os
 from uuid import uuid4
 
@@ -59,23 +60,35 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a new file appear whole or not at all. Raises FileExistsError if the name is taken.
 
-    Of two racing calls exactly one succeeds on a mounted disk and on HDFS. An object store renames
-    by copying, so there both may.
+    Of two racing calls exactly one succeeds on HDFS and on a disk with hard links. An object store
+    renames by copying, so there both may.
     """
     storage, location = _locate(spark, path)
     draft_path = f"{path.rpartition('/')[0]}/draft-{uuid4().hex}"
     _, draft = _locate(spark, draft_path)
     write_text(spark, draft_path, text)
     try:
-        if storage.getUri().getScheme() == "file":
-            # A rename would replace the rival's file here; a link refuses to.
-            os.link(*(storage.makeQualified(at).toUri().getPath() for at in (draft, location)))
-        elif storage.exists(location) or not storage.rename(draft, location):
+        if not _linked(storage, draft, location) and (
+            storage.exists(location) or not storage.rename(draft, location)
+        ):
             raise FileExistsError(path)
     finally:
         storage.delete(draft, False)
 
 
+def _linked(storage, draft, location) -> bool:
+    """Give a file a second name where that is possible. Unlike a rename, it replaces nothing."""
+    if storage.getUri().getScheme() != "file":
+        return False
+    try:
+        os.link(*(storage.makeQualified(at).toUri().getPath() for at in (draft, location)))
+    except OSError as error:
+        if error.errno not in (errno.ENOSYS, errno.ENOTSUP, errno.EPERM):
+            raise
+        return False
+    return True
+
+
 class NewFolder:
     """A folder made under a fresh random name: the only kind that the library ever removes."""
 

@@ -78,7 +78,12 @@ def test_a_filtering_lookup_equals_the_plain_join(rows, names, how):
     assert balanced(lookup(rows, names, ["key"], how, spread_by=["id"]), "key") == expected
 
 
-def test_the_top_matches_are_found_though_no_leading_row_has_one(rows, names):
+@pytest.mark.parametrize("sieve_is_full", [False, True])
+def test_the_top_matches_are_found_though_no_leading_row_has_one(
+    rows, names, monkeypatch, sieve_is_full
+):
+    if sieve_is_full:
+        monkeypatch.setattr("spendlake.operators.joins.sifted", lambda every_row, *_: every_row)
     order = [F.asc_nulls_first("key"), "id"]
     top = top_matching(rows, {"key": names}, order, 2, spread_by=["id"])
     assert rows_of(top, "id", "name") == [(0, "Hot"), (3, "Hot")]

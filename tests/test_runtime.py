@@ -1,3 +1,4 @@
+import errno
 from pathlib import Path
 from threading import Barrier
 from unittest.mock import Mock
@@ -5,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from spendlake.runtime.concurrency import run_together
+from spendlake.runtime.files import publish_text
 from spendlake.runtime.scratch import materialize, materialize_all, shared_folder, staging_area
 from spendlake.runtime.session import overriding
 
@@ -46,3 +48,11 @@ def test_overridden_settings_return_to_what_they_were(spark):
     with overriding(spark, {"spark.sql.shuffle.partitions": "3", "spendlake.unset": "x"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.getAll == before
+
+
+def test_a_file_is_published_once_on_a_disk_without_hard_links(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("os.link", Mock(side_effect=OSError(errno.ENOTSUP, "no links")))
+    publish_text(spark, f"{tmp_path}/a", "first")
+    with pytest.raises(FileExistsError):
+        publish_text(spark, f"{tmp_path}/a", "second")
+    assert [path.read_text() for path in tmp_path.glob("[!.]*")] == ["first"]
