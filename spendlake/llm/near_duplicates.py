@@ -5,8 +5,9 @@ candidates. Candidates are pruned by their signatures, and the survivors' full s
 
 The pairs of a bucket are never listed. First each node is compared with its bucket's most central
 node, which joins a group of any size in linear work. Then the nodes that are still outside their
-bucket's largest group are compared with the rest of it. That gives the same groups as comparing
-all candidates. Both rounds cut their work into tiles of bounded size.
+bucket's largest group are compared with the rest of it; where they are many, a count of shared
+shingles first removes those that can have no link. That gives the same groups as comparing all
+candidates. Both passes cut their work into tiles of bounded size.
 """
 
 from collections import defaultdict
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spendlake.llm.crowds import BUCKET, out_of_reach
 from spendlake.llm.minhash import VALUE_TYPE, MinHash
 from spendlake.llm.rows import carried, restored
 from spendlake.llm.text import digest, or_empty
@@ -33,6 +35,9 @@ from spendlake.runtime.scratch import materialize, result_of
 _TILE_SHINGLES = 2**18
 _TILE = ("contest", "probe_part", "target_part")
 
+# With more nodes outside a bucket's largest group, counting shingles costs less than comparing.
+_CROWD_NODES = 256
+
 # A probe is compared with the targets of a lower side, so these two meet all others.
 _HIGHEST_SIDE, _LOWEST_SIDE = 2**63 - 1, -1
 
@@ -98,7 +103,8 @@ def _groups_of_texts(docs: DataFrame, minhash: MinHash) -> DataFrame:
         return links.drop(*_TILE)
 
     roots = connected_components(links_among(_against_leaders(members)))
-    further = materialize(links_among(_against_other_groups(_with_group(members, roots))))
+    undecided = _undecided(_with_group(members, roots), suspect_texts, minhash)
+    further = materialize(links_among(_against_other_groups(undecided)))
     if not further.isEmpty():
         roots = connected_components(roots.unionByName(further))
     grouped = _with_group(nodes.drop("signature"), roots)
@@ -138,7 +144,7 @@ def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
         .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(minhash.bands - 1))))
         .select("node", weight.alias("weight"), "band", bucket.alias("bucket"))
     )
-    sized = with_group_aggregates(members, ["bucket", "band"], {"size": F.count("*")})
+    sized = with_group_aggregates(members, BUCKET, {"size": F.count("*")})
     return sized.where(F.col("size") > 1)
 
 
@@ -150,10 +156,10 @@ def _against_leaders(members: DataFrame) -> DataFrame:
     pull = F.sum("size").over(Window.partitionBy("node"))
     leaders = (
         members.withColumn("pull", pull)
-        .groupBy("bucket", "band")
+        .groupBy(BUCKET)
         .agg(F.max_by("node", F.struct("pull", "node")).alias("contest"))
     )
-    led = lookup(members, materialize(leaders), ["bucket", "band"], spread_by=["node"])
+    led = lookup(members, materialize(leaders), BUCKET, spread_by=["node"])
     leads = F.col("node") == F.col("contest")
     return led.select(
         "contest",
@@ -165,18 +171,35 @@ def _against_leaders(members: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _against_other_groups(members: DataFrame) -> DataFrame:
-    """One contest per bucket with several groups: the nodes outside the largest, against all."""
-    unsettled = (
-        members.groupBy("bucket", "band", "group")
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The buckets with several groups: the `largest`, and the number of `outsiders` to it."""
+    outsiders = F.sum("count") - F.max("count")
+    return materialize(
+        members.groupBy(*BUCKET, "group")
         .count()
-        .groupBy("bucket", "band")
-        .agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("groups"))
-        .where(F.col("groups") > 1)
+        .groupBy(BUCKET)
+        .agg(F.max_by("group", "count").alias("largest"), outsiders.alias("outsiders"))
+        .where(F.col("outsiders") > 0)
     )
+
+
+def _undecided(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that may have a link to another group of their bucket, beside its `largest`."""
+    mixed = _mixed_buckets(members)
+    crowded = mixed.where(F.col("outsiders") > _CROWD_NODES)
+    if not crowded.isEmpty():
+        crowd = materialize(lookup(members, crowded, BUCKET, "left_semi", spread_by=["node"]))
+        distant = materialize(out_of_reach(crowd, texts, minhash).select("node", "band"))
+        members = members.join(distant, ["node", "band"], "left_anti")
+        mixed = _mixed_buckets(members)
+    return lookup(members, mixed, BUCKET, spread_by=["node"])
+
+
+def _against_other_groups(members: DataFrame) -> DataFrame:
+    """One contest per bucket: the nodes outside its `largest` group, against all."""
     outside = F.col("group") != F.col("largest")
     roles = F.when(outside, F.lit([False, True])).otherwise(F.lit([False]))
-    return lookup(members, materialize(unsettled), ["bucket", "band"], spread_by=["node"]).select(
+    return members.select(
         F.col("bucket").alias("contest"),
         "node",
         "weight",

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from spendlake.llm.crowds import out_of_reach
 from spendlake.llm.minhash import VALUE_TYPE, MinHash
 from spendlake.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from spendlake.llm.queries import near_duplicate_groups
@@ -45,6 +46,40 @@ def test_crowded_buckets_and_chains_give_the_groups_of_all_pairs(spark, tmp_path
     assert_matches_sql(result, statement("near_duplicate_groups"), corpus)
 
 
+def ruled_out(spark, groups):
+    """The texts that the bound removes, when these groups of texts share one bucket."""
+    listed = [(group, text) for group, texts in enumerate(groups) for text in texts]
+    rows = [(0, 0, node, group, text.encode()) for node, (group, text) in enumerate(listed)]
+    crowd = spark.createDataFrame(rows, "bucket long, band int, node long, group long, text binary")
+    distant = out_of_reach(crowd.drop("text"), crowd["node", "text"], MinHash(shingle_words=1))
+    return {listed[node][1] for (node,) in sorted_rows(distant, "node")}
+
+
+def test_the_bound_spares_exactly_the_fillings_of_a_template_that_can_be_linked(spark):
+    fillings = {"a": 10, "b": 10, "c": 11, "d": 40}
+    texts = [f"{numbered(0, 80)} {numbered(0, size, name)}" for name, size in fillings.items()]
+    assert ruled_out(spark, [[text] for text in texts]) == set(texts[2:])
+
+
+def test_the_bound_parts_two_similar_groups_of_copies(spark, large_plans):
+    groups = [
+        [f"{numbered(0, 80)} {numbered(0, 10, name)} {name}-{copy}" for copy in range(20)]
+        for name in "ab"
+    ]
+    assert ruled_out(spark, groups) == {*groups[0], *groups[1]}
+
+
+def test_links_among_many_fillings_of_a_template_are_all_found(spark, tmp_path):
+    def filled(name, words):
+        return f"{numbered(0, 100)} {numbered(0, words, f'{name}-')}"
+
+    texts = [filled(at, 13 + at % 5) for at in range(900)]
+    longer = [filled(at, 36 + at % 13) for at in range(0, 900, 15)]
+    corpus = write_corpus(tmp_path, documents=enumerate(texts + longer))
+    result = near_duplicate_groups(spark, corpus)
+    assert_matches_sql(result, statement("near_duplicate_groups"), corpus)
+
+
 def test_the_limit_is_exact_and_whole_texts_count(spark):
     opening = prose(1, 50_000)
     texts = [
