@@ -20,6 +20,7 @@ from spendlake.llm.rows import carried, restored
 from spendlake.llm.text import bare_words, digest, gram_hashes
 from spendlake.operators.joins import lookup, union_all
 from spendlake.operators.sieve import sifted
+from spendlake.operators.sizes import is_broadcastable
 from spendlake.runtime.scratch import materialize, result_of
 
 # A fingerprint is one number: a hash above the place of its k-gram, so ties go to the leftmost.
@@ -160,16 +161,20 @@ def _match(texts: DataFrame, items: DataFrame, winnowing: Winnowing, longest: in
         first_near.alias("first_near"),
         F.slice("words", first_near + 1, F.col("place") - first_near + longest).alias("near"),
     )
+    if not is_broadcastable(windows):
+        # The joins will shuffle. Copies go in once, and a sample finds the much-quoted passages.
+        likely = materialize(likely.distinct())
     # However many items share a fingerprint, it can be extended in only a few ways.
     extensions = windows.select("hash", "lead", "length").distinct()
-    return (
-        likely.join(extensions, "hash")
+    extended = (
+        lookup(likely, extensions, ["hash"], spread_by=["digest", "place"])
         .withColumn("start", F.col("place") - F.col("lead"))
         .where(F.col("start") >= 0)
         .withColumn("phrase", _phrase("near", F.abs(F.col("start") - F.col("first_near"))))
-        .join(windows.select("phrase", "item_id"), "phrase")
-        .select("digest", "start", "length", "item_id")
+        .select("digest", "start", "length", "phrase")
     )
+    quoted = windows.select("phrase", "item_id")
+    return lookup(extended, quoted, ["phrase"], spread_by=["digest", "start"]).drop("phrase")
 
 
 def _phrase(words: str, start: Column) -> Column:

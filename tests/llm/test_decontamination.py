@@ -25,6 +25,15 @@ def test_no_window_of_any_length_is_missed_among_many_ties(spark, tmp_path):
     assert_matches_sql(result, statement("benchmark_contamination"), corpus)
 
 
+def test_a_much_quoted_passage_of_a_benchmark_too_large_to_broadcast(spark, tmp_path, large_plans):
+    items = [(at, numbered("q", 10 * at, 10 * at + 30)) for at in range(5)]
+    quoting = [f"{prose(at, at % 40)} {numbered('q', 8, 26 + at % 3)}" for at in range(150)]
+    texts = [*quoting, *quoting[:1] * 100, *(prose(at) for at in range(20))]
+    corpus = write_corpus(tmp_path, documents=enumerate(texts), benchmark=items)
+    result = benchmark_contamination(spark, corpus)
+    assert_matches_sql(result, statement("benchmark_contamination"), corpus)
+
+
 def test_spans_and_the_exact_limit(spark):
     benchmark = frame(spark, "benchmark", [(9, numbered("q", 0, 30)), (10, numbered("q", 17, 30))])
     texts = [
