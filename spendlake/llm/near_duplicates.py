@@ -60,9 +60,17 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """Keep one row of each group of `find_near_duplicates`, even if that row is repeated."""
+    """Keep one row of each group of `find_near_duplicates`: that with the smallest id.
+
+    If several rows of the group have that id, a hash of their contents picks the same one in any
+    order of the input.
+    """
     kept = _grouped(docs, minhash).where("kept")
-    return kept.dropDuplicates(["group", "doc_id"]).select("row.*")
+    # Settling ties shuffles the texts once more, so the ids first tell whether there can be any.
+    if not docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        lot = F.xxhash64(F.col("row").cast("string"))
+        kept = kept.groupBy("group", "doc_id").agg(F.min_by("row", lot).alias("row"))
+    return kept.select("row.*")
 
 
 def _grouped(docs: DataFrame, minhash: MinHash, columns: Sequence[str] | None = None) -> DataFrame:

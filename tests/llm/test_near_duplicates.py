@@ -98,3 +98,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted_rows(kept, "doc_id", "kept") == [(at, "kept") for at in (None, 3, 5, 6)]
+
+
+def test_a_tie_between_rows_of_one_id_ends_alike_in_any_order(spark):
+    rows = [(1, "a b", "en", source) for source in ("web", "books", None)]
+    forward, backward = (
+        drop_near_duplicates(frame(spark, "documents", order).coalesce(1)).collect()
+        for order in (rows, rows[::-1])
+    )
+    assert len(forward) == 1 and forward == backward
