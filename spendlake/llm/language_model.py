@@ -32,6 +32,7 @@ from spendlake.llm.elias_fano import join_parts, split_parts
 from spendlake.llm.id_columns import Columns, pack, run_starts, summed, unpack
 from spendlake.llm.ngram_trie import ABSENT, STEPS_PER_DECADE, Level, quantise
 from spendlake.llm.vocabulary import UNKNOWN, Unigrams, count_words, encode, tokenize
+from spendlake.operators.sizes import shuffle_partitions
 from spendlake.runtime import files
 from spendlake.runtime.scratch import materialize, passing_steps, result_of, scratch_path
 
@@ -39,6 +40,9 @@ BLOCK_BYTES = 8 * 1024**2
 SHARD_TOKENS = 1_000_000
 SMOOTHING = 8.0
 
+# Beyond so many shards per shuffle partition, a task builds several tries, one after the other.
+_TASKS_PER_PARTITION = 4
+
 _HEAPS_EXPONENT = 0.8
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _PARCEL = {"shard": pa.int32(), "grams": pa.binary()}
@@ -202,9 +206,10 @@ def _write_tries(encoded: DataFrame, model: LanguageModel, shard_tokens: int) ->
         training_grams, "shard int, grams binary"
     )
     every_shard = encoded.sparkSession.range(model.shards).selectExpr("int(id) AS shard")
+    tasks = min(model.shards, _TASKS_PER_PARTITION * shuffle_partitions(encoded.sparkSession))
     return (
         parcels.unionByName(every_shard, allowMissingColumns=True)
-        .repartitionById(model.shards, "shard")
+        .repartitionById(tasks, "shard")
         .groupBy("shard")
         .applyInArrow(build, "shard int, bytes long")
     )

@@ -72,12 +72,12 @@ def test_scores_follow_the_formulas_across_shards_and_blocks(spark, large_plans)
 
 
 def test_a_stored_model_scores_alike_with_any_number_of_shards(spark, tmp_path):
-    training = documents(spark, [babble(seed, 9) for seed in range(6)])
+    training = documents(spark, [babble(seed, 9) for seed in range(12)])
     train_language_model(training, str(tmp_path / "a model"), shard_tokens=3)
     docs = with_extras(documents(spark, [babble(9, 50), None]), "score", "held_out", "block")
     models = load_language_model(spark, str(tmp_path / "a model")), train_language_model(training)
     many, one = (sorted(score_texts(docs, model).collect()) for model in models)
-    assert [model.shards for model in models] == [21, 1] and many == one
+    assert [model.shards for model in models] == [41, 1] and many == one
 
 
 def test_a_model_that_has_seen_nothing_scores_zero(spark):
