@@ -1,4 +1,4 @@
-"""Columns of non-negative integers, summed within a task and packed to travel as one value.
+"""Columns of integers, summed within a task and packed to travel as one value.
 
 A row of a Spark shuffle costs tens of bytes. Packed, a word id costs about two.
 """
@@ -22,24 +22,52 @@ def summed(keys: Columns, counts: np.ndarray) -> list[np.ndarray]:
     """The distinct rows of `keys` in ascending order, followed by the sums of their counts."""
     combined = np.zeros(len(counts), np.int64)
     for key in keys:
-        span = int(key.max(initial=0)) + 1
-        if (int(combined.max(initial=0)) + 1) * span >= 2**63:
-            combined = np.unique(combined, return_inverse=True)[1]
-        combined = combined * span + key
+        digit = key - _lowest(key)
+        if _span(combined) * _span(digit) >= 2**63:
+            combined = _ranks(combined)
+            digit = digit if _span(combined) * _span(digit) < 2**63 else _ranks(digit)
+        combined *= _span(digit)
+        combined += digit
     order = np.argsort(combined)
     starts = np.flatnonzero(run_starts([combined[order]]))
     firsts = order[starts]
     return [*(key[firsts] for key in keys), np.add.reduceat(counts[order], starts)]
 
 
+def _lowest(column: np.ndarray) -> int:
+    return int(column.min()) if len(column) else 0
+
+
+def _span(column: np.ndarray) -> int:
+    return int(column.max(initial=0)) + 1
+
+
+def _ranks(column: np.ndarray) -> np.ndarray:
+    return np.unique(column, return_inverse=True)[1]
+
+
+def scattered(keys: Columns, places: int) -> np.ndarray:
+    """One of so many places for each row, by Fibonacci hashing of its `keys`."""
+    mixed = np.uint64(0)
+    for key in keys:
+        mixed = (mixed + key.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(32)).astype(np.int64) % places
+
+
 def pack(columns: Columns) -> bytes:
-    """Compress each byte of each column on its own, since the higher ones are mostly zero."""
-    widths = [max(1, (int(column.max(initial=0)).bit_length() + 7) // 8) for column in columns]
+    """Compress each byte of each column on its own, since the higher ones are mostly zero.
+
+    Values count from their column's lowest, so a constant column takes no room.
+    """
+    lows = list(map(_lowest, columns))
+    excesses = [column - low for column, low in zip(columns, lows)]
+    widths = [((_span(excess) - 1).bit_length() + 7) // 8 for excess in excesses]
+    header = bytes([len(widths), *widths]) + np.array([len(columns[0]), *lows], "<i8").tobytes()
     stream = zstandard.ZstdCompressor(level=1).compressobj()
-    parts = [stream.compress(bytes([len(widths), *widths]))]
-    for column, width in zip(columns, widths):
+    parts = [stream.compress(header)]
+    for excess, width in zip(excesses, widths):
         for byte in range(width):
-            parts.append(stream.compress((column >> 8 * byte).astype(np.uint8)))
+            parts.append(stream.compress((excess >> 8 * byte).astype(np.uint8)))
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
 
@@ -47,7 +75,11 @@ def pack(columns: Columns) -> bytes:
 def unpack(packed: bytes) -> list[np.ndarray]:
     data = zstandard.ZstdDecompressor().decompressobj().decompress(packed)
     widths = data[1 : 1 + data[0]]
-    planes = iter(np.split(np.frombuffer(data, np.uint8, offset=1 + len(widths)), sum(widths)))
-    return [
-        sum(next(planes).astype(np.int64) << 8 * byte for byte in range(width)) for width in widths
-    ]
+    rows, *lows = np.frombuffer(data, "<i8", 1 + len(widths), 1 + len(widths)).tolist()
+    body = np.frombuffer(data, np.uint8)[len(data) - rows * sum(widths) :]
+    planes = iter(body.reshape(sum(widths), rows))
+    columns = [np.full(rows, low, np.int64) for low in lows]
+    for column, width in zip(columns, widths):
+        for byte in range(width):
+            column += next(planes).astype(np.int64) << 8 * byte
+    return columns

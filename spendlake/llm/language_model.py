@@ -3,7 +3,7 @@
 Every n-gram of the training texts is kept. A trigram "u v w" belongs to the shard of its last two
 words (Brants et al., EMNLP 2007), so one shard answers for a token at every order, and frequent
 words are spread over all shards. The model is never gathered or broadcast: blocks of texts send
-their distinct n-grams to the shards, and get back one sum per text.
+their distinct n-grams to the shards in `parcels`, and get back sums per text.
 
 Each order is interpolated with the one below it, which counts as m extra observations:
 
@@ -19,8 +19,6 @@ shard of "u v", so it is charged one token early and left out of the stored trig
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +27,9 @@ from pyspark.sql import functions as F
 
 from spendlake.llm import task_files
 from spendlake.llm.elias_fano import join_parts, split_parts
-from spendlake.llm.id_columns import Columns, pack, run_starts, summed, unpack
+from spendlake.llm.id_columns import Columns, run_starts, scattered, summed, unpack
 from spendlake.llm.ngram_trie import ABSENT, STEPS_PER_DECADE, Level, quantise
+from spendlake.llm.parcels import PARCEL, Route, loads, per_load
 from spendlake.llm.vocabulary import UNKNOWN, Unigrams, count_words, encode, tokenize
 from spendlake.operators.sizes import shuffle_partitions
 from spendlake.runtime import files
@@ -43,9 +42,10 @@ SMOOTHING = 8.0
 # Beyond so many shards per shuffle partition, a task builds several tries, one after the other.
 _TASKS_PER_PARTITION = 4
 
+# The arrays of so many lookups fit a processor's cache.
+_LOOKUPS_AT_ONCE = 2**15
+
 _HEAPS_EXPONENT = 0.8
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-_PARCEL = {"shard": pa.int32(), "grams": pa.binary()}
 
 
 @dataclass(frozen=True)
@@ -57,10 +57,6 @@ class LanguageModel:
     smoothing: float
     unigrams: Unigrams
 
-    def shard_of(self, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
-        mixed = (previous.astype(np.uint64) * _MIXER + word.astype(np.uint64)) * _MIXER
-        return (mixed >> np.uint64(32)).astype(np.int64) % self.shards
-
     def bigram_probability(
         self, previous: np.ndarray, word: np.ndarray, count: np.ndarray | int
     ) -> np.ndarray:
@@ -157,54 +153,44 @@ def _train(
     settings = {"shards": unigrams.tokens // shard_tokens + 1, "smoothing": smoothing}
     model = LanguageModel(folder, unigrams=unigrams, **settings)
     with passing_steps(spark):
-        _write_tries(encoded, model, shard_tokens).write.parquet(f"{folder}/shards")
+        _write_tries(encoded, model).write.parquet(f"{folder}/shards")
     files.publish_text(spark, f"{folder}/model.json", json.dumps(settings))
     return model, encoded
 
 
-def _by_shard(model: LanguageModel, ids: np.ndarray, *more: np.ndarray) -> pa.RecordBatch:
-    """Count the rows (v, w, u, *more) for the trigrams "u v w" of texts, and pack them by shard."""
+def _trigrams(model: LanguageModel, ids: np.ndarray, *more: np.ndarray) -> Columns:
+    """The row (shard, v, w, u, *more, 1) for each trigram "u v w" of texts."""
     end = model.unigrams.end_id
     # Every text closes with the end mark, which thus also opens the next. Nothing precedes it.
     previous = np.roll(ids, 1)
     earlier = np.where(previous == end, UNKNOWN, np.roll(ids, 2))
-    keys = [model.shard_of(previous, ids), previous, ids, earlier, *more]
-    shards, *columns = summed(keys, np.ones(len(ids), np.int64))
-    starts = np.flatnonzero(run_starts([shards]))
-    parcels = [
-        pack([column[start:stop] for column in columns])
-        for start, stop in pairwise([*starts, len(shards)])
-    ]
-    return pa.record_batch([shards[starts], parcels], pa.schema(_PARCEL))
+    shard = scattered([previous, ids], model.shards)
+    return [shard, previous, ids, earlier, *more, np.ones(len(ids), np.int64)]
 
 
-def _write_tries(encoded: DataFrame, model: LanguageModel, shard_tokens: int) -> DataFrame:
+def _write_tries(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     """Build the trie of every shard, and list their sizes."""
+    to_shards = Route.to(model.shards)
 
     def training_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _rows(batches):
             trains = np.repeat([held is False for held in block["held_out"]], block["n_tokens"])
-            yield _by_shard(model, unpack(block["tokens"])[0][trains])
+            yield to_shards.send(_trigrams(model, unpack(block["tokens"])[0][trains]))
 
     def build(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        parts, waiting = [[np.zeros(0, np.int64)] * 4], 0
-        for parcel in _rows(batches):
-            if parcel["grams"]:
-                parts.append(unpack(parcel["grams"]))
-                waiting += len(parts[-1][0])
-            if waiting > shard_tokens:
-                parts, waiting = [_merged(parts)], 0
-        trie = _encode_trie(model, *_merged(parts))
+        counted = [np.zeros(0, np.int64)] * 4
+        for _, grams in loads(batches):
+            counted = _merged(counted, grams)
+        trie = _encode_trie(model, *counted)
         with task_files.Draft(f"{model.folder}/tries") as draft:
             draft.write(trie.tobytes())
             draft.commit(f"{key[0]}.trie")
         yield pa.record_batch({"shard": [key[0]], "bytes": [trie.nbytes]})
 
-    parcels = encoded.select("held_out", "n_tokens", "tokens").mapInArrow(
-        training_grams, "shard int, grams binary"
-    )
+    sent = encoded.select("held_out", "n_tokens", "tokens").mapInArrow(training_grams, PARCEL)
+    parcels = to_shards.relay(sent).withColumn("shard", F.col("address").cast("int"))
     every_shard = encoded.sparkSession.range(model.shards).selectExpr("int(id) AS shard")
     tasks = min(model.shards, _TASKS_PER_PARTITION * shuffle_partitions(encoded.sparkSession))
     return (
@@ -220,7 +206,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         yield from (row.as_py() for row in batch.to_struct_array())
 
 
-def _merged(parts: list[Columns]) -> Columns:
+def _merged(*parts: Columns) -> Columns:
     *keys, counts = map(np.concatenate, zip(*parts))
     return summed(keys, counts)
 
@@ -277,50 +263,39 @@ def _look_up(
 
 
 def _score(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    to_shards, to_blocks = Route.to(model.shards), Route.to(encoded.count())
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _rows(batches):
+            (ids,) = unpack(block["tokens"])
             text_of = np.arange(len(block["n_tokens"])).repeat(block["n_tokens"])
-            parcels = _by_shard(model, unpack(block["tokens"])[0], text_of)
-            yield parcels.append_column("of", pa.repeat(block["block"], len(parcels)))
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @lru_cache(maxsize=1)
-        def trie_of(shard: int) -> list[Level]:
-            stored = task_files.mapped(f"{model.folder}/tries/{shard}.trie")
-            return [Level(level) for level in split_parts(np.frombuffer(stored, np.int64))]
-
-        def sums_by_text(parcel: dict) -> bytes:
-            *gram, text_of, counts = unpack(parcel["grams"])
-            steps = _look_up(model, trie_of(parcel["shard"]), *gram)
-            texts, sums = summed([text_of], counts * steps)
-            return pack([np.diff(texts, prepend=0), np.abs(sums), sums > 0])
-
-        for batch in batches:
-            sums = pa.array(list(map(sums_by_text, _rows([batch]))), pa.binary())
-            yield pa.record_batch({"of": batch["of"], "sums": sums})
+            yield to_shards.send(_trigrams(model, ids, np.full_like(ids, block["block"]), text_of))
+
+    def answer(shard: int, asked: Columns) -> pa.RecordBatch:
+        stored = task_files.mapped(f"{model.folder}/tries/{shard}.trie")
+        trie = [Level(level) for level in split_parts(np.frombuffer(stored, np.int64))]
+        *gram, block_of, text_of, counts = asked
+        steps = [
+            _look_up(model, trie, *(ids[at : at + _LOOKUPS_AT_ONCE] for ids in gram))
+            for at in range(0, len(counts), _LOOKUPS_AT_ONCE)
+        ]
+        return to_blocks.send([block_of, text_of, counts * np.concatenate(steps)])
 
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
         texts = {name: block[name][0].values for name in block.column_names if name != "block"}
         steps = np.zeros(len(texts["doc_id"]), np.int64)
-        for parcel in answers["sums"]:
-            gaps, sizes, is_positive = unpack(parcel.as_py())
-            steps[np.cumsum(gaps)] += np.where(is_positive, sizes, -sizes)
+        for _, (text_of, sums) in loads(answers.to_batches()):
+            np.add.at(steps, text_of, sums)
         # Rounding could lift a text that is all but certain above probability 1.
         return pa.table(texts | {"score": np.minimum(steps, 0) / STEPS_PER_DECADE})
 
-    # A trie is only read here, so Spark may split a much-asked shard between tasks.
-    answers = (
-        encoded.select("block", "n_tokens", "tokens")
-        .mapInArrow(ask, "shard int, grams binary, of long")
-        .hint("rebalance", "shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(answer, "of long, sums binary")
-    )
+    questions = encoded.select("block", "n_tokens", "tokens").mapInArrow(ask, PARCEL)
+    answers = to_blocks.relay(per_load(to_shards.relay(questions), answer))
     counted = encoded.drop("tokens")
     per_text = counted.select(F.inline(F.arrays_zip(*counted.drop("block").columns))).schema
     return (
         counted.groupBy("block")
-        .cogroup(answers.groupBy("of"))
+        .cogroup(answers.groupBy("address"))
         .applyInArrow(add_up, f"{per_text.toDDL()}, score double")
         .withColumn("train_tokens", F.lit(model.unigrams.tokens).cast("long"))
         .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -80,6 +80,19 @@ def test_a_stored_model_scores_alike_with_any_number_of_shards(spark, tmp_path):
     assert [model.shards for model in models] == [41, 1] and many == one
 
 
+def test_relays_change_no_score(spark, monkeypatch):
+    docs = documents(spark, [*ODD_TEXTS, *map(prose, range(40)), *[babble(1, 90)] * 20])
+
+    def scores():
+        held_out = F.col("doc_id") % 4 == 0
+        return sorted(train_and_score(docs, held_out, shard_tokens=300, block_bytes=3000).collect())
+
+    direct = scores()
+    monkeypatch.setattr("spendlake.llm.parcels._FAN_OUT", 3)
+    monkeypatch.setattr("spendlake.llm.parcels._LOAD_ROWS", 100)
+    assert scores() == direct
+
+
 def test_a_model_that_has_seen_nothing_scores_zero(spark):
     (row,) = train_and_score(documents(spark, ["a b"]), F.lit(True)).collect()
     assert tuple(row) == (0, True, 3, 0, 0, 0.0, 0.0)
