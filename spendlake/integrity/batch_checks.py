@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.predicates import all_set, is_complete
 from spendlake.integrity.charge_keys import possible_rivals
-from spendlake.integrity.members import known_ids, new_members, with_unknown_ids
+from spendlake.integrity.members import known_ids, new_members, unstored_ids, with_unknown_ids
 from spendlake.operators.groups import first_per_key, with_group_aggregates
 from spendlake.operators.joins import lookup
 from spendlake.operators.ordered import with_previous, with_running_sums
@@ -38,8 +38,9 @@ def staged_constraint_violations(spark: SparkSession, source: Source) -> DataFra
         *(F.when(F.isnull(c), violation(c, "not_null", no_value)) for c in REQUIRED_VALUES),
         *(F.when(F.col(f"unknown_{c}"), violation(c, "foreign_key", F.col(c))) for c in IDS),
     )
+    costs = tables["staged_costs"]
     return (
-        with_unknown_ids(tables["staged_costs"], known)
+        with_unknown_ids(costs, unstored_ids(costs, known))
         .select(*ORIGIN, F.explode(violations).alias("found"))
         .where(F.isnotnull("found"))
         .select(*ORIGIN, "found.*")

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from spendlake.functions.predicates import all_set
 from spendlake.operators.groups import first_per_key
 from spendlake.operators.joins import lookup
+from spendlake.operators.sieve import sifted
+from spendlake.operators.sizes import fits_one_task
+from spendlake.runtime.scratch import materialize_all
 from spendlake.schemas import DIMENSIONS, IDS, PROJECT, SERVICE, SKU, TEXT, Dimension
 
 
@@ -31,7 +34,7 @@ def new_members(offers: DataFrame, stored: DataFrame, dimension: Dimension) -> D
         *dimension.columns, F.col("file_name").alias("source_file")
     )
     firsts = first_per_key(complete, [dimension.key], ["source_file", *dimension.attributes])
-    return firsts.join(stored.select(dimension.key), dimension.key, "left_anti")
+    return _join_ids(firsts, stored.select(dimension.key), dimension.key, "left_anti")
 
 
 def known_ids(stored: DataFrame, added: DataFrame, dimension: Dimension) -> DataFrame:
@@ -41,19 +44,47 @@ def known_ids(stored: DataFrame, added: DataFrame, dimension: Dimension) -> Data
     )
 
 
-def with_unknown_ids(costs: DataFrame, known: Mapping[Dimension, DataFrame]) -> DataFrame:
+def unstored_ids(
+    costs: DataFrame, known: Mapping[Dimension, DataFrame]
+) -> dict[Dimension, DataFrame]:
+    """The ids of `costs` that the star lacked, each with known_since; null if no file names it.
+
+    Only these can be unknown to a file, so the charges need not be joined to whole dimensions.
+    """
+
+    def unstored(dimension: Dimension) -> DataFrame:
+        used = costs.select(dimension.key).dropna().distinct()
+        dated = _join_ids(used, known[dimension], dimension.key, "left")
+        return dated.where(~F.col("known_since").eqNullSafe(""))
+
+    return dict(zip(DIMENSIONS, materialize_all(*map(unstored, DIMENSIONS)), strict=True))
+
+
+def _join_ids(batch: DataFrame, members: DataFrame, key: str, how: str) -> DataFrame:
+    """Join a batch's distinct ids to a dimension by shuffle, sifting a large dimension first.
+
+    A broadcast would gather the whole dimension in one place again for every commit of a load.
+    """
+    if not fits_one_task(members):
+        members = sifted(members, batch, F.xxhash64(key))
+    return batch.join(members.hint("merge"), key, how)
+
+
+def with_unknown_ids(costs: DataFrame, unstored: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Add a flag unknown_<id column> per dimension: the id is set, but not yet known to the file.
 
-    Files load in name order, so an id that only a later file names comes too late.
+    `unstored` holds the `unstored_ids` of these charges. Files load in name order, so an id that
+    only a later file names comes too late.
     """
+    known_since = F.when(F.col("_unstored"), F.col("known_since")).otherwise("")
+    in_time = F.coalesce(known_since <= F.col("file_name"), F.lit(False))
     # The projects go last: they alone are likely to need a shuffle, and so a look at the keys.
     for dimension in (SERVICE, SKU, PROJECT):
-        key = dimension.key
-        in_time = F.coalesce(F.col("known_since") <= F.col("file_name"), F.lit(False))
+        key, ids = dimension.key, unstored[dimension].withColumn("_unstored", F.lit(True))
         costs = (
-            lookup(costs, known[dimension], [key], "left", spread_by=["file_name", "line_no"])
+            lookup(costs, ids, [key], "left", spread_by=["file_name", "line_no"])
             .withColumn(f"unknown_{key}", F.isnotnull(key) & ~in_time)
-            .drop("known_since")
+            .drop("known_since", "_unstored")
         )
     return costs
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.predicates import first_that_applies
 from spendlake.integrity.charge_keys import absent_charges, possible_rivals
-from spendlake.integrity.members import known_ids, new_members, with_unknown_ids
+from spendlake.integrity.members import known_ids, new_members, unstored_ids, with_unknown_ids
 from spendlake.operators.joins import lookup
 from spendlake.operators.sizes import is_broadcastable
 from spendlake.plans.cost_ids import BY_NAME, reserve_ids
@@ -101,9 +101,10 @@ def _with_reasons(costs: DataFrame, known: Mapping[Dimension, DataFrame]) -> Dat
     )
     if "fault" in costs.columns:
         reason = F.coalesce("fault", reason)
-    checked = with_unknown_ids(costs, known).select(*ORIGIN, *CHARGE, reason.alias("reason"))
+    unstored = unstored_ids(costs, known)
+    checked = with_unknown_ids(costs, unstored).select(*ORIGIN, *CHARGE, reason.alias("reason"))
     # The result is read several times. Broadcast lookups are cheaper to repeat than to store.
-    return checked if all(map(is_broadcastable, known.values())) else materialize(checked)
+    return checked if all(map(is_broadcastable, unstored.values())) else materialize(checked)
 
 
 def _refuse_whole_files(checked: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+from contextlib import contextmanager
+from hashlib import sha512
 from pathlib import Path
 
 import pytest
@@ -34,6 +36,18 @@ def landing(tmp_path):
     return write_exports(tmp_path / "landing", EXPORTS)
 
 
+@contextmanager
+def small_results(spark):
+    """In the block, any stage that collects or broadcasts more than a megabyte fails."""
+    settings, name = spark.sparkContext._conf, "spark.driver.maxResultSize"
+    earlier = settings.get(name, "1g")
+    settings.set(name, "1m")
+    try:
+        yield
+    finally:
+        settings.set(name, earlier)
+
+
 def star_content(tables):
     return {table: sorted_rows(tables[table]) for table in STAR_TABLES}
 
@@ -100,6 +114,29 @@ def test_each_landed_file_is_added_once(spark, landing, warehouse_dir, data_set)
     ]
 
 
+def test_commits_check_their_ids_without_broadcasting_the_stored_ones(
+    spark, tmp_path, warehouse_dir, data_set, both_plans
+):
+    # Made up for the test: 2.5 MB of ids, and a second file that uses ids without naming them.
+    ids = [sha512(b"%d" % number).hexdigest() for number in range(20_000)]
+    named, unnamed = (ids[1], "new"), (ids[2], "new", "stray")
+    exports = {
+        "a.csv": export(*(export_line(project_id=one) for one in named)),
+        "b.csv": export(*(export_line(project_id=one, project_name="") for one in unnamed)),
+    }
+    plans.adopt_star(spark, data_set(projects=[(one, "Old", "org") for one in ids]), warehouse_dir)
+    landing = write_exports(tmp_path / "landing", exports)
+    with small_results(spark):
+        tables = plans.incremental_load(spark, landing, warehouse_dir, files_per_commit=1)
+
+    facts = sorted_rows(tables["cost_facts"], "cost_id", "project_id")
+    assert facts == [(1, ids[1]), (2, "new"), (3, ids[2]), (4, "new")]
+    rejects = rows_of(tables["rejected_costs"], "project_id", "reason")
+    assert rejects == [("stray", "unknown_project_id")]
+    projects = [("new", "P", "org", "a.csv"), *((one, "Old", "org", None) for one in ids)]
+    assert sorted_rows(tables["projects"]) == sorted(projects)
+
+
 def test_one_call_leads_from_exports_to_written_reports(spark, landing, tmp_path):
     plans.refresh_and_report(spark, landing, str(tmp_path / "out"))
     assert len(list((tmp_path / "out/reports").iterdir())) == 15
