report_suite_run: stop rereading a near copy of the facts

Symptom: Writing the 15 reports read twelve times as many rows as the fact table holds.
Evidence: On 2.65M facts, the shared sums per series and invoice date had 2.17M rows and were scanned eight times, on top of five scans of the facts.
Fix: Share smaller tables: sums per id and date from one scan, and a total per series that picks the few lines top_cost_rows and running_cost_growth need.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 995 -> 882 s, shuffle 4.87 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 1.70 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 503 -> 411 MB; at 6 GB of input CPU 4556 -> 3116 s, shuffle 33.34 -> 17.83 GB, spill 1.25 -> 0.00 GB, read 24.25 -> 10.19 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 940 -> 638 MB; with hot keys, at 1 GB of input CPU 955 -> 858 s, shuffle 4.77 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 1.78 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 411 MB.

@@ -1,7 +1,7 @@
 """Writing the star's reports and dashboard tables, each to its own folder of plain Parquet."""
 
 from collections import ChainMap
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from spendlake import reports
 from spendlake.functions.money import Threshold, total
 from spendlake.functions.months import invoice_month
+from spendlake.functions.predicates import first_that_applies
 from spendlake.operators.joins import lookup, union_all
 from spendlake.operators.sizes import fits_one_task
 from spendlake.plans.export_load import full_refresh
 from spendlake.reports import defaults
-from spendlake.reports.invoice_lines import SERIES_SUMS, series_sums
+from spendlake.reports.invoice_lines import leading_lines, series_totals
 from spendlake.runtime.concurrency import run_together
-from spendlake.runtime.scratch import materialize, session_folder, staging_area
+from spendlake.runtime.scratch import materialize, scratch_path, session_folder, staging_area
 from spendlake.schemas import CHARGE, DIMENSIONS, IDS, PROJECT, SERVICE, SKU
 from spendlake.sources import Source, Tables, open_tables, write_output
 
@@ -37,8 +38,8 @@ class ReportSettings:
 class _Report:
     """A report of the suite: its function, the column that sums it up, and what it is given.
 
-    A report that needs no more than the cost per invoice date and `summed_by`, an id or the whole
-    series, reads that instead of the facts.
+    A report that needs no more than sums reads those instead of the facts. `summed_by` is an id,
+    for its cost per invoice date, or "series", for the all-time cost of each.
     """
 
     build: Callable[..., DataFrame]
@@ -49,18 +50,18 @@ class _Report:
 
 _CHANGE_SETTINGS = ("invoice_date", "min_percent")
 
-_LINE_REPORTS = (
-    _Report(reports.row_percent_change, "percent_change", ("min_percent",)),
+_LINE_CHANGES = _Report(reports.row_percent_change, "percent_change", ("min_percent",))
+_SERIES_REPORTS = (
+    _Report(reports.running_cost_growth, "running_cost", ("min_cost",)),
     _Report(reports.top_cost_rows, "cost"),
+    _Report(reports.cost_by_service_project, "total_cost", ("min_cost",), "series"),
 )
-_SUMMED_REPORTS = (
-    _Report(reports.running_cost_growth, "running_cost", ("min_cost",)),
-    _Report(reports.credit_savings, "saved_cost", (), SERIES_SUMS),
-    _Report(reports.cost_by_service_project, "total_cost", ("min_cost",), SERIES_SUMS),
-    _Report(reports.monthly_cost_for_project, "total_cost", ("project_id",), SERIES_SUMS),
+_INVOICE_REPORTS = (
     _Report(reports.cost_by_project, "total_cost", ("min_cost",), "project_id"),
     _Report(reports.monthly_cost_by_project, "total_cost", (), "project_id"),
     _Report(reports.project_percent_change, "percent_change", _CHANGE_SETTINGS, "project_id"),
+    _Report(reports.credit_savings, "saved_cost", (), "service_id"),
+    _Report(reports.monthly_cost_for_project, "total_cost", ("project_id",), "service_id"),
     _Report(reports.monthly_cost, "monthly_cost", (), "service_id"),
     _Report(reports.cost_by_service, "total_cost", ("min_cost",), "service_id"),
     _Report(reports.monthly_cost_by_service, "service_cost", (), "service_id"),
@@ -70,6 +71,28 @@ _SUMMED_REPORTS = (
 )
 
 
+def _invoice_sums(facts: DataFrame, project_id: str) -> dict[str, DataFrame]:
+    """For each of the three ids, the cost and usage per id and invoice date, from a single scan.
+
+    The sums by service also tell credit types apart, and the given project from all others.
+    """
+    grains = (["project_id"], ["service_id", "credit_type", "chosen_project"], ["sku_id"])
+    keys = [key for grain in grains for key in grain]
+    sums = (
+        facts.withColumn("chosen_project", F.when(F.col("project_id") == project_id, project_id))
+        .groupingSets([[*grain, "invoice_date"] for grain in grains], *keys, "invoice_date")
+        .agg(
+            first_that_applies({key: F.grouping(key) == 0 for key in IDS}).alias("summed_by"),
+            *(total(column).alias(column) for column in ("cost", "usage_amount")),
+        )
+        .withColumn("project_id", F.coalesce("project_id", "chosen_project"))
+        .drop("chosen_project")
+    )
+    # In a folder per id, so that a report reads no sums but its own.
+    stored = write_output(sums, scratch_path(facts.sparkSession), "sums", partition_by="summed_by")
+    return {key: stored.where(F.col("summed_by") == key) for key in IDS}
+
+
 def report_suite_run(
     spark: SparkSession,
     source: Source,
@@ -86,16 +109,12 @@ def report_suite_run(
     facts = tables["cost_facts"]
     star = {"cost_facts": facts} | {d.table: tables[d.table] for d in DIMENSIONS}
 
-    def sum_by(rows: DataFrame, key: str) -> DataFrame:
-        columns = ["cost", "usage_amount"] if key == SKU.key else ["cost"]
-        sums = (total(column).alias(column) for column in columns)
-        return materialize(rows.groupBy(key, "invoice_date").agg(*sums))
-
-    def write(report: _Report, sums: Mapping[str, DataFrame]) -> DataFrame:
+    def write(report: _Report, shared: Mapping[str, DataFrame]) -> DataFrame:
         name = report.build.__name__
+        sums = {"cost_facts": shared[report.summed_by]} if report.summed_by else {}
         rows = report.build(
             spark,
-            ChainMap({"cost_facts": sums.get(report.summed_by, facts)}, sums, star),
+            ChainMap(sums, shared, star),
             **{setting: getattr(settings, setting) for setting in report.settings},
         )
         measure = F.col(report.measure).cast("decimal(28,2)")
@@ -105,15 +124,21 @@ def report_suite_run(
             F.coalesce(F.sum(measure), F.lit(0)).cast("decimal(38,2)").alias("measure_total"),
         )
 
+    def write_all(group: Sequence[_Report], shared: Mapping[str, DataFrame]) -> DataFrame:
+        return union_all(run_together(spark, (partial(write, report, shared) for report in group)))
+
+    def write_from_series() -> DataFrame:
+        if fits_one_task(facts):
+            return write_all(_SERIES_REPORTS, {"series": facts})
+        totals = materialize(series_totals(facts, star))
+        return write_all(_SERIES_REPORTS, {"series": totals} | leading_lines(facts, totals))
+
     def write_from_sums() -> DataFrame:
-        finest = facts if fits_one_task(facts) else materialize(series_sums(facts))
-        by_id = run_together(spark, (partial(sum_by, finest, key) for key in IDS))
-        sums = dict(zip(IDS, by_id, strict=True)) | {SERIES_SUMS: finest}
-        return union_all(run_together(spark, (partial(write, r, sums) for r in _SUMMED_REPORTS)))
+        return write_all(_INVOICE_REPORTS, _invoice_sums(facts, settings.project_id))
 
     with staging_area(spark):
-        from_lines = (partial(write, report, {}) for report in _LINE_REPORTS)
-        return union_all(run_together(spark, [write_from_sums, *from_lines]))
+        steps = [write_from_series, write_from_sums, partial(write, _LINE_CHANGES, {})]
+        return union_all(run_together(spark, steps))
 
 
 def refresh_and_report(

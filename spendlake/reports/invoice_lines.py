@@ -12,6 +12,7 @@ from spendlake.functions.money import Threshold, percent_change, total, total_wh
 from spendlake.functions.predicates import all_set
 from spendlake.operators.joins import join_null_safe, lookup, top_matching
 from spendlake.operators.ordered import with_previous_by_runs, with_total_to_date
+from spendlake.operators.sieve import sifted
 from spendlake.operators.sizes import fits_one_task
 from spendlake.reports import defaults
 from spendlake.runtime.scratch import materialize
@@ -25,16 +26,46 @@ _LINE_ORDER = ("invoice_date", "usage_start_date", "cost_id")
 # Cost ids are unique, so at most a million lines share all but so many of their bits.
 _RUN_BITS = 20
 
-# A source may hold `series_sums` under this name, which then spare a scan of the facts.
-SERIES_SUMS = "series_sums"
+# Under this name, `leading_lines` tells `running_cost_growth` which series it has to compare.
+_CONTENDING_SERIES = "contending_series"
 
 
 def series_sums(facts: DataFrame) -> DataFrame:
-    """The cost, usage and first id per series and invoice date: all that most reports need."""
+    """The cost, usage and first id per series and invoice date."""
     sums = (total(column).alias(column) for column in ("cost", "usage_amount"))
     return facts.groupBy(*_SERIES, "invoice_date").agg(*sums, F.min("cost_id").alias("cost_id"))
 
 
+def series_totals(facts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each series' cost, its positive charges as `ceiling`, and its `dearest` line with usage.
+
+    is_known tells whether all three ids are in their dimensions.
+    """
+    totals = facts.groupBy(*_SERIES).agg(
+        total("cost").alias("cost"),
+        total_where(F.col("cost") > 0).alias("ceiling"),
+        F.max(F.when(F.isnotnull("usage_amount"), F.col("cost"))).alias("dearest"),
+    )
+    found = {d: f"{d.label}_found" for d in (SERVICE, SKU, PROJECT)}
+    for dimension, mark in found.items():
+        ids = tables[dimension.table].select(dimension.key).distinct()
+        totals = totals.join(ids.withColumn(mark, F.lit(True)), dimension.key, "left")
+    return totals.withColumn("is_known", all_set(found.values())).drop(*found.values())
+
+
+def leading_lines(facts: DataFrame, totals: DataFrame) -> dict[str, DataFrame]:
+    """Tables that stand in for the facts in `top_cost_rows` and `running_cost_growth`.
+
+    They hold all lines of the series that can reach either report, going by their `series_totals`.
+    The reports must keep their default limits and not be narrowed to a project or service.
+    """
+    contending = _contending_series(totals, defaults.TOP_RUNNING_COSTS)
+    wanted = contending.unionByName(_dearest_series(totals, defaults.TOP_ROWS))
+    lines = facts.select("cost_id", *_SERIES, "invoice_date", "cost", "usage_amount", "usage_unit")
+    lines = materialize(sifted(lines, wanted, F.xxhash64(*_SERIES)))
+    return {"cost_facts": lines, _CONTENDING_SERIES: contending}
+
+
 def top_cost_rows(spark: SparkSession, source: Source, limit: int = defaults.TOP_ROWS) -> DataFrame:
     """The dearest invoice lines that have usage, with the names of their project and service."""
     tables = open_tables(spark, source)
@@ -78,11 +109,14 @@ def running_cost_growth(
         if wanted is not None:
             chosen &= F.col(key) == wanted
     facts = tables["cost_facts"].where(chosen)
-    if fits_one_task(facts):
+    series = tables.get(_CONTENDING_SERIES)
+    if series is None and not fits_one_task(facts):
+        totals = materialize(series_totals(facts, tables).drop("dearest"))
+        series = _contending_series(totals, limit)
+    if series is None:
         lines = _with_running_cost(facts)
     else:
-        sums = tables.get(SERIES_SUMS, facts).where(chosen)
-        leading = _leading_running_costs(sums, _contending_series(sums, tables, limit), limit)
+        leading = _leading_running_costs(facts, series, limit)
         # At most `limit` rows.
         lines = join_null_safe(facts, F.broadcast(leading), [*_SERIES, "invoice_date"])
     grown = lines.where(F.col("running_cost") > min_cost)
@@ -128,20 +162,26 @@ def _with_running_cost(facts: DataFrame) -> DataFrame:
     )
 
 
-def _contending_series(facts: DataFrame, tables: Mapping[str, DataFrame], limit: int) -> DataFrame:
+def _contending_series(totals: DataFrame, limit: int) -> DataFrame:
     """The few series with known ids whose running cost can be among the `limit` highest.
 
     Every series ends at its total, so the highest totals set a bar. A series whose positive charges
     together stay below that bar cannot reach it on any date.
     """
-    series = facts.groupBy(*_SERIES).agg(
-        total("cost").alias("final_cost"), total_where(F.col("cost") > 0).alias("ceiling")
-    )
-    for dimension in (SERVICE, SKU, PROJECT):
-        series = series.join(tables[dimension.table].select(dimension.key), dimension.key)
-    series = materialize(series)
-    bar = series.orderBy(F.desc("final_cost")).limit(limit).agg(F.min("final_cost")).scalar()
-    return materialize(series.where(F.col("ceiling") >= bar).select(*_SERIES))
+    known = totals.where("is_known")
+    bar = known.orderBy(F.desc("cost")).limit(limit).agg(F.min("cost")).scalar()
+    return materialize(known.where(F.col("ceiling") >= bar).select(*_SERIES))
+
+
+def _dearest_series(totals: DataFrame, limit: int) -> DataFrame:
+    """The few series that can hold one of the `limit` dearest lines with usage.
+
+    The dearest lines of `limit` known series set a bar. Any series may pass it, since a line needs
+    no known SKU to be listed.
+    """
+    leaders = totals.where("is_known").orderBy(F.desc("dearest")).limit(limit)
+    bar = leaders.agg(F.when(F.count("dearest") == limit, F.min("dearest")).otherwise(0)).scalar()
+    return totals.where(F.col("dearest") >= bar).select(*_SERIES)
 
 
 def _leading_running_costs(facts: DataFrame, series: DataFrame, limit: int) -> DataFrame:
@@ -149,16 +189,14 @@ def _leading_running_costs(facts: DataFrame, series: DataFrame, limit: int) -> D
 
     The lines of one series and date have the same running cost, so these are found among sums.
     """
-    series_date = [*_SERIES, "invoice_date"]
+    lines = lookup(facts, series, _SERIES, "left_semi", spread_by=["cost_id"], null_safe=True)
     to_date = Window.partitionBy(*_SERIES).orderBy("invoice_date")
     return (
-        lookup(facts, series, _SERIES, "left_semi", spread_by=["cost_id"], null_safe=True)
-        .groupBy(series_date)
-        .agg(total("cost").alias("cost"), F.min("cost_id").alias("first_id"))
+        series_sums(lines)
         .withColumn("running_cost", F.sum("cost").over(to_date).cast(TOTAL))
-        .orderBy(F.desc("running_cost"), "first_id")
+        .orderBy(F.desc("running_cost"), "cost_id")
         .limit(limit)
-        .select(*series_date, "running_cost")
+        .select(*_SERIES, "invoice_date", "running_cost")
     )
 
 

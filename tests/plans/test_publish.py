@@ -2,11 +2,28 @@ from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 
-from spendlake import plans
+from spendlake import plans, reports
+from spendlake.reports.invoice_lines import leading_lines, series_totals
 from spendlake.runtime.session import overriding
+from spendlake.schemas import STAR_TABLES
+from spendlake.sources import open_folder
 from tests.support.compare import rows_of, sorted_rows
-from tests.support.tables import monthly_charges
+from tests.support.settings import LARGE_TABLE_PLANS
+from tests.support.tables import charge, monthly_charges
+
+# 400 series of six lines, no two series alike in cost.
+MANY_SERIES = {
+    "projects": [(f"p{number}", f"P{number}", "org") for number in range(20)],
+    "skus": [(f"k{number}", f"K{number}") for number in range(20)],
+    "cost_facts": [
+        fact
+        for n in range(400)
+        for fact in monthly_charges([n] * 6, project_id=f"p{n // 20}", sku_id=f"k{n % 20}")
+    ],
+}
 
 
 def test_a_rerun_of_the_suite_replaces_the_reports_and_keeps_their_order(spark, data_set, tmp_path):
@@ -27,6 +44,68 @@ def test_a_rerun_of_the_suite_replaces_the_reports_and_keeps_their_order(spark,
     assert pa.concat_tables(parts)["monthly_cost"].to_pylist() == costs
 
 
+def test_the_suite_stores_no_table_nearly_as_long_as_the_facts(
+    spark, data_set, large_plans, monkeypatch
+):
+    write, lengths = DataFrameWriter.parquet, []
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        lengths.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    plans.report_suite_run(spark, data_set(**MANY_SERIES))
+    assert max(lengths) < len(MANY_SERIES["cost_facts"]) / 3
+
+
+def test_on_odd_rows_the_suite_writes_what_each_report_gives_alone(spark, data_set, tmp_path):
+    known = {"project_id": "p0", "sku_id": "k0"}
+    odd = [
+        {"cost": 9000, "sku_id": None},
+        {"cost": 9001, "sku_id": "unknown"},
+        {"cost": 9002, "project_id": None},
+        {"cost": 9003, "project_id": "unknown"},
+        {"cost": 9004, "service_id": None, "credit_type": ""},
+        {"cost": 9005, "sku_id": "k1", "usage_amount": None},
+        {"cost": 9006, "sku_id": "k2", "invoice_date": None},
+        {"cost": -9006, "sku_id": "k2"},
+        {"cost": None, "cost_type": None},
+        *[{"cost_id": 0, "cost": -5, "credit_type": "Promotion"}] * 2,
+    ]
+    source = data_set(
+        projects=[*MANY_SERIES["projects"], ("p0", "P0", "org"), (None, "No id", "org")],
+        skus=[*MANY_SERIES["skus"][:-1], ("k19", None)],
+        cost_facts=[*MANY_SERIES["cost_facts"], *(charge(**(known | row)) for row in odd)],
+    )
+    output = tmp_path / "reports"
+    with overriding(spark, LARGE_TABLE_PLANS):
+        plans.report_suite_run(spark, source, str(output), plans.ReportSettings(project_id="p0"))
+
+    assert len(list(output.iterdir())) == 15
+    for folder in output.iterdir():
+        chosen = {"project_id": "p0"} if folder.name == "monthly_cost_for_project" else {}
+        alone = getattr(reports, folder.name)(spark, source, **chosen)
+        assert sorted_rows(pq.read_table(folder)) == sorted_rows(alone), folder.name
+
+
+@pytest.mark.parametrize("known_series", [0, 1, 10, 12])
+def test_the_leading_lines_hold_the_dearest_ones_however_few_series_are_known(
+    spark, data_set, known_series
+):
+    tied = [charge(50, cost_type=f"type {number}") for number in range(known_series)]
+    facts = [*tied, charge(1, sku_id=None), charge(50, sku_id="unknown", cost_id=0, usage_amount=7)]
+    source = open_folder(spark, data_set(cost_facts=facts))
+    star = {table: source[table] for table in STAR_TABLES}
+    leading = leading_lines(star["cost_facts"], series_totals(star["cost_facts"], star))
+    top = reports.top_cost_rows(spark, star | leading)
+    assert rows_of(top) == rows_of(reports.top_cost_rows(spark, star))
+
+
+def test_the_suite_lists_every_report_of_an_empty_star(spark, data_set, both_plans):
+    summary = plans.report_suite_run(spark, data_set(projects=[], services=[], skus=[]))
+    assert rows_of(summary, "row_count", "measure_total") == [(0, 0)] * 15
+
+
 def test_refreshed_panels_drop_the_dates_that_no_longer_rise(spark, data_set, tmp_path):
     for costs in ([20, 30, 60], [20, 40, 40]):
         source = data_set(cost_facts=monthly_charges(costs))

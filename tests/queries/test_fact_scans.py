@@ -16,8 +16,8 @@ FACTS = [fact for n in range(9) for fact in monthly_charges(range(1, 13), projec
     [
         (integrity.star_integrity_audit, 2),
         (reports.row_percent_change, 2),
-        # The shared sums, the three reports on single lines, and two samples for hot keys.
-        (plans.report_suite_run, 6),
+        # Two kinds of sums, the leading lines, the line changes and their sample for hot keys.
+        (plans.report_suite_run, 5),
     ],
 )
 def test_the_facts_are_read_only_a_few_times(spark, data_set, large_plans, query, most):
