@@ -14,15 +14,21 @@ from spendlake.functions.money import Threshold, total
 from spendlake.functions.months import invoice_month
 from spendlake.functions.predicates import first_that_applies
 from spendlake.operators.joins import lookup, union_all
-from spendlake.operators.sizes import fits_one_task
+from spendlake.operators.sizes import fits_one_task, is_broadcastable
 from spendlake.plans.export_load import full_refresh
 from spendlake.reports import defaults
 from spendlake.reports.invoice_lines import leading_lines, series_totals
 from spendlake.runtime.concurrency import run_together
 from spendlake.runtime.scratch import materialize, scratch_path, session_folder, staging_area
+from spendlake.runtime.session import overriding
 from spendlake.schemas import CHARGE, DIMENSIONS, IDS, PROJECT, SERVICE, SKU
 from spendlake.sources import Source, Tables, open_tables, write_output
 
+# A task streams the wide table into a file per month, and sorts only what follows so many months.
+# Every open file buffers a row group, so the two together bound the task's memory.
+_OPEN_MONTHS = 32
+_ROW_GROUP_BYTES = 16 * 1024**2
+
 
 @dataclass(frozen=True)
 class ReportSettings:
@@ -169,13 +175,28 @@ def dashboard_panels_refresh(
 
 def with_names(facts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Add the project, service and SKU columns to facts; null where the id is null or unknown."""
+    names = {d.key: tables[d.table].select(*d.columns) for d in (SERVICE, SKU, PROJECT)}
     named = facts
-    for dimension in (SERVICE, SKU, PROJECT):
-        names = tables[dimension.table].select(*dimension.columns)
-        named = lookup(named, names, [dimension.key], "left", spread_by=["cost_id"])
+    # Joins by shuffle come first, so that the broadcast names are not shuffled with every fact.
+    for key in sorted(names, key=lambda key: is_broadcastable(names[key])):
+        named = lookup(named, names[key], [key], "left", spread_by=["cost_id"])
     return named.select(*facts.columns, *(name for d in DIMENSIONS for name in d.attributes))
 
 
+def _without_sorts(spark: SparkSession) -> dict[str, str]:
+    """Session settings under which facts stream through a join and into their folders.
+
+    Spark then hashes a shuffled dimension instead of sorting both sides, but only once it has seen
+    that none of its partitions exceeds the session's target size.
+    """
+    target_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return {
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": target_size,
+        "spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_MONTHS),
+        "parquet.block.size": str(_ROW_GROUP_BYTES),
+    }
+
+
 def wide_cost_table(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
@@ -185,8 +206,8 @@ def wide_cost_table(
     """
     tables = open_tables(spark, source)
     facts = tables["cost_facts"].select("cost_id", *CHARGE, invoice_month())
-    # Facts are stored in load order, so a task meets few months and needs no shuffle to write them.
     wide = with_names(facts, tables)
-    return write_output(
-        wide, output_dir, "wide_costs", partition_by="month", keep_other_partitions=True
-    )
+    with overriding(spark, _without_sorts(spark)):
+        return write_output(
+            wide, output_dir, "wide_costs", partition_by="month", keep_other_partitions=True
+        )

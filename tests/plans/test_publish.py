@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from spendlake import plans, reports
+from spendlake.plain_sql import statement
 from spendlake.reports.invoice_lines import leading_lines, series_totals
 from spendlake.runtime.session import overriding
 from spendlake.schemas import STAR_TABLES
-from spendlake.sources import open_folder
-from tests.support.compare import rows_of, sorted_rows
+from spendlake.sources import open_folder, write_output
+from tests.support.compare import assert_matches_sql, physical_plan, rows_of, sorted_rows
 from tests.support.settings import LARGE_TABLE_PLANS
 from tests.support.tables import charge, monthly_charges
 
@@ -121,3 +122,45 @@ def test_the_wide_table_replaces_only_the_months_that_it_is_given(spark, data_se
         wide = plans.wide_cost_table(spark, source, str(tmp_path))
     assert sorted_rows(wide, "cost", "project_name") == [(1, "P"), (20, "P"), (30, "P")]
     assert len(list(tmp_path.glob("wide_costs/month=*"))) == 3
+
+
+def test_the_wide_table_is_joined_and_written_unsorted(spark, data_set, tmp_path, monkeypatch):
+    seen = {}
+
+    def write_and_explain(rows, folder, name, **options):
+        written = write_output(rows, folder, name, **options)
+        rows.collect()
+        seen["joins"] = physical_plan(rows).partition("== Initial Plan ==")[0]
+        table = spark.read.parquet(f"{folder}/{name}")
+        insert = "EXPLAIN INSERT INTO {table} SELECT * FROM {table}"
+        seen["write"] = spark.sql(insert, table=table).first().plan
+        return written
+
+    monkeypatch.setattr("spendlake.plans.publish.write_output", write_and_explain)
+    projects = [(f"p{number}", f"P{number}", "org") for number in range(2000)]
+    source = data_set(projects=projects, cost_facts=MANY_SERIES["cost_facts"])
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        settings = spark.conf.getAll
+        plans.wide_cost_table(spark, source, str(tmp_path))
+        assert spark.conf.getAll == settings
+
+    assert "Sort" not in seen["joins"]
+    assert seen["joins"].rindex("BroadcastHashJoin") < seen["joins"].index("ShuffledHashJoin")
+    assert "WriteFiles" in seen["write"] and "Sort" not in seen["write"]
+
+
+def test_the_wide_table_keeps_odd_rows_over_more_months_than_it_has_open_files(
+    spark, data_set, both_plans
+):
+    source = data_set(
+        projects=[("p", "P", "org"), ("q", "Q", ""), ("q", "Q again", None), (None, "No id", "")],
+        skus=[("k", None), ("", "Empty id")],
+        cost_facts=[
+            *monthly_charges(range(40)) * 2,
+            *[charge(cost_id=0, project_id="q")] * 2,
+            charge(project_id=None, service_id=None, sku_id=None),
+            charge(project_id="unknown", sku_id=""),
+            charge(None, None),
+        ],
+    )
+    assert_matches_sql(plans.wide_cost_table(spark, source), statement("wide_cost_table"), source)
