cost_subtotals: make each project's subtotals after the last shuffle

Symptom: The query shuffled over four times as many bytes as the fact table holds.
Evidence: On 2.65M facts, the cube turned 1.32M scattered sums into 3.15M partial totals, which took 126 of the 171 MB shuffled.
Fix: Sum per service and month within and across projects in one scan, send each project's sums to one task, and add up the coarser levels there. Nothing is broadcast.
Effect: at 1 GB of input CPU 329 -> 289 s, shuffle 1.99 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 738 -> 352 MB; at 6 GB of input CPU 2040 -> 963 s, shuffle 12.20 -> 6.27 GB, spill 7.04 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 34 -> 11 s, peak JVM execution memory of a task 1309 -> 570 MB; with hot keys, at 1 GB of input CPU 335 -> 271 s, shuffle 1.81 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 671 -> 352 MB.

@@ -9,6 +9,7 @@ from spendlake.functions.money import or_zero, ratio, total, total_where
 from spendlake.functions.months import invoice_month
 from spendlake.operators.ordered import with_running_sums
 from spendlake.operators.periods import invoice_totals, monthly_totals
+from spendlake.operators.sizes import shuffle_partitions
 from spendlake.runtime.scratch import materialize
 from spendlake.schemas import TOTAL
 from spendlake.sources import Source, facts_between, open_tables
@@ -20,21 +21,32 @@ def cost_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     subtotal_level adds 4 if the row spans all projects, 2 for all services and 1 for all months.
     That tells a subtotal from the group of a null id.
     """
-    # The cube repeats its input eight times, so it is given sums rather than facts.
+    keys = ["project_id", "service_id", "month"]
+    # Levels 0 and 4: each service's months, within every project and across all of them.
     finest = (
         open_tables(spark, source)["cost_facts"]
-        .groupBy("project_id", "service_id", "invoice_date")
-        .agg(F.count("*").alias("row_count"), total("cost").alias("cost"), invoice_month())
-    )
-    keys = ["project_id", "service_id", "month"]
-    return (
-        finest.cube(*keys)
+        .withColumn("month", invoice_month())
+        .groupingSets([keys, keys[1:]], *keys)
         .agg(
             F.grouping_id().cast("int").alias("subtotal_level"),
-            F.sum("row_count").alias("row_count"),
-            total("cost").alias("total_cost"),
+            F.count("*").alias("row_count"),
+            total("cost").alias("cost"),
+        )
+    )
+    # Once a project's sums are in one task, its coarser levels need no shuffle. The catalog and the
+    # calendar bound those sums, however hot the project. A task holds both the partial and the
+    # final totals, so it gets half the usual share.
+    by_project = finest.repartition(2 * shuffle_partitions(spark), "project_id")
+    level = F.col("subtotal_level")
+    return (
+        by_project.withColumn("subtotal_level", F.explode(F.sequence(level, level + 3)))
+        .groupBy(
+            "subtotal_level",
+            "project_id",
+            F.when(level.bitwiseAND(2) == 0, F.col("service_id")).alias("service_id"),
+            F.when(level.bitwiseAND(1) == 0, F.col("month")).alias("month"),
         )
-        .select("subtotal_level", *keys, "row_count", "total_cost")
+        .agg(F.sum("row_count").alias("row_count"), total("cost").alias("total_cost"))
     )
 
 
